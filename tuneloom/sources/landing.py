@@ -41,8 +41,7 @@ def land_playlist_files(playlist_files: DataFrame, folder: str, delivery: str =
     """Write each row of a `playlist_files` table as `<its folder>/<delivery>/file_<id>.json`."""
     subfolder = F.regexp_replace(F.url_encode("folder"), r"\A[._]", "%$0")
     name = F.format_string("%s/%s/file_%d.json", subfolder, F.lit(delivery), "file_id")
-    # Spark does not list files without content, so an empty body lands as a blank line.
-    _land(playlist_files, name, F.concat("body", F.lit("\n")).cast("binary"), folder)
+    _land(playlist_files, name, F.col("body").cast("binary"), folder)
 
 
 def _land(rows: DataFrame, name: Column, content: Column, folder: str) -> None:
@@ -53,7 +52,8 @@ def _land(rows: DataFrame, name: Column, content: Column, folder: str) -> None:
                 path = f"{root}/{file_name}"
                 file_system.create_dir(posixpath.dirname(path))
                 with file_system.open_output_stream(path, compression=None) as file:
-                    file.write(file_content.as_buffer())
+                    # Spark skips files of no bytes, so empty content lands as a blank line.
+                    file.write(file_content.as_buffer() or b"\n")
             yield batch.select(["name"])
 
     files.make_folder(rows.sparkSession, folder)

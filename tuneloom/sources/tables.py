@@ -36,7 +36,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_folder(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files in `path`, with the schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -54,13 +54,15 @@ def cache_table(spark: SparkSession, path: str) -> KeyedTable:
 class RequestHandler:
     """How requests are served.
 
-    `size_field` names the request field that gives a list's length. With `features`, a new list
-    leaves out the user's last track. With `log_folder`, each miss is logged for analytics.
+    `size_field` names the request field that gives a list's length, and `allow_refresh` says
+    whether a request may bypass the cache. With `features`, a new list leaves out the user's last
+    track. With `log_folder`, each miss is logged for analytics.
     """
 
     catalogue: Catalogue
     cache: KeyedTable
     size_field: str = "n_recommendations"
+    allow_refresh: bool = True
     features: KeyedTable | None = None
     log_folder: str | None = None
     lifetime: int = CACHE_LIFETIME_SECONDS
@@ -79,6 +81,8 @@ class RequestHandler:
         only the cache is kept, and only the lists that outlive their batch are scored.
         """
         actions = request_actions(parse_requests(requests), self.size_field, "readable")
+        if not self.allow_refresh:
+            actions = actions.withColumn("refresh", F.lit(False))
         if records is not None:
             actions = with_listen_actions(actions, decode_records(records))
         return start_batches(actions, checkpoint, lambda batch: self._handle(batch, output), every)
