@@ -265,7 +265,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return job(spark) or 0
     finally:
-        discard_scratch(spark)
+        discard_scratch()
         spark.stop()
 
 

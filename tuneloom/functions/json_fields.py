@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StringType, StructType
 
+from tuneloom.functions.evaluation import evaluated_once
+
 # Variant types of whole numbers: those beyond 64 bits are stored as decimals of 19 digits or more.
 _WHOLE_NUMBER = "^(BIGINT|DECIMAL.(19|[23][0-9]),0.)$"
 
 
 def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the variant column `name`: the object in `text`, or null where that is unreadable."""
-    rows = rows.withColumn("_json", _evaluated_once(text))
+    rows = rows.withColumn("_json", evaluated_once(text))
     # The parser stops after one value. The text is therefore parsed as the first element of an
     # array, and it is a single value only if its own hash comes out as the second element.
     seal = F.xxhash64("_json")
@@ -29,8 +31,8 @@ def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     parsed = F.when(is_object & is_alone, F.try_variant_get("_sealed", "$[0]", "variant"))
     return (
-        rows.withColumn("_sealed", _evaluated_once(sealed))
-        .withColumn(name, _evaluated_once(parsed))
+        rows.withColumn("_sealed", evaluated_once(sealed))
+        .withColumn(name, evaluated_once(parsed))
         .drop("_json", "_sealed")
     )
 
@@ -48,11 +50,6 @@ def json_elements(variant: Column | str, path: str) -> Column:
     return F.try_variant_get(variant, path, "array<variant>")
 
 
-def _evaluated_once(value: Column) -> Column:
-    # A generator keeps the optimizer from copying a costly expression into every filter above it.
-    return F.explode_outer(F.array(value))
-
-
 def _typed(variant: str, path: str, wanted: DataType) -> str:
     def get(as_type: str) -> str:
         return f"try_variant_get({variant}, '{path}', '{as_type}')"

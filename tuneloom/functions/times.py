@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_DAY = 24 * 3600
 _EPOCH_SECONDS = r"\A\d{1,10}\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z?\z"
 
@@ -29,18 +30,15 @@ def period_start(second: Column, length: int | Column) -> Column:
 
 def iso_text(second: Column) -> Column:
     """An epoch second as yyyy-MM-ddTHH:mm:ss."""
-    return F.replace(_wall_clock(second).cast("string"), F.lit(" "), F.lit("T"))
+    wall_clock = F.timestamp_add("SECOND", second, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
 
 
 def day_text(second: Column) -> Column:
     """The day of an epoch second as yyyy-MM-dd."""
-    return _wall_clock(second).cast("date").cast("string")
+    return F.date_from_unix_date(F.floor(second / _SECONDS_PER_DAY).cast("int")).cast("string")
 
 
 def month_text(second: Column) -> Column:
     """The month of an epoch second as yyyy-MM."""
     return F.substring(day_text(second), 1, 7)
-
-
-def _wall_clock(second: Column) -> Column:
-    return F.timestamp_add("SECOND", second, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

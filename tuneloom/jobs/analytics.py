@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.text import null_if_empty
 from tuneloom.functions.times import month_text, parse_second
 from tuneloom.jobs.score import predict_for_all_users
@@ -66,7 +67,7 @@ def rating_rows(listens: DataFrame) -> DataFrame:
 
 def top_artists_by_month(database: AnalyticsDatabase, limit: int = 10) -> DataFrame:
     """The most played artists of each month in `user_events`, with their numbers of listeners."""
-    month = F.explode_outer(F.array(month_text(parse_second(F.col("ts")))))
+    month = evaluated_once(month_text(parse_second(F.col("ts"))))
     dated_events = database.table("user_events").withColumn("month", month)
     return database.query(_TOP_ARTISTS_SQL, dated_events=dated_events, limit=limit)
 

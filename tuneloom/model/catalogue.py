@@ -8,81 +8,29 @@ one block is broadcast. A larger one is cogrouped with the users, tile by tile.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tuneloom.model.network import ROWS_AT_ONCE, Network
+from tuneloom.model.block import Audience, Block, Visitor
 from tuneloom.model.store import Model
 from tuneloom.model.vectors import from_lists, whole_vector
+from tuneloom.operators.ordering import task_per_group
 from tuneloom.workspace import task_slots
 
 BLOCK_BYTES = 16 << 20
 PAIRS_PER_TASK = 200_000_000
-_USERS_PER_OUTPUT_BATCH = 128
-
-
-class Block:
-    """One block of tracks inside a task, in `item_idx` order."""
-
-    def __init__(self, network: Network, tracks: pa.Table):
-        tracks = tracks.sort_by("item_idx")
-        self.network = network
-        self.item_idx = tracks["item_idx"].to_numpy()
-        self.track_id = tracks["track_id"].to_numpy()
-        self.vectors = from_lists(tracks["vector"], network.architecture.width)
-
-        size, deep_size = network.architecture.gmf_size, network.architecture.mlp_size
-        *hidden, (output, output_bias) = network.layers
-        self._factor_weights = output[0, :size]
-        self._deep_layers = [*hidden, (output[:, size:], output_bias)]
-        self._factors = self.vectors[:, :size].astype(np.float32)
-        track_weights = self._deep_layers[0][0][:, deep_size:]
-        self._first_layer = (self.vectors[:, size:] @ track_weights.T).astype(np.float32)
-        self._later_weights = [w.T.astype(np.float32, order="C") for w, _ in self._deep_layers[1:]]
-        self._magnitudes = Network(network.architecture, np.abs(network.flat))
-        self._largest_track = np.abs(self.vectors).max(axis=0, keepdims=True, initial=0)
-        operations = sum(inputs + 4 for _, inputs in network.architecture.layer_shapes)
-        self._relative_error = operations * float(np.finfo(np.float32).eps)
-
-    def logits(self, user: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The user's logits for some rows of the block, in double precision."""
-        tracks = self.vectors[rows]
-        return self.network.logits(np.broadcast_to(user, tracks.shape), tracks)
-
-    def screen(self, user: np.ndarray) -> tuple[np.ndarray, float]:
-        """The user's logits for the whole block in single precision, and a bound on their error.
-
-        The tracks' share of the first layer is computed once per block. And as relu(x + c) equals
-        max(x, -c) + c, each layer's constant is carried along instead of added to every row.
-        """
-        size = self.network.architecture.gmf_size
-        (weight, bias), *later = self._deep_layers
-        constant = weight[:, : len(user) - size] @ user[size:] + bias
-        floors = []
-        for weight, bias in later:
-            floors.append(-constant.astype(np.float32))
-            constant = weight @ constant + bias
-
-        logits = self._factors @ (user[:size] * self._factor_weights).astype(np.float32)
-        for start in range(0, len(logits), ROWS_AT_ONCE):
-            z = self._first_layer[start : start + ROWS_AT_ONCE]
-            for floor, weight in zip(floors, self._later_weights):
-                z = np.maximum(z, floor) @ weight
-            logits[start : start + ROWS_AT_ONCE] += z[:, 0]
-        magnitude = self._magnitudes.logits(np.abs(user)[None], self._largest_track)[0]
-        return logits + constant, magnitude * self._relative_error
-
+AUDIENCE_SIZE = 128
 
-# Given a block, a user's vector, the block's rows that the user has not played, and the user's
-# other columns, a visit returns equally long output columns.
-Visit = Callable[[Block, np.ndarray, np.ndarray, dict], tuple[np.ndarray, ...]]
+# A visit returns equally long output columns for one user and one block.
+Visit = Callable[[Visitor], tuple[np.ndarray, ...]]
 
 
 class Catalogue:
@@ -107,70 +55,71 @@ class Catalogue:
         `users` has a `user_idx` and whatever else the visit needs; None stands for all the model's
         users. `played` holds the distinct (`user_idx`, `item_idx`) to leave out.
         """
-        network = self.model.network
-        schema = StructType.fromDDL(f"user_idx bigint, user_id string, {columns}")
-        arrow_schema = to_arrow_schema(schema)
-
-        def visit_users(block: Block, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for start in range(0, len(batch), _USERS_PER_OUTPUT_BATCH):
-                rows = batch.slice(start, _USERS_PER_OUTPUT_BATCH)
-                yield pa.RecordBatch.from_arrays(_visit_all(visit, block, rows), schema=arrow_schema)
-
         visitors = self.model.users.select("user_idx", "user_id", whole_vector().alias("vector"))
         pairs = (visitors if users is None else users).count() * self.size
         tasks = max(task_slots(visitors.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
         if users is not None:
             visitors = visitors.join(users, "user_idx")
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1)))
-        visitors = visitors.withColumn("block", every_block)
+        visitors = visitors.withColumn("block", _each_below(self.blocks))
         if played is not None:
             lists = played.groupBy("user_idx", self.block_of()).agg(
                 F.collect_list("item_idx").alias("played")
             )
             visitors = visitors.join(lists, ["user_idx", "block"], "left")
 
-        if self.blocks == 1:
-            shared = self._broadcast
+        schema = StructType.fromDDL(f"user_idx bigint, user_id string, {columns}")
+        meet = self._meet_broadcast if self.blocks == 1 else self._meet_in_tiles
+        return meet(visitors, tasks, visit, schema)
 
-            def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                block = Block(network, shared.value)
-                for batch in batches:
-                    yield from visit_users(block, batch)
+    def _meet_broadcast(
+        self, visitors: DataFrame, tasks: int, visit: Visit, schema: StructType
+    ) -> DataFrame:
+        network, tracks, arrow_schema = self.model.network, self._broadcast, to_arrow_schema(schema)
 
-            return visitors.repartition(tasks, "user_id").mapInArrow(visit_partition, schema)
+        def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _visit_all(visit, Block(network, tracks.value), batches, arrow_schema)
 
-        def visit_tile(tile_users: pa.Table, tile_tracks: pa.Table) -> pa.Table:
-            block = Block(network, tile_tracks)
-            batches = (out for batch in tile_users.to_batches() for out in visit_users(block, batch))
-            return pa.Table.from_batches(batches, arrow_schema)
+        return visitors.repartition(tasks, "user_id").mapInArrow(visit_partition, schema)
 
+    def _meet_in_tiles(
+        self, visitors: DataFrame, tasks: int, visit: Visit, schema: StructType
+    ) -> DataFrame:
+        network, arrow_schema = self.model.network, to_arrow_schema(schema)
         groups = math.ceil(tasks / self.blocks)
 
-        def by_tile(rows: DataFrame, group: Column):
-            tiled = rows.withColumn("tile", group).withColumn(
-                "tile", (F.col("tile") * self.blocks + F.col("block")).cast("int")
-            )
-            return tiled.repartitionById(groups * self.blocks, "tile").groupBy("tile")
+        def visit_tile(users: pa.Table, tracks: pa.Table) -> pa.Table:
+            results = _visit_all(visit, Block(network, tracks), users.to_batches(), arrow_schema)
+            return pa.Table.from_batches(results, arrow_schema)
+
+        def by_tile(rows: DataFrame, group: Column) -> GroupedData:
+            tile = (F.col("group") * self.blocks + F.col("block")).cast("int")
+            tiled = rows.withColumn("group", group).withColumn("tile", tile)
+            return task_per_group(tiled, "tile", groups * self.blocks)
 
         user_tiles = by_tile(visitors, F.pmod(F.xxhash64("user_idx"), F.lit(groups)))
-        track_tiles = by_tile(
-            self._tracks.select("*", self.block_of()),
-            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))),
-        )
+        track_tiles = by_tile(self._tracks.select("*", self.block_of()), _each_below(groups))
         return user_tiles.cogroup(track_tiles).applyInArrow(visit_tile, schema)
 
     @cached_property
-    def _broadcast(self):
+    def _broadcast(self) -> Broadcast:
         return self._tracks.sparkSession.sparkContext.broadcast(self._tracks.toArrow())
 
 
-def _visit_all(visit: Visit, block: Block, users: pa.RecordBatch) -> list:
-    vectors = from_lists(users["vector"], block.network.architecture.width)
-    results = []
-    for vector, user in zip(vectors, users.drop_columns("vector").to_pylist()):
-        unplayed = np.ones(len(block.item_idx), bool)
-        unplayed[np.searchsorted(block.item_idx, user.get("played") or [])] = False
-        results.append(visit(block, vector, np.flatnonzero(unplayed), user))
-    owners = np.repeat(np.arange(len(users)), [len(result[0]) for result in results])
-    identity = users.select(["user_idx", "user_id"]).take(owners).columns
-    return [*identity, *map(np.concatenate, zip(*results))]
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _visit_all(
+    visit: Visit, block: Block, batches: Iterable[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), AUDIENCE_SIZE):
+            users = batch.slice(start, AUDIENCE_SIZE)
+            audience = Audience(block, from_lists(users["vector"], block.vectors.shape[1]))
+            results = []
+            for place, fields in enumerate(users.drop_columns("vector").to_pylist()):
+                played = np.searchsorted(block.item_idx, np.array(fields.get("played") or [], int))
+                results.append(visit(Visitor(audience, place, played, fields)))
+            owners = np.repeat(np.arange(len(users)), [len(result[0]) for result in results])
+            identity = users.select(["user_idx", "user_id"]).take(owners).columns
+            yield pa.record_batch([*identity, *map(np.concatenate, zip(*results))], schema=schema)

@@ -90,15 +90,40 @@ def rank_by_popularity(samples: DataFrame) -> DataFrame:
     """The same ranks if a track's score is its number of training pairs: the bar for a model."""
     training_pairs = samples.where(~F.col("held_out") & (F.col("slot") == 0))
     listeners = training_pairs.groupBy("item_idx").agg(F.count("*").alias("listeners"))
-    score = F.coalesce("listeners", F.lit(0))
-    cases = (
+    own = listeners.toDF("positive_idx", "own_listeners")
+    ahead = F.coalesce("listeners", F.lit(0)) >= F.coalesce("own_listeners", F.lit(0))
+    return (
         samples.where("held_out")
+        .join(own, "positive_idx", "left")
         .join(listeners, "item_idx", "left")
         .groupBy("user_idx", "positive_idx")
-        .agg(F.min_by(score, "slot").alias("own"), F.collect_list(score).alias("scores"))
+        .agg(F.count_if(ahead).alias("positive_rank"))
+    )
+
+
+def measure_user_losses(parameters: Parameters, shards: Shards) -> DataFrame:
+    """Per `user_idx`: its `positives` and `negatives`, and their mean `loss` without dropout."""
+
+    def add_up(shard: Shard) -> pa.Table:
+        logits = shard.network.indexed_logits(shard.state[0], shard.users, shard.tracks)
+        rows, owners = np.unique(shard.users, return_inverse=True)
+        return pa.table(
+            {
+                "user_idx": shard.keys[rows] // KINDS,
+                "positives": np.bincount(owners[shard.labels > 0], minlength=len(rows)),
+                "samples": np.bincount(owners),
+                "loss": np.bincount(owners, cross_entropy(logits, shard.labels)),
+            }
+        )
+
+    sums = shards.run(
+        parameters, add_up, "user_idx bigint, positives bigint, samples bigint, loss double"
+    )
+    return sums.groupBy("user_idx").agg(
+        F.sum("positives").alias("positives"),
+        (F.sum("samples") - F.sum("positives")).alias("negatives"),
+        (F.sum("loss") / F.sum("samples")).alias("loss"),
     )
-    ahead = F.filter("scores", lambda score: score >= F.col("own"))
-    return cases.select(F.size(ahead).alias("positive_rank"))
 
 
 def backpropagate(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tuneloom.functions.draws import DEFAULT_SEED, random_bits, standard_normal
 from tuneloom.model.network import Architecture, Network
 from tuneloom.model.store import Model
+from tuneloom.operators.ordering import spread
 
 EMBEDDING_DEVIATION = 0.01
 
@@ -24,14 +25,12 @@ def fresh_model(
 
     def with_vectors(dictionary: DataFrame, index: str, key: str) -> DataFrame:
         def vector(part: str, size: int) -> Column:
-            bits = random_bits(seed, f"{key}/{part}", key)
-            draws = F.transform(
-                F.array_repeat(bits, size),
-                lambda row, place: standard_normal(F.xxhash64(row, place)) * EMBEDDING_DEVIATION,
-            )
+            seeds = F.array_repeat(random_bits(seed, f"{key}/{part}", key), size)
+            bits = F.transform(seeds, lambda row, place: F.xxhash64(row, place))
+            draws = F.transform(bits, lambda drawn: standard_normal(drawn) * EMBEDDING_DEVIATION)
             return draws.cast("array<float>").alias(part)
 
-        return dictionary.select(
+        return spread(dictionary, index).select(
             index, key, vector("gmf", architecture.gmf_size), vector("mlp", architecture.mlp_size)
         )
 

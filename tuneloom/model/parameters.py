@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tuneloom.model.network import Architecture, Network
 from tuneloom.model.store import Model
 from tuneloom.model.vectors import from_bytes, from_lists, to_bytes, to_lists, whole_vector
+from tuneloom.operators.ordering import task_per_group
 from tuneloom.workspace import materialize, small_frame, task_slots
 
 MAX_SHARD_SAMPLES = 1 << 18
@@ -152,7 +153,7 @@ class Shards:
         shard = F.pmod(F.xxhash64("user_idx") % self.count + piece, F.lit(self.count))
         rows = samples.select(shard.cast("int").alias("shard"), *_SAMPLE_ORDER, "item_idx", "label")
         self._packed = materialize(
-            _grouped(rows, "shard", self.count).applyInArrow(
+            task_per_group(rows, "shard", self.count).applyInArrow(
                 _pack, "shard int, keys array<bigint>, users binary, tracks binary, labels binary"
             )
         )
@@ -195,8 +196,9 @@ class Shards:
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.count - 1)))
         dense = table.where(_kind() == DENSE).withColumn("shard", every_shard)
         needed = table.join(self._routes, "key").unionByName(dense)
-        packed = _grouped(self._packed.drop("keys"), "shard", self.count)
-        return packed.cogroup(_grouped(needed, "shard", self.count)).applyInArrow(open_shard, schema)
+        packed = task_per_group(self._packed.drop("keys"), "shard", self.count)
+        paired = packed.cogroup(task_per_group(needed, "shard", self.count))
+        return paired.applyInArrow(open_shard, schema)
 
 
 def fold_updates(
@@ -207,7 +209,7 @@ def fold_updates(
     tasks: int,
     path: str,
 ) -> dict[str, float]:
-    """Fold the shards' updates into the table, write it to `path`, and return the `totals`.
+    """Fold the shards' updates into the table, write it to a new `path`, and return the `totals`.
 
     `combine` gets some rows of the table, their updates in a fixed order, and for each update the
     place of its row. It returns the new rows, with one further column for each total.
@@ -220,14 +222,14 @@ def fold_updates(
 
     def by_block(rows: DataFrame):
         block = F.pmod(F.xxhash64("key"), F.lit(tasks)).cast("int")
-        return _grouped(rows.withColumn("block", block), "block", tasks)
+        return task_per_group(rows.withColumn("block", block), "block", tasks)
 
     schema = ", ".join([TABLE_SCHEMA, *(f"{name} double" for name in totals)])
     folded = by_block(parameters.table).cogroup(by_block(updates)).applyInArrow(fold, schema)
     observation = Observation()
     observed = folded.observe(observation, *(F.sum(name).alias(name) for name in totals))
     writer = observed.drop(*totals).write.option("parquet.enable.dictionary", False)
-    writer.parquet(path, compression="none")
+    writer.parquet(path, mode="append", compression="none")
     return observation.get
 
 
@@ -235,11 +237,6 @@ def _kind() -> Column:
     return F.pmod("key", F.lit(KINDS))
 
 
-def _grouped(rows: DataFrame, column: str, groups: int):
-    # One task per group: hashing would put several in one task, and so would coalescing by size.
-    return rows.repartitionById(groups, column).groupBy(column)
-
-
 def _pack(samples: pa.Table) -> pa.Table:
     samples = samples.sort_by([(name, "ascending") for name in _SAMPLE_ORDER])
     user_keys = samples["user_idx"].to_numpy() * KINDS + USER

@@ -1,7 +1,7 @@
 """Each user's best tracks, and the rank of a given track, within the whole catalogue.
 
-Blocks are screened in single precision. Every track that the screen's error bound leaves in doubt
-is scored again in double precision, so the exact operators return what scoring all pairs would.
+A track is passed over only when a bound proves that it cannot matter, and every track left in doubt
+is scored in double precision. So the exact operators return what scoring all pairs would.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.functions.draws import DEFAULT_SEED, random_bits
-from tuneloom.model.catalogue import Block, Catalogue
+from tuneloom.model.block import Block, Visitor
+from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.network import sigmoid
 from tuneloom.model.scoring import score_pairs
 from tuneloom.model.vectors import whole_vector
@@ -23,13 +24,17 @@ CALIBRATION_USERS = 64
 _RANKED = "rank int, item_idx bigint, track_id string, score double"
 # Equal vectors can get scores that differ in the last bits, depending on their place in a batch.
 _SCORE_TOLERANCE = 1e-14
+# Above this logit, tracks with different logits can have the same score and must all be compared.
+_SATURATED_LOGIT = 20.0
+
+Link = Callable[[np.ndarray], np.ndarray]
 
 
 def top_tracks(
     catalogue: Catalogue,
     depth: int | DataFrame,
     played: DataFrame | None = None,
-    link: Callable[[np.ndarray], np.ndarray] = sigmoid,
+    link: Link = sigmoid,
 ) -> DataFrame:
     """The best tracks per user, by `rank` from 1; ties go to the lower `item_idx`.
 
@@ -38,13 +43,9 @@ def top_tracks(
     """
     users, fixed_depth = (None, depth) if isinstance(depth, int) else (depth, None)
 
-    def best(block: Block, vector: np.ndarray, rows: np.ndarray, user: dict):
-        wanted = max(user.get("depth", fixed_depth), 0)
-        if 0 < wanted < len(rows):
-            logits, error = block.screen(vector)
-            cutoff = np.partition(logits[rows], -wanted)[-wanted]
-            rows = rows[link(logits[rows] + error) >= link(cutoff - error)]
-        ranked = _ranked(block, rows, link(block.logits(vector, rows)), wanted)
+    def best(user: Visitor):
+        wanted = max(user.fields.get("depth", fixed_depth), 0)
+        ranked = _ranked(user, find_contenders(user, wanted), wanted, link)
         return *ranked, np.full(len(ranked[0]), wanted)
 
     lists = catalogue.sweep(best, f"{_RANKED}, depth bigint", users, played)
@@ -60,49 +61,48 @@ def approximate_top_tracks(
     product. That picks a shortlist, and only the shortlist goes through the layers. Its length is
     measured: the shortest that holds the share `recall` of a sample of users' true best tracks.
     """
-    sampled = catalogue.model.users.orderBy(random_bits(seed, "calibration", "user_idx"), "user_idx")
-    sampled = sampled.limit(CALIBRATION_USERS)
+    shuffled = [random_bits(seed, "calibration", "user_idx"), "user_idx"]
+    sampled = catalogue.model.users.orderBy(shuffled).limit(CALIBRATION_USERS)
     centre = np.mean([row[0] for row in sampled.select(whole_vector()).collect()], axis=0)
-    tangent: dict[Block, tuple[np.ndarray, np.ndarray]] = {}
-
-    def estimate(block: Block, vector: np.ndarray) -> np.ndarray:
-        if block not in tangent:
-            tangent.clear()
-            tangent[block] = block.network.tangent(centre, block.vectors)
-        at_centre, slopes = tangent[block]
-        return at_centre + slopes @ (vector - centre).astype(np.float32)
-
-    def places_of_best(block: Block, vector: np.ndarray, rows: np.ndarray, user: dict):
-        estimates = estimate(block, vector)
-        best = np.argsort(-block.screen(vector)[0])[:depth]
+    tangents: dict[Block, tuple[np.ndarray, np.ndarray]] = {}
+
+    def estimate(user: Visitor) -> np.ndarray:
+        if user.block not in tangents:
+            tangents.clear()
+            tangents[user.block] = user.block.network.tangent(centre, user.block.vectors)
+        at_centre, slopes = tangents[user.block]
+        return at_centre + slopes @ (user.vector - centre).astype(np.float32)
+
+    def places_of_best(user: Visitor):
+        estimates = estimate(user)
+        best = np.argsort(-user.screen(user.unplayed()))[:depth]
         return ((estimates >= estimates[best, None]).sum(axis=1),)
 
     places = catalogue.sweep(places_of_best, "place bigint", sampled.select("user_idx"))
     length = max(depth, places.agg(F.ceil(F.percentile("place", recall))).collect()[0][0])
 
-    def best_of_shortlist(block: Block, vector: np.ndarray, rows: np.ndarray, user: dict):
-        if length < len(rows):
-            rows = np.sort(np.argpartition(-estimate(block, vector), length)[:length])
-        return _ranked(block, rows, sigmoid(block.logits(vector, rows)), depth)
+    def best_of_shortlist(user: Visitor):
+        estimates = estimate(user)
+        return _ranked(user, user.unplayed(estimates >= _nth_largest(estimates, length)), depth)
 
     return _merge_blocks(catalogue, catalogue.sweep(best_of_shortlist, _RANKED, None), depth)
 
 
 def rank_in_catalogue(catalogue: Catalogue, cases: DataFrame, played: DataFrame) -> DataFrame:
-    """Where each case, an unplayed (`user_idx`, `item_idx`), ranks among its user's unplayed tracks.
+    """Where each case, an unplayed (`user_idx`, `item_idx`), ranks among the unplayed tracks.
 
     Adds `score`, `positive_rank` from 1 (ties lose) and the number of `rivals`.
     """
 
-    def count_ahead(block: Block, vector: np.ndarray, rows: np.ndarray, user: dict):
-        item_idx = np.array([case["item_idx"] for case in user["cases"]])
-        scores = np.array([case["score"] for case in user["cases"]])
+    def count_ahead(user: Visitor):
+        item_idx = np.array([case["item_idx"] for case in user.fields["cases"]])
+        scores = np.array([case["score"] for case in user.fields["cases"]])
         bars = scores * (1 - _SCORE_TOLERANCE)
-        logits, error = block.screen(vector)
-        low, high = sigmoid(logits[rows] - error), sigmoid(logits[rows] + error)
-        ladder = np.sort(bars)
+        rows, ladder = user.unplayed(), np.sort(bars)
+        logits, error = user.screen(rows), user.audience.error
+        low, high = sigmoid(logits - error), sigmoid(logits + error)
         in_doubt = np.searchsorted(ladder, low, "right") != np.searchsorted(ladder, high, "right")
-        low[in_doubt] = sigmoid(block.logits(vector, rows[in_doubt]))
+        low[in_doubt] = sigmoid(user.logits(rows[in_doubt]))
         at_least = len(rows) - np.searchsorted(np.sort(low), bars)
         return item_idx, scores, at_least, np.full(len(bars), len(rows))
 
@@ -125,13 +125,34 @@ def rank_in_catalogue(catalogue: Catalogue, cases: DataFrame, played: DataFrame)
     )
 
 
-def _ranked(block: Block, rows: np.ndarray, scores: np.ndarray, depth: int):
+def find_contenders(user: Visitor, wanted: int) -> np.ndarray:
+    """Unplayed rows that are sure to include the user's `wanted` best."""
+    if not wanted:
+        return user.unplayed(False)
+    error = user.audience.error
+
+    def bar(screened: np.ndarray) -> float:
+        return min(_nth_largest(screened, wanted) - error, _SATURATED_LOGIT)
+
+    ceilings = user.ceilings()
+    promising = user.unplayed(ceilings > _nth_largest(ceilings, 4 * wanted + len(user.played)))
+    rows = user.unplayed(ceilings >= bar(user.screen(promising)))
+    screened = user.screen(rows)
+    return rows[screened + error >= bar(screened)]
+
+
+def _nth_largest(values: np.ndarray, n: int) -> float:
+    return float(np.partition(values, -n)[-n]) if n <= len(values) else -np.inf
+
+
+def _ranked(user: Visitor, rows: np.ndarray, depth: int, link: Link = sigmoid):
+    scores = link(user.logits(rows))
     order = np.argsort(-scores, kind="stable")[:depth]
     ranks = np.arange(1, len(order) + 1, dtype=np.int32)
-    return ranks, block.item_idx[rows[order]], block.track_id[rows[order]], scores[order]
+    return ranks, user.block.item_idx[rows[order]], user.block.track_id[rows[order]], scores[order]
 
 
-def _merge_blocks(catalogue: Catalogue, lists: DataFrame, depth) -> DataFrame:
+def _merge_blocks(catalogue: Catalogue, lists: DataFrame, depth: int | Column) -> DataFrame:
     if catalogue.blocks == 1:
         return lists
     by_score = Window.partitionBy("user_idx").orderBy(F.desc("score"), "item_idx")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.ranking import top_tracks
+from tuneloom.operators.ordering import spread
 from tuneloom.operators.requests import open_places, with_excluded_items
 from tuneloom.workspace import materialize
 
@@ -79,7 +80,8 @@ def respond(catalogue: Catalogue, resolved: DataFrame) -> DataFrame:
     )
     entries = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), entry)))
     return (
-        resolved.join(skipped, "request_id", "left")
+        spread(resolved, "request_id")
+        .join(skipped, "request_id", "left")
         .select(*header, "include_scores", F.posexplode_outer(places).alias("offset", "place"))
         .join(ranked, ["user_idx", "place"], "left")
         .groupBy(header)

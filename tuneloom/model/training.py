@@ -153,22 +153,23 @@ class _Checkpoints:
         self._spark = rated.pairs.sparkSession
         digest = rated.pairs.agg(F.bit_xor(F.xxhash64(*rated.pairs.columns))).collect()[0][0]
         self._folder = f"{root}/{hashlib.sha256(f'{digest} {settings}'.encode()).hexdigest()[:16]}"
-        self._written_here: set[str] = set()
+        self._own_weights = files.OwnFolders()
         self.history: list[dict] = []
         while record := files.read_record(self._spark, self._record_path(len(self.history) + 1)):
             self.history.append(record)
 
     def new_path(self, epoch: int) -> str:
-        return f"{self._folder}/weights-{epoch:03d}-{uuid.uuid4().hex[:8]}"
+        """A folder for the weights of an epoch."""
+        name = f"weights-{epoch:03d}-{uuid.uuid4().hex[:8]}"
+        return self._own_weights.create(self._spark, f"{self._folder}/{name}")
 
     def commit(self, record: dict) -> None:
         """Record a finished epoch, then remove the weights of this run that it makes useless."""
         files.write_record(self._spark, self._record_path(record["epoch"]), record)
         self.history.append(record)
-        superseded = self._written_here - {best_epoch(self.history)["path"]}
-        for path in superseded:
-            files.remove(self._spark, path)
-        self._written_here = self._written_here - superseded | {record["path"]}
+        superseded = {earlier["path"] for earlier in self.history[:-1]}
+        superseded.discard(best_epoch(self.history)["path"])
+        self._own_weights.remove(unless=lambda path: path not in superseded)
 
     def _record_path(self, epoch: int) -> str:
         return f"{self._folder}/epoch-{epoch:03d}.json"

@@ -11,7 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.model.epoch import backpropagate, report_columns, train_epoch, training_shards
+from tuneloom.model.epoch import (
+    backpropagate,
+    measure_user_losses,
+    report_columns,
+    train_epoch,
+    training_shards,
+)
 from tuneloom.model.network import adam_step
 from tuneloom.model.parameters import Layout, Parameters, Shard, Shards, fold_updates
 from tuneloom.model.settings import DEFAULT_SETTINGS, TrainingSettings
@@ -34,15 +40,24 @@ class Refit:
 
 def continue_training(
     model: Model, samples: DataFrame, version: str, settings: TrainingSettings = DEFAULT_SETTINGS
-) -> Model:
-    """The model after one more epoch of mini-batches over stored `samples`."""
+) -> tuple[Model, DataFrame]:
+    """The model after one more epoch of mini-batches over stored `samples`, and what that gained.
+
+    The gain is one row per user: `positives`, `negatives`, `loss_before` and `loss_after`.
+    """
     spark = samples.sparkSession
     parameters, shards = in_parallel(
         spark, lambda: Parameters.of(model), lambda: training_shards(samples, settings)
     )
     path = scratch_folder(spark, "weights")
     trained, _ = train_epoch(parameters, shards, settings, 1, settings.learning_rate, path)
-    return trained.as_model(model.users, model.tracks, version)
+    before = measure_user_losses(parameters, shards).withColumnRenamed("loss", "loss_before")
+    after = measure_user_losses(trained, shards).selectExpr("user_idx", "loss AS loss_after")
+    losses = model.users.select("user_idx", "user_id").join(before, "user_idx")
+    return (
+        trained.as_model(model.users, model.tracks, version),
+        losses.join(after, "user_idx").drop("user_idx"),
+    )
 
 
 def refit_full_batch(

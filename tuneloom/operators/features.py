@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.text import null_if_empty
 from tuneloom.functions.times import iso_text, parse_second
 from tuneloom.operators.ordering import quantile_slices, top_per_key, with_preceding
@@ -113,7 +114,7 @@ def recent_listens(listens: DataFrame, keep: int = RECENT_TRACKS) -> DataFrame:
     """Per user: the `keep` latest listens with a readable time, oldest first, and `listen_count`."""
     timed = listens.where(F.col("user_id") != "").select(
         "user_id",
-        F.explode(F.array(parse_second(F.col("ts")))).alias("ts"),
+        evaluated_once(parse_second(F.col("ts"))).alias("ts"),
         null_if_empty("track_id").alias("track_id"),
     )
     latest = _latest_per_user(timed.where(F.col("ts").isNotNull()), ["ts", "track_id"], keep)

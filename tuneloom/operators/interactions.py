@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.json_fields import json_elements, json_fields, with_json_object
 from tuneloom.functions.text import decode_line, null_if_empty, strip_white_space
 
@@ -47,9 +48,8 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
     ones are ignored) and `repaired` whether the line had invalid bytes.
     """
     fields = F.split(strip_white_space(decode_line(F.col("line"))), "\t")
-    # As the output of a generator, the split is not repeated inside filters on its result.
     return (
-        lines.withColumn("fields", F.explode_outer(F.array(fields)))
+        lines.withColumn("fields", evaluated_once(fields))
         .withColumns(
             {
                 "kept": F.coalesce(F.size("fields") >= len(LISTEN_COLUMNS), F.lit(False)),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions.text import null_if_empty
-from tuneloom.operators.ordering import slice_count
+from tuneloom.operators.ordering import spread
 from tuneloom.workspace import materialize
 
 UNKNOWN_ARTIST = "Unknown"
@@ -67,9 +67,10 @@ def tracks_of_last_artist(
         features.select("user_id", "last_track", F.col("last_artist").alias("artist_name"))
         .join(groups, "artist_name")
         .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)))
-        .repartition(slice_count(features.sparkSession), "artist_name", "salt")
     )
-    return listeners.join(dealt, ["artist_name", "salt"]).select(
+    key = ["artist_name", "salt"]
+    matches = spread(listeners, *key).join(dealt, key)
+    return matches.select(
         "user_id",
         "track_id",
         "artist_name",

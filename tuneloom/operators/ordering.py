@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tuneloom.workspace import materialize, task_slots
@@ -55,6 +55,22 @@ def slice_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all tasks before a step that multiplies them.
+
+    Spark sizes a stage by the bytes that go in, so it would give such a step too few tasks.
+    """
+    return rows.repartition(slice_count(rows.sparkSession), *keys)
+
+
+def task_per_group(rows: DataFrame, column: str, groups: int) -> GroupedData:
+    """Group by a column of numbers below `groups`, with a task for each.
+
+    Hashing would put several groups in one task, and so would coalescing by size.
+    """
+    return rows.repartitionById(groups, column).groupBy(column)
+
+
 def quantile_slices(rows: DataFrame, column: str) -> Column:
     """An expression that cuts a whole-number column into ordered slices of about equal size.
 
@@ -115,7 +131,7 @@ def with_preceding(
         Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
     # Without this shuffle, rows that are already partitioned by the key alone would stay together.
-    within = sliced.repartition(key, "_slice").withColumns(
+    within = spread(sliced, key, "_slice").withColumns(
         {name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()}
     )
     combined = {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in counts}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.operators.ordering import Numbered, number_rows
+from tuneloom.operators.ordering import Numbered, number_rows, spread
 from tuneloom.operators.ratings import PAIR
 from tuneloom.operators.requests import open_places, with_excluded_items
 from tuneloom.operators.unplayed import first_unplayed, place_among_played, unplayed_before
@@ -76,7 +76,7 @@ def popular_for_requests(requests: DataFrame, chart: Numbered) -> DataFrame:
     skipped = F.transform("excluded_items", lambda item_idx: item_idx + 1)
     places = open_places(F.col("n"), skipped, chart.size)
     return (
-        with_excluded_items(requests, chart.rows)
+        spread(with_excluded_items(requests, chart.rows), "request_id")
         .select("request_id", F.posexplode(places).alias("offset", "place"))
         .join(chart.rows, F.col("place") - 1 == F.col("item_idx"), "left")
         .select(

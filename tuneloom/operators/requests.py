@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.json_fields import json_fields, with_json_object
 from tuneloom.functions.text import empty_if_null
 
@@ -28,7 +29,7 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     body = F.try_variant_get("envelope", "$.body", "string")
     parsed = with_json_object(with_json_object(raw, F.col("payload"), "envelope"), body, "body")
     request = F.when(body.isNull(), F.col("envelope")).otherwise(F.col("body"))
-    typed = parsed.withColumn("request", F.explode_outer(F.array(request))).select(
+    typed = parsed.withColumn("request", evaluated_once(request)).select(
         "request_id",
         "received_at",
         F.col("request").isNotNull().alias("readable"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.json_fields import with_json_object
 
 ARRAY_STEP = "[]"
@@ -112,7 +113,7 @@ def _tsv_fields(raw_files: DataFrame) -> DataFrame:
     )
     header = F.split(F.rtrim(F.substring_index("body", "\n", 1), F.lit("\r")), "\t")
     return (
-        raw_files.select("folder", "body", F.explode_outer(F.array(header)).alias("header"))
+        raw_files.select("folder", "body", evaluated_once(header).alias("header"))
         .select("folder", "header", F.posexplode(F.split("body", "\r?\n")).alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .select("folder", "header", F.posexplode(F.split("line", "\t")).alias("place", "value"))

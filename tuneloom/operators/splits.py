@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions.draws import DEFAULT_SEED, random_bits, uniform
-from tuneloom.operators.ordering import Numbered, number_rows, slice_count
+from tuneloom.operators.ordering import Numbered, number_rows, spread
 from tuneloom.operators.ratings import PAIR
 
 TEST_SHARE = 0.2
@@ -114,4 +114,4 @@ def _cut_large_rows(rows: DataFrame, copies: str) -> tuple[DataFrame, DataFrame]
         .withColumn("_first", F.explode(F.sequence(zero, count - 1, limit)))
         .withColumn("_size", F.least(limit, count - F.col("_first")))
     )
-    return whole, pieces.repartition(slice_count(rows.sparkSession), *pieces.columns)
+    return whole, spread(pieces, *pieces.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.times import iso_text
 
 # The text that precedes each metric in a log line.
@@ -30,7 +31,7 @@ def extract_metrics(logs: DataFrame) -> DataFrame:
         for metric, marker in METRIC_MARKERS.items()
     )
     return (
-        logs.withColumn("epoch", _epoch_field(1, "int"))
+        logs.withColumn("epoch", F.regexp_extract("message", _EPOCH_LINE, 1).try_cast("int"))
         .select("log_id", "run_name", "epoch", F.inline(F.array(*readings)))
         .where(F.col("value").isNotNull())
         .select("log_id", "metric", "run_name", "epoch", "value")
@@ -40,16 +41,24 @@ def extract_metrics(logs: DataFrame) -> DataFrame:
 
 def epoch_history(logs: DataFrame) -> DataFrame:
     """One row per run and epoch. If a restarted run logged an epoch again, the latest counts."""
+    # The pattern is matched once; its words then stand at fixed places.
+    words = F.split(F.regexp_extract("message", _EPOCH_LINE, 0), " ")
+
+    def number(place: int) -> Column:
+        return F.get("words", place).try_cast("double")
+
     reading = F.struct(
         "logged_at",
         "log_id",
-        F.nanvl(_epoch_field(2, "double"), F.lit(None)).alias("loss"),
-        _epoch_field(3, "double").alias("hr_10"),
-        _epoch_field(4, "double").alias("ndcg_10"),
+        F.nanvl(number(4), F.lit(None)).alias("loss"),
+        number(7).alias("hr_10"),
+        number(10).alias("ndcg_10"),
     )
+    epoch = F.substring_index(F.get("words", 1), "/", 1).try_cast("int")
     return (
         logs.where(F.col("message").contains("Epoch "))
-        .groupBy("run_name", _epoch_field(1, "int").alias("epoch"))
+        .withColumn("words", evaluated_once(words))
+        .groupBy("run_name", epoch.alias("epoch"))
         .agg(F.max(reading).alias("latest"))
         .where(F.col("epoch").isNotNull())
         .select(
@@ -131,10 +140,6 @@ def replay_learning_rates(
     )
 
 
-def _epoch_field(group: int, data_type: str) -> Column:
-    return F.regexp_extract("message", _EPOCH_LINE, group).try_cast(data_type)
-
-
 def _epochs_to(end: int):
     """A run's epochs from its first up to the current one (0) or the one before (-1)."""
     by_epoch = Window.partitionBy("run_name").orderBy("epoch")

@@ -19,6 +19,17 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "tuneloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tuneloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some SQL settings, so that the caller's stays as it is."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

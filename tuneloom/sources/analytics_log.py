@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.json_fields import json_fields, with_json_object
 from tuneloom.functions.times import day_text
+from tuneloom.operators.ordering import spread
+from tuneloom.sources import files
+from tuneloom.workspace import small_frame
 
 # One schema for both event types; each leaves the other's fields null.
 LOG_FIELDS = (
@@ -14,6 +17,8 @@ LOG_FIELDS = (
     "request_id bigint, num_recommendations int"
 )
 _DATE_PARTS = ("year", "month", "day")
+# A file holds one day's entries from at most this many input partitions.
+_PARTITIONS_PER_FILE = 16
 _FILES = "value string, year string, month string, day string, delivery string"
 
 
@@ -25,8 +30,10 @@ def append_to_log(entries: DataFrame, folder: str, delivery: str) -> None:
     """
     date = F.split(day_text(F.col("logged_at")), "-")
     dated = entries.select("line", *(date[i].alias(part) for i, part in enumerate(_DATE_PARTS)))
+    dated = dated.withColumn("file", F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE))
     (
-        dated.hint("rebalance", *_DATE_PARTS)
+        spread(dated, *_DATE_PARTS, "file")
+        .drop("file")
         .withColumn("delivery", F.lit(delivery))
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", compression="gzip")
@@ -37,6 +44,9 @@ def append_to_log(entries: DataFrame, folder: str, delivery: str) -> None:
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log's common fields, each whole `event` as a variant, and the date of its folder."""
-    lines = spark.read.schema(_FILES).text(folder)
+    if files.exists(spark, folder):
+        lines = spark.read.schema(_FILES).text(folder)
+    else:
+        lines = small_frame(spark, [], _FILES)
     events = with_json_object(lines, F.col("value"), "event")
     return events.select(*json_fields("event", LOG_FIELDS), "event", *_DATE_PARTS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -50,10 +50,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Callers pass only folders that they made themselves in this run."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+class OwnFolders:
+    """Folders that this object created itself. Nothing else in the library can be removed."""
+
+    def __init__(self) -> None:
+        self._created: dict[str, SparkSession] = {}
+
+    def create(self, spark: SparkSession, path: str) -> str:
+        """Make sure that a folder exists, and remember it only if it was not there before."""
+        if path not in self._created and not exists(spark, path):
+            make_folder(spark, path)
+            self._created[path] = spark
+        return path
+
+    def remove(self, unless: Callable[[str], bool] = lambda path: False) -> None:
+        """Remove the remembered folders, except those that are still needed."""
+        for path in [path for path in self._created if not unless(path)]:
+            file_system, location = _locate(self._created.pop(path), path)
+            file_system.delete(location, True)
 
 
 def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> None:

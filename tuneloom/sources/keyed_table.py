@@ -45,7 +45,7 @@ class KeyedTable:
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
         self._snapshot_every = snapshot_every
-        self._written_here: dict[int, str] = {}
+        self._own_commits = files.OwnFolders()
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes since the last snapshot are grouped by key."""
@@ -83,8 +83,7 @@ class KeyedTable:
         self._commit(rows, commits, "snapshot", None, F.lit(False))
         # The generation that was just replaced stays, for running readers and replayed batches.
         oldest_needed = min((commit.version for commit in _since_snapshot(commits)), default=0)
-        for version in [version for version in self._written_here if version < oldest_needed]:
-            files.remove(self.spark, self._written_here.pop(version))
+        self._own_commits.remove(unless=lambda path: _commit_at(path).version >= oldest_needed)
 
     def _commit(
         self,
@@ -96,20 +95,16 @@ class KeyedTable:
     ) -> None:
         version = earlier[-1].version + 1 if earlier else 0
         path = f"{self.path}/{version:012d}.{kind}.{commit_id or uuid.uuid4().hex}"
+        self._own_commits.create(self.spark, path)
         stamped = rows.select(
             *self.columns, F.lit(version).cast("bigint").alias("_version"), delete.alias("_deleted")
         )
         writer = stamped.to(StructType.fromDDL(self._stored_schema)).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        self._written_here[version] = path
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in files.find(self.spark, f"{self.path}/*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            version, kind, commit_id = path.rpartition("/")[2].split(".", 2)
-            commits.append(_Commit(int(version), kind == "snapshot", commit_id, path))
-        return commits
+        markers = files.find(self.spark, f"{self.path}/*/_SUCCESS")
+        return [_commit_at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
@@ -122,6 +117,11 @@ class KeyedTable:
         return rows.where(~F.col("_deleted")).select(self.columns)
 
 
+def _commit_at(path: str) -> _Commit:
+    version, kind, commit_id = path.rpartition("/")[2].split(".", 2)
+    return _Commit(int(version), kind == "snapshot", commit_id, path)
+
+
 def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
     start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
     return commits[start:]

@@ -32,17 +32,16 @@ def start_track_statistics(
     """
 
     def handle(batch: Batch) -> None:
-        plays = documents_to_interactions(parse_documents(batch.rows), "file_path").where(has_keys())
-        delivery = F.regexp_extract("file_path", r"([^/]+)/[^/]+\z", 1)
-        per_file = plays.groupBy("track_uri", "file_path").agg(
+        delivery = F.split_part("file_path", F.lit("/"), F.lit(-2))
+        documents = parse_documents(batch.rows.withColumn("delivery", delivery))
+        plays = documents_to_interactions(documents, "delivery", "file_path").where(has_keys())
+        tallies = plays.groupBy("track_uri", F.col("delivery").alias("first_delivery")).agg(
             F.count("*").alias("play_count"),
-            F.lit(1).cast("bigint").alias("num_files"),
+            F.count_distinct("file_path").alias("num_files"),
             F.sum("position").alias("position_sum"),
             F.count("position").alias("positions"),
-            delivery.alias("first_delivery"),
-            delivery.alias("last_delivery"),
         )
-        added = batch.keep(_merge(per_file))
+        added = batch.keep(tallies.withColumn("last_delivery", F.col("first_delivery")))
         table.upsert(_merge(added.unionByName(table.lookup(added, batch.id))), batch.id)
 
     return start_batches(stream_playlist_files(table.spark, landing), checkpoint, handle, every)

@@ -18,16 +18,18 @@ from tuneloom.sources import files
 
 # Everything that this process puts in scratch space lies in one folder of this name.
 _PROCESS_FOLDER = f"tuneloom-{uuid.uuid4().hex}"
+_scratch = files.OwnFolders()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, below the shared folder named in `spark.checkpoint.dir`."""
-    return f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _scratch.create(spark, f"{_shared_root(spark)}/{_PROCESS_FOLDER}")
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def discard_scratch(spark: SparkSession) -> None:
+def discard_scratch() -> None:
     """Remove the scratch folder that this process made. Frames that read it stop working."""
-    files.remove(spark, f"{_shared_root(spark)}/{_PROCESS_FOLDER}")
+    _scratch.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
