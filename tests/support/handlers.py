@@ -4,11 +4,12 @@ from tests.support.tables import second, typed
 
 MONTH, HOUR = 30 * 24 * 3600, 3600
 _EMPTY_PROFILE = dict.fromkeys(
-    ["last_track", "last_artist", "last_listened", "updated_at", "listen_count", "ttl", "recent_tracks"]
+    "last_track last_artist last_listened updated_at listen_count ttl recent_tracks".split()
 )
 
 
 def apply_listens(tables, until=None):
+    """The feature rows after the events that arrived up to the second `until`."""
     table = {user: row | {"restarts": 0} for user, row in tables.features().items()}
     for record in tables.events:
         user, track, now = record["user"], record["track"], second(record["arrived_at"])
@@ -29,9 +30,10 @@ def apply_listens(tables, until=None):
     return list(table.values())
 
 
-def extend_histories(tables):
+def extend_histories(tables, records=None):
+    """The feature rows after `records`, which are the stream's readable ones by default."""
     table = tables.features()
-    for record in tables.events:
+    for record in tables.events if records is None else records:
         event = record["event"]
         if user := typed(event, "user_id", str):
             row = table.setdefault(user, {"user_id": user, **_EMPTY_PROFILE})

@@ -1,4 +1,4 @@
-"""Awkward rows to add to the sample tables. All of them, corrupt ones too, are made up for tests."""
+"""Awkward rows to add to the sample tables. All, corrupt ones too, are made up for the tests."""
 
 import base64
 import io
@@ -23,7 +23,8 @@ def at(seconds):
 
 def encode_event(event):
     """An event, or raw bytes, as the data of a stream record."""
-    return base64.b64encode(event if isinstance(event, bytes) else json.dumps(event).encode()).decode()
+    raw = event if isinstance(event, bytes) else json.dumps(event).encode()
+    return base64.b64encode(raw).decode()
 
 
 def tar_gz(members):
@@ -40,7 +41,8 @@ def tar_gz(members):
 def write_with_odd_rows(samples, folder):
     """Copy each table of `samples` to `folder`, as a folder of two files if rows are added."""
     stored = {name: pq.read_table(samples / f"{name}.parquet") for name in SCHEMAS}
-    user, track = (stored[name].slice(0, 1).to_pylist()[0] for name in ("model_users", "model_tracks"))
+    (user,) = stored["model_users"].slice(0, 1).to_pylist()
+    (track,) = stored["model_tracks"].slice(0, 1).to_pylist()
     additions = {
         "listens": _listens(),
         "listen_archives": _archives(),
@@ -93,7 +95,8 @@ def _archives():
         b"",
         b'odd\t4\t\t"A\tt4\tseven\tfields',
     ]
-    whole = tar_gz({"notes.txt": b"x", f"a/{LISTEN_MEMBER}": b"\n".join(lines), LISTEN_MEMBER: b"x"})
+    members = {"notes.txt": b"x", f"a/{LISTEN_MEMBER}": b"\n".join(lines), LISTEN_MEMBER: b"x"}
+    whole = tar_gz(members)
     contents = [whole, whole[:-3], tar_gz({LISTEN_MEMBER: b""}), tar_gz({}), b"plain text", b""]
     return [(-9 + place, "same name.tar.gz", content) for place, content in enumerate(contents)]
 
@@ -142,7 +145,7 @@ def _stream_records():
 
 
 def _requests(known_track):
-    odd = {"user_id": "odd"}
+    odd, mixed_names = {"user_id": "odd"}, [known_track, None, 5, {}]
     timed_payloads = [
         (20, odd | {"n_recommendations": 2, "top_n": 3}),
         (20, odd | {"n_recommendations": 4}),
@@ -150,7 +153,7 @@ def _requests(known_track):
         (3620, {"body": odd | {"n_recommendations": 0, "top_n": -1}}),
         (3621, odd | {"body": None, "refresh": "true", "include_scores": 0, "top_n": "5"}),
         (3622, odd | {"refresh": True, "n_recommendations": 2**31 - 1, "top_n": 2**31 - 1}),
-        (0, {"user_idx": FIRST_ID, "exclude_items": [known_track, None, 5, {}], "user_history": "x"}),
+        (0, {"user_idx": FIRST_ID, "exclude_items": mixed_names, "user_history": "x"}),
         (0, {"user_id": "", "user_history": ["twin", "twin"]}),
         (0, {"user_id": 1.5}),
         (0, {"body": 5}),
@@ -173,4 +176,6 @@ def _training_logs():
         "chatter": ["Loss: x Loss: .5 HR@10: 1.2.3 HR@10: 4 NDCG@10: .", "Loss: 7."],
     }
     messages = [(run, message) for run, lines in runs.items() for message in lines]
-    return [(FIRST_ID + place, run, at(0), message) for place, (run, message) in enumerate(messages)]
+    messages += [("crashes", "12:00:00 - trainer - ERROR - Run failed")] * 2
+    rows = [(FIRST_ID + place, run, at(0), text) for place, (run, text) in enumerate(messages)]
+    return rows + rows[-1:]

@@ -6,9 +6,9 @@ from tuneloom.session import build_session
 
 
 def start_test_session(folder):
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that tries each task twice, in a time zone on which no result may depend."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",

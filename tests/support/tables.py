@@ -50,6 +50,10 @@ def typed(record, name, wanted, default=None):
     return value if type(value) is wanted else default
 
 
+def vector_parts(row):
+    return np.array([row["gmf"], row["mlp"]])
+
+
 def forward(layers, user, track):
     """Both terms and the score, for rows of (gmf, mlp) vectors, straight from the definition."""
     product = user[0] * track[0]
@@ -103,7 +107,8 @@ class Tables:
                 found.append((row["archive_id"], "unreadable", None, []))
                 continue
             if names:
-                found.append((row["archive_id"], "ok", names[0], list(archive.extractfile(names[0]))))
+                lines = list(archive.extractfile(names[0]))
+                found.append((row["archive_id"], "ok", names[0], lines))
             else:
                 found.append((row["archive_id"], "no_member", None, []))
         return sorted(found)
@@ -167,7 +172,8 @@ class Tables:
     @cached_property
     def users(self):
         """The model's users by id, lowest index first."""
-        return {row["user_id"]: row for row in self.arrow["model_users"].sort_by("user_idx").to_pylist()}
+        rows = self.arrow["model_users"].sort_by("user_idx").to_pylist()
+        return {row["user_id"]: row for row in rows}
 
     @cached_property
     def tracks(self):
@@ -182,8 +188,8 @@ class Tables:
         distinct, places = np.unique(vectors, axis=0, return_inverse=True)
         scores = {}
         for name, user in self.users.items():
-            found = forward(self.layers, np.array([user["gmf"], user["mlp"]]), np.hsplit(distinct, 2))
-            by_track = zip(self.tracks, found[2][places].tolist())
+            *_, found = forward(self.layers, vector_parts(user), np.hsplit(distinct, 2))
+            by_track = zip(self.tracks, found[places].tolist())
             scores[name] = dict(sorted(by_track, key=lambda entry: -entry[1]))
         return scores
 

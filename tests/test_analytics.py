@@ -6,9 +6,11 @@ from pathlib import Path
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_object
-from tuneloom.jobs.crawl import crawl, definitions_table
+from tuneloom.jobs.analytics import export_run_metrics, read_run_metrics
+from tuneloom.jobs.crawl import MAX_TABLE_FIELDS, crawl, definitions_table
 from tuneloom.plans import analytics
 from tuneloom.sources.catalog import AnalyticsDatabase
+from tuneloom.sources.tables import read_table
 
 
 def scalars(value, path=""):
@@ -36,7 +38,8 @@ def test_schemas_are_discovered(spark, data_dir, tables):
             latest[row["folder"]] = max(latest[row["folder"]], month)
     expected = []
     for (folder, path), values in seen.items():
-        first, *_, last = sorted(month for month, _ in [*values] * 2)
+        months = {month for month, _ in values}
+        first, last = min(months), max(months)
         overall = type_name({kind for _, kind in values})
         at_first = type_name({kind for month, kind in values if month == first})
         expected.append((folder, path, overall, at_first, first, last, last < latest[folder]))
@@ -45,8 +48,15 @@ def test_schemas_are_discovered(spark, data_dir, tables):
 
 def test_crawled_tables_follow_their_files_and_keep_vanished_fields(spark, tmp_path, caplog):
     deliveries = {
-        "01": {"docs": ("a.json", '{"n": 1, "old": [{"x": true}]}'), "text": ("a.tsv", "k\tv\tw\n1\t\t2\n")},
-        "02": {"docs": ("b.json", '{\n"n": 2.5,\n"new": "y"}'), "text": ("b.tsv", "k\tv\tw\nx\t\t3\n")},
+        "01": {
+            "docs": ("a.json", '{"n": 1, "old": [{"x": true}]}'),
+            "text": ("a.tsv", "k\tv\tw\n1\t\t2\n"),
+        },
+        "02": {
+            "docs": ("b.json", '{\n"n": 2.5,\n"new": "y"}'),
+            "text": ("b.tsv", "k\tv\tw\nx\t\t3\n"),
+            "wide": ("c.json", json.dumps({f"f{n}": n for n in range(MAX_TABLE_FIELDS + 1)})),
+        },
     }
     database = AnalyticsDatabase(spark, "crawled", str(tmp_path))
     definitions = definitions_table(spark, str(tmp_path / "definitions"))
@@ -61,6 +71,16 @@ def test_crawled_tables_follow_their_files_and_keep_vanished_fields(spark, tmp_p
     assert_same_rows(documents, [(1.0, None, True), (2.5, "y", None)])
     assert_same_rows(database.query("SELECT k, w FROM raw_text"), [("1", 2), ("x", 3)])
     assert "old[].x" in caplog.text
+    assert "too many for a table" in caplog.text
+    assert not spark.catalog.tableExists("crawled.raw_wide")
+    assert definitions.read().where("folder = 'wide'").count() == MAX_TABLE_FIELDS + 1
+
+
+def test_one_run_is_read_from_the_exported_metrics(spark, data_dir, tmp_path):
+    for _ in range(2):
+        export_run_metrics(read_table(spark, data_dir, "training_logs"), str(tmp_path))
+    one_run = read_run_metrics(spark, str(tmp_path), "starts late")
+    assert_same_rows(one_run.select("epoch", "loss", "hr_10"), [(40, None, 0.0), (41, None, 1.0)])
 
 
 def test_statements_report_success_or_the_reason_of_failure(spark, tmp_path):
@@ -73,7 +93,8 @@ def test_statements_report_success_or_the_reason_of_failure(spark, tmp_path):
     good = database.run("SELECT *, '{}' AS braces FROM training_data", results)
     assert_same_rows(spark.read.parquet(good.location), [(" u", '"t', 0.5, 7, "{}")])
     assert json.loads(Path(f"{good.location}.json").read_text())["state"] == "SUCCEEDED"
-    assert database.run("CREATE VIEW strong AS SELECT * FROM training_data", results).state == "SUCCEEDED"
+    definition = database.run("CREATE VIEW strong AS SELECT * FROM training_data", results)
+    assert definition.state == "SUCCEEDED"
     failures = {
         "SELEC 1": "PARSE_SYNTAX_ERROR",
         "SELECT * FROM absent": "TABLE_OR_VIEW_NOT_FOUND",

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tuneloom.model.block import Audience, Block, Visitor
+from tuneloom.model.block import UserBatch, TrackBlock, UserScorer
 from tuneloom.model.initialization import fresh_network
 from tuneloom.model.network import Architecture
 from tuneloom.model.ranking import find_contenders
@@ -17,17 +17,17 @@ ARCHITECTURES = [Architecture(), Architecture(3, 5, (7,)), Architecture(8, 0, ()
 @pytest.mark.parametrize("architecture", ARCHITECTURES, ids=["default", "shallow", "factors"])
 def test_bounds_hold_and_contenders_include_the_best(architecture, user_spread):
     draw, size = np.random.default_rng(0), 1500
-    vectors = draw.normal(size=(size, architecture.width))
-    tracks = pa.table({"item_idx": range(size), "track_id": [""] * size, "vector": to_lists(vectors)})
+    vectors = to_lists(draw.normal(size=(size, architecture.width)))
+    tracks = pa.table({"item_idx": range(size), "track_id": [""] * size, "vector": vectors})
     users = draw.normal(0.1, user_spread, (20, architecture.width))
-    audience = Audience(Block(fresh_network(architecture), tracks), users)
+    user_batch = UserBatch(TrackBlock(fresh_network(architecture), tracks), users)
 
     for place in range(len(users)):
-        user = Visitor(audience, place, draw.choice(size, place * 78, replace=False), {})
+        user = UserScorer(user_batch, place, draw.choice(size, place * 78, replace=False), {})
         rows = user.unplayed()
         exact = user.logits(rows)
         assert (user.ceilings()[rows] >= exact).all()
-        assert np.abs(user.screen(rows) - exact).max() <= audience.error
+        assert np.abs(user.screen(rows) - exact).max() <= user_batch.error
         for wanted in (0, 1, 10, size + 1):
             assert set(rows[np.argsort(-exact)[:wanted]]) <= set(find_contenders(user, wanted))
         assert set(find_contenders(user, 10)) <= set(rows)

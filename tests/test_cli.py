@@ -2,13 +2,39 @@
 
 import json
 
-import pyarrow.parquet as pq
 import pytest
 
+from tests.support import handlers
+from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import tar_gz
 from tuneloom import cli
+from tuneloom.jobs.maintain import metadata_table
+from tuneloom.plans import events_sql, inputs, preparation_sql
 from tuneloom.sources.archives import LISTEN_MEMBER
-from tuneloom.streaming.features import feature_table
+from tuneloom.streaming.features import feature_table, play_count_table
+from tuneloom.streaming.monitoring import alert_table
+from tuneloom.streaming.serving import read_responses
+
+
+@pytest.fixture
+def run(spark, data_dir, tmp_path):
+    """Runs a command line, in which `{t}` is the test's folder and `{d}` that of the tables."""
+
+    def run_line(line, *more):
+        return cli.parse([*line.format(t=tmp_path, d=data_dir).split(), *more])(spark)
+
+    return run_line
+
+
+@pytest.fixture
+def landing(tmp_path):
+    lines = "".join(f"u{n % 9}\t{n}\ta\tArtist\tt{n % 31}\tName\n" for n in range(200))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "history.tar.gz").write_bytes(tar_gz({LISTEN_MEMBER: lines.encode()}))
+
+
+def read_json(path):
+    return json.loads(path.read_text())
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)
@@ -18,29 +44,69 @@ def test_every_command_explains_itself(name, capsys):
     assert f"tuneloom {name}" in capsys.readouterr().out
 
 
-def test_from_archives_to_analytics(spark, data_dir, tables, tmp_path, capsys):
-    def run(line, *more):
-        return cli.parse([*line.format(t=tmp_path, d=data_dir).split(), *more])(spark)
-
-    lines = "".join(f"u{n % 9}\t{n}\ta\tArtist\tt{n % 31}\tName\n" for n in range(200))
-    (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "history.tar.gz").write_bytes(tar_gz({LISTEN_MEMBER: lines.encode()}))
+@pytest.mark.usefixtures("landing")
+def test_from_archives_to_analytics(spark, run, tmp_path, capsys):
     run("ingest-listens {t}/landing {t}/raw")
-    run("prepare-training-set {t}/raw {t}/processed --keep-repeats")
-    run("train-model {t}/processed/train {t}/models --version v1 --epochs 1 --hidden 8 4 --gmf-size 3")
-    metadata = json.loads((tmp_path / "models" / "v1" / "metadata.json").read_text())
+    run("prepare-training-set {t}/raw {t}/set --keep-repeats")
+    run("train-model {t}/set/train {t}/models --version v1 --epochs 1 --hidden 8 4 --gmf-size 3")
+    metadata = read_json(tmp_path / "models" / "v1" / "metadata.json")
     assert (metadata["num_users"], metadata["gmf_size"], metadata["hidden"]) == (9, 3, [8, 4])
 
-    run("publish-analytics {d}/listens.parquet {d}/training_logs.parquet {t}/models/v1 {t}/analytics")
+    run("publish-analytics {d}/listens.parquet {d}/training_logs.parquet {t}/models/v1 {t}/db")
     capsys.readouterr()
-    assert run("run-sql {t}/analytics", "SELECT count(*) AS n FROM predictions") == 0
+    assert run("run-sql {t}/db", "SELECT count(*) AS n FROM predictions") == 0
     assert spark.read.parquet(capsys.readouterr().out.split()[1]).first().n == 9 * 5
-    assert run("run-sql {t}/analytics", "SELECT nothing") == 1
+    assert run("run-sql {t}/db", "SELECT nothing") == 1
+
+
+@pytest.mark.usefixtures("landing")
+def test_ingested_playlists_are_a_source_for_the_training_set(run, tmp_path):
+    run("ingest-playlists {t}/landing {t}/raw")
+    run("prepare-training-set {t}/raw {t}/set")
+    figures = {"data_source": "derived_playlists", "num_users": 9, "valid_rows": 200}
+    assert read_json(tmp_path / "set" / "summary.json").items() >= figures.items()
+
+
+def test_a_stream_command_continues_imported_features(spark, run, tables, tmp_path):
+    run("import-features {d}/user_features.parquet {t}/table")
+    run("stream-features {d}/stream_records.parquet {t}/table {t}/output {t}/checkpoint")
+    table = feature_table(spark, str(tmp_path / "table"))
+    expected = [(row["user_id"], row["listen_count"]) for row in handlers.apply_listens(tables)]
+    assert_same_rows(table.read().select("user_id", "listen_count"), expected)
+
+    without_expiry = table.read().where("ttl IS NULL").count()
+    run("purge-features {t}/table")
+    assert table.read().count() == without_expiry
+
+
+def test_tables_are_filled_from_the_history(spark, run, tables, tmp_path):
+    run("import-play-counts {d}/listens.parquet {t}/counts")
+    run("complete-metadata {d}/listens.parquet {t}/names")
+    assert play_count_table(spark, str(tmp_path / "counts")).read().count() == len(tables.plays)
+    named = metadata_table(spark, str(tmp_path / "names")).read().select("track_id")
+    assert_same_rows(named, {(track,) for _, track in tables.plays})
+
+
+def test_one_job_watches_all_three_streams(spark, run, tables, tmp_path):
+    streams = "{d}/stream_records.parquet {d}/rec_requests.parquet"
+    run("stream-alerts " + streams + " {t}/alerts {t}/checkpoint --logs {d}/training_logs.parquet")
+    both = f"""
+        FROM ({events_sql.STREAM_THRESHOLD_ALERTS})
+        UNION ALL FROM ({events_sql.STREAM_JOB_FAILURE_ALERTS})"""
+    assert_same_rows(alert_table(spark, str(tmp_path / "alerts")).read(), tables.sql(both))
+
+
+def test_requests_are_served_from_a_saved_model(spark, run, data_dir, tables, tmp_path):
+    model = inputs.released_model(spark, data_dir)
+    run("serve-requests " + model + " {d}/rec_requests.parquet {t}/output {t}/checkpoint")
+    served, _ = handlers.serve(tables.requests)
+    responses = read_responses(spark, str(tmp_path / "output")).select("request_id", "computed_by")
+    assert_same_rows(responses, [(request, entry["by"]) for request, entry in served.items()])
 
 
-def test_a_stream_command_catches_up_and_ends(spark, tables, tmp_path):
-    (tmp_path / "records").mkdir()
-    pq.write_table(tables.arrow["stream_records"], tmp_path / "records" / "all.parquet")
-    folders = [str(tmp_path / name) for name in ("records", "table", "output", "checkpoint")]
-    cli.parse(["stream-features", *folders])(spark)
-    assert feature_table(spark, folders[1]).read().count() == len({user for user, _ in tables.later_pairs})
+def test_a_query_is_run_by_name(spark, run, tables, tmp_path, capsys):
+    assert run("run-query play_count_stats {d} {t}/result") == 0
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_rows(result, tables.sql(preparation_sql.PLAY_COUNT_STATS))
+    assert run("run-query nothing {d} {t}/other") == 2
+    assert "play_count_stats" in capsys.readouterr().out

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.tables import forward
+from tests.support.tables import forward, vector_parts
 from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.dataset import hold_out_later_pairs
 from tuneloom.model.ranking import rank_in_catalogue
@@ -21,7 +21,11 @@ from tuneloom.workspace import small_frame
 
 @pytest.fixture(scope="module")
 def known_plays(tables):
-    return {(u, t): n for (u, t), n in tables.plays.items() if u in tables.users and t in tables.tracks}
+    return {
+        (user, track): count
+        for (user, track), count in tables.plays.items()
+        if user in tables.users and track in tables.tracks
+    }
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +51,7 @@ def histories(tables):
 def test_played_pairs_are_scored(spark, data_dir, tables, known_plays):
     expected = []
     for user, track in known_plays:
-        vectors = (np.array([row["gmf"], row["mlp"]]) for row in (tables.users[user], tables.tracks[track]))
+        vectors = vector_parts(tables.users[user]), vector_parts(tables.tracks[track])
         expected.append((user, track, *map(float, forward(tables.layers, *vectors))))
     assert_same_rows(evaluation.score_listened_pairs(spark, data_dir), expected)
 
@@ -58,7 +62,8 @@ def test_model_loss(spark, data_dir, tables, known_plays):
     positive = -np.mean(labels * np.log(scores) + (1 - labels) * np.log(1 - scores))
     moments = {}
     for user in {user for user, _ in known_plays}:
-        unplayed = [s for track, s in tables.scores[user].items() if track not in tables.played[user]]
+        played = tables.played[user]
+        unplayed = [score for track, score in tables.scores[user].items() if track not in played]
         losses = -np.log(1 - np.array(unplayed))
         moments[user] = losses.mean(), losses.var()
     mean, variance = np.mean([moments[user] for user, _ in known_plays], axis=0)
@@ -105,7 +110,8 @@ def test_sampled_metrics_are_near_their_expectation(spark, data_dir, cases):
 
 
 def test_metrics_by_hand_and_without_cases(spark):
-    ranks = small_frame(spark, ({"positive_rank": rank} for rank in (1, 3, 7, 21)), "positive_rank int")
+    rows = [{"positive_rank": rank} for rank in (1, 3, 7, 21)]
+    ranks = small_frame(spark, rows, "positive_rank int")
     assert_same_rows(ranking_metrics(ranks, [5, 10]), [(5, 4, 0.5, 0.375), (10, 4, 0.75, 11 / 24)])
     assert_same_rows(ranking_metrics(ranks.where("false"), [5]), [(5, 0, None, None)])
 
@@ -128,7 +134,8 @@ def test_learning_rates_are_replayed(spark, data_dir, histories):
     for run, history in histories.items():
         rate, best, bad = 0.001, None, 0
         for epoch, hit_rate in history:
-            best, bad = (hit_rate, 0) if best is None or hit_rate > best * 1.0001 else (best, bad + 1)
+            gains = best is None or hit_rate > best * 1.0001
+            best, bad = (hit_rate, 0) if gains else (best, bad + 1)
             expected.append((run, epoch, rate, bad % 4, bad == 4))
             rate, bad = (rate / 2, 0) if bad == 4 else (rate, bad)
     assert_same_rows(evaluation.learning_rate_schedule(spark, data_dir), expected)

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_time, second
 from tuneloom.functions.json_fields import json_fields, with_json_object
-from tuneloom.functions.text import decode_base64_text, decode_line, strip_white_space
+from tuneloom.functions.text import (
+    decode_base64_text,
+    decode_line,
+    encode_base64_text,
+    strip_white_space,
+)
 from tuneloom.functions.times import iso_text, month_text, parse_second
 from tuneloom.workspace import small_frame
 
@@ -19,16 +24,25 @@ def values(spark, items, data_type="string"):
 def test_lines_are_decoded_and_stripped_as_python_does(spark):
     draw = random.Random(0)
     pieces = [b"\xff", b"\xe2\x82", b"\xf0\x9f", b"\xed\xa0\x80", b"\xc0\xaf", b"\xef\xbf", b"\xbd"]
-    pieces += [char.encode() for char in "a\t\r \x1c\x85\xa0\u2003\u200b\ufeff\ufffd\u20ac\U0001f3a7"]
+    pieces += map(str.encode, "a\t\r \x1c\x85\xa0\u2003\u200b\ufeff\ufffd\u20ac\U0001f3a7")
     lines = [b"".join(draw.choices(pieces, k=draw.randrange(7))) for _ in range(3000)]
-    cleaned = values(spark, lines, "binary").select("value", strip_white_space(decode_line(F.col("value"))))
+    text = strip_white_space(decode_line(F.col("value")))
+    cleaned = values(spark, lines, "binary").select("value", text)
     assert_same_rows(cleaned, [(line, line.decode(errors="ignore").strip()) for line in lines])
 
 
 def test_only_standard_base64_of_valid_text_is_decoded(spark):
     expected = {"e30=": "{}", "": "", "w6k=": "\xe9"}
     expected |= dict.fromkeys(["e30", "e30 ", "e30=\n", "e30==", "-_-_", "/w==", "====", None])
-    assert_same_rows(values(spark, expected).select("value", decode_base64_text(F.col("value"))), expected.items())
+    expected |= dict.fromkeys(["e3 0", "e===", "e=0=", "e30=e30=", "e3*0"])
+    decoded = values(spark, expected).select("value", decode_base64_text(F.col("value")))
+    assert_same_rows(decoded, expected.items())
+
+
+def test_long_text_survives_base64(spark):
+    texts = ["", "\xe9", "\U0001f3a7 and more" * 100]
+    round_trip = decode_base64_text(encode_base64_text(F.col("value")))
+    assert_same_rows(values(spark, texts).select(round_trip), zip(texts))
 
 
 def test_time_text(spark):
@@ -44,13 +58,14 @@ def test_time_text(spark):
         parts = (second(time), time.isoformat()[:19], time.isoformat()[:7]) if time else [None] * 3
         expected.append((text, *parts))
     parsed = parse_second(F.col("value"))
-    assert_same_rows(values(spark, texts).select("value", parsed, iso_text(parsed), month_text(parsed)), expected)
+    times = values(spark, texts).select("value", parsed, iso_text(parsed), month_text(parsed))
+    assert_same_rows(times, expected)
 
 
 def test_json_must_be_exactly_one_object(spark):
     readable = ["{}", ' \n{"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}']
-    unreadable = ["", None, "null", "1", "[{}]", "{} {}", "{},", "{}, 1", "{}]", "{}, 0]", "{'a': 1}"]
-    unreadable += ['{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\t"}', '{"a": "cut']
+    unreadable = ["", None, "null", "1", "[{}]", "{} {}", "{},", "{}, 1", "{}]", "{}, 0]"]
+    unreadable += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\t"}', '{"a": "cut']
     parsed = with_json_object(values(spark, readable + unreadable), F.col("value"), "object")
     assert_same_rows(parsed.where("object IS NOT NULL").select("value"), zip(readable))
 

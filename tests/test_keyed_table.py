@@ -30,8 +30,9 @@ def test_a_replayed_commit_sees_the_old_rows_and_changes_nothing(spark, tmp_path
 def test_a_failed_write_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
     table.replace(rows(spark, a=1))
+    failing = spark.range(4).selectExpr("string(id) AS key", "int(1 / (3 - id)) AS value")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.upsert(spark.range(4).selectExpr("string(id) AS key", "int(1 / (3 - id)) AS value"), "x")
+        table.upsert(failing, "x")
     assert_same_rows(table.read(), [("a", 1)])
     table.upsert(rows(spark, b=2), "x")
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])

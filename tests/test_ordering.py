@@ -1,7 +1,7 @@
 """Numbering, running aggregates and cache decisions when one key holds most of the rows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,14 +42,16 @@ def test_running_aggregates_spread_a_hot_key_over_tasks(spark):
             counts={"present": F.isnotnull("value")},
             maxima={"greatest": F.col("value")},
         )
-        found = result.select("time", "present", "present_total", "greatest", F.spark_partition_id()).collect()
+        columns = ["time", "present", "present_total", "greatest"]
+        found = result.select(*columns, F.spark_partition_id()).collect()
 
+    totals = Counter(row["key"] for row in rows if row["value"] is not None)
     expected, earlier = [], defaultdict(list)
     for row in rows:
         seen = earlier[row["key"]]
-        expected.append((row["time"], len(seen), seen, max(seen, default=None)))
+        expected.append((row["time"], len(seen), totals[row["key"]], max(seen, default=None)))
         seen += [] if row["value"] is None else [row["value"]]
-    assert_same_rows([row[:4] for row in found], [(t, n, len(all_), top) for t, n, all_, top in expected])
+    assert_same_rows([row[:4] for row in found], expected)
     tasks = [row[4] for row in found]
     assert max(map(tasks.count, set(tasks))) < len(rows) / 5
 
@@ -75,5 +77,5 @@ def test_cache_decisions_follow_long_chains_of_expiry(spark, seed):
     served, _ = handlers.serve(requests, events)
     assert_same_rows(
         decided.select("request_id", "miss", "source.request_id").toDF("request", "miss", "by"),
-        [(request_id, entry["by"] == request_id, entry["by"]) for request_id, entry in served.items()],
+        [(request, entry["by"] == request, entry["by"]) for request, entry in served.items()],
     )

@@ -42,25 +42,29 @@ def test_playlists_become_a_training_set(spark, data_dir, tables):
     for pid, track, position in tables.playlist_entries:
         positions[str(pid), track] += [] if position is None else [position]
     for row in rows:
-        assert row["first_position"] == min(positions[row["playlist_id"], row["track_uri"]], default=None)
+        stated = positions[row["playlist_id"], row["track_uri"]]
+        assert row["first_position"] == min(stated, default=None)
 
 
 def test_a_rerun_overwrites_every_output(spark, tmp_path):
     (tmp_path / "listens").mkdir()
     output = tmp_path / "processed"
     for users in (30, 2):
-        lines = [f"u{n % users}\t\t\t\tt{n % 3}\tname {n % 2}\n" for n in range(60)]
-        (tmp_path / "listens" / "chunk.tsv").write_text("".join(["header\n", "u0\t\t\t\t\t\n", *lines]))
+        lines = ["header\n", "u0\t\t\t\t\t\n"]
+        lines += [f"u{n % users}\t\t\t\tt{n % 3}\tname {n % 2}\n" for n in range(60)]
+        (tmp_path / "listens" / "chunk.tsv").write_text("".join(lines))
         prepared = prepare_from_landing(spark, str(tmp_path), str(output), keep_repeats=True)
 
     summary = json.loads((output / "summary.json").read_text())
     assert summary.items() >= {"num_users": 2, "num_tracks": 3, "missing_tracks": 1}.items()
-    assert (prepared.train.count(), prepared.test.count()) == (summary["train_rows"], summary["test_rows"])
+    assert prepared.train.count() == summary["train_rows"]
+    assert prepared.test.count() == summary["test_rows"]
     assert summary["train_rows"] + summary["test_rows"] == summary["valid_rows"] == 60
     assert len(list((output / "train").glob("part_id=*"))) == 2
     assert_same_rows(spark.read.parquet(str(output / "users")), [("u0", 0), ("u1", 1)])
+    tracks = spark.read.parquet(str(output / "tracks"))
     assert_same_rows(
-        spark.read.parquet(str(output / "tracks")).select("item_idx", "play_count", "popularity_rank"),
+        tracks.select("item_idx", "play_count", "popularity_rank"),
         [(0, 20, 1), (1, 20, 2), (2, 20, 3)],
     )
 
@@ -92,4 +96,5 @@ def test_quantile_estimates_are_close(spark, data_dir, tables):
         counts = sorted(levels[level].values())
         target, slack = population * percent / 100, 0.001 * population + 1
         assert population == len(counts) and plays in counts
-        assert bisect_left(counts, plays) + 1 - slack <= target <= bisect_right(counts, plays) + slack
+        first_place, last_place = bisect_left(counts, plays) + 1, bisect_right(counts, plays)
+        assert first_place - slack <= target <= last_place + slack

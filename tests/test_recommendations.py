@@ -1,5 +1,7 @@
 """Ranking with the stored model, against scores for every pair."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +13,14 @@ from tuneloom.model.ranking import approximate_top_tracks, top_tracks
 from tuneloom.model.scoring import known_pairs
 from tuneloom.model.store import read_model_tables
 from tuneloom.operators.metadata import tracks_of_last_artist
+from tuneloom.operators.popularity import build_chart, popular_for_requests
 from tuneloom.operators.ratings import played_pairs
 from tuneloom.plans import inputs, recommendations
-from tuneloom.plans.recommendations_sql import TRACKS_BY_LAST_ARTIST
+from tuneloom.plans.recommendations_sql import (
+    LOOKUP_PROFILES,
+    POPULAR_FALLBACK,
+    TRACKS_BY_LAST_ARTIST,
+)
 from tuneloom.sources.tables import read_table
 
 
@@ -25,20 +32,25 @@ def unplayed_lists(tables):
     ]
 
 
-def expected_responses(tables):
+def valid_requests(tables):
+    """The id, the fields, the user meant and the excluded names of each request with a user."""
     by_index = {user["user_idx"]: name for name, user in tables.users.items()}
     for row in tables.requests:
         request = row["request"]
         user_id, user_idx = typed(request, "user_id", str), typed(request, "user_idx", int)
-        if user_id is None and user_idx is None:
-            continue
-        user = tables.scored_as(user_id if user_idx is None else by_index.get(user_idx))
         names = typed(request, "exclude_items", list, []) + typed(request, "user_history", list, [])
-        excluded = {str(name) for name in names} & tables.tracks.keys()
-        best = tables.best(user, typed(request, "n_recommendations", int, 10), excluded)
+        if user_id is not None or user_idx is not None:
+            user = user_id if user_idx is None else by_index.get(user_idx)
+            yield row["request_id"], request, user, {str(name) for name in names}
+
+
+def expected_responses(tables):
+    for request_id, request, user, names in valid_requests(tables):
+        best = tables.best(user, typed(request, "n_recommendations", int, 10), names)
         if not typed(request, "include_scores", bool, True):
             best = [(rank, track, None) for rank, track, _ in best]
-        yield row["request_id"], tables.users[user]["user_idx"], len(excluded), best
+        user_idx = tables.users[tables.scored_as(user)]["user_idx"]
+        yield request_id, user_idx, len(names & tables.tracks.keys()), best
 
 
 def assert_nearly_best(rows, tables):
@@ -55,7 +67,8 @@ def assert_nearly_best(rows, tables):
 
 
 def test_unplayed_recommendations(spark, data_dir, tables):
-    assert_same_rows(recommendations.recommend_unplayed_tracks(spark, data_dir), unplayed_lists(tables))
+    lists = recommendations.recommend_unplayed_tracks(spark, data_dir)
+    assert_same_rows(lists, unplayed_lists(tables))
 
 
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_lists(spark, data_dir, tables):
@@ -77,11 +90,13 @@ def test_a_user_who_played_everything_gets_nothing(spark, data_dir):
 
 
 def test_approximate_recommendations(spark, data_dir, tables):
-    assert_nearly_best(recommendations.approx_top_recommendations(spark, data_dir).collect(), tables)
+    lists = recommendations.approx_top_recommendations(spark, data_dir)
+    assert_nearly_best(lists.collect(), tables)
 
 
 def test_prediction_snapshot(spark, data_dir, tables):
-    expected = [(user, *entry, "2024-04-01") for user in tables.users for entry in tables.best(user, 5)]
+    date = "2024-04-01"
+    expected = [(user, *entry, date) for user in tables.users for entry in tables.best(user, 5)]
     assert_same_rows(recommendations.export_prediction_snapshot(spark, data_dir), expected)
 
 
@@ -113,8 +128,8 @@ def test_requests_are_scored(spark, data_dir, tables):
 
 
 def test_every_request_is_answered_or_set_aside(spark, data_dir, tables, tmp_path):
-    model_folder = inputs.released_model(spark, data_dir)
-    responses = score_request_folder(spark, model_folder, f"{data_dir}/rec_requests.parquet", str(tmp_path))
+    model, requests = inputs.released_model(spark, data_dir), f"{data_dir}/rec_requests.parquet"
+    responses = score_request_folder(spark, model, requests, str(tmp_path))
     expected = list(expected_responses(tables))
     assert any(not best for *_, best in expected)
     assert_same_rows(responses.drop("user_id", "model_version"), expected)
@@ -123,7 +138,40 @@ def test_every_request_is_answered_or_set_aside(spark, data_dir, tables, tmp_pat
     assert {row.error for row in rejected} == {"unreadable", "no_user"}
 
 
+def test_unknown_users_can_get_popular_tracks(spark, data_dir, tables):
+    plays = Counter()
+    for (_, track), count in tables.plays.items():
+        plays[track] += count
+    chart = sorted(plays, key=lambda track: (-plays[track], track))
+    expected = []
+    for request_id, request, user, names in valid_requests(tables):
+        size = max(typed(request, "n_recommendations", int, 10), 0)
+        if user in tables.users:
+            source = tables.arrow["model_layers"]["model_version"][0].as_py()
+            tracks = [track for _, track, _ in tables.best(user, size, names)]
+        else:
+            source, tracks = "popularity", [track for track in chart if track not in names][:size]
+        expected.append((request_id, typed(request, "user_id", str, "unknown"), source, tracks))
+    assert len({source for _, _, source, _ in expected}) == 2
+    assert_same_rows(recommendations.score_requests_with_fallback(spark, data_dir), expected)
+
+
+def test_cutting_popular_lists_into_pages_changes_nothing(spark, data_dir, tables):
+    chart = build_chart(inputs.stored_play_counts(spark, data_dir))
+    requests = inputs.requests(spark, data_dir).where("handler_ok")
+    paged = popular_for_requests(requests, chart, page_size=3)
+    assert_same_rows(paged, tables.sql(POPULAR_FALLBACK))
+
+
+def test_profiles_are_found_by_time_of_update(spark, data_dir, tables):
+    times = sorted(tables.sql(LOOKUP_PROFILES)["updated_at"].drop_null().to_pylist())
+    since = times[len(times) // 2]
+    recent = tables.sql(f"FROM ({LOOKUP_PROFILES}) WHERE updated_at >= {since}")
+    assert_same_rows(recommendations.lookup_profiles(spark, data_dir, since), recent)
+
+
 def test_salting_the_artist_join_changes_nothing(spark, data_dir, tables):
-    features, metadata = (read_table(spark, data_dir, n) for n in ("user_features", "track_metadata"))
+    features = read_table(spark, data_dir, "user_features")
+    metadata = read_table(spark, data_dir, "track_metadata")
     salted = tracks_of_last_artist(features, metadata, group_size=2)
     assert_same_rows(salted, tables.sql(TRACKS_BY_LAST_ARTIST))

@@ -16,13 +16,18 @@ from tests.support.compare import assert_same_rows
 from tests.support.tables import read_object, second
 from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.store import read_model_tables
+from tuneloom.operators.events import decode_records
 from tuneloom.plans import events_sql, features_sql, ingestion_sql, inputs, serving_sql
 from tuneloom.sources.analytics_log import read_log
-from tuneloom.sources.tables import stream_folder
+from tuneloom.sources.tables import SCHEMAS, stream_folder
 from tuneloom.streaming import events, features, monitoring, playlists, polls, serving
 from tuneloom.streaming.batches import read_appended
 
-ARRIVAL = {"stream_records": "arrived_at", "rec_requests": "received_at", "poll_responses": "fetched_at"}
+ARRIVAL = {
+    "stream_records": "arrived_at",
+    "rec_requests": "received_at",
+    "poll_responses": "fetched_at",
+}
 
 
 def forget_last_commit(checkpoint):
@@ -56,8 +61,8 @@ def replay(spark, tables, tmp_path):
         for half, keep in enumerate((pc.less, pc.greater_equal)):
             for name, column in ARRIVAL.items():
                 (tmp_path / name).mkdir(exist_ok=True)
-                table = tables.arrow[name]
-                pq.write_table(table.filter(keep(table[column], cut)), tmp_path / name / f"{half}.parquet")
+                landing = tables.arrow[name].filter(keep(pc.field(column), cut))
+                pq.write_table(landing, tmp_path / name / f"{half}.parquet")
             if half:
                 forget_last_commit(checkpoint)
             query = start(*arguments, checkpoint, **options)
@@ -107,14 +112,14 @@ def test_change_feed(spark, data_dir, tables, replay):
 
 
 def test_event_time_features(spark, tables, replay):
-    table, records = features.event_time_feature_table(spark, replay.output), replay.stream("stream_records")
-    replay.run(features.start_event_time_features, records, table)
+    table = features.event_time_feature_table(spark, replay.output)
+    replay.run(features.start_event_time_features, replay.stream("stream_records"), table)
     assert_like_sql(table.read(), tables, features_sql.STREAM_FEATURES_BY_EVENT_TIME)
 
 
 def test_play_counts(spark, tables, replay):
-    table, records = features.play_count_table(spark, replay.output), replay.stream("stream_records")
-    replay.run(features.start_play_counts, records, table)
+    table = features.play_count_table(spark, replay.output)
+    replay.run(features.start_play_counts, replay.stream("stream_records"), table)
     streamed = f"FROM ({features_sql.REFRESH_RATINGS_FROM_STREAM}) WHERE stream_plays > 0"
     assert_like_sql(table.read().drop("play_count"), tables, streamed)
 
@@ -125,9 +130,10 @@ def test_decoding(spark, tables, replay):
     decoded = read_appended(spark, f"{replay.output}/events", events.DECODED_SCHEMA)
     assert_like_sql(decoded, tables, events_sql.STREAM_DECODE_EVENTS)
     readable = {row["seq"] for row in tables.events}
+    unreadable = [row for row in tables.rows("stream_records") if row["seq"] not in readable]
     assert_same_rows(
         read_appended(spark, f"{replay.output}/errors", "seq bigint, data_b64 string", "json"),
-        [(r["seq"], r["data_b64"]) for r in tables.rows("stream_records") if r["seq"] not in readable],
+        [(row["seq"], row["data_b64"]) for row in unreadable],
     )
 
 
@@ -141,14 +147,18 @@ def test_normalizing_can_keep_events_without_a_track(spark, tables, replay):
 
 
 def test_log_delivery(spark, tables, replay):
-    records, log, errors = replay.stream("stream_records"), f"{replay.output}/log", f"{replay.output}/errors"
-    replay.run(events.start_log_delivery, records, log, errors, every=None)
+    def in_one_form(logged):
+        return sorted(json.dumps(event, sort_keys=True) for event in logged)
+
+    log, errors = f"{replay.output}/log", f"{replay.output}/errors"
+    replay.run(events.start_log_delivery, replay.stream("stream_records"), log, errors, every=None)
     stamped = (
         row["event"] | {"event_type": "listen", "processed_at": second(row["delivered_at"])}
         for row in tables.events
     )
-    lines = (line for path in Path(log).glob("year=*/month=*/day=*/*/*.gz") for line in gzip.open(path))
-    assert_same_rows(*([json.dumps(e, sort_keys=True) for e in side] for side in (map(json.loads, lines), stamped)))
+    log_files = Path(log).glob("year=*/month=*/day=*/*/*.gz")
+    lines = b"".join(gzip.decompress(path.read_bytes()) for path in log_files).splitlines()
+    assert in_one_form(map(json.loads, lines)) == in_one_form(stamped)
     unreadable = len(tables.arrow["stream_records"]) - len(tables.events)
     assert read_appended(spark, errors, "seq bigint", "json").count() == unreadable
 
@@ -170,16 +180,26 @@ def test_publishing_once(spark, tables, replay):
     assert_like_sql(published, tables, events_sql.STREAM_DISTINCT_POLLED_LISTENS)
 
 
+def test_polled_listens_reach_the_stream_once_and_in_order(spark, tables, replay):
+    replay.run(polls.start_feeding_stream, replay.stream("poll_responses"), replay.output)
+    decoded = decode_records(read_appended(spark, replay.output, SCHEMAS["stream_records"]))
+    assert_like_sql(decoded, tables, events_sql.STREAM_DISTINCT_POLLED_LISTENS)
+    numbers, times = zip(*sorted(decoded.select("seq", F.unix_micros("arrived_at")).collect()))
+    assert len(set(numbers)) == len(numbers) and list(times) == sorted(times)
+
+
 def test_record_counts(spark, tables, replay):
     records = replay.stream("stream_records")
     replay.run(monitoring.start_record_counts, records, replay.output)
     counts = monitoring.read_record_counts(spark, replay.output)
     assert_like_sql(counts, tables, events_sql.STREAM_RECORD_COUNTS)
-    assert sum(reported(spark, replay.output, "processed", "errors")) == len(tables.arrow["stream_records"])
+    processed, errors = reported(spark, replay.output, "processed", "errors")
+    assert processed + errors == len(tables.arrow["stream_records"])
 
 
 def test_alerts(spark, tables, replay):
-    points = monitoring.measure_health(replay.stream("stream_records"), replay.stream("rec_requests"))
+    records, requests = replay.stream("stream_records"), replay.stream("rec_requests")
+    points = monitoring.measure_health(records, requests)
     alerts = monitoring.alert_table(spark, replay.output)
     replay.run(monitoring.start_alerts, points, alerts)
     assert_like_sql(alerts.read(), tables, events_sql.STREAM_THRESHOLD_ALERTS)
@@ -194,7 +214,8 @@ def test_feature_lookup(spark, data_dir, tables, replay):
 
 def test_serving(spark, data_dir, tables, replay):
     cache, log = serving.cache_table(spark, f"{replay.output}/cache"), f"{replay.output}/log"
-    handler = serving.RequestHandler(Catalogue(read_model_tables(spark, data_dir)), cache, log_folder=log)
+    catalogue = Catalogue(read_model_tables(spark, data_dir))
+    handler = serving.RequestHandler(catalogue, cache, log_folder=log)
     streams = replay.stream("rec_requests"), replay.stream("stream_records")
     replay.run(handler.start, *streams, replay.output)
 
@@ -210,7 +231,8 @@ def test_serving(spark, data_dir, tables, replay):
         cache.read().select("user_id", "computed_by", "recommendations"),
         [(user, *listed(entry)) for user, entry in remaining.items()],
     )
-    assert_same_rows(read_log(spark, log).select("request_id"), {(e["by"],) for e in served.values()})
+    misses = {(entry["by"],) for entry in served.values()}
+    assert_same_rows(read_log(spark, log).select("request_id"), misses)
 
 
 def test_playlist_files_are_counted_once(spark, data_dir, tables, tmp_path):

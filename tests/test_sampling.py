@@ -58,7 +58,8 @@ def test_exactly_a_fifth_of_the_pairs_is_held_out_and_sampled_from(spark, data_d
 
 
 def test_held_out_size_is_exact():
-    assert [held_out_size(pairs) for pairs in (0, 1, 5, 6, 15, 5 * 10**17)] == [0, 1, 1, 2, 3, 10**17]
+    sizes = {0: 0, 1: 1, 5: 1, 6: 2, 15: 3, 5 * 10**17: 10**17}
+    assert {pairs: held_out_size(pairs) for pairs in sizes} == sizes
 
 
 def test_training_negatives_are_uniform_over_unplayed_tracks(spark, data_dir, tables):
@@ -87,7 +88,7 @@ def test_evaluation_negatives_avoid_training_tracks_and_their_own(spark, data_di
         assert len(row.negatives) == (99 if row.split == "test" else 0)
         if row.split == "train":
             trained[row.user_id].add(row.track_id)
-    cases = [(trained[row.user_id] | {row.track_id}, row.negatives) for row in rows if row.negatives]
+    cases = [(trained[user] | {track}, drawn) for user, track, _, drawn in rows if drawn]
     assert len(cases) == -(-len(rows) // 5)
     assert all(blocked.isdisjoint(negatives) for blocked, negatives in cases)
     assert_uniform(
@@ -99,7 +100,8 @@ def test_evaluation_negatives_avoid_training_tracks_and_their_own(spark, data_di
 
 def test_minibatches_are_full_and_reshuffled(spark, data_dir, tables):
     places = {1: {}, 2: {}}
-    for epoch, user, track, batch, position in sampling.assign_minibatches(spark, data_dir).collect():
+    assigned = sampling.assign_minibatches(spark, data_dir).collect()
+    for epoch, user, track, batch, position in assigned:
         assert 0 <= position < 256
         places[epoch][user, track] = batch * 256 + position
     orders = [[places[epoch][pair] for pair in sorted(tables.plays)] for epoch in places]
@@ -143,8 +145,8 @@ def test_draws_do_not_depend_on_row_order_or_partitioning(spark):
     rows = [{"user_id": f"u{n % 7}", "track_id": f"t{n * n % 31}"} for n in range(400)]
     results = []
     for partitions, ordered in (("1", rows), ("5", rows[::-1])):
-        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
-        with configured(spark, settings):
+        fixed = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
+        with configured(spark, fixed):
             counts = count_plays(small_frame(spark, ordered, "user_id string, track_id string"))
             split = split_pairs(split_copies(counts, "play_count")).rows
             results.append(records(with_evaluation_negatives(split, 5)))

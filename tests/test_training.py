@@ -107,14 +107,16 @@ def test_starting_weights_have_the_right_distributions(spark, data_dir, tables):
             assert (values.mean(), values.std()) == pytest.approx((0, 0.01), abs=slack)
     for number, shape in enumerate([(128, 64), (64, 128), (32, 64), (1, 64)], 1):
         units = [tensors[f"layer_{number}"][str(unit)] for unit in range(shape[0])]
-        weights = np.abs([unit.weights for unit in units]) / math.sqrt((3 if number == 4 else 1) / shape[1])
+        limit = math.sqrt((3 if number == 4 else 1) / shape[1])
+        weights = np.abs([unit.weights for unit in units]) / limit
         assert weights.shape == shape and 0.9 < weights.max() <= 1
         assert all(abs(unit.bias) <= shape[1] ** -0.5 for unit in units)
 
 
 def test_an_incomplete_model_folder_is_refused(spark, data_dir, tmp_path):
     folder = Path(save_model(read_model_tables(spark, data_dir), str(tmp_path)))
-    largest_part = max((folder / "model_tracks.parquet").glob("part-*"), key=lambda f: f.stat().st_size)
+    parts = (folder / "model_tracks.parquet").glob("part-*")
+    largest_part = max(parts, key=lambda part: part.stat().st_size)
     for lost in (largest_part, folder / "metadata.json"):
         lost.unlink()
         with pytest.raises(IncompleteModelError):
@@ -174,11 +176,14 @@ def test_the_scheduled_run_learns_from_archives_and_history(spark, data_dir, tab
     assert share_of_popularity(rows, archived | tables.plays.keys()) >= 1 / 5
 
 
-def test_a_failed_stage_publishes_nothing_and_is_continued(spark, planted_listens, tmp_path, monkeypatch):
+def test_a_failed_stage_publishes_nothing_and_is_continued(
+    spark, planted_listens, tmp_path, monkeypatch
+):
     landing, history, root = (tmp_path / name for name in ("landing", "history", "root"))
     landing.mkdir()
     (landing / "one.tar.gz").write_bytes(tar_gz({LISTEN_MEMBER: b"newcomer\t1\ta\tA\tt1\tname"}))
-    arguments = (spark, str(landing), str(history), str(root), "2024-04-01", replace(QUICK, epochs=1))
+    settings = replace(QUICK, epochs=1)
+    arguments = (spark, str(landing), str(history), str(root), "2024-04-01", settings)
     with pytest.raises(AnalysisException):
         retrain(*arguments)
 
@@ -208,13 +213,20 @@ def test_one_more_epoch_lowers_the_loss(spark, data_dir, tables):
 
 
 def test_full_batch_steps_equal_those_of_one_machine(spark, data_dir, tables):
-    users, tracks = ({name: i for i, name in enumerate(side)} for side in (tables.users, tables.tracks))
-    known = [(users[u], tracks[t], n) for (u, t), n in tables.plays.items() if u in users and t in tracks]
+    users = {name: place for place, name in enumerate(tables.users)}
+    tracks = {name: place for place, name in enumerate(tables.tracks)}
+    known = [
+        (users[user], tracks[track], count)
+        for (user, track), count in tables.plays.items()
+        if user in users and track in tracks
+    ]
     user_rows, track_rows, plays = map(np.array, zip(*known))
     labels = np.log1p(plays) / np.log1p(plays.max())
-    network = Network(Architecture(), np.concatenate([np.append(*layer) for layer in tables.layers]))
+    flat = np.concatenate([np.append(*layer) for layer in tables.layers])
+    network = Network(Architecture(), flat)
     sides = (tables.users.values(), tables.tracks.values())
-    weights = [*(np.array([row["gmf"] + row["mlp"] for row in side]) for side in sides), network.flat]
+    vectors = [np.array([row["gmf"] + row["mlp"] for row in side]) for side in sides]
+    weights = [*vectors, network.flat]
     moments = [np.zeros((2, *values.shape)) for values in weights]
     expected = []
     for step in range(1, 7):

@@ -1,4 +1,4 @@
-"""The command line: one command per job. A command's arguments are those of its function here."""
+"""The command line. Each function in `tuneloom.commands` is a command, with the same arguments."""
 
 from __future__ import annotations
 
@@ -6,238 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tuneloom.jobs import analytics, crawl, ingest, prepare, retrain, score, train
-from tuneloom.model.catalogue import Catalogue
-from tuneloom.model.network import Architecture
-from tuneloom.model.settings import DEFAULT_SETTINGS, TrainingSettings
-from tuneloom.model.store import load_model
+from tuneloom.commands import batch, streams
+from tuneloom.plans.listing import public_functions
 from tuneloom.session import build_session
-from tuneloom.sources.catalog import ANALYTICS_TABLES, AnalyticsDatabase
-from tuneloom.sources.tables import read_folder, stream_folder
-from tuneloom.streaming import events, features, monitoring, playlists, polls, serving
 from tuneloom.workspace import discard_scratch
 
-COMMANDS: dict[str, Callable[..., int | None]] = {}
-
-
-def command(function: Callable[..., int | None]) -> Callable[..., int | None]:
-    """Register a command. Parameters with a default become options, the others positional."""
-    COMMANDS[function.__name__.replace("_", "-")] = function
-    return function
-
-
-@command
-def ingest_listens(spark: SparkSession, landing: str, output: str) -> None:
-    """Unpack landed archives into TSV chunks, with an audit, a summary and a manifest."""
-    ingest.ingest_archives(spark, landing, output)
-
-
-@command
-def ingest_playlists(spark: SparkSession, landing: str, output: str) -> None:
-    """Unpack landed archives into one JSON playlist per user."""
-    ingest.ingest_as_playlists(spark, landing, output)
-
-
-@command
-def prepare_training_set(
-    spark: SparkSession, raw: str, processed: str, keep_repeats: bool = False
-) -> None:
-    """Clean, encode, rank and split the first raw source that is present."""
-    prepare.prepare_from_landing(spark, raw, processed, keep_repeats=keep_repeats)
-
-
-@command
-def train_model(
-    spark: SparkSession,
-    interactions: str,
-    models: str,
-    version: str | None = None,
-    gmf_size: int = DEFAULT_SETTINGS.architecture.gmf_size,
-    mlp_size: int = DEFAULT_SETTINGS.architecture.mlp_size,
-    hidden: Sequence[int] = DEFAULT_SETTINGS.architecture.hidden,
-    epochs: int = DEFAULT_SETTINGS.epochs,
-    batch_size: int = DEFAULT_SETTINGS.batch_size,
-    learning_rate: float = DEFAULT_SETTINGS.learning_rate,
-    weight_decay: float = DEFAULT_SETTINGS.weight_decay,
-    dropout: float = DEFAULT_SETTINGS.dropout,
-    negatives: int = DEFAULT_SETTINGS.negatives,
-    patience: int = DEFAULT_SETTINGS.patience,
-    test_share: float = DEFAULT_SETTINGS.test_share,
-    seed: int = DEFAULT_SETTINGS.seed,
-) -> None:
-    """Train on a Parquet folder or on playlist JSON, and save the best epoch as a new version."""
-    settings = TrainingSettings(
-        architecture=Architecture(gmf_size, mlp_size, tuple(hidden)),
-        epochs=epochs,
-        batch_size=batch_size,
-        learning_rate=learning_rate,
-        weight_decay=weight_decay,
-        dropout=dropout,
-        negatives=negatives,
-        patience=patience,
-        test_share=test_share,
-        seed=seed,
-    )
-    print(train.train_from_folder(spark, interactions, models, settings, version)[1])
-
-
-@command
-def retrain_and_publish(
-    spark: SparkSession, landing: str, history: str, root: str, date: str | None = None
-) -> None:
-    """Ingest, prepare, train with the deployed settings and publish; continues a stopped run."""
-    retrain.retrain(spark, landing, history, root, date or _today())
-
-
-@command
-def score_requests(spark: SparkSession, model: str, requests: str, output: str) -> None:
-    """Answer a folder of requests with one JSON response each."""
-    score.score_request_folder(spark, model, requests, output)
-
-
-@command
-def export_snapshot(spark: SparkSession, model: str, output: str, date: str | None = None) -> None:
-    """Write every model user's five best tracks as the snapshot of a date."""
-    score.export_snapshot(spark, model, output, date or _today())
-
-
-@command
-def publish_analytics(
-    spark: SparkSession, listens: str, logs: str, model: str, root: str, database: str = "analytics"
-) -> None:
-    """Export the four analytics tables and declare them in a database."""
-    analytics.publish_tables(
-        AnalyticsDatabase(spark, database, root),
-        read_folder(spark, listens, "listens"),
-        read_folder(spark, logs, "training_logs"),
-        load_model(spark, model),
-        _today(),
-    )
-
-
-@command
-def run_sql(spark: SparkSession, root: str, statement: str, database: str = "analytics") -> int:
-    """Run one statement over the analytics tables, and print where its result is or why it failed."""
-    tables = AnalyticsDatabase(spark, database, root)
-    for name in ANALYTICS_TABLES:
-        tables.declare(name)
-    result = tables.run(statement, f"{root}/results")
-    print(result.state, result.reason or result.location or "")
-    return int(result.state != "SUCCEEDED")
-
-
-@command
-def crawl_schemas(
-    spark: SparkSession, raw: str, delivery: str, root: str, database: str = "analytics"
-) -> None:
-    """Infer the fields of one delivery to the raw folders, and update their table definitions."""
-    definitions = crawl.definitions_table(spark, f"{root}/definitions")
-    crawl.crawl(raw, delivery, definitions, AnalyticsDatabase(spark, database, root))
-
-
-@command
-def stream_features(
-    spark: SparkSession, records: str, table: str, output: str, checkpoint: str, every: str = ""
-) -> None:
-    """Keep each user's last track, listen count and expiry current."""
-    stream = stream_folder(spark, records, "stream_records")
-    target = features.feature_table(spark, table)
-    features.start_user_features(stream, target, output, checkpoint, every).awaitTermination()
-
-
-@command
-def stream_histories(
-    spark: SparkSession, records: str, table: str, output: str, checkpoint: str, every: str = ""
-) -> None:
-    """Keep each user's recent listens current, and forward all events to `<output>/log`."""
-    stream = stream_folder(spark, records, "stream_records")
-    target, log = features.feature_table(spark, table), f"{output}/log"
-    features.start_user_histories(stream, target, log, output, checkpoint, every).awaitTermination()
-
-
-@command
-def stream_play_counts(
-    spark: SparkSession, records: str, table: str, checkpoint: str, every: str = ""
-) -> None:
-    """Add live listens to the stored play counts."""
-    stream = stream_folder(spark, records, "stream_records")
-    target = features.play_count_table(spark, table)
-    features.start_play_counts(stream, target, checkpoint, every).awaitTermination()
-
-
-@command
-def stream_log(
-    spark: SparkSession,
-    records: str,
-    log: str,
-    errors: str,
-    checkpoint: str,
-    every: str = events.LOG_DELIVERY_INTERVAL,
-) -> None:
-    """Deliver listen events to the analytics log."""
-    stream = stream_folder(spark, records, "stream_records")
-    events.start_log_delivery(stream, log, errors, checkpoint, every).awaitTermination()
-
-
-@command
-def stream_polls(
-    spark: SparkSession, answers: str, output: str, checkpoint: str, once: bool = False, every: str = ""
-) -> None:
-    """Publish the listens in polled API answers; with --once, each listen only the first time."""
-    start = polls.start_publishing_once if once else polls.start_publishing
-    stream = stream_folder(spark, answers, "poll_responses")
-    start(stream, output, checkpoint, every).awaitTermination()
-
-
-@command
-def stream_playlists(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, every: str = ""
-) -> None:
-    """Merge newly landed playlist files into the track statistics."""
-    target = playlists.track_tally_table(spark, table)
-    playlists.start_track_statistics(landing, target, checkpoint, every).awaitTermination()
-
-
-@command
-def stream_alerts(
-    spark: SparkSession, records: str, requests: str, table: str, checkpoint: str, every: str = ""
-) -> None:
-    """Raise an alert for each minute with errors or too much delivery lag."""
-    points = monitoring.measure_health(
-        stream_folder(spark, records, "stream_records"),
-        stream_folder(spark, requests, "rec_requests"),
-    )
-    alerts = monitoring.alert_table(spark, table)
-    monitoring.start_alerts(points, alerts, checkpoint, every).awaitTermination()
-
-
-@command
-def serve_requests(
-    spark: SparkSession,
-    model: str,
-    requests: str,
-    output: str,
-    checkpoint: str,
-    records: str = "",
-    feature_table: str = "",
-    size_field: str = "n_recommendations",
-    every: str = "",
-) -> None:
-    """Answer a request stream from a cache, which the listens in --records invalidate."""
-    handler = serving.RequestHandler(
-        Catalogue(load_model(spark, model)),
-        serving.cache_table(spark, f"{output}/cache"),
-        size_field=size_field,
-        features=features.feature_table(spark, feature_table) if feature_table else None,
-        log_folder=f"{output}/log",
-    )
-    listens = stream_folder(spark, records, "stream_records") if records else None
-    stream = stream_folder(spark, requests, "rec_requests")
-    handler.start(stream, listens, output, checkpoint, every).awaitTermination()
+COMMANDS = {
+    name.replace("_", "-"): function for name, function in public_functions(batch, streams).items()
+}
 
 
 def parse(argv: Sequence[str] | None = None) -> Callable[[SparkSession], int | None]:
@@ -270,16 +49,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A parameter with a default becomes an option of that type; the others are positional."""
     option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is parameter.empty:
         parser.add_argument(parameter.name)
+    elif default in (None, ""):
+        parser.add_argument(option, default=default)
     elif isinstance(default, bool):
         parser.add_argument(option, action="store_true")
     elif isinstance(default, tuple):
-        parser.add_argument(option, type=int, nargs="+", default=default)
+        parser.add_argument(option, type=int, nargs="+", default=default, help=f"default {default}")
     else:
-        parser.add_argument(option, type=str if default is None else type(default), default=default)
-
-
-def _today() -> str:
-    return datetime.now(UTC).date().isoformat()
+        parser.add_argument(option, type=type(default), default=default, help=f"default {default}")

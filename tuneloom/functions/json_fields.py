@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StringType, StructType
 
 from tuneloom.functions.evaluation import evaluated_once
+from tuneloom.session import apply_defaults
 
 # Variant types of whole numbers: those beyond 64 bits are stored as decimals of 19 digits or more.
 _WHOLE_NUMBER = "^(BIGINT|DECIMAL.(19|[23][0-9]),0.)$"
@@ -22,6 +23,7 @@ _WHOLE_NUMBER = "^(BIGINT|DECIMAL.(19|[23][0-9]),0.)$"
 
 def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the variant column `name`: the object in `text`, or null where that is unreadable."""
+    apply_defaults(rows.sparkSession)
     rows = rows.withColumn("_json", evaluated_once(text))
     # The parser stops after one value. The text is therefore parsed as the first element of an
     # array, and it is a single value only if its own hash comes out as the second element.

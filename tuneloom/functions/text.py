@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Unicode white space, and the four information separators that also end a line or a field.
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _REPLACEMENT_CHARACTER = "\ufffd"
-_STANDARD_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
+_NOT_VISIBLE_ASCII = "[^!-~]"
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -46,5 +46,12 @@ def decode_line(line: Column) -> Column:
 
 def decode_base64_text(encoded: Column) -> Column:
     """The text in standard, padded base64; null unless both the base64 and the UTF-8 are valid."""
-    standard = (F.octet_length(encoded) % 4 == 0) & encoded.rlike(_STANDARD_BASE64)
-    return F.when(standard, F.try_validate_utf8(F.unbase64(encoded).cast("string")))
+    # Spark's own test of base64 lets white space and missing padding pass.
+    strict = (F.octet_length(encoded) % 4 == 0) & ~encoded.rlike(_NOT_VISIBLE_ASCII)
+    decoded = F.try_to_binary(encoded, F.lit("base64"))
+    return F.when(strict, F.try_validate_utf8(decoded.cast("string")))
+
+
+def encode_base64_text(text: Column) -> Column:
+    """A text's UTF-8 bytes as standard base64, without the line breaks that Spark puts in."""
+    return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.functions.evaluation import evaluated_once
@@ -14,9 +14,12 @@ from tuneloom.jobs.score import predict_for_all_users
 from tuneloom.model.store import Model
 from tuneloom.operators.ratings import count_plays, with_ratings
 from tuneloom.operators.training_logs import epoch_history, flatten_history
-from tuneloom.sources.catalog import AnalyticsDatabase
+from tuneloom.sources.catalog import ANALYTICS_TABLES, AnalyticsDatabase
 from tuneloom.workspace import in_parallel, materialize
 
+# Exported runs share this many folders. A folder for each would be a tiny file for each.
+RUN_BUCKETS = 16
+_RUN_METRICS = f"run_name string, {ANALYTICS_TABLES['training_metrics'].columns}, run_bucket int"
 _TOP_ARTISTS_SQL = """
     WITH totals AS (
         SELECT month, artist_id, min(nullif(artist, '')) AS artist, count(*) AS plays,
@@ -33,13 +36,13 @@ _TOP_ARTISTS_SQL = """
 
 
 def publish_tables(
-    database: AnalyticsDatabase, listens: DataFrame, training_logs: DataFrame, model: Model, date: str
+    database: AnalyticsDatabase, listens: DataFrame, logs: DataFrame, model: Model, date: str
 ) -> None:
     """Export all four analytics tables and declare those that are absent."""
     tables = {
         "user_events": lambda: event_rows(listens),
         "training_data": lambda: rating_rows(listens),
-        "training_metrics": lambda: flatten_history(epoch_history(training_logs)),
+        "training_metrics": lambda: flatten_history(epoch_history(logs)),
         "predictions": lambda: predict_for_all_users(model, date),
     }
 
@@ -65,6 +68,22 @@ def rating_rows(listens: DataFrame) -> DataFrame:
     )
 
 
+def export_run_metrics(logs: DataFrame, output: str) -> None:
+    """Replace `<output>/run_metrics` by the epochs of all logged runs, as JSON lines."""
+    epochs = flatten_history(epoch_history(logs)).withColumn("run_bucket", _run_bucket("run_name"))
+    writer = epochs.hint("rebalance", "run_bucket").write.partitionBy("run_bucket")
+    writer.json(f"{output}/run_metrics", mode="overwrite")
+
+
+def read_run_metrics(spark: SparkSession, output: str, run_name: str | None = None) -> DataFrame:
+    """The exported epochs of all runs, or of one run, for which only its own folder is read."""
+    epochs = spark.read.schema(_RUN_METRICS).json(f"{output}/run_metrics")
+    if run_name is not None:
+        in_bucket = F.col("run_bucket") == _run_bucket(F.lit(run_name))
+        epochs = epochs.where(in_bucket & (F.col("run_name") == run_name))
+    return epochs.drop("run_bucket")
+
+
 def top_artists_by_month(database: AnalyticsDatabase, limit: int = 10) -> DataFrame:
     """The most played artists of each month in `user_events`, with their numbers of listeners."""
     month = evaluated_once(month_text(parse_second(F.col("ts"))))
@@ -78,3 +97,7 @@ def daily_activity(log: DataFrame) -> DataFrame:
         F.count("*").alias("events"),
         F.count_distinct(null_if_empty("user_id")).alias("active_users"),
     )
+
+
+def _run_bucket(run_name: Column | str) -> Column:
+    return F.pmod(F.hash(run_name), F.lit(RUN_BUCKETS))

@@ -9,12 +9,13 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.operators.ordering import top_per_key
 from tuneloom.operators.schemas import build_schema, common_type, infer_fields
 from tuneloom.sources.catalog import AnalyticsDatabase
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.landing import list_landed
 
-# A folder with more fields than this uses data as field names, and gets no table.
+# A folder with more fields uses data as field names. They are all recorded, but it gets no table.
 MAX_TABLE_FIELDS = 1000
 _FIELD_KEY = ["folder", "field_path"]
 _DEFINITIONS = (
@@ -44,7 +45,8 @@ def crawl(root: str, delivery: str, definitions: KeyedTable, database: Analytics
         F.col("content").cast("string").alias("body"),
     )
     stored = definitions.read().select(*_FIELD_KEY, F.struct("*").alias("old"))
-    changed = infer_fields(raw_files).join(stored, _FIELD_KEY, "left").withColumns(
+    found = infer_fields(raw_files).join(stored, _FIELD_KEY, "left")
+    changed = found.withColumns(
         {
             "data_type": common_type(F.array("data_type", "old.data_type")),
             "first_type": F.coalesce("old.first_type", "data_type"),
@@ -54,8 +56,9 @@ def crawl(root: str, delivery: str, definitions: KeyedTable, database: Analytics
     )
     definitions.upsert(changed)
 
-    fields = describe_fields(definitions).where(F.col("folder_fields") <= MAX_TABLE_FIELDS)
-    in_order = fields.repartition("folder").sortWithinPartitions("folder", "tsv_column", "field_path")
+    order = ["tsv_column", "field_path"]
+    fields = top_per_key(describe_fields(definitions), ["folder"], order, MAX_TABLE_FIELDS)
+    in_order = fields.sortWithinPartitions("folder", "rank")
     for name, rows in groupby(in_order.toLocalIterator(), lambda row: row.folder):
         _register(database, root, name, list(rows))
 
@@ -72,6 +75,9 @@ def describe_fields(definitions: KeyedTable) -> DataFrame:
 
 
 def _register(database: AnalyticsDatabase, root: str, folder: str, fields: list[Row]) -> None:
+    if fields[0].folder_fields > MAX_TABLE_FIELDS:
+        log.warning("%s has %d fields, too many for a table.", folder, fields[0].folder_fields)
+        return
     vanished = [field.field_path for field in fields if field.vanished]
     if vanished:
         log.info("Fields that no longer come in %s, but stay defined: %s", folder, vanished)

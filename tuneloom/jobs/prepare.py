@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The stored `train` and `test` rows, each distinct `encoded` row with its `copies`, and figures."""
+    """The stored `train` and `test` rows, and each distinct `encoded` row with its `copies`."""
 
     train: DataFrame
     test: DataFrame
@@ -51,8 +51,8 @@ def prepare_training_set(
     is on distinct rows, and are unfolded only when written. The test set holds the rows without an
     equal in train, or with `keep_repeats` every row that is not in train.
     """
-    spark = source.interactions.sparkSession
-    counted = source.interactions.groupBy(source.interactions.columns).agg(F.count("*").alias("copies"))
+    spark, interactions = source.interactions.sparkSession, source.interactions
+    counted = interactions.groupBy(interactions.columns).agg(F.count("*").alias("copies"))
     distinct = materialize(counted)
     valid = distinct.where(has_keys())
     from_playlists = source.documents is not None
@@ -97,11 +97,12 @@ def prepare_training_set(
 
 
 def reconcile(training_set: TrainingSet) -> DataFrame:
-    """Per user and track: the valid rows that came in, and the rows that each folder really holds."""
+    """Per user and track: the valid rows that came in, and those that each folder really holds."""
     pair = ["playlist_id", "track_uri", "user_idx", "item_idx", "part_id"]
     zero, one = F.lit(0), F.lit(1)
     tallies = (
-        training_set.encoded.select(*pair, "position", "copies", zero.alias("train"), zero.alias("test"))
+        training_set.encoded.select(*pair, "position", "copies")
+        .withColumns({"train": zero, "test": zero})
         .union(training_set.train.select(*pair, "position", zero, one, zero))
         .union(training_set.test.select(*pair, "position", zero, zero, one))
     )

@@ -1,7 +1,7 @@
-"""Some users facing one block of the catalogue, inside a task.
+"""Scoring a batch of users against one block of the catalogue, inside a task.
 
-There are three ways to a logit, each dearer and sharper than the one before: a ceiling, a screen in
-single precision with a bound on its error, and the exact value in double precision.
+A logit can be had in three ways, each slower and more exact than the one before: as an upper bound
+(`ceilings`), in single precision with a known error (`screen`), and in double precision (`logits`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tuneloom.model.network import ROWS_AT_ONCE, Network
 from tuneloom.model.vectors import from_lists
 
 
-class Block:
+class TrackBlock:
     """Tracks in `item_idx` order, with their share of the first layer, which no user changes."""
 
     def __init__(self, network: Network, tracks: pa.Table):
@@ -35,10 +35,10 @@ class Block:
         self.later_weights = [w.T.astype(np.float32, order="C") for w, _ in self.deep_layers[1:]]
 
 
-class Audience:
+class UserBatch:
     """What is computed for a batch of users at once."""
 
-    def __init__(self, block: Block, vectors: np.ndarray):
+    def __init__(self, block: TrackBlock, vectors: np.ndarray):
         sizes = block.network.architecture
         self.block, self.vectors = block, vectors
         self._factors, deep = np.hsplit(vectors, [sizes.gmf_size])
@@ -50,6 +50,7 @@ class Audience:
         for weight, bias in later:
             self.constants.append(self.constants[-1] @ weight.T + bias)
 
+        # Rounding moves a sum by at most epsilon per addition, relative to its terms' magnitudes.
         magnitudes = Network(sizes, np.abs(block.network.flat))
         largest_sum = magnitudes.logits(np.abs(vectors).max(axis=0, keepdims=True), block.largest)
         additions = sum(inputs + 4 for _, inputs in sizes.layer_shapes)
@@ -78,23 +79,23 @@ class Audience:
         return ceilings + 2 * self.error
 
 
-class Visitor(NamedTuple):
-    """One user of an audience, with the block's rows that they have `played` and other `fields`."""
+class UserScorer(NamedTuple):
+    """One user of a batch, with the block's rows that they have `played` and other `fields`."""
 
-    audience: Audience
+    batch: UserBatch
     place: int
     played: np.ndarray
     fields: dict
 
     @property
-    def block(self) -> Block:
-        """The tracks that the user faces."""
-        return self.audience.block
+    def block(self) -> TrackBlock:
+        """The tracks to be scored."""
+        return self.batch.block
 
     @property
     def vector(self) -> np.ndarray:
         """The user's own vector."""
-        return self.audience.vectors[self.place]
+        return self.batch.vectors[self.place]
 
     def unplayed(self, among: np.ndarray | bool = True) -> np.ndarray:
         """The rows that the user has not played, of all rows or of those marked in `among`."""
@@ -104,13 +105,13 @@ class Visitor(NamedTuple):
 
     def ceilings(self) -> np.ndarray:
         """For every row, a value that the user's logit does not exceed."""
-        return self.audience.factor_terms[self.place] + self.audience.deep_ceilings
+        return self.batch.factor_terms[self.place] + self.batch.deep_ceilings
 
     def screen(self, rows: np.ndarray) -> np.ndarray:
-        """The logits of some rows, to within the audience's `error`."""
-        *floors, offset = (constants[self.place] for constants in self.audience.constants)
+        """The logits of some rows, to within the batch's `error`."""
+        *floors, offset = (constants[self.place] for constants in self.batch.constants)
         floors = [-floor.astype(np.float32) for floor in floors]
-        logits = self.audience.factor_terms[self.place, rows] + offset
+        logits = self.batch.factor_terms[self.place, rows] + offset
         for start in range(0, len(rows), ROWS_AT_ONCE):
             part = slice(start, start + ROWS_AT_ONCE)
             z = self.block.first_layer.take(rows[part], axis=0)

@@ -1,8 +1,9 @@
-"""Meeting every user with the whole catalogue, without ever making a row per pair.
+"""Scoring users against the whole catalogue, without ever making a row per user and track.
 
 The catalogue is cut into blocks of bounded size. A task holds one block as a matrix, scores its
 users against it, and emits only what it was asked for, such as each user's best few. A catalogue of
-one block is broadcast. A larger one is cogrouped with the users, tile by tile.
+one block is broadcast. A larger one is cogrouped with the users in tiles, each of which pairs one
+block with one group of users.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tuneloom.model.block import Audience, Block, Visitor
+from tuneloom.model.block import TrackBlock, UserBatch, UserScorer
 from tuneloom.model.store import Model
 from tuneloom.model.vectors import from_lists, whole_vector
 from tuneloom.operators.ordering import task_per_group
@@ -27,14 +28,14 @@ from tuneloom.workspace import task_slots
 
 BLOCK_BYTES = 16 << 20
 PAIRS_PER_TASK = 200_000_000
-AUDIENCE_SIZE = 128
+USERS_AT_ONCE = 128
 
-# A visit returns equally long output columns for one user and one block.
-Visit = Callable[[Visitor], tuple[np.ndarray, ...]]
+# What to compute for one user and one block: some output columns of equal length.
+UserFunction = Callable[[UserScorer], tuple[np.ndarray, ...]]
 
 
 class Catalogue:
-    """A model's tracks, measured once and ready to be met by any number of sets of users."""
+    """A model's tracks, measured once and ready to be scanned for any number of sets of users."""
 
     def __init__(self, model: Model, block_bytes: int = BLOCK_BYTES):
         self.model = model
@@ -47,48 +48,53 @@ class Catalogue:
         """The block that holds a track."""
         return F.pmod(F.xxhash64(item_idx), F.lit(self.blocks)).cast("int").alias("block")
 
-    def sweep(
-        self, visit: Visit, columns: str, users: DataFrame | None, played: DataFrame | None = None
+    def scan(
+        self,
+        function: UserFunction,
+        columns: str,
+        users: DataFrame | None = None,
+        played: DataFrame | None = None,
     ) -> DataFrame:
-        """Call `visit` for each user and block; return `user_idx`, `user_id` and its `columns`.
+        """Call `function` for each user and block; return `user_idx`, `user_id` and its `columns`.
 
-        `users` has a `user_idx` and whatever else the visit needs; None stands for all the model's
-        users. `played` holds the distinct (`user_idx`, `item_idx`) to leave out.
+        `users` has a `user_idx` and whatever else the function needs; None stands for all the
+        model's users. `played` holds the distinct (`user_idx`, `item_idx`) to leave out.
         """
-        visitors = self.model.users.select("user_idx", "user_id", whole_vector().alias("vector"))
-        pairs = (visitors if users is None else users).count() * self.size
-        tasks = max(task_slots(visitors.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
+        rows = self.model.users.select("user_idx", "user_id", whole_vector().alias("vector"))
+        pairs = (rows if users is None else users).count() * self.size
+        tasks = max(task_slots(rows.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
         if users is not None:
-            visitors = visitors.join(users, "user_idx")
-        visitors = visitors.withColumn("block", _each_below(self.blocks))
+            rows = rows.join(users, "user_idx")
+        rows = rows.withColumn("block", _each_below(self.blocks))
         if played is not None:
             lists = played.groupBy("user_idx", self.block_of()).agg(
                 F.collect_list("item_idx").alias("played")
             )
-            visitors = visitors.join(lists, ["user_idx", "block"], "left")
+            rows = rows.join(lists, ["user_idx", "block"], "left")
 
         schema = StructType.fromDDL(f"user_idx bigint, user_id string, {columns}")
-        meet = self._meet_broadcast if self.blocks == 1 else self._meet_in_tiles
-        return meet(visitors, tasks, visit, schema)
+        scan = self._scan_broadcast if self.blocks == 1 else self._scan_tiles
+        return scan(rows, tasks, function, schema)
 
-    def _meet_broadcast(
-        self, visitors: DataFrame, tasks: int, visit: Visit, schema: StructType
+    def _scan_broadcast(
+        self, users: DataFrame, tasks: int, function: UserFunction, schema: StructType
     ) -> DataFrame:
         network, tracks, arrow_schema = self.model.network, self._broadcast, to_arrow_schema(schema)
 
-        def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _visit_all(visit, Block(network, tracks.value), batches, arrow_schema)
+        def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _apply(function, TrackBlock(network, tracks.value), batches, arrow_schema)
 
-        return visitors.repartition(tasks, "user_id").mapInArrow(visit_partition, schema)
+        return users.repartition(tasks, "user_id").mapInArrow(scan_partition, schema)
 
-    def _meet_in_tiles(
-        self, visitors: DataFrame, tasks: int, visit: Visit, schema: StructType
+    def _scan_tiles(
+        self, users: DataFrame, tasks: int, function: UserFunction, schema: StructType
     ) -> DataFrame:
         network, arrow_schema = self.model.network, to_arrow_schema(schema)
         groups = math.ceil(tasks / self.blocks)
 
-        def visit_tile(users: pa.Table, tracks: pa.Table) -> pa.Table:
-            results = _visit_all(visit, Block(network, tracks), users.to_batches(), arrow_schema)
+        def scan_tile(tile_users: pa.Table, tile_tracks: pa.Table) -> pa.Table:
+            block = TrackBlock(network, tile_tracks)
+            results = _apply(function, block, tile_users.to_batches(), arrow_schema)
             return pa.Table.from_batches(results, arrow_schema)
 
         def by_tile(rows: DataFrame, group: Column) -> GroupedData:
@@ -96,12 +102,13 @@ class Catalogue:
             tiled = rows.withColumn("group", group).withColumn("tile", tile)
             return task_per_group(tiled, "tile", groups * self.blocks)
 
-        user_tiles = by_tile(visitors, F.pmod(F.xxhash64("user_idx"), F.lit(groups)))
+        user_tiles = by_tile(users, F.pmod(F.xxhash64("user_idx"), F.lit(groups)))
         track_tiles = by_tile(self._tracks.select("*", self.block_of()), _each_below(groups))
-        return user_tiles.cogroup(track_tiles).applyInArrow(visit_tile, schema)
+        return user_tiles.cogroup(track_tiles).applyInArrow(scan_tile, schema)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
+        """The tracks of a catalogue that was measured to fit in one block."""
         return self._tracks.sparkSession.sparkContext.broadcast(self._tracks.toArrow())
 
 
@@ -109,17 +116,17 @@ def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _visit_all(
-    visit: Visit, block: Block, batches: Iterable[pa.RecordBatch], schema: pa.Schema
+def _apply(
+    function: UserFunction, block: TrackBlock, batches: Iterable[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), AUDIENCE_SIZE):
-            users = batch.slice(start, AUDIENCE_SIZE)
-            audience = Audience(block, from_lists(users["vector"], block.vectors.shape[1]))
+        for start in range(0, len(batch), USERS_AT_ONCE):
+            users = batch.slice(start, USERS_AT_ONCE)
+            user_batch = UserBatch(block, from_lists(users["vector"], block.vectors.shape[1]))
             results = []
             for place, fields in enumerate(users.drop_columns("vector").to_pylist()):
                 played = np.searchsorted(block.item_idx, np.array(fields.get("played") or [], int))
-                results.append(visit(Visitor(audience, place, played, fields)))
+                results.append(function(UserScorer(user_batch, place, played, fields)))
             owners = np.repeat(np.arange(len(users)), [len(result[0]) for result in results])
             identity = users.select(["user_idx", "user_id"]).take(owners).columns
             yield pa.record_batch([*identity, *map(np.concatenate, zip(*results))], schema=schema)

@@ -47,9 +47,8 @@ def rate_and_split(
     )
     pairs = with_ratings(split.rows).join(users.rows, "user_id").join(tracks.rows, "track_id")
     label = F.col("normalized_rating").alias("label")
-    return RatedPairs(
-        users.rows, tracks.rows, materialize(pairs.select("user_idx", "item_idx", label, "held_out"))
-    )
+    stored = materialize(pairs.select("user_idx", "item_idx", label, "held_out"))
+    return RatedPairs(users.rows, tracks.rows, stored)
 
 
 def write_rated_pairs(rated: RatedPairs, folder: str) -> None:

@@ -70,7 +70,8 @@ def train_epoch(
     descend = partial(_descend, layout, settings, epoch, steps_before, rate)
     schema = f"{TABLE_SCHEMA}, shard int, steps bigint, loss double"
     updates = shards.run(parameters, descend, schema, STATE)
-    totals = fold_updates(parameters, updates, partial(_merge, layout), ("loss",), shards.count, path)
+    merge = partial(_merge, layout)
+    totals = fold_updates(parameters, updates, merge, ("loss",), shards.count, path)
     return parameters.stored_at(path), totals["loss"] / max(shards.samples, 1)
 
 
@@ -133,7 +134,7 @@ def backpropagate(
     dropout: float = 0.0,
     random: np.random.Generator | None = None,
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed loss of some samples, the rows of the shard that they touch, and their gradient."""
+    """The summed loss of some samples, the shard's rows that they touch, and their gradient."""
     weights = shard.state[0]
     touched = np.stack([shard.users[samples], shard.tracks[samples]])
     vector_rows, places = np.unique(touched, return_inverse=True)
@@ -169,6 +170,7 @@ def _descend(
     rate: float,
     shard: Shard,
 ) -> pa.Table:
+    """A shard's rows after one shuffled pass, with the number of `steps` that moved each."""
     random = np.random.default_rng([settings.seed, epoch, shard.number])
     order = random.permutation(len(shard.labels))
     steps = np.zeros(len(shard.keys), np.int64)
@@ -187,6 +189,7 @@ def _descend(
 
 
 def _merge(layout: Layout, rows: pa.Table, updates: pa.Table, places: np.ndarray) -> pa.Table:
+    """Average the shards' copies of each row; a rarely touched row gets the sum of their moves."""
     before = layout.read(rows)
     summed = np.zeros_like(before)
     for total, copy in zip(summed, layout.read(updates)):

@@ -77,7 +77,9 @@ class Network:
         factor, deep = self.terms(users, tracks)
         return factor + deep + self.layers[-1][1]
 
-    def indexed_logits(self, vectors: np.ndarray, users: np.ndarray, tracks: np.ndarray) -> np.ndarray:
+    def indexed_logits(
+        self, vectors: np.ndarray, users: np.ndarray, tracks: np.ndarray
+    ) -> np.ndarray:
         """The logits of many pairs, each given by two row numbers in `vectors`."""
         logits = np.empty(len(users), vectors.dtype)
         for start in range(0, len(users), ROWS_AT_ONCE):
@@ -129,7 +131,13 @@ class Network:
         slopes = self.gradients(users, tracks, sigmoid(logits) - 1, 1.0)[1]
         return logits, slopes.astype(np.float32)
 
-    def _activations(self, users, tracks, dropout=0.0, random=None) -> list[np.ndarray]:
+    def _activations(
+        self,
+        users: np.ndarray,
+        tracks: np.ndarray,
+        dropout: float = 0.0,
+        random: np.random.Generator | None = None,
+    ) -> list[np.ndarray]:
         size = self.architecture.gmf_size
         activations = [np.concatenate([users[:, size:], tracks[:, size:]], axis=1)]
         for weight, bias in self.layers[:-1]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.functions.draws import DEFAULT_SEED, random_bits
-from tuneloom.model.block import Block, Visitor
+from tuneloom.model.block import TrackBlock, UserScorer
 from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.network import sigmoid
 from tuneloom.model.scoring import score_pairs
@@ -43,12 +43,12 @@ def top_tracks(
     """
     users, fixed_depth = (None, depth) if isinstance(depth, int) else (depth, None)
 
-    def best(user: Visitor):
+    def best(user: UserScorer):
         wanted = max(user.fields.get("depth", fixed_depth), 0)
         ranked = _ranked(user, find_contenders(user, wanted), wanted, link)
         return *ranked, np.full(len(ranked[0]), wanted)
 
-    lists = catalogue.sweep(best, f"{_RANKED}, depth bigint", users, played)
+    lists = catalogue.scan(best, f"{_RANKED}, depth bigint", users, played)
     return _merge_blocks(catalogue, lists, fixed_depth or F.col("depth")).drop("depth")
 
 
@@ -64,28 +64,28 @@ def approximate_top_tracks(
     shuffled = [random_bits(seed, "calibration", "user_idx"), "user_idx"]
     sampled = catalogue.model.users.orderBy(shuffled).limit(CALIBRATION_USERS)
     centre = np.mean([row[0] for row in sampled.select(whole_vector()).collect()], axis=0)
-    tangents: dict[Block, tuple[np.ndarray, np.ndarray]] = {}
+    tangents: dict[TrackBlock, tuple[np.ndarray, np.ndarray]] = {}
 
-    def estimate(user: Visitor) -> np.ndarray:
+    def estimate(user: UserScorer) -> np.ndarray:
         if user.block not in tangents:
             tangents.clear()
             tangents[user.block] = user.block.network.tangent(centre, user.block.vectors)
         at_centre, slopes = tangents[user.block]
         return at_centre + slopes @ (user.vector - centre).astype(np.float32)
 
-    def places_of_best(user: Visitor):
+    def places_of_best(user: UserScorer):
         estimates = estimate(user)
         best = np.argsort(-user.screen(user.unplayed()))[:depth]
         return ((estimates >= estimates[best, None]).sum(axis=1),)
 
-    places = catalogue.sweep(places_of_best, "place bigint", sampled.select("user_idx"))
+    places = catalogue.scan(places_of_best, "place bigint", sampled.select("user_idx"))
     length = max(depth, places.agg(F.ceil(F.percentile("place", recall))).collect()[0][0])
 
-    def best_of_shortlist(user: Visitor):
+    def best_of_shortlist(user: UserScorer):
         estimates = estimate(user)
         return _ranked(user, user.unplayed(estimates >= _nth_largest(estimates, length)), depth)
 
-    return _merge_blocks(catalogue, catalogue.sweep(best_of_shortlist, _RANKED, None), depth)
+    return _merge_blocks(catalogue, catalogue.scan(best_of_shortlist, _RANKED), depth)
 
 
 def rank_in_catalogue(catalogue: Catalogue, cases: DataFrame, played: DataFrame) -> DataFrame:
@@ -94,12 +94,12 @@ def rank_in_catalogue(catalogue: Catalogue, cases: DataFrame, played: DataFrame)
     Adds `score`, `positive_rank` from 1 (ties lose) and the number of `rivals`.
     """
 
-    def count_ahead(user: Visitor):
+    def count_ahead(user: UserScorer):
         item_idx = np.array([case["item_idx"] for case in user.fields["cases"]])
         scores = np.array([case["score"] for case in user.fields["cases"]])
         bars = scores * (1 - _SCORE_TOLERANCE)
         rows, ladder = user.unplayed(), np.sort(bars)
-        logits, error = user.screen(rows), user.audience.error
+        logits, error = user.screen(rows), user.batch.error
         low, high = sigmoid(logits - error), sigmoid(logits + error)
         in_doubt = np.searchsorted(ladder, low, "right") != np.searchsorted(ladder, high, "right")
         low[in_doubt] = sigmoid(user.logits(rows[in_doubt]))
@@ -115,7 +115,7 @@ def rank_in_catalogue(catalogue: Catalogue, cases: DataFrame, played: DataFrame)
     )
     columns = "item_idx bigint, score double, at_least bigint, unplayed bigint"
     return (
-        catalogue.sweep(count_ahead, columns, materialize(lists), played)
+        catalogue.scan(count_ahead, columns, materialize(lists), played)
         .groupBy("user_idx", "user_id", "item_idx")
         .agg(
             F.max("score").alias("score"),
@@ -125,11 +125,15 @@ def rank_in_catalogue(catalogue: Catalogue, cases: DataFrame, played: DataFrame)
     )
 
 
-def find_contenders(user: Visitor, wanted: int) -> np.ndarray:
-    """Unplayed rows that are sure to include the user's `wanted` best."""
+def find_contenders(user: UserScorer, wanted: int) -> np.ndarray:
+    """Unplayed rows that are sure to include the user's `wanted` best.
+
+    The rows with the highest ceilings set a bar. Rows whose ceiling is below it are never scored,
+    and screening the others raises it.
+    """
     if not wanted:
         return user.unplayed(False)
-    error = user.audience.error
+    error = user.batch.error
 
     def bar(screened: np.ndarray) -> float:
         return min(_nth_largest(screened, wanted) - error, _SATURATED_LOGIT)
@@ -145,7 +149,7 @@ def _nth_largest(values: np.ndarray, n: int) -> float:
     return float(np.partition(values, -n)[-n]) if n <= len(values) else -np.inf
 
 
-def _ranked(user: Visitor, rows: np.ndarray, depth: int, link: Link = sigmoid):
+def _ranked(user: UserScorer, rows: np.ndarray, depth: int, link: Link = sigmoid):
     scores = link(user.logits(rows))
     order = np.argsort(-scores, kind="stable")[:depth]
     ranks = np.arange(1, len(order) + 1, dtype=np.int32)

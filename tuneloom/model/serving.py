@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.ranking import top_tracks
-from tuneloom.operators.ordering import spread
-from tuneloom.operators.requests import open_places, with_excluded_items
+from tuneloom.operators.metadata import with_display_fields
+from tuneloom.operators.ordering import Numbered, spread
+from tuneloom.operators.popularity import popular_for_requests
+from tuneloom.operators.requests import DEFAULT_LIST_SIZE, open_places, with_excluded_items
 from tuneloom.workspace import materialize
 
 UNKNOWN_USER = "unknown"
+# What a response from the chart has in place of a model's version.
+POPULARITY_VERSION = "popularity"
 
 
 def resolve_users(rows: DataFrame, model_users: DataFrame) -> DataFrame:
@@ -57,9 +61,8 @@ def respond(catalogue: Catalogue, resolved: DataFrame) -> DataFrame:
     the first places in it that its exclusions do not hold.
     """
     size = F.col("n_recommendations")
-    depths = resolved.where(size > 0).groupBy("user_idx").agg(
-        F.max(size.cast("bigint") + F.col("num_excluded")).alias("depth")
-    )
+    reach = size.cast("bigint") + F.col("num_excluded")
+    depths = resolved.where(size > 0).groupBy("user_idx").agg(F.max(reach).alias("depth"))
     ranked = materialize(
         top_tracks(catalogue, depths).select(
             "user_idx", F.col("rank").cast("bigint").alias("place"), "item_idx", "track_id", "score"
@@ -90,6 +93,32 @@ def respond(catalogue: Catalogue, resolved: DataFrame) -> DataFrame:
     )
 
 
+def respond_from_chart(chart: Numbered, requests: DataFrame) -> DataFrame:
+    """Responses like those of `respond`, made of the most played tracks, for parsed requests."""
+    ranked = popular_for_requests(requests.withColumn("n", F.col("n_recommendations")), chart)
+    entries = F.sort_array(F.collect_list(F.struct("rank", "track_id", "score")))
+    lists = ranked.groupBy("request_id").agg(entries.alias("recommendations"))
+    return requests.join(lists.hint("merge"), "request_id", "left").select(
+        "request_id",
+        F.coalesce("user_id", F.lit(UNKNOWN_USER)).alias("user_id"),
+        F.coalesce("recommendations", F.array()).alias("recommendations"),
+        F.lit(POPULARITY_VERSION).alias("model_version"),
+    )
+
+
+def display_view(
+    catalogue: Catalogue, features: DataFrame, metadata: DataFrame, depth: int = DEFAULT_LIST_SIZE
+) -> DataFrame:
+    """For each user of the model or the feature table: the last track, and the best with names."""
+    users = catalogue.model.users
+    profiles = features.select("user_id", "last_track")
+    everyone = resolve_users(profiles.join(users.select("user_id"), "user_id", "full"), users)
+    lists = with_display_fields(top_tracks(catalogue, depth).drop("user_id"), metadata)
+    # Spark cannot know how many rows ranking makes, so it is told not to broadcast them. All cold
+    # starts share one `user_idx`; an inner join lets adaptive execution split that key.
+    return everyone.join(lists.hint("merge"), "user_idx")
+
+
 def build_lists(catalogue: Catalogue, wanted: DataFrame) -> DataFrame:
     """Add `recommendations` to rows of `user_idx`, `size` and `left_out`, a track id or null."""
     reach = F.least(F.col("size").cast("bigint") + 1, F.lit(catalogue.size)).cast("int")

@@ -38,6 +38,10 @@ HISTORY_SCHEMA = ", ".join(
         "timestamp string",
     ]
 )
+# The form that `tuneloom.operators.training_logs` reads back.
+_EPOCH_LINE = (
+    "Epoch {epoch}/{epochs} - Loss: {loss:.4f} - HR@10: {hr_10:.4f} - NDCG@10: {ndcg_10:.4f}"
+)
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +75,8 @@ def next_rate(hit_rates: list[float], settings: TrainingSettings) -> float | Non
     """The learning rate after epochs with these hit rates; None if the run is over."""
     rate, record, flat = settings.learning_rate, -1.0, 0
     for hit_rate in hit_rates:
-        record, flat = max(record, hit_rate), 0 if hit_rate > record else flat + 1
+        flat = 0 if hit_rate > record else flat + 1
+        record = max(record, hit_rate)
         if flat and flat % (settings.rate_patience + 1) == 0:
             rate /= 2
     return None if len(hit_rates) >= settings.epochs or flat > settings.patience else rate
@@ -126,13 +131,11 @@ def fit(
             lambda: _evaluate(parameters, evaluation),
             lambda: train(parameters, record["epoch"] + 1, rate) if settled else None,
         )
-        checkpoints.commit(record | metrics | {"timestamp": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S}"})
-        log.info(
-            "Epoch %d/%d - Loss: %.4f - HR@10: %.4f - NDCG@10: %.4f",
-            *(record["epoch"], settings.epochs, record["loss"], metrics["hr_10"], metrics["ndcg_10"]),
-        )
+        record |= metrics | {"timestamp": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S}"}
+        checkpoints.commit(record)
+        log.info(_EPOCH_LINE.format(epochs=settings.epochs, **record))
         if after_epoch:
-            after_epoch(history[-1])
+            after_epoch(record)
 
     best = parameters.stored_at(best_epoch(history)["path"])
     model = best.as_model(rated.users, rated.tracks, version)

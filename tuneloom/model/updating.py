@@ -25,6 +25,7 @@ from tuneloom.model.store import Model
 from tuneloom.model.vectors import add_rows, to_bytes
 from tuneloom.workspace import in_parallel, scratch_folder
 
+TRACE_SCHEMA = "step int, loss double, gradient_norm double"
 # Fewer samples than this are not worth a task of their own in a gradient pass.
 _MIN_GRADIENT_SAMPLES = 10_000
 
@@ -99,7 +100,8 @@ def refit_full_batch(
 
 def _differentiate(all_samples: int, shard: Shard) -> pa.Table:
     loss, _, gradient = backpropagate(shard, np.arange(len(shard.labels)), 1 / all_samples)
-    return pa.table({"key": shard.keys, "gradient": to_bytes(gradient), **report_columns(shard, loss)})
+    shares = {"key": shard.keys, "gradient": to_bytes(gradient)}
+    return pa.table(shares | report_columns(shard, loss))
 
 
 def _step(

@@ -84,7 +84,7 @@ def decide_requests(
 
 
 def request_log_entries(decisions: DataFrame, catalogue_size: int | None = None) -> DataFrame:
-    """The analytics log entry of each miss. No list is longer than the catalogue, if that is known."""
+    """The analytics log entry of each miss. No list is longer than a given `catalogue_size`."""
     event = F.struct(
         F.lit(REQUEST_EVENT_TYPE).alias("event_type"),
         "request_id",

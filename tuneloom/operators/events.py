@@ -1,10 +1,11 @@
-"""Listen events: from stream records and polled API answers. Works on batches and streams alike."""
+"""Listen events from stream records and polled API answers, for batches and streams alike."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.json_fields import json_elements, json_fields, with_json_object
 from tuneloom.functions.text import decode_base64_text, empty_if_null, first_non_empty
 from tuneloom.functions.times import parse_second
@@ -51,11 +52,11 @@ def normalize_events(decoded: DataFrame, require_track: bool = True) -> DataFram
     """
     stamp = F.col("timestamp").cast("string")
     stated = F.coalesce(parse_second(F.col("listened_at")), parse_second(stamp))
-    events = decoded.select(
+    keys = F.struct(event_user().alias("user_id"), event_track().alias("track_id"))
+    events = decoded.withColumn("keys", evaluated_once(keys)).select(
         "seq",
         "arrived_at",
-        event_user().alias("user_id"),
-        event_track().alias("track_id"),
+        "keys.*",
         "artist_name",
         F.coalesce(stated, F.unix_seconds("arrived_at")).alias("listened_at"),
         stated.isNull().alias("time_defaulted"),

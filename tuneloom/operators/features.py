@@ -7,7 +7,7 @@ function reads `events` more than once, so keep or store them first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions.evaluation import evaluated_once
@@ -78,10 +78,15 @@ def features_at(
     return (
         apply_listens(stored, arrived, lifetime)
         .unionByName(untouched.withColumn("restarts", F.lit(0)))
-        .where(F.col("ttl").isNull() | (F.col("ttl") > moment))
+        .where(is_live_at(moment))
     )
 
 
+def is_live_at(moment: int) -> Column:
+    """Whether a feature row has not yet expired at an epoch second."""
+    return F.col("ttl").isNull() | (F.col("ttl") > moment)
+
+
 def extend_histories(stored: DataFrame, decoded: DataFrame, keep: int = RECENT_TRACKS) -> DataFrame:
     """The new feature rows of the users in `decoded` events, with their `keep` latest arrivals.
 
@@ -111,7 +116,7 @@ def extend_histories(stored: DataFrame, decoded: DataFrame, keep: int = RECENT_T
 
 
 def recent_listens(listens: DataFrame, keep: int = RECENT_TRACKS) -> DataFrame:
-    """Per user: the `keep` latest listens with a readable time, oldest first, and `listen_count`."""
+    """Per user: the `keep` latest listens with a readable time, oldest first, and their total."""
     timed = listens.where(F.col("user_id") != "").select(
         "user_id",
         evaluated_once(parse_second(F.col("ts"))).alias("ts"),
@@ -212,13 +217,28 @@ def attach_features(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def find_profiles(
+    stored: DataFrame, users: DataFrame | None = None, updated_since: int | None = None
+) -> DataFrame:
+    """The feature rows of some `users`, or those updated since an epoch second, or both.
+
+    The two feature jobs write `updated_at` in different formats; here it is an epoch second.
+    """
+    profiles = stored.withColumn("updated_at", parse_second(F.col("updated_at")))
+    if updated_since is not None:
+        profiles = profiles.where(F.col("updated_at") >= updated_since)
+    if users is not None:
+        profiles = profiles.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return profiles
+
+
 def _profiles(stored: DataFrame) -> DataFrame:
     profile = F.struct("last_track", "last_artist", "listen_count")
     return stored.select("user_id", profile.alias("profile"))
 
 
 def _latest_per_user(rows: DataFrame, fields: list[str], keep: int) -> DataFrame:
-    """Each user's number of `events` and the `keep` greatest by `fields`, ascending, as `latest`."""
+    """Per user: the number of `events`, and as `latest` the last `keep` in order of `fields`."""
     newest_first = [F.desc_nulls_last(name) for name in fields]
     latest = (
         top_per_key(rows.select("user_id", *fields), ["user_id"], newest_first, keep)

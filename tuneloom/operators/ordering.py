@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -22,15 +22,20 @@ class Numbered(NamedTuple):
     size: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> Numbered:
     """Add the column `name`: each row's place in `order`, from 0.
 
-    The rows are sorted in range partitions and numbered within each. That result is stored,
+    The rows are sorted in range partitions and numbered within each. `keep` fixes that result,
     because range bounds are sampled anew for every action; only the partition sizes are collected,
     to shift each partition to its start. Rows that tie in `order` should be interchangeable.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    placed = keep(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tuneloom.operators.ordering import Numbered, number_rows, spread
 from tuneloom.operators.ratings import PAIR
-from tuneloom.operators.requests import open_places, with_excluded_items
+from tuneloom.operators.requests import with_excluded_items
 from tuneloom.operators.unplayed import first_unplayed, place_among_played, unplayed_before
 
+# A request that reaches deeper into the chart than this is answered by several tasks.
+PLACES_PER_PAGE = 4096
+
 
 def track_statistics(interactions: DataFrame, copies: str | None = None) -> DataFrame:
     """Plays, mean position, rank and percentile per `track_uri`; a low percentile means popular.
@@ -50,7 +53,7 @@ def popular_unplayed(play_counts: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def popularity_ranks(play_counts: DataFrame, later_pairs: DataFrame) -> DataFrame:
-    """Where popularity ranks each later pair that is new, among the tracks its user had not played.
+    """Where popularity ranks each new later pair, among the tracks that its user had not played.
 
     Later pairs that were played before, or whose track was never played by anyone, give no row.
     """
@@ -68,22 +71,33 @@ def popularity_ranks(play_counts: DataFrame, later_pairs: DataFrame) -> DataFram
     )
 
 
-def popular_for_requests(requests: DataFrame, chart: Numbered) -> DataFrame:
+def popular_for_requests(
+    requests: DataFrame, chart: Numbered, page_size: int = PLACES_PER_PAGE
+) -> DataFrame:
     """The first `n` tracks of the chart that each request does not exclude.
 
     The stand-in `score` is 1 at rank 1 and falls by a tenth per rank.
     """
-    skipped = F.transform("excluded_items", lambda item_idx: item_idx + 1)
-    places = open_places(F.col("n"), skipped, chart.size)
+    last = F.least(F.col("n").cast("bigint") + F.col("num_excluded"), F.lit(chart.size)) - 1
+    pages = (
+        with_excluded_items(requests, chart.rows)
+        .where(last >= 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(page_size))))
+    )
+    start = F.col("start")
+    page = F.sequence(start, F.least(start + page_size - 1, last))
+    ranked_before = start - F.size(F.filter("excluded_items", lambda item_idx: item_idx < start))
     return (
-        spread(with_excluded_items(requests, chart.rows), "request_id")
-        .select("request_id", F.posexplode(places).alias("offset", "place"))
-        .join(chart.rows, F.col("place") - 1 == F.col("item_idx"), "left")
+        spread(pages.withColumn("ranked_before", ranked_before), "request_id", "start")
+        .select("*", F.posexplode(F.array_except(page, "excluded_items")).alias("nth", "item_idx"))
+        .withColumn("rank", (F.col("ranked_before") + F.col("nth") + 1).cast("int"))
+        .where(F.col("rank") <= F.col("n"))
+        .join(chart.rows, "item_idx", "left")
         .select(
             "request_id",
-            (F.col("offset") + 1).alias("rank"),
+            "rank",
             "track_id",
             F.col("play_count").alias("plays"),
-            ((10 - F.col("offset")) / 10).alias("score"),
+            ((11 - F.col("rank")) / 10).alias("score"),
         )
     )

@@ -67,7 +67,8 @@ def build_schema(fields: Iterable[tuple[list[str], str]]) -> T.DataType:
         return T.StringType()
     if ARRAY_STEP in children:
         return T.ArrayType(build_schema(children[ARRAY_STEP]))
-    return T.StructType([T.StructField(step[1:], build_schema(rest)) for step, rest in children.items()])
+    members = [T.StructField(step[1:], build_schema(rest)) for step, rest in children.items()]
+    return T.StructType(members)
 
 
 def _json_fields(raw_files: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def _leaves(document: dict) -> Iterator[tuple[tuple[str, ...], str]]:
                     below.setdefault(f".{name}", []).append(member)
             elif isinstance(value, list):
                 below.setdefault(ARRAY_STEP, []).extend(value)
-        yield from ((steps, _JSON_TYPES[kind]) for kind in set(map(type, values)) & set(_JSON_TYPES))
+        for kind in set(map(type, values)) & set(_JSON_TYPES):
+            yield steps, _JSON_TYPES[kind]
         pending.extend(((*steps, step), members) for step, members in below.items())
 
 
@@ -112,11 +114,12 @@ def _tsv_fields(raw_files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     header = F.split(F.rtrim(F.substring_index("body", "\n", 1), F.lit("\r")), "\t")
+    steps = F.array(F.concat(F.lit("."), F.get("header", "place")))
     return (
         raw_files.select("folder", "body", evaluated_once(header).alias("header"))
         .select("folder", "header", F.posexplode(F.split("body", "\r?\n")).alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .select("folder", "header", F.posexplode(F.split("line", "\t")).alias("place", "value"))
         .where((value != "") & (F.col("place") < F.size("header")))
-        .select("folder", F.array(F.concat(F.lit("."), F.get("header", "place"))), data_type, "place")
+        .select("folder", steps, data_type, "place")
     )

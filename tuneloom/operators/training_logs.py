@@ -6,7 +6,7 @@ floods the log weighs no more than its number of epochs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tuneloom.functions.evaluation import evaluated_once
@@ -78,7 +78,7 @@ def flatten_history(history: DataFrame) -> DataFrame:
 
 
 def replay_early_stopping(history: DataFrame, patience: int = 5) -> DataFrame:
-    """Per run: the best epoch, and where a run stops `patience` + 1 epochs after its last record."""
+    """Per run: the best epoch, and the stop that comes `patience` + 1 epochs after a record."""
     best_epoch = F.max(F.when(F.col("is_record"), F.col("epoch")).otherwise(0)).over(_epochs_to(0))
     walked = (
         history.withColumn("is_record", F.col("hr_10") > F.coalesce(_best_before(), F.lit(0.0)))
@@ -124,7 +124,8 @@ def replay_learning_rates(
         .where(F.col("best_before").isNull() | (F.col("hr_10") > F.col("best_before")))
         .groupBy("run_name")
         .agg(F.aggregate(records, no_gains, keep_gains).alias("gains"))
-        .select("run_name", F.explode_outer("gains.epoch").alias("epoch"), F.lit(True).alias("gain"))
+        .select("run_name", F.explode_outer("gains.epoch").alias("epoch"))
+        .withColumn("gain", F.lit(True))
     )
 
     last_gain = F.max(F.when(F.col("gain"), F.col("step"))).over(_epochs_to(0))
@@ -140,7 +141,7 @@ def replay_learning_rates(
     )
 
 
-def _epochs_to(end: int):
+def _epochs_to(end: int) -> WindowSpec:
     """A run's epochs from its first up to the current one (0) or the one before (-1)."""
     by_epoch = Window.partitionBy("run_name").orderBy("epoch")
     return by_epoch.rowsBetween(Window.unboundedPreceding, end)

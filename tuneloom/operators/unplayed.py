@@ -43,14 +43,15 @@ def unplayed_before() -> Column:
 
 
 def first_unplayed(placed: DataFrame, user: str, tracks: int, limit: int) -> DataFrame:
-    """For each user who played something: the `limit` lowest unplayed indices, with their `rank`."""
+    """For each user who played something: the `limit` lowest unplayed indices, by `rank`."""
     final_run = F.struct(
         unplayed_before().alias("first"),
         (tracks - F.col("played_total")).alias("end"),
         F.col("played_total").alias("skipped"),
     )
     is_last = F.col("played_before") + 1 == F.col("played_total")
-    runs = placed.where("played").select(user, F.inline(F.array(_run(), F.when(is_last, final_run))))
+    adjoining_runs = F.array(_run(), F.when(is_last, final_run))
+    runs = placed.where("played").select(user, F.inline(adjoining_runs))
     last = F.least("end", F.lit(limit)) - 1
     return (
         runs.where(F.col("first") <= last)
@@ -118,11 +119,12 @@ def collect_seen_sets(pairs: DataFrame, user: str, tracks: int) -> DataFrame:
     words = pairs.groupBy(user, F.shiftright("item_idx", 6).alias("word")).agg(
         F.bit_or(bit).alias("bits")
     )
-    indices = F.expr(
-        """flatten(transform(words, w -> transform(
-            filter(sequence(0, 63), place -> bit_get(w.bits, place) = 1), place -> w.word * 64 + place
-        )))"""
-    )
+
+    def unfold(word: Column) -> Column:
+        all_places = F.sequence(F.lit(0), F.lit(63))
+        set_places = F.filter(all_places, lambda place: F.bit_get(word["bits"], place) == 1)
+        return F.transform(set_places, lambda place: word["word"] * 64 + place)
+
     return (
         words.groupBy(user)
         .agg(
@@ -131,7 +133,7 @@ def collect_seen_sets(pairs: DataFrame, user: str, tracks: int) -> DataFrame:
         )
         .select(
             user,
-            indices.alias("seen_items"),
+            F.flatten(F.transform("words", unfold)).alias("seen_items"),
             "num_seen",
             (tracks - F.col("num_seen")).alias("num_unseen"),
         )

@@ -49,7 +49,7 @@ def analytics_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         table = database.table(name)
         return table.agg(
             F.lit(name).alias("table_name"),
-            F.lit(ANALYTICS_TABLES[name][0]).alias("file_format"),
+            F.lit(ANALYTICS_TABLES[name].file_format).alias("file_format"),
             F.lit(",".join(table.columns)).alias("column_names"),
             F.count("*").alias("row_count"),
             F.count_distinct(table.columns[0]).alias("first_column_values"),
@@ -83,13 +83,14 @@ def ad_hoc_analytics_sql(
     outcomes = []
     for number, statement in enumerate(statements, 1):
         result = database.run(statement, f"{database.root}/results")
+        result_rows = spark.read.parquet(result.location).count() if result.location else 0
         outcomes.append(
             {
                 "statement_no": number,
                 "statement": " ".join(statement.split()),
                 "state": result.state,
                 "reason": result.reason,
-                "result_rows": spark.read.parquet(result.location).count() if result.location else 0,
+                "result_rows": result_rows,
             }
         )
     schema = "statement_no int, statement string, state string, reason string, result_rows bigint"
@@ -97,7 +98,7 @@ def ad_hoc_analytics_sql(
 
 
 def discover_raw_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of the playlist folders, its type and its life span, after one crawl per month."""
+    """Every field of the playlist folders, with its type and life span, after monthly crawls."""
     database = _new_database(spark)
     landing = f"{database.root}/landing"
     definitions = definitions_table(spark, f"{database.root}/definitions")

@@ -35,6 +35,7 @@ MONTHLY_TOP_ARTISTS = f"""
                count(DISTINCT nullif(user_id, '')) AS listeners
         FROM listens WHERE artist_id <> '' GROUP BY ALL
     )
-    SELECT month, (row_number() OVER (PARTITION BY month ORDER BY plays DESC, artist_id))::INT AS rank,
+    SELECT month,
+           (row_number() OVER (PARTITION BY month ORDER BY plays DESC, artist_id))::INT AS rank,
            artist_id, artist, plays, listeners
     FROM totals WHERE month IS NOT NULL QUALIFY rank <= 10"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.functions.times import day_text
+from tuneloom.jobs.analytics import export_run_metrics, read_run_metrics
 from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.dataset import draw_catalogue_samples, hold_out_later_pairs, rate_known_pairs
 from tuneloom.model.epoch import evaluation_shards, rank_held_out
@@ -19,7 +20,7 @@ from tuneloom.operators.metrics import ranking_metrics
 from tuneloom.operators.popularity import popularity_ranks
 from tuneloom.operators.ratings import PAIR, played_pairs
 from tuneloom.plans import inputs
-from tuneloom.sources.tables import overwrite_json_lines, read_table
+from tuneloom.sources.tables import read_table
 from tuneloom.workspace import in_parallel, materialize, scratch_folder
 
 
@@ -94,10 +95,10 @@ def metrics_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the epochs of all runs as JSON lines, each run in order and within one file."""
-    flat = training_logs.flatten_history(_histories(spark, data_dir))
-    by_run = flat.repartition("run_name").sortWithinPartitions("run_name", "epoch")
-    return overwrite_json_lines(by_run, scratch_folder(spark, "training-metrics"))
+    """Export the epochs of all runs as JSON lines, laid out so that one run is quick to read."""
+    output = scratch_folder(spark, "exports")
+    export_run_metrics(read_table(spark, data_dir, "training_logs"), output)
+    return read_run_metrics(spark, output)
 
 
 def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from tuneloom.plans.inputs_sql import EPOCHS, EVENTS, PAIRS, formatted
 
 POPULARITY_BASELINE_METRICS = f"""
-    WITH {PAIRS}, {EVENTS}, played AS (SELECT user_id, place FROM pairs JOIN chart USING (track_id)),
+    WITH {PAIRS}, {EVENTS},
+    played AS (SELECT user_id, place FROM pairs JOIN chart USING (track_id)),
     new_pairs AS (
         SELECT user_id, track_id FROM listen_events EXCEPT SELECT user_id, track_id FROM pairs
     ), ranks AS (

@@ -65,10 +65,21 @@ def stream_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each minute with unreadable records or requests, or with too much lag."""
-    work = scratch_folder(spark, "stream")
     points = monitoring.measure_health(
-        stream_table(spark, data_dir, "stream_records"), stream_table(spark, data_dir, "rec_requests")
+        stream_table(spark, data_dir, "stream_records"),
+        stream_table(spark, data_dir, "rec_requests"),
     )
+    return _alerts(spark, points)
+
+
+def stream_job_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each five minutes in which a training run logged an error."""
+    logs = stream_table(spark, data_dir, "training_logs")
+    return _alerts(spark, monitoring.measure_job_failures(logs))
+
+
+def _alerts(spark: SparkSession, points: DataFrame) -> DataFrame:
+    work = scratch_folder(spark, "stream")
     alerts = monitoring.alert_table(spark, f"{work}/alerts")
     monitoring.start_alerts(points, alerts, f"{work}/checkpoint").awaitTermination()
     return alerts.read()

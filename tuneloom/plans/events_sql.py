@@ -64,3 +64,9 @@ STREAM_THRESHOLD_ALERTS = f"""
         FROM requests GROUP BY 2
     )
     SELECT * FROM minutes WHERE observed > threshold"""
+
+STREAM_JOB_FAILURE_ALERTS = """
+    SELECT 'job_failures' AS alarm, epoch_us(logged_at) // 300000000 * 300 AS window_start,
+           count(*) FILTER (contains(message, ' - ERROR - ')) AS observed, 0::BIGINT AS threshold,
+           count(*) AS datapoints
+    FROM (SELECT DISTINCT * FROM training_logs) GROUP BY window_start HAVING observed > 0"""

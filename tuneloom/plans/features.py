@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.operators.features import features_at, recent_listens
-from tuneloom.operators.ratings import count_plays, with_ratings
+from tuneloom.jobs.maintain import rebuild_features
+from tuneloom.operators.features import recent_listens
+from tuneloom.operators.ratings import with_ratings
 from tuneloom.plans import inputs
-from tuneloom.sources.tables import overwrite_parquet, read_table, stream_table
-from tuneloom.streaming import features
+from tuneloom.sources.tables import overwrite_parquet, read_table, stream_folder, stream_table
+from tuneloom.streaming import features, polls
 from tuneloom.streaming.batches import read_appended
-from tuneloom.workspace import materialize, scratch_folder
+from tuneloom.workspace import scratch_folder
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +32,23 @@ def stream_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("last_listened", "ttl")
 
 
+def stream_polls_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after the polled listens have gone, once each, through the event stream."""
+    table, work = inputs.working_features(spark, data_dir), scratch_folder(spark, "stream")
+    answers = stream_table(spark, data_dir, "poll_responses")
+    polls.start_feeding_stream(answers, f"{work}/records", f"{work}/producer").awaitTermination()
+    records = stream_folder(spark, f"{work}/records", "stream_records")
+    query = features.start_user_histories(records, table, f"{work}/log", work, f"{work}/consumer")
+    query.awaitTermination()
+    return table.read().drop("last_listened", "ttl")
+
+
 def feature_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and the new image of a user's features for every update that the stream makes."""
     table, work = inputs.working_features(spark, data_dir), scratch_folder(spark, "stream")
     records = stream_table(spark, data_dir, "stream_records")
-    features.start_change_feed(records, table, f"{work}/feed", f"{work}/checkpoint").awaitTermination()
+    query = features.start_change_feed(records, table, f"{work}/feed", f"{work}/checkpoint")
+    query.awaitTermination()
     return read_appended(spark, f"{work}/feed", features.CHANGE_SCHEMA)
 
 
@@ -52,8 +65,7 @@ def refresh_ratings_from_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Play counts and ratings after the stream has been merged into those of the history."""
     work = scratch_folder(spark, "stream")
     table = features.play_count_table(spark, f"{work}/play-counts")
-    history = count_plays(read_table(spark, data_dir, "listens"))
-    table.replace(history.withColumn("stream_plays", F.lit(0)))
+    features.seed_play_counts(table, read_table(spark, data_dir, "listens"))
     records = stream_table(spark, data_dir, "stream_records")
     features.start_play_counts(records, table, f"{work}/checkpoint").awaitTermination()
     return with_ratings(table.read()).drop("rating")
@@ -62,10 +74,13 @@ def refresh_ratings_from_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def expire_user_features(
     spark: SparkSession, data_dir: str, moment: int = inputs.RUN_MOMENT
 ) -> DataFrame:
-    """Rewrite the feature table as of an epoch second, without the users who had expired by then."""
-    events = materialize(inputs.listen_events(spark, data_dir).drop("listened_at", "time_defaulted"))
-    rebuilt = materialize(features_at(read_table(spark, data_dir, "user_features"), events, moment))
-    features.feature_table(spark, scratch_folder(spark, "features")).replace(rebuilt)
+    """Rewrite the feature table as of an epoch second, without the users expired by then."""
+    rebuilt = rebuild_features(
+        features.feature_table(spark, scratch_folder(spark, "features")),
+        read_table(spark, data_dir, "user_features"),
+        read_table(spark, data_dir, "stream_records"),
+        moment,
+    )
     return rebuilt.select("user_id", "last_track", "listen_count", "ttl", "restarts")
 
 

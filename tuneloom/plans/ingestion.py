@@ -77,10 +77,9 @@ def playlists_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's whole history as one playlist in time order, and return the entries."""
     documents = playlists_in_time_order(read_table(spark, data_dir, "listens"))
     stored = write_playlist_batches(documents, scratch_folder(spark, "playlists"))
-    return list_entries(stored).select(
-        *("user_id", "pos", "pid", "name", "num_tracks", "track_uri", "track_name"),
-        *("artist_uri", "artist_name", "album_uri", "album_name", "duration_ms"),
-    )
+    playlist = ("pid", "name", "num_tracks")
+    track = ("track_uri", "track_name", "artist_uri", "artist_name", "album_uri", "album_name")
+    return list_entries(stored).select("user_id", "pos", *playlist, *track, "duration_ms")
 
 
 def incremental_playlist_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,10 @@ def json_object(source: str) -> str:
 
 def micros(source: str) -> str:
     """The epoch microseconds of a readable time text."""
+    iso_time = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:\d\d){2}(\.\d{1,6})?Z?"
     return rf"""CASE
         WHEN regexp_full_match({source}, '\d{{1,10}}') THEN try_cast({source} AS BIGINT) * 1000000
-        WHEN regexp_full_match({source}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:\d\d){{2}}(\.\d{{1,6}})?Z?')
+        WHEN regexp_full_match({source}, '{iso_time}')
         THEN epoch_us(try_cast(rtrim({source}, 'Z') AS TIMESTAMP)) END"""
 
 

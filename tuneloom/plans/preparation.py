@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.jobs.maintain import complete_metadata, metadata_table
 from tuneloom.jobs.prepare import prepare_from_landing, prepare_training_set, reconcile
 from tuneloom.operators import statistics
 from tuneloom.operators.dictionaries import (
     TRAINING_COLUMNS,
-    choose_spellings,
     encode,
     index_by_first_appearance,
     index_tracks,
@@ -19,16 +19,14 @@ from tuneloom.operators.dictionaries import (
     index_values,
 )
 from tuneloom.operators.interactions import has_keys
-from tuneloom.operators.metadata import merge_names
 from tuneloom.operators.popularity import track_statistics
 from tuneloom.operators.ratings import PAIR, count_plays, played_pairs, with_ratings
 from tuneloom.operators.unplayed import collect_seen_sets
 from tuneloom.plans import inputs
-from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.raw import RAW_SOURCES, playlist_source
-from tuneloom.sources.tables import SCHEMAS, overwrite_parquet, read_table
+from tuneloom.sources.tables import overwrite_parquet, read_table
 from tuneloom.sources.tsv import write_chunks
-from tuneloom.workspace import in_parallel, materialize, scratch_folder
+from tuneloom.workspace import in_parallel, scratch_folder
 
 
 def etl_listens_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +86,11 @@ def first_seen_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
         store(tracks.rows, "track_to_index", "track_id", "item_idx"),
         store(tracks.rows, "index_to_track", "item_idx", "track_id"),
     )
-    both = user_to_index.select(F.lit("user"), "*").union(track_to_index.select(F.lit("track"), "*"))
-    return both.toDF("side", "entity_id", "idx")
+    return (
+        user_to_index.select(F.lit("user"), "*")
+        .union(track_to_index.select(F.lit("track"), "*"))
+        .toDF("side", "entity_id", "idx")
+    )
 
 
 def encode_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,17 +136,15 @@ def user_seen_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted indices of the tracks that each user has played."""
     plays = read_table(spark, data_dir, "listens").where(has_keys(*PAIR))
     tracks = index_values(plays, "track_id", "item_idx")
-    return collect_seen_sets(played_pairs(plays).join(tracks.rows, "track_id"), "user_id", tracks.size)
+    indexed = played_pairs(plays).join(tracks.rows, "track_id")
+    return collect_seen_sets(indexed, "user_id", tracks.size)
 
 
 def upsert_track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the metadata table from the listens, and say what happened to each track."""
-    table = KeyedTable(spark, scratch_folder(spark, "metadata"), ["track_id"], SCHEMAS["track_metadata"])
+    table = metadata_table(spark, scratch_folder(spark, "metadata"))
     table.replace(read_table(spark, data_dir, "track_metadata"))
-    offered = choose_spellings(inputs.listen_interactions(spark, data_dir).where(has_keys()))
-    merged = materialize(merge_names(table.read(), offered.withColumnRenamed("track_uri", "track_id")))
-    table.upsert(merged.where(F.col("action") != "unchanged"))
-    return merged
+    return complete_metadata(table, read_table(spark, data_dir, "listens"))
 
 
 def _valid_interactions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -44,11 +44,13 @@ TRACK_DICTIONARY = f"""
     FROM chosen"""
 
 FIRST_SEEN_DICTIONARY = f"""
-    WITH {PAIRS}, walk AS (SELECT *, row_number() OVER (ORDER BY user_id, track_id) AS step FROM pairs)
+    WITH {PAIRS},
+    walk AS (SELECT *, row_number() OVER (ORDER BY user_id, track_id) AS step FROM pairs)
     SELECT 'user' AS side, user_id AS entity_id, row_number() OVER (ORDER BY min(step)) - 1 AS idx
     FROM walk GROUP BY user_id
     UNION ALL
-    SELECT 'track', track_id, row_number() OVER (ORDER BY min(step)) - 1 FROM walk GROUP BY track_id"""
+    SELECT 'track', track_id, row_number() OVER (ORDER BY min(step)) - 1
+    FROM walk GROUP BY track_id"""
 
 ENCODE_INTERACTIONS = f"""
     WITH {PAIRS}

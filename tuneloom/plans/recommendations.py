@@ -9,10 +9,10 @@ from tuneloom.jobs.score import export_snapshot, score_request_folder
 from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.ranking import approximate_top_tracks, top_tracks
 from tuneloom.model.scoring import known_pairs
-from tuneloom.model.serving import resolve, resolve_users
+from tuneloom.model.serving import display_view, resolve
 from tuneloom.model.store import read_model_tables
-from tuneloom.operators.features import features_as_of
-from tuneloom.operators.metadata import tracks_of_last_artist, with_display_fields
+from tuneloom.operators.features import features_as_of, find_profiles
+from tuneloom.operators.metadata import tracks_of_last_artist
 from tuneloom.operators.popularity import build_chart, popular_for_requests, popular_unplayed
 from tuneloom.operators.ratings import PAIR, count_plays
 from tuneloom.operators.requests import DEFAULT_LIST_SIZE
@@ -51,22 +51,19 @@ def export_prediction_snapshot(
 
 def enriched_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display view: every known user's last track and ten best tracks, with their names."""
-    model = read_model_tables(spark, data_dir)
-    profiles = read_table(spark, data_dir, "user_features").select("user_id", "last_track")
-    everyone = resolve_users(profiles.join(model.users.select("user_id"), "user_id", "full"), model.users)
-    lists = with_display_fields(
-        top_tracks(Catalogue(model), DEFAULT_LIST_SIZE).drop("user_id"),
+    view = display_view(
+        Catalogue(read_model_tables(spark, data_dir)),
+        read_table(spark, data_dir, "user_features"),
         read_table(spark, data_dir, "track_metadata"),
     )
-    return everyone.join(lists, "user_idx", "right").select(
-        *("user_id", "rank", "track_id", "score_text", "artist", "track_name"),
-        *("last_track", "cold_start"),
-    )
+    track = ("rank", "track_id", "score_text", "artist", "track_name")
+    return view.select("user_id", *track, "last_track", "cold_start")
 
 
 def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its defaults filled in, or with the reason why it cannot be scored."""
-    fields = ("user_id", "user_idx", "n", "exclude_items", "user_history", "include_scores", "refresh")
+    options = ("n", "exclude_items", "user_history", "include_scores", "refresh")
+    fields = ("user_id", "user_idx", *options)
     return inputs.requests(spark, data_dir).select(
         "request_id",
         "error",
@@ -100,6 +97,19 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_requests_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One list per valid request: from the model if it knows the user, else from popularity."""
+    responses = score_request_folder(
+        spark,
+        inputs.released_model(spark, data_dir),
+        f"{data_dir}/rec_requests.parquet",
+        scratch_folder(spark, "responses"),
+        listen_folder=f"{data_dir}/listens.parquet",
+    )
+    track_ids = F.col("recommendations.track_id").alias("track_ids")
+    return responses.select("request_id", "user_id", "model_version", track_ids)
+
+
 def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests from popularity alone, honouring their sizes and exclusions."""
     named = inputs.requests(spark, data_dir).where("handler_ok")
@@ -120,6 +130,18 @@ def request_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookup_profiles(
+    spark: SparkSession, data_dir: str, updated_since: int | None = None
+) -> DataFrame:
+    """The stored profile of every user who has sent a request, with its time of update."""
+    profiles = find_profiles(
+        read_table(spark, data_dir, "user_features"),
+        inputs.requests(spark, data_dir).where("handler_ok"),
+        updated_since,
+    )
+    return profiles.select("user_id", "last_track", "last_artist", "listen_count", "updated_at")
+
+
 def tracks_by_last_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each profile, the known tracks of the artist that the user heard last."""
     return tracks_of_last_artist(

@@ -1,6 +1,6 @@
 """The request and popularity queries restated in DuckDB SQL, for tests to compare with."""
 
-from tuneloom.plans.inputs_sql import EVENTS, PAIRS, REQUESTS
+from tuneloom.plans.inputs_sql import EVENTS, PAIRS, REQUESTS, micros, second
 
 POPULAR_UNPLAYED_TRACKS = f"""
     WITH {PAIRS}, reach AS (
@@ -28,7 +28,8 @@ RESOLVE_REQUESTS = f"""
         FROM (SELECT request_id, unnest(exclude_items || user_history) AS track_id FROM requests)
         JOIN model_tracks USING (track_id) GROUP BY request_id
     ), matched AS (
-        SELECT request_id, r.user_id, if(r.user_idx IS NULL, named.user_idx, indexed.user_idx) AS hit
+        SELECT request_id, r.user_id,
+               if(r.user_idx IS NULL, named.user_idx, indexed.user_idx) AS hit
         FROM requests r
         LEFT JOIN model_users indexed ON indexed.user_idx = r.user_idx
         LEFT JOIN model_users named ON named.user_id = r.user_id
@@ -65,6 +66,12 @@ REQUEST_FEATURES_AS_OF = f"""
            coalesce(listen_count, 0) + listens AS listen_count
     FROM earlier LEFT JOIN user_features USING (user_id)"""
 
+LOOKUP_PROFILES = f"""
+    WITH {REQUESTS}
+    SELECT user_id, last_track, last_artist, listen_count,
+           {second(micros("updated_at"))} AS updated_at
+    FROM user_features SEMI JOIN requests USING (user_id) WHERE user_id <> ''"""
+
 TRACKS_BY_LAST_ARTIST = """
     SELECT user_id, track_id, artist_name, track_name,
            track_id IS NOT DISTINCT FROM last_track AS is_last_track

@@ -20,7 +20,7 @@ from tuneloom.sources.tables import read_table
 
 
 def split_listen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pair: its plays, those drawn for training, and those held out with and without repeats."""
+    """Per pair: its plays, those drawn to train on, and those held out with and without repeats."""
     counts = count_plays(read_table(spark, data_dir, "listens"))
     return split_copies(counts, "play_count").withColumns(
         {

@@ -38,10 +38,12 @@ def serve_requests_with_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_requests_skip_last_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracks served to each request: a cached list, or a new one without the user's last track."""
+    """What each request is served: a cached list, or a new one without the user's last track."""
     work = scratch_folder(spark, "serving")
     features = inputs.working_features(spark, data_dir)
-    handler = _handler(spark, data_dir, work, size_field="top_n", allow_refresh=False, features=features)
+    handler = _handler(
+        spark, data_dir, work, size_field="top_n", allow_refresh=False, features=features
+    )
     requests = stream_table(spark, data_dir, "rec_requests")
     handler.start(requests, None, work, f"{work}/checkpoint").awaitTermination()
     return (

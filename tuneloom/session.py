@@ -1,4 +1,4 @@
-"""The Spark session that the command line jobs run in."""
+"""The Spark session that the jobs run in."""
 
 from __future__ import annotations
 
@@ -6,13 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# What the operators count on. `apply_defaults` gives these to a session that was built elsewhere.
+SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that names a field twice keeps the last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+SETTINGS = SQL_DEFAULTS | {
     # Recording the Python line of every column expression slows down each micro-batch and epoch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Two stream jobs remember every listen, which is more state than an executor's heap holds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,6 +34,13 @@ def build_session(
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def apply_defaults(spark: SparkSession) -> None:
+    """Set those of `SQL_DEFAULTS` that the session's owner has left unset."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for some SQL settings, so that the caller's stays as it is."""
     session = spark.newSession()

@@ -44,7 +44,7 @@ def append_to_log(entries: DataFrame, folder: str, delivery: str) -> None:
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log's common fields, each whole `event` as a variant, and the date of its folder."""
-    if files.exists(spark, folder):
+    if files.first_data_file(spark, folder):
         lines = spark.read.schema(_FILES).text(folder)
     else:
         lines = small_frame(spark, [], _FILES)

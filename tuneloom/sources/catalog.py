@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,18 +14,29 @@ from pyspark.sql.types import StructType
 
 from tuneloom.sources import files, tsv
 
-# The file format and the columns of each table that dashboards read.
+
+class TableDefinition(NamedTuple):
+    """A `file_format`, 'json' or 'tsv', and `columns` as DDL text."""
+
+    file_format: str
+    columns: str
+
+
+# The tables that dashboards read.
 ANALYTICS_TABLES = {
-    "user_events": (
+    "user_events": TableDefinition(
         "json",
         "user_id string, ts string, artist_id string, artist string, track_id string, track string",
     ),
-    "training_data": ("tsv", "user_id string, item_id string, rating float, timestamp bigint"),
-    "training_metrics": (
+    "training_data": TableDefinition(
+        "tsv",
+        "user_id string, item_id string, rating float, timestamp bigint",
+    ),
+    "training_metrics": TableDefinition(
         "json",
         "epoch int, loss float, hr_10 float, ndcg_10 float, timestamp string",
     ),
-    "predictions": (
+    "predictions": TableDefinition(
         "json",
         "user_id string, track string, rank int, score float, prediction_date string",
     ),
@@ -78,7 +90,7 @@ class AnalyticsDatabase:
         schema: StructType,
         options: Mapping[str, str],
     ) -> None:
-        """Make an external table have this schema. Only its definition changes, never its files."""
+        """Give an external table this schema. Only its definition changes, never its files."""
         if self.spark.catalog.tableExists(self._qualified(table)):
             if self.table(table).schema == schema:
                 return
@@ -114,7 +126,14 @@ class AnalyticsDatabase:
         files.write_record(self.spark, f"{location}.json", asdict(result))
         return result
 
-    def _create(self, table, folder, file_format, schema, options) -> None:
+    def _create(
+        self,
+        table: str,
+        folder: str,
+        file_format: str,
+        schema: StructType,
+        options: Mapping[str, str],
+    ) -> None:
         source, defaults = ("csv", tsv.READ_OPTIONS) if file_format == "tsv" else (file_format, {})
         self.spark.catalog.createTable(
             self._qualified(table), folder, source, schema, **defaults, **options

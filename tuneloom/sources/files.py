@@ -27,6 +27,13 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of some file at or below `path` that Spark would read; None if there is none."""
     file_system, location = _locate(spark, path)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tuneloom.session import apply_defaults
+from tuneloom.sources import files
+from tuneloom.workspace import task_slots
+
 SCHEMAS = {
     "listens": (
         "user_id string, ts string, artist_id string, artist_name string, track_id string, "
@@ -32,6 +36,10 @@ SCHEMAS = {
     ),
     "training_logs": "log_id bigint, run_name string, logged_at timestamp, message string",
 }
+# The tables whose rows cost far more to parse than to shuffle. Each starts with an id column.
+_PAYLOAD_TABLES = ("playlist_files", "poll_responses", "stream_records", "rec_requests")
+_MIN_PAYLOAD_BYTES_PER_TASK = 128 << 10
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,20 +49,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files in `path`, with the schema of the named table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    apply_defaults(spark)
+    return _share_parsing(spark.read.schema(SCHEMAS[name]).parquet(path), path, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream."""
+    """The table `<data_dir>/<name>.parquet` as a stream."""
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no table {path}.")
     # A file stream takes a folder or a pattern; the braces make a pattern that fits one file too.
-    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name)
+    return _share_parsing(stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name), path, name)
 
 
 def stream_folder(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in `path`, oldest first, with the schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    apply_defaults(spark)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -75,3 +88,17 @@ def overwrite_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder of JSON lines and return its content."""
     rows.write.mode("overwrite").json(path)
     return rows.sparkSession.read.schema(rows.schema).json(path)
+
+
+def _share_parsing(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Deal out the payloads of a table that is too small to have a row group for every core.
+
+    A larger table is left as its files split it, so the raw bulk is never shuffled.
+    """
+    if name not in _PAYLOAD_TABLES:
+        return rows
+    size, slots = files.total_bytes(rows.sparkSession, path), task_slots(rows.sparkSession)
+    tasks = min(size // _MIN_PAYLOAD_BYTES_PER_TASK, slots)
+    if tasks < 2 or size >= slots * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(tasks, rows.columns[0])

@@ -2,7 +2,7 @@
 
 Spark logs which input belongs to a micro-batch before it runs it, and after a stop it runs the
 unfinished batch again on the same input. Every output here is named after its batch, so the second
-attempt replaces the first one's work or finds it done.
+attempt either finds it done or replaces what the first one left unfinished.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Batch:
-    """One micro-batch: its `rows`, and an `id` that no other batch of any stream has."""
+    """One micro-batch: its `rows`, its `number` from 0, and an `id` that is unique anywhere."""
 
     rows: DataFrame
+    number: int
     id: str
     _kept: list[DataFrame] = field(default_factory=list)
 
@@ -36,9 +37,11 @@ class Batch:
         return rows
 
     def append(self, rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
-        """Add `rows` to an append-only table, which `read_appended` reads; return them as stored."""
+        """Add `rows` to an append-only table for `read_appended`, and return them as stored."""
         path = f"{folder}/{self.id}"
-        rows.write.mode("overwrite").format(file_format).save(path)
+        # Finished files stay as they are: a stream that reads the folder would take new ones too.
+        if not files.exists(rows.sparkSession, f"{path}/_SUCCESS"):
+            rows.write.mode("overwrite").format(file_format).save(path)
         return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
 
     def report(self, rows: DataFrame, counts: list[Column], folder: str) -> None:
@@ -64,18 +67,22 @@ def start_batches(
 
     With an interval such as '5 seconds' the query runs until it is stopped. Without one it works
     off what has landed and ends, which suits a scheduler.
+
+    Computing a stateful stream's rows is what saves its state. Its handler must therefore `keep`
+    them, since on a replay all writes may be skipped.
     """
 
     def run_batch(rows: DataFrame, number: int) -> None:
         # A query keeps its id over restarts from one checkpoint.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = Batch(rows, f"{query_id}-{number:08d}")
+        batch = Batch(rows, number, f"{query_id}-{number:08d}")
         try:
             handle(batch)
         finally:
             batch.release()
 
-    return _writer(stream, checkpoint, every).outputMode(output_mode).foreachBatch(run_batch).start()
+    writer = _writer(stream, checkpoint, every).outputMode(output_mode)
+    return writer.foreachBatch(run_batch).start()
 
 
 def start_appending(

@@ -28,13 +28,14 @@ LOG_DELIVERY_INTERVAL = "300 seconds"
 def start_decoding(
     records: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Write one typed row per record to `events/`, and unreadable records as they came to `errors/`."""
+    """Write one typed row per record to `events/`, and the raw unreadable ones to `errors/`."""
 
     def handle(batch: Batch) -> None:
         decoded = batch.keep(decode_records(batch.rows).drop("event"))
+        typed = decoded.to(StructType.fromDDL(DECODED_SCHEMA))
         in_parallel(
             decoded.sparkSession,
-            lambda: batch.append(decoded.to(StructType.fromDDL(DECODED_SCHEMA)), f"{output}/events"),
+            lambda: batch.append(typed, f"{output}/events"),
             lambda: set_aside_unreadable(batch, decoded, f"{output}/errors"),
         )
 
@@ -50,7 +51,8 @@ def start_normalizing(
 ) -> StreamingQuery:
     """Append events of both shapes to `output` in one shape, with a user, a track and a time."""
     events = normalize_events(decode_records(records), require_track)
-    return start_appending(events.to(StructType.fromDDL(NORMALIZED_SCHEMA)), output, checkpoint, every)
+    typed = events.to(StructType.fromDDL(NORMALIZED_SCHEMA))
+    return start_appending(typed, output, checkpoint, every)
 
 
 def start_log_delivery(
@@ -63,7 +65,8 @@ def start_log_delivery(
     """Stamp every readable event and deliver it to the analytics log; set the others aside."""
 
     def handle(batch: Batch) -> None:
-        decoded = batch.keep(decode_records(batch.rows).select(*batch.rows.columns, "readable", "event"))
+        needed = [*batch.rows.columns, "readable", "event"]
+        decoded = batch.keep(decode_records(batch.rows).select(needed))
         in_parallel(
             decoded.sparkSession,
             lambda: append_to_log(listen_log_entries(decoded), log_folder, batch.id),

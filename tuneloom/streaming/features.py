@@ -58,6 +58,11 @@ def play_count_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PAIR, _PLAY_COUNTS)
 
 
+def seed_play_counts(table: KeyedTable, listens: DataFrame) -> None:
+    """Make the plays of a listening history the whole table, for a stream to add to."""
+    table.replace(count_plays(listens).withColumn("stream_plays", F.lit(0)))
+
+
 def start_user_features(
     records: DataFrame, table: KeyedTable, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -88,10 +93,11 @@ def start_user_histories(
     def handle(batch: Batch) -> None:
         decoded = batch.keep(decode_records(batch.rows).drop(*_UNUSED_FIELDS))
         events = decoded.where(F.col("user_id") != "")
+        histories = extend_histories(table.lookup(events, batch.id), events)
         stale = events.groupBy("user_id").agg(F.max("arrived_at").alias("stale_at"))
         in_parallel(
             decoded.sparkSession,
-            lambda: table.upsert(extend_histories(table.lookup(events, batch.id), events), batch.id),
+            lambda: table.upsert(histories, batch.id),
             lambda: batch.append(stale, f"{output}/invalidations"),
             lambda: append_to_log(listen_log_entries(decoded), log_folder, batch.id),
         )
@@ -126,7 +132,7 @@ def start_event_time_features(
     events = normalize_events(decode_records(records))
     # Each event is counted under its listen and, with a null listen, under its user alone.
     listen = F.explode(F.array(F.struct("listened_at", "track_id"), F.lit(None)))
-    counts = count_with_novelty(events.select("user_id", listen.alias("listen")), "user_id", "listen")
+    counts = count_with_novelty(events.withColumn("listen", listen), "user_id", "listen")
 
     def handle(batch: Batch) -> None:
         is_total = F.col("listen").isNull()

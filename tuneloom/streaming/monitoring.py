@@ -15,6 +15,8 @@ from tuneloom.operators.requests import parse_requests
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.streaming.batches import Batch, read_appended, start_batches
 
+# The level field of a log line that reports a failure.
+_ERROR_LEVEL = " - ERROR - "
 _STATISTICS = {"sum": F.sum, "max": F.max, "min": F.min}
 _COUNTS = ("records", "processed", "skipped", "errors")
 _ALERTS = "alarm string, window_start bigint, observed bigint, threshold bigint, datapoints bigint"
@@ -22,7 +24,7 @@ _ALERTS = "alarm string, window_start bigint, observed bigint, threshold bigint,
 
 @dataclass(frozen=True)
 class Alarm:
-    """Raised for each `period` of seconds in which a `statistic` of a `metric` exceeds `threshold`."""
+    """Fires in each `period` of seconds where a `statistic` of a `metric` exceeds `threshold`."""
 
     alarm: str
     metric: str
@@ -39,6 +41,7 @@ DEFAULT_ALARMS = (
     Alarm("stream_errors", "unreadable_record", "sum", period=60, threshold=0),
     Alarm("stream_lag", "delivery_lag_ms", "max", period=60, threshold=1000),
     Alarm("request_errors", "unreadable_request", "sum", period=60, threshold=0),
+    Alarm("job_failures", "logged_error", "sum", period=300, threshold=0),
 )
 
 
@@ -58,7 +61,8 @@ def start_record_counts(
 def read_record_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts per hour over all batches. Late records count, since no hour is ever closed."""
     schema = ", ".join(f"{name} bigint" for name in ("hour_start", *_COUNTS))
-    return read_appended(spark, f"{output}/hours", schema).groupBy("hour_start").agg(*_summed_counts())
+    per_batch = read_appended(spark, f"{output}/hours", schema)
+    return per_batch.groupBy("hour_start").agg(*_summed_counts())
 
 
 def measure_health(records: DataFrame, requests: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ def measure_health(records: DataFrame, requests: DataFrame) -> DataFrame:
     unreadable = (~F.col("readable")).cast("bigint")
     of_record = F.create_map(F.lit("unreadable_record"), unreadable, F.lit("delivery_lag_ms"), lag)
     record_points = decode_records(records).select(
-        F.unix_seconds("delivered_at").alias("second"), F.explode(of_record).alias("metric", "value")
+        F.unix_seconds("delivered_at").alias("second"),
+        F.explode(of_record).alias("metric", "value"),
     )
     request_points = parse_requests(requests).select(
         F.unix_seconds("received_at"), F.lit("unreadable_request"), unreadable
@@ -75,6 +80,17 @@ def measure_health(records: DataFrame, requests: DataFrame) -> DataFrame:
     return record_points.union(request_points)
 
 
+def measure_job_failures(logs: DataFrame) -> DataFrame:
+    """One data point per log line, which is 1 for an error. A line delivered twice counts once."""
+    points = logs.select(
+        "log_id",
+        F.unix_seconds("logged_at").alias("second"),
+        F.lit("logged_error").alias("metric"),
+        F.when(F.col("message").contains(_ERROR_LEVEL), 1).otherwise(0).alias("value"),
+    )
+    return points.dropDuplicates(["log_id"]).drop("log_id")
+
+
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per alarm and window, so that late rows revise an alert and never repeat it."""
     return KeyedTable(spark, path, ["alarm", "window_start"], _ALERTS)
@@ -87,7 +103,7 @@ def start_alerts(
     every: str | None = None,
     alarms: Sequence[Alarm] = DEFAULT_ALARMS,
 ) -> StreamingQuery:
-    """Raise an alert as soon as a window of `measure_health` points exceeds an alarm's threshold."""
+    """Raise an alert as soon as a window of data points exceeds an alarm's threshold."""
     definitions = F.array(
         *(F.struct(*(F.lit(v).alias(k) for k, v in asdict(alarm).items())) for alarm in alarms)
     )

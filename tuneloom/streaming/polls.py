@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tuneloom.functions.text import encode_base64_text
 from tuneloom.operators.events import parse_poll_responses, polled_listen_elements, polled_listens
+from tuneloom.operators.ordering import number_rows
 from tuneloom.streaming.batches import Batch, read_appended, start_batches
 from tuneloom.streaming.novelty import count_with_novelty
 
@@ -15,6 +17,9 @@ PUBLISHED_SCHEMA = (
     "poll_id bigint, listen_no int, user_id string, timestamp bigint, track_id string, "
     "track_name string, artist_name string, album_name string, duration_ms bigint, source string"
 )
+_LISTEN_IDENTITY = ("user_id", "timestamp", "track_id")
+# A record's `seq` holds the number of its batch above this many bits of place in the batch.
+_PLACE_BITS = 36
 
 
 def start_publishing(
@@ -25,10 +30,9 @@ def start_publishing(
     def handle(batch: Batch) -> None:
         answers = batch.keep(parse_poll_responses(batch.rows))
         batch.append(to_keyed_records(polled_listens(answers)), f"{output}/records")
-        counts = [
-            F.coalesce(F.sum(F.array_size(polled_listen_elements())), F.lit(0)).alias("records_sent"),
-            F.count_if(F.col("answer").isNull()).alias("unreadable_responses"),
-        ]
+        sent = F.coalesce(F.sum(F.array_size(polled_listen_elements())), F.lit(0))
+        unreadable = F.count_if(F.col("answer").isNull())
+        counts = [sent.alias("records_sent"), unreadable.alias("unreadable_responses")]
         batch.report(answers, counts, f"{output}/reports")
 
     return start_batches(responses, checkpoint, handle, every)
@@ -41,25 +45,56 @@ def start_publishing_once(
 
     A poll can return a listen that is weeks old, so the state store forgets none.
     """
-    listens = polled_listens(parse_poll_responses(responses))
-    identity = ["user_id", "timestamp", "track_id"]
-    in_poll_order = F.struct(*(name for name in listens.columns if name not in identity))
-    counts = count_with_novelty(listens, *identity, first=in_poll_order)
 
     def handle(batch: Batch) -> None:
-        unseen = batch.rows.where("is_new").select(*identity, "first.*")
-        batch.append(to_keyed_records(unseen), f"{output}/records")
+        batch.append(to_keyed_records(_new_listens(batch)), f"{output}/records")
+
+    return start_batches(_count_listens(responses), checkpoint, handle, every, "update")
+
+
+def start_feeding_stream(
+    responses: DataFrame, folder: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Put each polled listen once on the listen-event stream, which the feature jobs read.
+
+    Records are numbered in poll order and, within a poll, from the oldest listen to the newest.
+    """
+
+    def handle(batch: Batch) -> None:
+        order = ["fetched_at", "poll_id", "timestamp", "listen_no"]
+        listens = number_rows(_new_listens(batch), order, "place", batch.keep).rows
+        records = listens.select(
+            (F.col("place") + (batch.number << _PLACE_BITS)).alias("seq"),
+            F.col("user_id").alias("shard_key"),
+            F.col("fetched_at").alias("arrived_at"),
+            F.col("fetched_at").alias("delivered_at"),
+            encode_base64_text(_event_json()).alias("data_b64"),
+        )
+        batch.append(records, folder)
 
-    return start_batches(counts, checkpoint, handle, every, "update")
+    return start_batches(_count_listens(responses), checkpoint, handle, every, "update")
 
 
 def to_keyed_records(listens: DataFrame) -> DataFrame:
     """Events as the `key` (the user) and JSON `value` that a message broker's sink takes."""
-    event = F.struct(*StructType.fromDDL(PUBLISHED_SCHEMA).fieldNames())
-    return listens.select(F.col("user_id").alias("key"), F.to_json(event).alias("value"))
+    return listens.select(F.col("user_id").alias("key"), _event_json().alias("value"))
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
-    """The events that either job has published."""
+    """The events that either publishing job has written."""
     records = read_appended(spark, f"{output}/records", "key string, value string")
     return records.select(F.inline_outer(F.array(F.from_json("value", PUBLISHED_SCHEMA))))
+
+
+def _event_json() -> Column:
+    return F.to_json(F.struct(*StructType.fromDDL(PUBLISHED_SCHEMA).fieldNames()))
+
+
+def _count_listens(responses: DataFrame) -> DataFrame:
+    listens = polled_listens(parse_poll_responses(responses))
+    in_poll_order = F.struct(*(name for name in listens.columns if name not in _LISTEN_IDENTITY))
+    return count_with_novelty(listens, *_LISTEN_IDENTITY, first=in_poll_order)
+
+
+def _new_listens(batch: Batch) -> DataFrame:
+    return batch.keep(batch.rows.where("is_new").select(*_LISTEN_IDENTITY, "first.*"))

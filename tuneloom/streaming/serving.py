@@ -100,9 +100,8 @@ class RequestHandler:
 
         served = answered if output else outcomes.where(~F.col("deleted"))
         wanted = served.select("user_id", "source.size").where(F.col("size") != _STORED).distinct()
-        lists = batch.keep(
-            self._compute_lists(batch, wanted).union(stored.select("user_id", "size", "recommendations"))
-        )
+        new_lists = self._compute_lists(batch, wanted)
+        lists = batch.keep(new_lists.union(stored.select(new_lists.columns)))
 
         writes = [lambda: self._store(batch, _with_lists(outcomes, lists))]
         if output:
@@ -137,7 +136,11 @@ class RequestHandler:
 
 
 def start_feature_lookup(
-    requests: DataFrame, features: KeyedTable, output: str, checkpoint: str, every: str | None = None
+    requests: DataFrame,
+    features: KeyedTable,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each request that names a user to `output`, with the user's current features."""
 
@@ -160,7 +163,7 @@ def read_rejections(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _outcomes(decisions: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per user whose entry changes: the `source` of their last list, and whether it was `deleted`."""
+    """Per user whose entry changes: the `source` of their last list, and if it was `deleted`."""
     listens = actions.where(F.col("request_id").isNull()).select("user_id", "at")
     return (
         decisions.select("user_id", "source")
