@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tuneloom.model.block import UserBatch, TrackBlock, UserScorer
+from tuneloom.model.block import TrackBlock, UserBatch, UserScorer
 from tuneloom.model.initialization import fresh_network
 from tuneloom.model.network import Architecture
 from tuneloom.model.ranking import find_contenders
@@ -32,3 +32,16 @@ def test_bounds_hold_and_contenders_include_the_best(architecture, user_spread):
             assert set(rows[np.argsort(-exact)[:wanted]]) <= set(find_contenders(user, wanted))
         assert set(find_contenders(user, 10)) <= set(rows)
         assert user_spread > 1 or len(find_contenders(user, 10)) < size / 2
+
+
+@pytest.mark.parametrize("user_spread", [0, 0.01])
+def test_ceilings_are_tight_for_similar_users(user_spread):
+    draw, architecture = np.random.default_rng(1), Architecture()
+    vectors = to_lists(draw.normal(0, 0.5, (300, architecture.width)))
+    tracks = pa.table({"item_idx": range(300), "track_id": [""] * 300, "vector": vectors})
+    users = draw.normal(0.1, user_spread, (300, architecture.width))
+    user_batch = UserBatch(TrackBlock(fresh_network(architecture), tracks), users)
+    for place in range(len(users)):
+        user = UserScorer(user_batch, place, np.array([], int), {})
+        slack = user.ceilings() - user.logits(user.unplayed())
+        assert slack.min() >= 0 and slack.mean() < 0.05

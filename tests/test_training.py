@@ -13,10 +13,14 @@ from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import tar_gz
+from tests.support.tables import forward, vector_parts
 from tuneloom.jobs.retrain import retrain
+from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.dataset import rate_and_split
 from tuneloom.model.initialization import fresh_network
 from tuneloom.model.network import Architecture, Network, cross_entropy, sigmoid
+from tuneloom.model.parameters import MAX_SHARD_ROWS, MAX_SHARD_SAMPLES, count_shards
+from tuneloom.model.ranking import top_tracks
 from tuneloom.model.settings import TrainingSettings
 from tuneloom.model.store import IncompleteModelError, load_model, read_model_tables, save_model
 from tuneloom.model.training import fit, next_rate, prepare_samples
@@ -93,6 +97,20 @@ def test_the_rate_is_halved_on_a_plateau_and_the_run_then_stops():
     assert next_rate([0.1, 0.2], TrainingSettings(epochs=2)) is None
 
 
+@pytest.mark.parametrize("tracks", [10**3, 250_000, 10**8])
+@pytest.mark.parametrize("users", [10**3, 10**9])
+def test_shards_fit_in_a_task_at_any_size(users, tracks):
+    samples = 10**11
+    shards = count_shards(samples, users, tracks, slots=4000, min_samples=10_000)
+    assert shards % 4000 == 0 and samples / shards <= MAX_SHARD_SAMPLES
+    assert users / shards + min(tracks, samples / shards) <= MAX_SHARD_ROWS
+
+
+def test_few_samples_get_few_shards():
+    counts = [count_shards(samples, 10, 10, 8, 1000) for samples in (0, 999, 3500, 10**6)]
+    assert counts == [1, 1, 3, 8]
+
+
 def test_starting_weights_have_the_right_distributions(spark, data_dir, tables):
     tensors = defaultdict(dict)
     for row in (rows := training.init_model(spark, data_dir).collect()):
@@ -146,6 +164,21 @@ def test_sharded_training_learns_tastes_and_survives_a_stop(spark, planted_liste
     assert_same_rows(resumed.model.tracks, whole.model.tracks)
 
 
+def test_a_trained_model_is_ranked_as_if_every_pair_were_scored(spark, planted_listens, tmp_path):
+    """The users of a young model are much alike, so here the ceilings rule out most tracks."""
+    rated = rate_and_split(planted_listens)
+    model = fit(rated, TrainingSettings(epochs=2), str(tmp_path), "young").model
+    tracks = model.tracks.collect()
+    track_parts = np.stack([vector_parts(track) for track in tracks], axis=1)
+    expected = []
+    for user in model.users.collect():
+        *_, scores = forward(model.network.layers, vector_parts(user), track_parts)
+        for rank, row in enumerate(np.argsort(-scores)[:5], 1):
+            expected.append((user.user_id, rank, tracks[row].track_id, scores[row]))
+    lists = top_tracks(Catalogue(model), 5)
+    assert_same_rows(lists.select("user_id", "rank", "track_id", "score"), expected)
+
+
 def test_training_reaches_the_popularity_bar(spark, data_dir, tables):
     epochs = sorted(training.train_neumf(spark, data_dir).collect())
     best = max(epochs, key=lambda row: row.hr_10)

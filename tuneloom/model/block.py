@@ -12,9 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from tuneloom.model.bounds import linear_ceiling, longest, rounding_error, sum_error
 from tuneloom.model.network import ROWS_AT_ONCE, Network
 from tuneloom.model.vectors import from_lists
 
+USERS_AT_ONCE = 128
+
 
 class TrackBlock:
     """Tracks in `item_idx` order, with their share of the first layer, which no user changes."""
@@ -25,58 +28,57 @@ class TrackBlock:
         self.item_idx = tracks["item_idx"].to_numpy()
         self.track_id = tracks["track_id"].to_numpy()
         self.vectors = from_lists(tracks["vector"], sizes.width)
-        self.largest = np.abs(self.vectors).max(axis=0, keepdims=True, initial=0)
 
-        factors, deep = np.hsplit(self.vectors, [sizes.gmf_size])
+        factors, self.deep = np.hsplit(self.vectors, [sizes.gmf_size])
         *hidden, (output, bias) = network.layers
         self.deep_layers = [*hidden, (output[:, sizes.gmf_size :], bias)]
+        self.user_weight, track_weight = np.hsplit(self.deep_layers[0][0], [sizes.mlp_size])
         self.factors = (factors * output[0, : sizes.gmf_size]).astype(np.float32)
-        self.first_layer = (deep @ self.deep_layers[0][0][:, sizes.mlp_size :].T).astype(np.float32)
+        self.first_layer = (self.deep @ track_weight.T).astype(np.float32)
         self.later_weights = [w.T.astype(np.float32, order="C") for w, _ in self.deep_layers[1:]]
 
 
 class UserBatch:
-    """What is computed for a batch of users at once."""
+    """What is computed for many users at once. `error` bounds the rounding in their logits."""
 
     def __init__(self, block: TrackBlock, vectors: np.ndarray):
-        sizes = block.network.architecture
         self.block, self.vectors = block, vectors
-        self._factors, deep = np.hsplit(vectors, [sizes.gmf_size])
+        factors, deep = np.hsplit(vectors, [block.network.architecture.gmf_size])
+        self.factors = factors.astype(np.float32)
+        self.error = rounding_error(block.deep_layers, np.hypot(longest(deep), longest(block.deep)))
+        self.error += sum_error(factors.shape[1], longest(factors) * longest(block.factors))
+        self._ceilings: dict[int, np.ndarray] = {}
 
         # As relu(x + c) equals max(x, -c) + c, a layer's constant need not be added to every
         # track's row: it is carried along to the next layer.
-        (weight, bias), *later = block.deep_layers
-        self.constants = [deep @ weight[:, : sizes.mlp_size].T + bias]
-        for weight, bias in later:
+        self.constants = [deep @ block.user_weight.T + block.deep_layers[0][1]]
+        for weight, bias in block.deep_layers[1:]:
             self.constants.append(self.constants[-1] @ weight.T + bias)
 
-        # Rounding moves a sum by at most epsilon per addition, relative to its terms' magnitudes.
-        magnitudes = Network(sizes, np.abs(block.network.flat))
-        largest_sum = magnitudes.logits(np.abs(vectors).max(axis=0, keepdims=True), block.largest)
-        additions = sum(inputs + 4 for _, inputs in sizes.layer_shapes)
-        self.error = float(largest_sum[0] * additions * np.finfo(np.float32).eps)
-
-    @cached_property
-    def factor_terms(self) -> np.ndarray:
-        """The factor path's term for every user and track."""
-        return self._factors.astype(np.float32) @ self.block.factors.T
+    def ceilings(self, place: int) -> np.ndarray:
+        """One user's ceilings. Those of their neighbours are computed with them, and kept."""
+        group, offset = divmod(place, USERS_AT_ONCE)
+        if group not in self._ceilings:
+            slopes, offsets = self._planes
+            users = self.vectors[group * USERS_AT_ONCE :][:USERS_AT_ONCE].astype(np.float32)
+            self._ceilings = {group: users @ slopes.T + offsets}
+        return self._ceilings[group][offset]
 
     @cached_property
-    def deep_ceilings(self) -> np.ndarray:
-        """Per track, a deep term that none of the users exceeds, by interval arithmetic."""
+    def _planes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per track, a linear function of the user's vector that no logit of the batch exceeds."""
         block = self.block
-        least, most = (of(self.constants[0], axis=0).astype(np.float32) for of in (np.min, np.max))
-        ceilings = np.empty(len(block.item_idx), np.float32)
-        for start in range(0, len(ceilings), ROWS_AT_ONCE):
+        (_, bias), *later = block.deep_layers
+        least, most = self.constants[0].min(axis=0), self.constants[0].max(axis=0)
+        slopes = np.empty(block.deep.shape, np.float32)
+        offsets = np.empty(len(slopes), np.float32)
+        for start in range(0, len(slopes), ROWS_AT_ONCE):
             part = slice(start, start + ROWS_AT_ONCE)
-            low, high = block.first_layer[part] + least, block.first_layer[part] + most
-            for weight, (_, bias) in zip(block.later_weights, block.deep_layers[1:]):
-                low, high = np.maximum(low, 0), np.maximum(high, 0)
-                centre = (high + low) / 2 @ weight + bias.astype(np.float32)
-                radius = (high - low) / 2 @ np.abs(weight)
-                low, high = centre - radius, centre + radius
-            ceilings[part] = high[:, 0]
-        return ceilings + 2 * self.error
+            tracks = block.first_layer[part]
+            slope, offset = linear_ceiling(later, tracks + least, tracks + most)
+            slopes[part] = slope @ block.user_weight
+            offsets[part] = offset + np.sum(slope * (tracks + bias), axis=1) + 2 * self.error
+        return np.hstack([block.factors, slopes]), offsets
 
 
 class UserScorer(NamedTuple):
@@ -105,13 +107,13 @@ class UserScorer(NamedTuple):
 
     def ceilings(self) -> np.ndarray:
         """For every row, a value that the user's logit does not exceed."""
-        return self.batch.factor_terms[self.place] + self.batch.deep_ceilings
+        return self.batch.ceilings(self.place)
 
     def screen(self, rows: np.ndarray) -> np.ndarray:
         """The logits of some rows, to within the batch's `error`."""
         *floors, offset = (constants[self.place] for constants in self.batch.constants)
         floors = [-floor.astype(np.float32) for floor in floors]
-        logits = self.batch.factor_terms[self.place, rows] + offset
+        logits = self.block.factors.take(rows, axis=0) @ self.batch.factors[self.place] + offset
         for start in range(0, len(rows), ROWS_AT_ONCE):
             part = slice(start, start + ROWS_AT_ONCE)
             z = self.block.first_layer.take(rows[part], axis=0)

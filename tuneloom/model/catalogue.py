@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tuneloom.model.block import TrackBlock, UserBatch, UserScorer
+from tuneloom.model.block import USERS_AT_ONCE, TrackBlock, UserBatch, UserScorer
 from tuneloom.model.store import Model
 from tuneloom.model.vectors import from_lists, whole_vector
 from tuneloom.operators.ordering import task_per_group
@@ -28,7 +28,6 @@ from tuneloom.workspace import task_slots
 
 BLOCK_BYTES = 16 << 20
 PAIRS_PER_TASK = 200_000_000
-USERS_AT_ONCE = 128
 
 # What to compute for one user and one block: some output columns of equal length.
 UserFunction = Callable[[UserScorer], tuple[np.ndarray, ...]]
@@ -120,11 +119,11 @@ def _apply(
     function: UserFunction, block: TrackBlock, batches: Iterable[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        user_batch = UserBatch(block, from_lists(batch["vector"], block.vectors.shape[1]))
         for start in range(0, len(batch), USERS_AT_ONCE):
             users = batch.slice(start, USERS_AT_ONCE)
-            user_batch = UserBatch(block, from_lists(users["vector"], block.vectors.shape[1]))
             results = []
-            for place, fields in enumerate(users.drop_columns("vector").to_pylist()):
+            for place, fields in enumerate(users.drop_columns("vector").to_pylist(), start):
                 played = np.searchsorted(block.item_idx, np.array(fields.get("played") or [], int))
                 results.append(function(UserScorer(user_batch, place, played, fields)))
             owners = np.repeat(np.arange(len(users)), [len(result[0]) for result in results])

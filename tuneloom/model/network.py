@@ -143,11 +143,10 @@ class Network:
         for weight, bias in self.layers[:-1]:
             z = activations[-1] @ weight.T
             z += bias
-            kept = z > 0
+            np.maximum(z, 0, out=z)
             if dropout:
-                kept &= random.random(z.shape, dtype=np.float32) >= dropout
+                z *= random.random(z.shape, dtype=np.float32) >= dropout
                 z *= 1 / (1 - dropout)
-            z *= kept
             activations.append(z)
         return activations
 

@@ -28,7 +28,9 @@ from tuneloom.model.vectors import from_bytes, from_lists, to_bytes, to_lists, w
 from tuneloom.operators.ordering import task_per_group
 from tuneloom.workspace import materialize, small_frame, task_slots
 
-MAX_SHARD_SAMPLES = 1 << 18
+# A task's memory sets both limits. Larger shards share more tracks, so less is sent per sample.
+MAX_SHARD_SAMPLES = 1 << 21
+MAX_SHARD_ROWS = 1 << 18
 # A row's key is its index times KINDS, plus its kind.
 USER, TRACK, DENSE, KINDS = 0, 1, 2, 3
 # The weights, and Adam's running means of their gradient and of its square.
@@ -137,17 +139,16 @@ class Shards:
     they are dealt out in pieces. A pair is never parted from its negatives.
     """
 
-    def __init__(
-        self, samples: DataFrame, min_samples: int = 1, max_samples: int = MAX_SHARD_SAMPLES
-    ):
-        """Use every task slot, as long as each shard gets `min_samples`. Store `samples` first."""
-        sizes = samples.agg(F.count("*"), F.count_if(F.col("slot") == 0)).collect()[0]
-        self.samples, self.pairs = sizes
-        self.count = max(
-            min(task_slots(samples.sparkSession), self.samples // min_samples),
-            math.ceil(self.samples / max_samples),
-            1,
-        )
+    def __init__(self, samples: DataFrame, min_samples: int):
+        """`samples` is read twice, so store it first."""
+        self.samples, self.pairs, users, tracks = samples.agg(
+            F.count("*"),
+            F.count_if(F.col("slot") == 0),
+            F.approx_count_distinct("user_idx"),
+            F.approx_count_distinct("item_idx"),
+        ).collect()[0]
+        slots = task_slots(samples.sparkSession)
+        self.count = count_shards(self.samples, users, tracks, slots, min_samples)
         pieces = F.floor(F.col("user_pairs") * (4 * self.count / max(self.pairs, 1))) + 1
         piece = F.pmod(F.xxhash64("positive_idx"), pieces)
         shard = F.pmod(F.xxhash64("user_idx") % self.count + piece, F.lit(self.count))
@@ -201,6 +202,18 @@ class Shards:
         return paired.applyInArrow(open_shard, schema)
 
 
+def count_shards(samples: int, users: int, tracks: int, slots: int, min_samples: int) -> int:
+    """A shard per task slot while each gets `min_samples`; more where a shard would not fit."""
+    # Shards divide the users among them. Any one may need every track, but at most one per sample.
+    by_rows = (users + samples) / MAX_SHARD_ROWS
+    if tracks < MAX_SHARD_ROWS:
+        by_rows = min(by_rows, users / (MAX_SHARD_ROWS - tracks))
+    needed = math.ceil(max(by_rows, samples / MAX_SHARD_SAMPLES, 1))
+    if needed > slots:
+        return math.ceil(needed / slots) * slots
+    return max(needed, min(slots, samples // min_samples))
+
+
 def fold_updates(
     parameters: Parameters,
     updates: DataFrame,
@@ -238,9 +251,9 @@ def _kind() -> Column:
 
 
 def _pack(samples: pa.Table) -> pa.Table:
-    samples = samples.sort_by([(name, "ascending") for name in _SAMPLE_ORDER])
-    user_keys = samples["user_idx"].to_numpy() * KINDS + USER
-    track_keys = samples["item_idx"].to_numpy() * KINDS + TRACK
+    order = np.lexsort([samples[name].to_numpy() for name in reversed(_SAMPLE_ORDER)])
+    user_keys = samples["user_idx"].to_numpy()[order] * KINDS + USER
+    track_keys = samples["item_idx"].to_numpy()[order] * KINDS + TRACK
     keys, rows = np.unique(np.concatenate([user_keys, track_keys]), return_inverse=True)
     users, tracks = np.split(rows.astype(np.int32), 2)
     return pa.table(
@@ -249,6 +262,6 @@ def _pack(samples: pa.Table) -> pa.Table:
             "keys": to_lists(keys[None]),
             "users": [users.tobytes()],
             "tracks": [tracks.tobytes()],
-            "labels": [samples["label"].to_numpy().tobytes()],
+            "labels": [samples["label"].to_numpy()[order].tobytes()],
         }
     )

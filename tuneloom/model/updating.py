@@ -23,7 +23,7 @@ from tuneloom.model.parameters import Layout, Parameters, Shard, Shards, fold_up
 from tuneloom.model.settings import DEFAULT_SETTINGS, TrainingSettings
 from tuneloom.model.store import Model
 from tuneloom.model.vectors import add_rows, to_bytes
-from tuneloom.workspace import in_parallel, scratch_folder
+from tuneloom.workspace import in_parallel, materialize, scratch_folder
 
 TRACE_SCHEMA = "step int, loss double, gradient_norm double"
 # Fewer samples than this are not worth a task of their own in a gradient pass.
@@ -74,14 +74,14 @@ def refit_full_batch(
     every row of the model, so the result does not depend on the size of the cluster.
     """
     spark = pairs.sparkSession
-    # No user needs to stay in one shard here, so each counts as large enough to be dealt out.
-    samples = pairs.withColumns(
-        {"positive_idx": F.col("item_idx"), "slot": F.lit(0), "user_pairs": F.lit(pairs.count())}
+    sizes = pairs.groupBy("user_idx").agg(F.count("*").alias("user_pairs"))
+    samples = pairs.join(sizes, "user_idx").withColumns(
+        {"positive_idx": F.col("item_idx"), "slot": F.lit(0)}
     )
     parameters, shards = in_parallel(
         spark,
         lambda: Parameters.of(model, np.float64),
-        lambda: Shards(samples, _MIN_GRADIENT_SAMPLES),
+        lambda: Shards(materialize(samples), _MIN_GRADIENT_SAMPLES),
     )
     differentiate = partial(_differentiate, shards.samples)
     trace, stepped = [], parameters

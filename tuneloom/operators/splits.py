@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions.draws import DEFAULT_SEED, random_bits, uniform
+from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.operators.ordering import Numbered, number_rows, spread
 from tuneloom.operators.ratings import PAIR
 
@@ -27,7 +28,8 @@ def split_copies(
     """
     values = [F.col(name) for name in rows.columns if name != copies]
     # A hash skips nulls, so their places are hashed too.
-    keyed = rows.withColumn("_bits", random_bits(seed, "rows", *values, *map(F.isnull, values)))
+    bits = random_bits(seed, "rows", *values, *map(F.isnull, values))
+    keyed = rows.withColumn("_bits", evaluated_once(bits))
     numbers = F.sequence(F.col("_first"), F.col("_first") + F.col("_size") - 1)
     drawn = F.size(F.filter(numbers, lambda n: uniform(F.xxhash64("_bits", n)) >= test_share))
 
