@@ -8,11 +8,13 @@ import pytest
 from tests.support.odd_rows import write_with_odd_rows
 from tests.support.sessions import start_test_session
 from tests.support.tables import Tables
+from tuneloom.workspace import discard_scratch
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    return start_test_session(tmp_path_factory.mktemp("spark"))
+    yield start_test_session(tmp_path_factory.mktemp("spark"))
+    discard_scratch()
 
 
 @pytest.fixture(scope="session")

@@ -156,6 +156,7 @@ def _requests(known_track):
         (0, {"user_idx": FIRST_ID, "exclude_items": mixed_names, "user_history": "x"}),
         (0, {"user_id": "", "user_history": ["twin", "twin"]}),
         (0, {"user_id": 1.5}),
+        (0, {"body": {"user_id": "wrapped", "n_recommendations": 5.0}}),
         (0, {"body": 5}),
         (0, {"body": ""}),
     ]

@@ -104,6 +104,14 @@ def test_requests_are_served_from_a_saved_model(spark, run, data_dir, tables, tm
     assert_same_rows(responses, [(request, entry["by"]) for request, entry in served.items()])
 
 
+def test_a_saved_model_is_continued_and_evaluated(spark, run, data_dir, tmp_path, capsys):
+    model = inputs.released_model(spark, data_dir)
+    run("continue-training " + model + " {d}/listens.parquet {t}/models v2")
+    assert model.endswith(read_json(tmp_path / "models" / "v2" / "metadata.json")["continues"])
+    run("evaluate-model {t}/models/v2 {d}/listens.parquet {d}/stream_records.parquet")
+    assert "hit_rate" in capsys.readouterr().out
+
+
 def test_a_query_is_run_by_name(spark, run, tables, tmp_path, capsys):
     assert run("run-query play_count_stats {d} {t}/result") == 0
     result = spark.read.parquet(str(tmp_path / "result"))

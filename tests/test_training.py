@@ -15,16 +15,15 @@ from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import tar_gz
 from tests.support.tables import forward, vector_parts
 from tuneloom.jobs.retrain import retrain
-from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.dataset import rate_and_split
 from tuneloom.model.initialization import fresh_network
 from tuneloom.model.network import Architecture, Network, cross_entropy, sigmoid
 from tuneloom.model.parameters import MAX_SHARD_ROWS, MAX_SHARD_SAMPLES, count_shards
-from tuneloom.model.ranking import top_tracks
 from tuneloom.model.settings import TrainingSettings
 from tuneloom.model.store import IncompleteModelError, load_model, read_model_tables, save_model
 from tuneloom.model.training import fit, next_rate, prepare_samples
 from tuneloom.plans import training
+from tuneloom.recommender import Recommender
 from tuneloom.sources.archives import LISTEN_MEMBER
 from tuneloom.sources.tables import SCHEMAS
 from tuneloom.workspace import small_frame
@@ -166,8 +165,9 @@ def test_sharded_training_learns_tastes_and_survives_a_stop(spark, planted_liste
 
 def test_a_trained_model_is_ranked_as_if_every_pair_were_scored(spark, planted_listens, tmp_path):
     """The users of a young model are much alike, so here the ceilings rule out most tracks."""
-    rated = rate_and_split(planted_listens)
-    model = fit(rated, TrainingSettings(epochs=2), str(tmp_path), "young").model
+    trained = Recommender.train(planted_listens, "young", TrainingSettings(epochs=2))
+    recommender = Recommender.load(spark, trained.save(str(tmp_path)))
+    model = recommender.model
     tracks = model.tracks.collect()
     track_parts = np.stack([vector_parts(track) for track in tracks], axis=1)
     expected = []
@@ -175,8 +175,7 @@ def test_a_trained_model_is_ranked_as_if_every_pair_were_scored(spark, planted_l
         *_, scores = forward(model.network.layers, vector_parts(user), track_parts)
         for rank, row in enumerate(np.argsort(-scores)[:5], 1):
             expected.append((user.user_id, rank, tracks[row].track_id, scores[row]))
-    lists = top_tracks(Catalogue(model), 5)
-    assert_same_rows(lists.select("user_id", "rank", "track_id", "score"), expected)
+    assert_same_rows(recommender.recommend(5), expected)
 
 
 def test_training_reaches_the_popularity_bar(spark, data_dir, tables):

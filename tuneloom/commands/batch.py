@@ -12,7 +12,9 @@ from tuneloom.jobs import analytics, crawl, ingest, maintain, prepare, retrain,
 from tuneloom.model.network import Architecture
 from tuneloom.model.settings import DEFAULT_SETTINGS, TrainingSettings
 from tuneloom.model.store import load_model
+from tuneloom.operators.events import decode_records, normalize_events
 from tuneloom.plans.listing import ready_made_queries
+from tuneloom.recommender import Recommender
 from tuneloom.sources.catalog import ANALYTICS_TABLES, AnalyticsDatabase
 from tuneloom.sources.tables import read_folder
 from tuneloom.streaming.features import feature_table, play_count_table, seed_play_counts
@@ -78,6 +80,15 @@ def continue_training(
     train.continue_and_save(load_model(spark, model), plays, models, version)
 
 
+def evaluate_model(
+    spark: SparkSession, model: str, listens: str, records: str, sampled: bool = False
+) -> None:
+    """Print a saved model's hit rate and NDCG on the stream's plays that the listens lack."""
+    history = read_folder(spark, listens, "listens")
+    later = normalize_events(decode_records(read_folder(spark, records, "stream_records")))
+    Recommender.load(spark, model).evaluate(history, later, sampled).show()
+
+
 def retrain_and_publish(
     spark: SparkSession, landing: str, history: str, root: str, date: str | None = None
 ) -> None:

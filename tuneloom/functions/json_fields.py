@@ -29,7 +29,7 @@ def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     # array, and it is a single value only if its own hash comes out as the second element.
     seal = F.xxhash64("_json")
     sealed = F.try_parse_json(F.concat(F.lit("["), "_json", F.lit(","), seal, F.lit("]")))
-    is_object = F.ltrim("_json", F.lit(" \t\r\n")).startswith("{")
+    is_object = F.btrim("_json", F.lit(" \t\r\n")).startswith("{")
     is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     parsed = F.when(is_object & is_alone, F.try_variant_get("_sealed", "$[0]", "variant"))
     return (
@@ -52,6 +52,11 @@ def json_elements(variant: Column | str, path: str) -> Column:
     return F.try_variant_get(variant, path, "array<variant>")
 
 
+def json_members(variant: Column | str) -> Column:
+    """The fields of an object as a map of variants; null for any other value."""
+    return F.try_variant_get(variant, "$", "map<string, variant>")
+
+
 def _typed(variant: str, path: str, wanted: DataType) -> str:
     def get(as_type: str) -> str:
         return f"try_variant_get({variant}, '{path}', '{as_type}')"

@@ -53,7 +53,7 @@ def training_shards(samples: DataFrame, settings: TrainingSettings) -> Shards:
 
 def evaluation_shards(samples: DataFrame) -> Shards:
     """Shards of the held-out pairs among stored samples, each with its negatives."""
-    return Shards(samples.where("held_out"), _MIN_EVALUATION_SAMPLES)
+    return Shards(samples.where("held_out"), _MIN_EVALUATION_SAMPLES, by_user=False)
 
 
 def train_epoch(

@@ -135,11 +135,11 @@ class Shard(NamedTuple):
 class Shards:
     """Samples packed into shards, and the rows of the parameter table that each shard needs.
 
-    A user's samples stay together, unless they would fill more than a quarter of a shard; then
-    they are dealt out in pieces. A pair is never parted from its negatives.
+    A pair is never parted from its negatives. With `by_user` a user's pairs stay together too,
+    unless they would fill more than a quarter of a shard; then they are dealt out in pieces.
     """
 
-    def __init__(self, samples: DataFrame, min_samples: int):
+    def __init__(self, samples: DataFrame, min_samples: int, by_user: bool = True):
         """`samples` is read twice, so store it first."""
         self.samples, self.pairs, users, tracks = samples.agg(
             F.count("*"),
@@ -150,7 +150,7 @@ class Shards:
         slots = task_slots(samples.sparkSession)
         self.count = count_shards(self.samples, users, tracks, slots, min_samples)
         pieces = F.floor(F.col("user_pairs") * (4 * self.count / max(self.pairs, 1))) + 1
-        piece = F.pmod(F.xxhash64("positive_idx"), pieces)
+        piece = F.pmod(F.xxhash64("positive_idx"), pieces if by_user else F.lit(self.count))
         shard = F.pmod(F.xxhash64("user_idx") % self.count + piece, F.lit(self.count))
         rows = samples.select(shard.cast("int").alias("shard"), *_SAMPLE_ORDER, "item_idx", "label")
         self._packed = materialize(

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions.evaluation import evaluated_once
-from tuneloom.functions.json_fields import json_elements, json_fields, with_json_object
+from tuneloom.functions.json_fields import (
+    json_elements,
+    json_fields,
+    json_members,
+    with_json_object,
+)
 from tuneloom.functions.text import decode_base64_text, empty_if_null, first_non_empty
 from tuneloom.functions.times import parse_second
 
@@ -76,16 +81,11 @@ def record_counts() -> list[Column]:
     ]
 
 
-def event_members(event: Column | str) -> Column:
-    """The top-level fields of an event as a map of variants."""
-    return F.try_variant_get(event, "$", "map<string, variant>")
-
-
 def listen_log_entries(decoded: DataFrame) -> DataFrame:
     """Every readable event, stamped for the analytics log. Unknown fields pass through."""
     second = F.unix_seconds("delivered_at")
     stamps = {"event_type": F.lit(LISTEN_EVENT_TYPE), "processed_at": second}
-    kept = F.map_filter(event_members("event"), lambda name, _: ~name.isin(*stamps))
+    kept = F.map_filter(json_members("event"), lambda name, _: ~name.isin(*stamps))
     added = F.map_from_arrays(
         F.lit(list(stamps)), F.array(*(value.cast("variant") for value in stamps.values()))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions.evaluation import evaluated_once
-from tuneloom.functions.json_fields import json_fields, with_json_object
+from tuneloom.functions.json_fields import json_fields, json_members, with_json_object
 from tuneloom.functions.text import empty_if_null
 
 DEFAULT_LIST_SIZE = 10
@@ -26,9 +26,15 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     Clients ask for a size by either of two fields; `n` is the first given, and each of the two
     gets the default size on its own.
     """
-    body = F.try_variant_get("envelope", "$.body", "string")
-    parsed = with_json_object(with_json_object(raw, F.col("payload"), "envelope"), body, "body")
-    request = F.when(body.isNull(), F.col("envelope")).otherwise(F.col("body"))
+    envelopes = with_json_object(raw, F.col("payload"), "envelope")
+    envelopes = envelopes.select("*", *json_fields("envelope", "body string"))
+    parsed = with_json_object(envelopes, F.col("body"), "parsed_body")
+    body = F.try_variant_get("envelope", "$.body", "variant")
+    request = (
+        F.when(body.isNull() | F.is_variant_null(body), F.col("envelope"))
+        .when(json_members(body).isNotNull(), body)
+        .otherwise(F.col("parsed_body"))
+    )
     typed = parsed.withColumn("request", evaluated_once(request)).select(
         "request_id",
         "received_at",

@@ -113,7 +113,7 @@ def _tsv_fields(raw_files: DataFrame) -> DataFrame:
         .when(value.rlike(r"\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z"), "double")
         .otherwise("string")
     )
-    header = F.split(F.rtrim(F.substring_index("body", "\n", 1), F.lit("\r")), "\t")
+    header = F.split(F.btrim(F.substring_index("body", "\n", 1), F.lit("\r")), "\t")
     steps = F.array(F.concat(F.lit("."), F.get("header", "place")))
     return (
         raw_files.select("folder", "body", evaluated_once(header).alias("header"))

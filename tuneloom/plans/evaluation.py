@@ -2,75 +2,48 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.functions.times import day_text
 from tuneloom.jobs.analytics import export_run_metrics, read_run_metrics
-from tuneloom.model.catalogue import Catalogue
-from tuneloom.model.dataset import draw_catalogue_samples, hold_out_later_pairs, rate_known_pairs
-from tuneloom.model.epoch import evaluation_shards, rank_held_out
-from tuneloom.model.parameters import Parameters
-from tuneloom.model.ranking import rank_in_catalogue
-from tuneloom.model.scoring import daily_coverage, known_pairs, sample_loss, score_pairs
-from tuneloom.model.store import Model, read_model_tables
+from tuneloom.model.scoring import daily_coverage
 from tuneloom.operators import training_logs
 from tuneloom.operators.metrics import ranking_metrics
 from tuneloom.operators.popularity import popularity_ranks
-from tuneloom.operators.ratings import PAIR, played_pairs
+from tuneloom.operators.ratings import played_pairs
 from tuneloom.plans import inputs
 from tuneloom.sources.tables import read_table
-from tuneloom.workspace import in_parallel, materialize, scratch_folder
+from tuneloom.workspace import scratch_folder
 
 
 def score_listened_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's score for every played pair, and what each of its two paths adds."""
-    model = read_model_tables(spark, data_dir)
-    pairs = known_pairs(model, played_pairs(read_table(spark, data_dir, "listens")))
-    return score_pairs(model, pairs).select(*PAIR, "gmf_term", "mlp_term", "score")
+    pairs = played_pairs(read_table(spark, data_dir, "listens"))
+    return inputs.recommender(spark, data_dir).score(pairs)
 
 
 def model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's cross-entropy on the history, with four negatives per played pair."""
-    model = read_model_tables(spark, data_dir)
-    pairs = rate_known_pairs(model, read_table(spark, data_dir, "listens"))
-    samples = draw_catalogue_samples(model, pairs).select("user_idx", "item_idx", "slot", "label")
-    positive, loss = F.col("slot") == 0, sample_loss()
-    return score_pairs(model, samples).agg(
-        F.count_if(positive).alias("positives"),
-        F.count_if(~positive).alias("negatives"),
-        F.avg(F.when(positive, loss)).alias("positive_loss"),
-        F.avg(F.when(~positive, loss)).alias("negative_loss"),
-        F.avg(loss).alias("loss"),
-    )
+    return inputs.recommender(spark, data_dir).loss(read_table(spark, data_dir, "listens"))
 
 
 def held_out_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the model ranks each track that a user went on to play, in the whole catalogue."""
-    model = read_model_tables(spark, data_dir)
-    return (
-        _catalogue_ranks(spark, data_dir, model)
-        .join(model.tracks.select("item_idx", "track_id"), "item_idx")
-        .select(*PAIR, "score", "positive_rank", "rivals")
-    )
+    history, later = read_table(spark, data_dir, "listens"), inputs.listen_events(spark, data_dir)
+    return inputs.recommender(spark, data_dir).rank_new_plays(history, later)
 
 
 def ranking_metrics_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate and NDCG on later listens, each ranked against the whole catalogue."""
-    return ranking_metrics(_catalogue_ranks(spark, data_dir, read_model_tables(spark, data_dir)))
+    history, later = read_table(spark, data_dir, "listens"), inputs.listen_events(spark, data_dir)
+    return inputs.recommender(spark, data_dir).evaluate(history, later)
 
 
 def ranking_metrics_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate and NDCG on later listens, each ranked against 99 negatives as in training."""
-    model = read_model_tables(spark, data_dir)
-
-    def pack_cases():
-        samples = draw_catalogue_samples(model, _later_pairs(spark, data_dir, model), negatives=0)
-        return evaluation_shards(materialize(samples.where("held_out")))
-
-    shards, parameters = in_parallel(spark, pack_cases, lambda: Parameters.of(model, np.float64))
-    return ranking_metrics(rank_held_out(parameters, shards))
+    history, later = read_table(spark, data_dir, "listens"), inputs.listen_events(spark, data_dir)
+    return inputs.recommender(spark, data_dir).evaluate(history, later, sampled=True)
 
 
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +86,3 @@ def learning_rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_logs.epoch_history(read_table(spark, data_dir, "training_logs"))
-
-
-def _later_pairs(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    listens = read_table(spark, data_dir, "listens")
-    return hold_out_later_pairs(model, listens, inputs.listen_events(spark, data_dir))
-
-
-def _catalogue_ranks(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    catalogue, pairs = in_parallel(
-        spark, lambda: Catalogue(model), lambda: _later_pairs(spark, data_dir, model)
-    )
-    return rank_in_catalogue(catalogue, pairs.where("held_out"), pairs.where(~F.col("held_out")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.operators.events import event_members
+from tuneloom.functions.json_fields import json_members
 from tuneloom.sources.analytics_log import read_log
 from tuneloom.sources.tables import stream_table
 from tuneloom.streaming import events, monitoring, polls
@@ -33,7 +33,7 @@ def stream_analytics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     events.start_log_delivery(
         records, f"{work}/log", f"{work}/errors", f"{work}/checkpoint", every=None
     ).awaitTermination()
-    present = F.map_filter(event_members("event"), lambda _, value: ~F.is_variant_null(value))
+    present = F.map_filter(json_members("event"), lambda _, value: ~F.is_variant_null(value))
     field_names = F.array_join(F.sort_array(F.map_keys(present)), ",").alias("field_names")
     return read_log(spark, f"{work}/log").select(
         "event_type", "processed_at", "user_id", "track_id", field_names, "year", "month", "day"

@@ -17,6 +17,7 @@ from tuneloom.operators.interactions import (
 )
 from tuneloom.operators.ratings import count_plays
 from tuneloom.operators.requests import parse_requests
+from tuneloom.recommender import Recommender
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.landing import land_archives, land_playlist_files
 from tuneloom.sources.tables import read_table
@@ -77,6 +78,11 @@ def land_playlists_monthly(spark: SparkSession, data_dir: str, folder: str) -> I
         yield name
 
 
+def recommender(spark: SparkSession, data_dir: str) -> Recommender:
+    """The stored model, read straight from its tables."""
+    return Recommender(read_model_tables(spark, data_dir))
+
+
 def released_model(spark: SparkSession, data_dir: str) -> str:
     """A model folder, as training would have left it, that holds the stored model."""
     return save_model(read_model_tables(spark, data_dir), scratch_folder(spark, "models"))

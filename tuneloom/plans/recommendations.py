@@ -6,22 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.jobs.score import export_snapshot, score_request_folder
-from tuneloom.model.catalogue import Catalogue
-from tuneloom.model.ranking import approximate_top_tracks, top_tracks
-from tuneloom.model.scoring import known_pairs
 from tuneloom.model.serving import display_view, resolve
-from tuneloom.model.store import read_model_tables
 from tuneloom.operators.features import features_as_of, find_profiles
 from tuneloom.operators.metadata import tracks_of_last_artist
 from tuneloom.operators.popularity import build_chart, popular_for_requests, popular_unplayed
-from tuneloom.operators.ratings import PAIR, count_plays
+from tuneloom.operators.ratings import count_plays
 from tuneloom.operators.requests import DEFAULT_LIST_SIZE
 from tuneloom.plans import inputs
 from tuneloom.sources.tables import read_table
 from tuneloom.workspace import in_parallel, materialize, scratch_folder
 
-_RANKED_LIST = ("user_id", "rank", "track_id", "score")
-
 
 def popular_unplayed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listener, the ten most played tracks that they have not played yet."""
@@ -30,15 +24,13 @@ def popular_unplayed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_unplayed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model user, the ten best catalogue tracks that they have never played."""
-    model = read_model_tables(spark, data_dir)
-    played = known_pairs(model, read_table(spark, data_dir, "listens").select(*PAIR).distinct())
-    return top_tracks(Catalogue(model), DEFAULT_LIST_SIZE, played).select(*_RANKED_LIST)
+    listens = read_table(spark, data_dir, "listens")
+    return inputs.recommender(spark, data_dir).recommend(exclude=listens)
 
 
 def approx_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly each model user's ten best tracks, with the full model run only on a shortlist."""
-    catalogue = Catalogue(read_model_tables(spark, data_dir))
-    return approximate_top_tracks(catalogue, DEFAULT_LIST_SIZE).select(*_RANKED_LIST)
+    return inputs.recommender(spark, data_dir).recommend_approximately()
 
 
 def export_prediction_snapshot(
@@ -52,7 +44,7 @@ def export_prediction_snapshot(
 def enriched_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display view: every known user's last track and ten best tracks, with their names."""
     view = display_view(
-        Catalogue(read_model_tables(spark, data_dir)),
+        inputs.recommender(spark, data_dir).catalogue,
         read_table(spark, data_dir, "user_features"),
         read_table(spark, data_dir, "track_metadata"),
     )

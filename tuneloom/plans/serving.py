@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.model.catalogue import Catalogue
-from tuneloom.model.store import read_model_tables
 from tuneloom.plans import inputs
 from tuneloom.sources.tables import stream_table
 from tuneloom.streaming.batches import read_appended
@@ -71,7 +69,7 @@ def attach_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _handler(spark: SparkSession, data_dir: str, work: str, **options) -> RequestHandler:
-    catalogue = Catalogue(read_model_tables(spark, data_dir))
+    catalogue = inputs.recommender(spark, data_dir).catalogue
     return RequestHandler(catalogue, cache_table(spark, f"{work}/cache"), **options)
 
 

@@ -6,14 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# What the operators count on. `apply_defaults` gives these to a session that was built elsewhere.
+# What the operators count on. The readers give these to a session that was built elsewhere too.
 SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that names a field twice keeps the last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-SETTINGS = SQL_DEFAULTS | {
+SETTINGS = {
     # Recording the Python line of every column expression slows down each micro-batch and epoch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Two stream jobs remember every listen, which is more state than an executor's heap holds.
@@ -31,12 +31,20 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    apply_defaults(spark)
+    return spark
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Set those of `SQL_DEFAULTS` that the session's owner has left unset."""
-    for key, value in SQL_DEFAULTS.items():
+    """Set those of `SQL_DEFAULTS` that the session's owner has left unset.
+
+    On a single machine, shuffles also default to a partition per core instead of Spark's 200.
+    """
+    defaults, context = dict(SQL_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
