@@ -38,7 +38,7 @@ def test_running_aggregates_spread_a_hot_key_over_tasks(spark):
             frame,
             "key",
             ["time"],
-            quantile_slices(frame, "time"),
+            quantile_slices(frame, ["time"]),
             counts={"present": F.isnotnull("value")},
             maxima={"greatest": F.col("value")},
         )
@@ -56,6 +56,21 @@ def test_running_aggregates_spread_a_hot_key_over_tasks(spark):
     assert max(map(tasks.count, set(tasks))) < len(rows) / 5
 
 
+def test_one_instant_is_cut_into_slices_and_still_decided_in_order(spark):
+    actions = spark.range(20_000).selectExpr(
+        "'retrying' AS user_id",
+        "7L AS at",
+        "if(id % 2 = 0, id, NULL) AS request_id",
+        "if(id % 2 = 1, id, NULL) AS seq",
+        "10 AS size",
+        "id = 9000 AS refresh",
+    )
+    slices = actions.groupBy(quantile_slices(actions, ["at", "request_id", "seq"])).count()
+    assert max(size for _, size in slices.collect()) < 20_000 / 5
+    served = decide_requests(actions).groupBy("source.request_id").count()
+    assert_same_rows(served, [(0, 4500), (9000, 5500)])
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_cache_decisions_follow_long_chains_of_expiry(spark, seed):
     draw = random.Random(seed)
@@ -72,7 +87,7 @@ def test_cache_decisions_follow_long_chains_of_expiry(spark, seed):
             action |= request | {"request_id": request_id, "size": 10}
         actions.append(action)
 
-    schema = "user_id string, at bigint, request_id bigint, size int, refresh boolean"
+    schema = "user_id string, at bigint, request_id bigint, seq bigint, size int, refresh boolean"
     decided = decide_requests(small_frame(spark, actions, schema))
     served, _ = handlers.serve(requests, events)
     assert_same_rows(

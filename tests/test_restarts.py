@@ -2,10 +2,12 @@
 
 import gzip
 import json
+import os
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +21,7 @@ from tuneloom.model.store import read_model_tables
 from tuneloom.operators.events import decode_records
 from tuneloom.plans import events_sql, features_sql, ingestion_sql, inputs, serving_sql
 from tuneloom.sources.analytics_log import read_log
+from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.tables import SCHEMAS, stream_folder
 from tuneloom.streaming import events, features, monitoring, playlists, polls, serving
 from tuneloom.streaming.batches import read_appended
@@ -93,6 +96,24 @@ def test_user_features(spark, data_dir, tables, replay):
     assert reported(spark, replay.output, "processed") == (len(tables.events),)
 
 
+def test_a_running_job_takes_many_small_batches_and_compacts_its_table(spark, tables, tmp_path):
+    landing, output, checkpoint, path = (tmp_path / name for name in ("in", "out", "state", "rows"))
+    landing.mkdir()
+    in_order = tables.arrow["stream_records"].sort_by("seq")
+    for number, rows in enumerate(np.array_split(np.arange(len(in_order)), 8)):
+        pq.write_table(in_order.take(rows), landing / f"{number}.parquet")
+        os.utime(landing / f"{number}.parquet", (number + 1, number + 1))
+    table = KeyedTable(spark, str(path), ["user_id"], SCHEMAS["user_features"], snapshot_every=3)
+    table.replace(spark.createDataFrame(tables.arrow["user_features"]))
+
+    records = stream_folder(spark, str(landing), "stream_records", files_per_batch=1)
+    query = features.start_user_features(records, table, str(output), str(checkpoint), "1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert len(list((output / "reports").glob("[!.]*.json"))) == 8
+    assert_table_holds(table, handlers.apply_listens(tables))
+
+
 def test_user_histories(spark, data_dir, tables, replay):
     table, records = inputs.working_features(spark, data_dir), replay.stream("stream_records")
     log = f"{replay.output}/log"

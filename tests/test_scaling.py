@@ -14,6 +14,7 @@ from tuneloom.operators.splits import repeat_rows, split_copies, split_pairs
 from tuneloom.operators.unplayed import draw_negatives, place_among_played
 from tuneloom.plans.listing import ready_made_queries
 from tuneloom.session import SQL_DEFAULTS, apply_defaults
+from tuneloom.sources.analytics_log import append_to_log, read_log
 from tuneloom.sources.tables import read_folder
 from tuneloom.workspace import materialize, task_slots
 
@@ -79,6 +80,16 @@ def test_the_copies_of_one_row_are_written_by_many_tasks(spark):
     assert largest_share(repeat_rows(hot_row, "copies")) < 0.2
 
 
+def test_a_busy_day_of_the_log_is_written_by_many_tasks_and_a_quiet_one_by_one(spark, tmp_path):
+    second = F.when(F.col("id") % 100 == 0, 24 * 3600).otherwise(0).alias("logged_at")
+    entries = spark.range(0, 100_000, 1, 16).select(F.lit("{}").alias("line"), second)
+    for _ in range(2):
+        append_to_log(entries, str(tmp_path), "repeated")
+    assert len(list(tmp_path.glob("*/*/day=01/*/*.gz"))) > 3
+    assert len(list(tmp_path.glob("*/*/day=02/*/*.gz"))) == 1
+    assert read_log(spark, str(tmp_path)).count() == 100_000
+
+
 def test_the_payloads_of_one_small_file_are_parsed_by_many_tasks(spark, tmp_path):
     requests = spark.range(0, 20_000, 1, 1).select(
         F.col("id").alias("request_id"), F.sha2(F.col("id").cast("string"), 512).alias("payload")

@@ -58,9 +58,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class Parameters:
-    """The table of all weights with their optimizer state."""
+    """The table of all weights with their optimizer state, and its number of rows."""
 
     table: DataFrame
+    size: int
     layout: Layout
 
     @classmethod
@@ -84,7 +85,8 @@ class Parameters:
         users = model.users.select(F.col("user_idx") * KINDS + USER, whole_vector())
         tracks = model.tracks.select(F.col("item_idx") * KINDS + TRACK, whole_vector())
         vectors = dense.coalesce(1).union(users).union(tracks)
-        return cls(materialize(vectors.mapInArrow(pack, TABLE_SCHEMA)), layout)
+        table = materialize(vectors.mapInArrow(pack, TABLE_SCHEMA))
+        return cls(table, table.count(), layout)
 
     def stored_at(self, path: str) -> Parameters:
         """The table of the same layout that was written to `path`."""
@@ -219,7 +221,7 @@ def fold_updates(
     updates: DataFrame,
     combine: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table],
     totals: tuple[str, ...],
-    tasks: int,
+    shards: int,
     path: str,
 ) -> dict[str, float]:
     """Fold the shards' updates into the table, write it to a new `path`, and return the `totals`.
@@ -227,6 +229,7 @@ def fold_updates(
     `combine` gets some rows of the table, their updates in a fixed order, and for each update the
     place of its row. It returns the new rows, with one further column for each total.
     """
+    tasks = max(shards, math.ceil(parameters.size / MAX_SHARD_ROWS))
 
     def fold(rows: pa.Table, changes: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")

@@ -29,6 +29,7 @@ def request_actions(requests: DataFrame, size_field: str, *keep: str) -> DataFra
         "user_id",
         F.unix_micros("received_at").alias("at"),
         "request_id",
+        F.lit(None).cast("bigint").alias("seq"),
         F.greatest(size_field, F.lit(0)).alias("size"),
         "refresh",
         *keep,
@@ -36,9 +37,9 @@ def request_actions(requests: DataFrame, size_field: str, *keep: str) -> DataFra
 
 
 def with_listen_actions(actions: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Add one action, without a `request_id`, for each decoded event that names a `user_id`."""
+    """Add an action, with a `seq` instead of a `request_id`, for each event with a `user_id`."""
     listens = decoded.where(F.col("user_id") != "").select(
-        "user_id", F.unix_micros("arrived_at").alias("at")
+        "user_id", F.unix_micros("arrived_at").alias("at"), "seq"
     )
     return actions.unionByName(listens, allowMissingColumns=True)
 
@@ -55,8 +56,8 @@ def decide_requests(
     result that is read more than once.
     """
     actions = keep(actions.where(F.col("user_id") != "").withColumn("second", _second("at")))
-    order = ["at", F.asc_nulls_first("request_id")]
-    slices = quantile_slices(actions, "at")
+    order = ["at", "request_id", "seq"]
+    slices = quantile_slices(actions, order)
 
     timeline = with_preceding(
         actions, "user_id", order, slices, maxima={"previous": F.struct("at", "request_id")}

@@ -35,7 +35,7 @@ def apply_listens(
         timed,
         "user_id",
         ["seq"],
-        quantile_slices(events, "seq"),
+        quantile_slices(events, ["seq"]),
         counts={"earlier": F.lit(True)},
         maxima={"previous": F.struct("seq", "now")},
     )
@@ -138,7 +138,7 @@ def list_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
         events.select("user_id", "seq", "track_id"),
         "user_id",
         ["seq"],
-        quantile_slices(events, "seq"),
+        quantile_slices(events, ["seq"]),
         counts={"earlier": F.lit(True)},
         maxima={"previous": F.struct("seq", "track_id")},
     )
@@ -184,12 +184,12 @@ def features_as_of(requests: DataFrame, events: DataFrame, stored: DataFrame) ->
         requests.select("user_id", F.unix_micros("received_at").alias("at"), "request_id"),
         allowMissingColumns=True,
     )
-    timeline = materialize(timeline)
+    timeline, order = materialize(timeline), ["at", "request_id", "listen.seq"]
     ordered = with_preceding(
         timeline,
         "user_id",
-        ["at", F.asc_nulls_first("request_id")],
-        quantile_slices(timeline, "at"),
+        order,
+        quantile_slices(timeline, order),
         counts={"listens": F.col("request_id").isNull()},
         maxima={"last": F.col("listen")},
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from tuneloom.workspace import materialize, task_slots
 
 # `monotonically_increasing_id` holds the partition above this many bits of row number.
 _ROW_BITS = 33
+_SAMPLE_ROWS_PER_SLICE = 50
+_LEAST_LONG = -(2**63)
 
 
 class Numbered(NamedTuple):
@@ -39,7 +42,8 @@ def number_rows(
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
-    number = _long_array(starts)[partition] + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    start = _constant(list(starts), "array<bigint>")[partition]
+    number = start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return Numbered(placed.withColumn(name, number), sum(sizes.values()))
 
 
@@ -76,23 +80,23 @@ def task_per_group(rows: DataFrame, column: str, groups: int) -> GroupedData:
     return rows.repartitionById(groups, column).groupBy(column)
 
 
-def quantile_slices(rows: DataFrame, column: str) -> Column:
-    """An expression that cuts a whole-number column into ordered slices of about equal size.
+def quantile_slices(rows: DataFrame, order: Sequence[str]) -> Column:
+    """An expression that cuts rows into slices of about equal size, along whole-number columns.
 
-    This reads the column once. The bounds are then constants, so every evaluation agrees.
+    Nulls come first. The bounds are taken from a small sample, as for a range partitioning, but
+    they then are constants, so every evaluation agrees.
     """
-    slices = slice_count(rows.sparkSession)
-    shares = F.expr(f"array({', '.join(f'{i / slices:.9f}D' for i in range(1, slices + 1))})")
-    quantiles = rows.agg(F.percentile_approx(column, shares, 10 * slices)).collect()[0][0]
-    bounds = sorted(set(quantiles or [0]))
-    ladder = _long_array(bounds)
+    position = F.array(*(F.coalesce(name, F.lit(_LEAST_LONG)) for name in order))
+    sample_size = _SAMPLE_ROWS_PER_SLICE * slice_count(rows.sparkSession)
+    sample = rows.select(position).sample(sample_size / max(rows.count(), sample_size), seed=0)
+    bounds = sorted(row[0] for row in sample.collect())[::_SAMPLE_ROWS_PER_SLICE] or [[0]]
+    ladder = _constant(bounds, "array<array<bigint>>")
 
-    def climb(passed: Column, step: Column) -> Column:
-        bound = F.get(ladder, (passed + step - 1).cast("int"))
-        return F.when(bound < F.col(column), passed + step).otherwise(passed)
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ladder, passed + step - 1) < position, passed + step).otherwise(passed)
 
-    steps = _long_array(1 << bit for bit in reversed(range(len(bounds).bit_length())))
-    return F.aggregate(steps, F.lit(0).cast("bigint"), climb)
+    steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), bisect)
 
 
 def with_preceding(
@@ -148,5 +152,6 @@ def with_preceding(
     )
 
 
-def _long_array(values) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+def _constant(values: list, data_type: str) -> Column:
+    """A long list as one literal; `lit` would make a call to the JVM for each element."""
+    return F.expr(json.dumps(values).replace("[", "array(").replace("]", ")")).cast(data_type)

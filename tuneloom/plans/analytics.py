@@ -23,7 +23,7 @@ from tuneloom.plans import inputs
 from tuneloom.sources.analytics_log import append_to_log, read_log
 from tuneloom.sources.catalog import ANALYTICS_TABLES, AnalyticsDatabase
 from tuneloom.sources.tables import overwrite_parquet, read_table
-from tuneloom.workspace import scratch_folder, small_frame
+from tuneloom.workspace import materialize, scratch_folder, small_frame
 
 # Which tracks the model recommends, to how many users, and how many of those already play them.
 RECOMMENDATION_NOVELTY_SQL = """
@@ -120,7 +120,7 @@ def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "log")
     catalogue_size = read_table(spark, data_dir, "model_tracks").count()
     misses = request_log_entries(_cache_decisions(spark, data_dir), catalogue_size)
-    append_to_log(misses, folder, "backfill")
+    append_to_log(materialize(misses), folder, "backfill")
     return read_log(spark, folder).select(
         "request_id", "event_type", "user_id", "num_recommendations", "timestamp"
     )
@@ -131,7 +131,7 @@ def daily_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "log")
     listens = listen_log_entries(decode_records(read_table(spark, data_dir, "stream_records")))
     misses = request_log_entries(_cache_decisions(spark, data_dir))
-    append_to_log(listens.unionByName(misses), folder, "backfill")
+    append_to_log(materialize(listens.unionByName(misses)), folder, "backfill")
     return analytics.daily_activity(read_log(spark, folder))
 
 

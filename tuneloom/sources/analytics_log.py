@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.json_fields import json_fields, with_json_object
 from tuneloom.functions.times import day_text
-from tuneloom.operators.ordering import spread
+from tuneloom.operators.ordering import slice_count, spread
 from tuneloom.sources import files
 from tuneloom.workspace import small_frame
 
@@ -17,8 +17,8 @@ LOG_FIELDS = (
     "request_id bigint, num_recommendations int"
 )
 _DATE_PARTS = ("year", "month", "day")
-# A file holds one day's entries from at most this many input partitions.
-_PARTITIONS_PER_FILE = 16
+# A day with no more entries than this is never cut into several files.
+_LINES_FOR_ONE_FILE = 10_000
 _FILES = "value string, year string, month string, day string, delivery string"
 
 
@@ -26,14 +26,23 @@ def append_to_log(entries: DataFrame, folder: str, delivery: str) -> None:
     """Add entries (`line` of JSON, `logged_at` second) to the folders of their days.
 
     Each delivery has its own subfolder in a day, and writing it again replaces just that. So
-    several jobs can share a log, and a repeated delivery adds no event twice.
+    several jobs can share a log, and a repeated delivery adds no event twice. A day gets tasks, and
+    so files, in proportion to its entries. `entries` is read twice, so keep or store it first.
     """
-    date = F.split(day_text(F.col("logged_at")), "-")
-    dated = entries.select("line", *(date[i].alias(part) for i, part in enumerate(_DATE_PARTS)))
-    dated = dated.withColumn("file", F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE))
+    dated = entries.select("line", day_text(F.col("logged_at")).alias("date"))
+    days = dated.groupBy("date").count()
+    share = days.agg(F.sum("count")).scalar() / slice_count(entries.sparkSession)
+    day_files = F.ceil(F.col("count") / F.greatest(share, F.lit(_LINES_FOR_ONE_FILE)))
+    # The partition that a line comes from tells its copies apart.
+    salted = (
+        dated.withColumn("salt", F.xxhash64("line", F.spark_partition_id()))
+        .join(days, "date")
+        .withColumn("file", F.pmod("salt", day_files))
+    )
+    date = F.split("date", "-")
     (
-        spread(dated, *_DATE_PARTS, "file")
-        .drop("file")
+        spread(salted, "date", "file")
+        .select("line", *(date[place].alias(part) for place, part in enumerate(_DATE_PARTS)))
         .withColumn("delivery", F.lit(delivery))
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", compression="gzip")

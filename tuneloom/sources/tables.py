@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tuneloom.session import apply_defaults
 from tuneloom.sources import files
@@ -40,6 +41,7 @@ SCHEMAS = {
 _PAYLOAD_TABLES = ("playlist_files", "poll_responses", "stream_records", "rec_requests")
 _MIN_PAYLOAD_BYTES_PER_TASK = 128 << 10
 _ROW_GROUP_BYTES = 128 << 20
+_LANES_PER_PARTITION = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,10 +78,13 @@ def stream_folder(
 def overwrite_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet folder and return its content.
 
-    A partitioned folder is rebalanced first: small partitions become one file each and a large
-    one is shared among tasks.
+    Each partition of a partitioned folder is shuffled in a few lanes, which Spark merges where they
+    are small and splits further where they are large.
     """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    balanced = rows
+    if partition_by:
+        laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES_PER_PARTITION)
+        balanced = laned.hint("rebalance", *partition_by, "_lane").drop("_lane")
     balanced.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 

@@ -88,7 +88,13 @@ def measure_job_failures(logs: DataFrame) -> DataFrame:
         F.lit("logged_error").alias("metric"),
         F.when(F.col("message").contains(_ERROR_LEVEL), 1).otherwise(0).alias("value"),
     )
-    return points.dropDuplicates(["log_id"]).drop("log_id")
+    # Copies are first thinned out by origin, so that a flood of one line never meets in one task.
+    return (
+        points.withColumn("origin", F.spark_partition_id())
+        .dropDuplicates(["log_id", "origin"])
+        .dropDuplicates(["log_id"])
+        .drop("log_id", "origin")
+    )
 
 
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:

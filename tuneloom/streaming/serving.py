@@ -91,10 +91,8 @@ class RequestHandler:
         arrived = batch.keep(batch.rows)
         actions = arrived.where(F.col("user_id") != "").drop("readable")
         stored = self.cache.lookup(actions, batch.id).withColumn("size", F.lit(_STORED))
-        earlier = stored.select(
-            "user_id", F.unix_micros("computed_at"), "computed_by", "size", F.lit(True)
-        )
-        decisions = batch.keep(decide_requests(actions.union(earlier), self.lifetime, batch.keep))
+        timeline = actions.unionByName(_as_refreshes(stored), allowMissingColumns=True)
+        decisions = batch.keep(decide_requests(timeline, self.lifetime, batch.keep))
         answered = decisions.where(F.col("size") != _STORED)
         outcomes = _outcomes(decisions, actions)
 
@@ -162,6 +160,16 @@ def read_rejections(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, f"{output}/rejected", REJECTION_SCHEMA)
 
 
+def _as_refreshes(stored: DataFrame) -> DataFrame:
+    return stored.select(
+        "user_id",
+        F.unix_micros("computed_at").alias("at"),
+        F.col("computed_by").alias("request_id"),
+        "size",
+        F.lit(True).alias("refresh"),
+    )
+
+
 def _outcomes(decisions: DataFrame, actions: DataFrame) -> DataFrame:
     """Per user whose entry changes: the `source` of their last list, and if it was `deleted`."""
     listens = actions.where(F.col("request_id").isNull()).select("user_id", "at")
