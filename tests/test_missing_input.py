@@ -15,6 +15,7 @@ WITHOUT_INPUT = {
     "interaction_quality_profile": [
         (source, 0, 0, 0, 0, None) for source in ("listens", "derived", "full")
     ],
+    "approx_listen_stats": [("all", 0, 0, 0, 0)],
     "model_loss": [(0, 0, None, None, None)],
     "ranking_metrics_full": [(k, 0, None, None) for k in (5, 10, 20)],
     "ranking_metrics_sampled": [(k, 0, None, None) for k in (5, 10, 20)],

@@ -1,7 +1,7 @@
 """One epoch of mini-batch training, and one evaluation, as passes over shards.
 
 Each shard runs Adam over its own shuffled samples, on its own copy of the rows that they touch, and
-the copies are then merged (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010).
+the copies are then averaged (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010).
 Adam is lazy for user and track vectors: a step moves, and decays, only the rows in its batch.
 """
 
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tuneloom.model.initialization import EMBEDDING_DEVIATION
 from tuneloom.model.network import ROWS_AT_ONCE, adam_step, cross_entropy
 from tuneloom.model.parameters import (
-    DENSE,
     KINDS,
     STATE,
     TABLE_SCHEMA,
@@ -31,9 +30,6 @@ from tuneloom.model.parameters import (
 from tuneloom.model.settings import TrainingSettings
 from tuneloom.model.vectors import add_rows
 
-# Up to this many steps on one row, taken in different shards, are added up as if they had been
-# taken in a row. Beyond that the shards begin to repeat each other's work and are averaged.
-ADDITIVE_STEPS = 32
 # Decay drives unused weights towards subnormal floats, on which processors are very slow.
 _NEGLIGIBLE = 1e-15
 _STEPS_PER_CLEANUP = 32
@@ -66,12 +62,11 @@ def train_epoch(
 ) -> tuple[Parameters, float]:
     """Make pass number `epoch` from 1, store the result at `path`, and return it with its loss."""
     layout = parameters.layout
-    steps_before = (epoch - 1) * math.ceil(shards.samples / shards.count / settings.batch_size)
-    descend = partial(_descend, layout, settings, epoch, steps_before, rate)
-    schema = f"{TABLE_SCHEMA}, shard int, steps bigint, loss double"
-    updates = shards.run(parameters, descend, schema, STATE)
-    merge = partial(_merge, layout)
-    totals = fold_updates(parameters, updates, merge, ("loss",), shards.count, path)
+    steps = math.ceil(shards.samples / shards.count / settings.batch_size)
+    descend = partial(_descend, layout, settings, epoch, (epoch - 1) * steps, rate)
+    updates = shards.run(parameters, descend, f"{TABLE_SCHEMA}, shard int, loss double", STATE)
+    average = partial(_average, layout)
+    totals = fold_updates(parameters, updates, average, ("loss",), shards.count, path)
     return parameters.stored_at(path), totals["loss"] / max(shards.samples, 1)
 
 
@@ -170,10 +165,9 @@ def _descend(
     rate: float,
     shard: Shard,
 ) -> pa.Table:
-    """A shard's rows after one shuffled pass, with the number of `steps` that moved each."""
+    """A shard's rows after one shuffled pass over its samples."""
     random = np.random.default_rng([settings.seed, epoch, shard.number])
     order = random.permutation(len(shard.labels))
-    steps = np.zeros(len(shard.keys), np.int64)
     total_loss = 0.0
     for step, start in enumerate(range(0, len(order), settings.batch_size), steps_before + 1):
         batch = order[start : start + settings.batch_size]
@@ -183,24 +177,21 @@ def _descend(
         if step % _STEPS_PER_CLEANUP == 0:
             state[:2] *= np.abs(state[:2]) > _NEGLIGIBLE
         shard.state[:, rows] = state
-        steps[rows] += 1
         total_loss += loss
-    return layout.write(shard.keys, shard.state, steps=steps, **report_columns(shard, total_loss))
+    return layout.write(shard.keys, shard.state, **report_columns(shard, total_loss))
 
 
-def _merge(layout: Layout, rows: pa.Table, updates: pa.Table, places: np.ndarray) -> pa.Table:
-    """Average the shards' copies of each row; a rarely touched row gets the sum of their moves."""
-    before = layout.read(rows)
-    summed = np.zeros_like(before)
-    for total, copy in zip(summed, layout.read(updates)):
-        add_rows(total, places, copy)
-    copies = np.bincount(places, minlength=len(rows))
-    steps = np.bincount(places, updates["steps"], len(rows))
-    after = np.where(copies[:, None] > 0, summed / np.maximum(copies, 1)[:, None], before)
+def _average(layout: Layout, rows: pa.Table, updates: pa.Table, places: np.ndarray) -> pa.Table:
+    """Each row as the mean of the shards' copies of it; one that no shard touched stays as it is.
 
-    keys = rows["key"].to_numpy()
-    stretch = np.clip(ADDITIVE_STEPS * copies / np.maximum(steps, 1), 1, np.maximum(copies, 1))
-    stretch[keys % KINDS == DENSE] = 1
-    after[0] = before[0] + (after[0] - before[0]) * stretch[:, None]
+    Adding the shards' moves up would teach rare tracks faster, but they then outrun the layers,
+    overshoot, and push the popular tracks out of every list.
+    """
+    state = layout.read(rows)
+    copies = np.bincount(places, minlength=len(rows))
+    state[:, copies > 0] = 0
+    for total, copy in zip(state, layout.read(updates)):
+        add_rows(total, places, copy)
+    state /= np.maximum(copies, 1)[:, None]
     loss = np.bincount(places, updates["loss"], len(rows)).astype(np.float64)
-    return layout.write(keys, after.astype(layout.dtype), loss=loss)
+    return layout.write(rows["key"], state, loss=loss)

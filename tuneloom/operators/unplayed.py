@@ -26,12 +26,11 @@ def place_among_played(pairs: DataFrame, user: str, played: Column, tracks: int)
     Adds `played`, `played_before` (how many played tracks have a lower index), `played_total` and
     `previous_played` (the nearest such index). `tracks` is the number of indices.
     """
-    slice_width = max(math.ceil(tracks / slice_count(pairs.sparkSession)), 1)
     return with_preceding(
         pairs.withColumn("played", played),
         user,
         ["item_idx"],
-        F.floor(F.col("item_idx") / slice_width),
+        _slice_of(pairs, tracks),
         counts={"played_before": F.col("played")},
         maxima={"previous_played": F.when(F.col("played"), F.col("item_idx"))},
     ).withColumnRenamed("played_before_total", "played_total")
@@ -112,34 +111,25 @@ def draw_negatives(
 def collect_seen_sets(pairs: DataFrame, user: str, tracks: int) -> DataFrame:
     """Each user's played indices as the sorted array `seen_items`, with counts of seen and unseen.
 
-    The indices are first folded into 64-bit words, so the task that builds a user's array receives
-    at most one word per 64 tracks of the catalogue.
+    The distinct pairs are sorted slice by slice, so a user's own task only strings slices together.
     """
-    bit = F.expr("shiftleft(1L, cast(item_idx % 64 AS int))")
-    words = pairs.groupBy(user, F.shiftright("item_idx", 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
+    slices = pairs.groupBy(user, _slice_of(pairs, tracks)).agg(
+        F.sort_array(F.collect_list("item_idx")).alias("items")
     )
-
-    def unfold(word: Column) -> Column:
-        all_places = F.sequence(F.lit(0), F.lit(63))
-        set_places = F.filter(all_places, lambda place: F.bit_get(word["bits"], place) == 1)
-        return F.transform(set_places, lambda place: word["word"] * 64 + place)
-
+    num_seen = F.size("seen_items").cast("bigint")
     return (
-        words.groupBy(user)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"),
-            F.sum(F.bit_count("bits")).alias("num_seen"),
-        )
-        .select(
-            user,
-            F.flatten(F.transform("words", unfold)).alias("seen_items"),
-            "num_seen",
-            (tracks - F.col("num_seen")).alias("num_unseen"),
-        )
+        slices.groupBy(user)
+        .agg(F.flatten(F.sort_array(F.collect_list("items"))).alias("seen_items"))
+        .withColumns({"num_seen": num_seen, "num_unseen": tracks - num_seen})
     )
 
 
+def _slice_of(pairs: DataFrame, tracks: int) -> Column:
+    """Equal ranges of `item_idx`. A user has at most one pair per index, so no slice is large."""
+    width = max(math.ceil(tracks / slice_count(pairs.sparkSession)), 1)
+    return F.floor(F.col("item_idx") / width)
+
+
 def _run() -> Column:
     """The unplayed tracks just before a played one, as places `first` to `end` (not included)."""
     start = F.coalesce(F.col("previous_played") + 1, F.lit(0))
