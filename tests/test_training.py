@@ -163,6 +163,29 @@ def test_sharded_training_learns_tastes_and_survives_a_stop(spark, planted_liste
     assert_same_rows(resumed.model.tracks, whole.model.tracks)
 
 
+def test_an_epoch_in_parts_takes_every_sample_once(spark, planted_listens, tmp_path):
+    """With a rate too small to move a weight, the loss shows only which samples were taken."""
+    rated, frozen = rate_and_split(planted_listens), {"learning_rate": 1e-12, "dropout": 0.0}
+    losses = []
+    for syncs in (1, 3):
+        settings = replace(QUICK, epochs=1, syncs_per_epoch=syncs, **frozen)
+        losses.append(fit(rated, settings, str(tmp_path), "frozen").best["loss"])
+    assert losses[0] == pytest.approx(losses[1], rel=1e-7)
+    assert not list(tmp_path.glob("*/*-part-*"))
+
+
+def test_shards_that_are_averaged_more_often_learn_too(spark, planted_listens, tmp_path):
+    settings = replace(QUICK, syncs_per_epoch=2)
+    run = fit(rate_and_split(planted_listens), settings, str(tmp_path), "often")
+    assert run.best["hr_10"] > max(0.6, 3 * run.popularity_hr_10)
+
+
+@pytest.mark.parametrize("mistake", [{"epochs": 0}, {"dropout": 1}, {"test_share": 0}])
+def test_impossible_settings_are_refused(mistake):
+    with pytest.raises(ValueError):
+        TrainingSettings(**mistake)
+
+
 def test_a_trained_model_is_ranked_as_if_every_pair_were_scored(spark, planted_listens, tmp_path):
     """The users of a young model are much alike, so here the ceilings rule out most tracks."""
     trained = Recommender.train(planted_listens, "young", TrainingSettings(epochs=2))

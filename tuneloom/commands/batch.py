@@ -53,6 +53,7 @@ def train_model(
     negatives: int = DEFAULT_SETTINGS.negatives,
     patience: int = DEFAULT_SETTINGS.patience,
     test_share: float = DEFAULT_SETTINGS.test_share,
+    syncs_per_epoch: int = DEFAULT_SETTINGS.syncs_per_epoch,
     seed: int = DEFAULT_SETTINGS.seed,
 ) -> None:
     """Train on a Parquet folder or on playlist JSON, and save the best epoch as a new version."""
@@ -66,6 +67,7 @@ def train_model(
         negatives=negatives,
         patience=patience,
         test_share=test_share,
+        syncs_per_epoch=syncs_per_epoch,
         seed=seed,
     )
     _, folder = train.train_from_folder(spark, interactions, models, settings, version)

@@ -8,6 +8,7 @@ Adam is lazy for user and track vectors: a step moves, and decays, only the rows
 from __future__ import annotations
 
 import math
+import operator
 from functools import partial
 
 import numpy as np
@@ -29,6 +30,7 @@ from tuneloom.model.parameters import (
 )
 from tuneloom.model.settings import TrainingSettings
 from tuneloom.model.vectors import add_rows
+from tuneloom.sources import files
 
 # Decay drives unused weights towards subnormal floats, on which processors are very slow.
 _NEGLIGIBLE = 1e-15
@@ -61,13 +63,18 @@ def train_epoch(
     path: str,
 ) -> tuple[Parameters, float]:
     """Make pass number `epoch` from 1, store the result at `path`, and return it with its loss."""
-    layout = parameters.layout
+    layout, spark = parameters.layout, parameters.table.sparkSession
     steps = math.ceil(shards.samples / shards.count / settings.batch_size)
-    descend = partial(_descend, layout, settings, epoch, (epoch - 1) * steps, rate)
-    updates = shards.run(parameters, descend, f"{TABLE_SCHEMA}, shard int, loss double", STATE)
-    average = partial(_average, layout)
-    totals = fold_updates(parameters, updates, average, ("loss",), shards.count, path)
-    return parameters.stored_at(path), totals["loss"] / max(shards.samples, 1)
+    average, interim, loss = partial(_average, layout), files.OwnFolders(), 0.0
+    for part in range(settings.syncs_per_epoch):
+        descend = partial(_descend, layout, settings, epoch, part, (epoch - 1) * steps, rate)
+        updates = shards.run(parameters, descend, f"{TABLE_SCHEMA}, shard int, loss double", STATE)
+        is_last = part + 1 == settings.syncs_per_epoch
+        target = path if is_last else interim.create(spark, f"{path}-part-{part}")
+        loss += fold_updates(parameters, updates, average, ("loss",), shards.count, target)["loss"]
+        parameters = parameters.stored_at(target)
+        interim.remove(unless=partial(operator.eq, target))
+    return parameters, loss / max(shards.samples, 1)
 
 
 def rank_held_out(parameters: Parameters, shards: Shards) -> DataFrame:
@@ -161,24 +168,28 @@ def _descend(
     layout: Layout,
     settings: TrainingSettings,
     epoch: int,
+    part: int,
     steps_before: int,
     rate: float,
     shard: Shard,
 ) -> pa.Table:
-    """A shard's rows after one shuffled pass over its samples."""
-    random = np.random.default_rng([settings.seed, epoch, shard.number])
-    order = random.permutation(len(shard.labels))
-    total_loss = 0.0
-    for step, start in enumerate(range(0, len(order), settings.batch_size), steps_before + 1):
-        batch = order[start : start + settings.batch_size]
+    """The rows that a shard moves in one `part` of an epoch's shuffled batches."""
+    shuffle = np.random.default_rng([settings.seed, epoch, shard.number])
+    order, size = shuffle.permutation(len(shard.labels)), settings.batch_size
+    batch_numbers = np.arange(math.ceil(len(order) / size))
+    random = shuffle.spawn(settings.syncs_per_epoch)[part]
+    moved, total_loss = np.zeros(len(shard.keys), bool), 0.0
+    for number in np.array_split(batch_numbers, settings.syncs_per_epoch)[part].tolist():
+        batch, step = order[number * size :][:size], steps_before + number + 1
         loss, rows, gradient = backpropagate(shard, batch, 1 / len(batch), settings.dropout, random)
         state = shard.state.take(rows, axis=1)
         adam_step(state, gradient, step, rate, settings.weight_decay)
         if step % _STEPS_PER_CLEANUP == 0:
             state[:2] *= np.abs(state[:2]) > _NEGLIGIBLE
         shard.state[:, rows] = state
+        moved[rows] = True
         total_loss += loss
-    return layout.write(shard.keys, shard.state, **report_columns(shard, total_loss))
+    return layout.write(shard.keys, shard.state, **report_columns(shard, total_loss)).filter(moved)
 
 
 def _average(layout: Layout, rows: pa.Table, updates: pa.Table, places: np.ndarray) -> pa.Table:

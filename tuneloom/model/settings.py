@@ -15,6 +15,9 @@ class TrainingSettings:
     """Both patience values count the epochs without a hit rate record that are let pass.
 
     One more than `rate_patience` halves the learning rate; one more than `patience` ends the run.
+
+    `syncs_per_epoch` says how often the shards' weights are averaged. Each time costs a shuffle of
+    the model, and lets a rare track build on what other shards have taught it.
     """
 
     architecture: Architecture = Architecture()
@@ -27,8 +30,15 @@ class TrainingSettings:
     patience: int = 5
     rate_patience: int = 3
     test_share: float = TEST_SHARE
+    syncs_per_epoch: int = 1
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self):
+        if min(self.epochs, self.batch_size, self.syncs_per_epoch, self.learning_rate) <= 0:
+            raise ValueError("Epochs, batch size, syncs and learning rate must be positive.")
+        if not (0 <= self.dropout < 1 and 0 < self.test_share < 1):
+            raise ValueError("Dropout must lie in [0, 1) and the test share in (0, 1).")
+
 
 DEFAULT_SETTINGS = TrainingSettings()
 # The wider model that the scheduled run trains for production.
