@@ -108,6 +108,8 @@ def test_a_saved_model_is_continued_and_evaluated(spark, run, data_dir, tmp_path
     model = inputs.released_model(spark, data_dir)
     run("continue-training " + model + " {d}/listens.parquet {t}/models v2")
     assert model.endswith(read_json(tmp_path / "models" / "v2" / "metadata.json")["continues"])
+    with pytest.raises(ValueError, match="overwrite"):
+        run("continue-training {t}/models/v2 {d}/listens.parquet {t}/models v2")
     run("evaluate-model {t}/models/v2 {d}/listens.parquet {d}/stream_records.parquet")
     assert "hit_rate" in capsys.readouterr().out
 
