@@ -25,9 +25,21 @@ def file_number(path: Column | str) -> Column:
     return F.regexp_extract(path, r"((?<=_)-\d+|\d+)(\.[A-Za-z]+)*\z", 1).try_cast("bigint")
 
 
+def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which an executor reaches a qualified path, and the path within it.
+
+    A path without a scheme is refused, because it would mean the executor's own disk.
+    """
+    scheme, _, rest = path.partition(":")
+    if not rest or "/" in scheme:
+        raise ValueError(f"A task needs a path with a scheme, not {path}.")
+    # Hadoop's "s3a" is Arrow's "s3"; the other schemes have the same names in both.
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
 def open_in_task(path: str) -> pa.NativeFile:
     """Open a landed file on an executor, to read it piece by piece."""
-    file_system, location = _task_file_system(path)
+    file_system, location = task_file_system(path)
     return file_system.open_input_stream(location, compression=None, buffer_size=1 << 20)
 
 
@@ -45,8 +57,10 @@ def land_playlist_files(playlist_files: DataFrame, folder: str, delivery: str =
 
 
 def _land(rows: DataFrame, name: Column, content: Column, folder: str) -> None:
+    folder = files.qualified(rows.sparkSession, folder)
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _task_file_system(folder)
+        file_system, root = task_file_system(folder)
         for batch in batches:
             for file_name, file_content in zip(batch["name"].to_pylist(), batch["content"]):
                 path = f"{root}/{file_name}"
@@ -62,11 +76,3 @@ def _land(rows: DataFrame, name: Column, content: Column, folder: str) -> None:
         write_files, "name string"
     )
     written.write.format("noop").mode("append").save()
-
-
-def _task_file_system(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    if not rest or "/" in scheme:
-        return fs.LocalFileSystem(), path
-    # Hadoop's "s3a" is Arrow's "s3"; the other schemes have the same names in both.
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
