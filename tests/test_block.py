@@ -4,44 +4,69 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tuneloom.model.block import TrackBlock, UserBatch, UserScorer
+from tuneloom.model.block import TrackBlock, UserBatch, UserGroup
+from tuneloom.model.clusters import TrackClusters
 from tuneloom.model.initialization import fresh_network
 from tuneloom.model.network import Architecture
-from tuneloom.model.ranking import find_contenders
+from tuneloom.model.ranking import SEARCH_MARGIN, find_contenders, search_clusters
 from tuneloom.model.vectors import to_lists
 
 ARCHITECTURES = [Architecture(), Architecture(3, 5, (7,)), Architecture(8, 0, ())]
 
 
+def scored(architecture, users, tracks):
+    """All users as one group, and the exact logit of every pair."""
+    size, vectors = len(tracks), to_lists(tracks)
+    table = pa.table({"item_idx": range(size), "track_id": [""] * size, "vector": vectors})
+    batch = UserBatch(TrackBlock(fresh_network(architecture), table), users)
+    group = UserGroup(batch, pa.record_batch({"vector": to_lists(users)}))
+    return group, group.logits(*np.nonzero(group.unplayed)).reshape(len(users), size)
+
+
 @pytest.mark.parametrize("user_spread", [0.001, 0.3, 30])
 @pytest.mark.parametrize("architecture", ARCHITECTURES, ids=["default", "shallow", "factors"])
 def test_bounds_hold_and_contenders_include_the_best(architecture, user_spread):
     draw, size = np.random.default_rng(0), 1500
-    vectors = to_lists(draw.normal(size=(size, architecture.width)))
-    tracks = pa.table({"item_idx": range(size), "track_id": [""] * size, "vector": vectors})
+    tracks = draw.normal(size=(size, architecture.width))
     users = draw.normal(0.1, user_spread, (20, architecture.width))
-    user_batch = UserBatch(TrackBlock(fresh_network(architecture), tracks), users)
+    group, exact = scored(architecture, users, tracks)
+    for user in range(len(users)):
+        group.unplayed[user, draw.choice(size, user * 78, replace=False)] = False
 
-    for place in range(len(users)):
-        user = UserScorer(user_batch, place, draw.choice(size, place * 78, replace=False), {})
-        rows = user.unplayed()
-        exact = user.logits(rows)
-        assert (user.ceilings()[rows] >= exact).all()
-        assert np.abs(user.screen(rows) - exact).max() <= user_batch.error
-        for wanted in (0, 1, 10, size + 1):
-            assert set(rows[np.argsort(-exact)[:wanted]]) <= set(find_contenders(user, wanted))
-        assert set(find_contenders(user, 10)) <= set(rows)
-        assert user_spread > 1 or len(find_contenders(user, 10)) < size / 2
+    assert (group.ceilings() >= exact).all()
+    for wanted in (group.unplayed, ~group.unplayed):
+        assert np.abs(group.screen_where(wanted) - exact)[wanted].max() <= group.batch.error
+    for shift in range(4):
+        depths = np.roll([0, 1, 10, size + 1] * 5, shift)
+        owners, contenders = find_contenders(group, depths)
+        for user, depth in enumerate(depths):
+            rows, own = np.flatnonzero(group.unplayed[user]), set(contenders[owners == user])
+            assert set(rows[np.argsort(-exact[user, rows])[:depth]]) <= own <= set(rows)
+            assert user_spread > 1 or depth > 10 or len(own) < size / 2
 
 
 @pytest.mark.parametrize("user_spread", [0, 0.01])
 def test_ceilings_are_tight_for_similar_users(user_spread):
-    draw, architecture = np.random.default_rng(1), Architecture()
-    vectors = to_lists(draw.normal(0, 0.5, (300, architecture.width)))
-    tracks = pa.table({"item_idx": range(300), "track_id": [""] * 300, "vector": vectors})
-    users = draw.normal(0.1, user_spread, (300, architecture.width))
-    user_batch = UserBatch(TrackBlock(fresh_network(architecture), tracks), users)
-    for place in range(len(users)):
-        user = UserScorer(user_batch, place, np.array([], int), {})
-        slack = user.ceilings() - user.logits(user.unplayed())
-        assert slack.min() >= 0 and slack.mean() < 0.05
+    draw, width = np.random.default_rng(1), Architecture().width
+    tracks = draw.normal(0, 0.5, (300, width))
+    group, exact = scored(Architecture(), draw.normal(0.1, user_spread, (300, width)), tracks)
+    slack = group.ceilings() - exact
+    assert slack.min() >= 0 and slack.mean(axis=1).max() < 0.05
+
+
+@pytest.mark.parametrize(("genres", "most_touched"), [(40, 0.25), (3000, 1)])
+def test_the_search_widens_as_far_as_the_catalogue_needs(genres, most_touched, monkeypatch):
+    draw, width = np.random.default_rng(2), Architecture().width
+    tracks = draw.normal(size=(genres, width))[draw.permutation(3000) % genres]
+    users = draw.normal(size=(100, width))
+    group, exact = scored(Architecture(), users, tracks + draw.normal(0, 0.2, tracks.shape))
+    clusters, touched = TrackClusters(group.block, users.mean(axis=0), users.std(axis=0)), []
+
+    def estimates(users, probed):
+        touched.append((probed @ clusters.sizes).mean() / len(tracks))
+        return TrackClusters.estimates(clusters, users, probed)
+
+    monkeypatch.setattr(clusters, "estimates", estimates)
+    found = search_clusters(group, clusters, 10, SEARCH_MARGIN)
+    assert (exact >= np.sort(exact)[:, [-10]])[found].mean() > 0.9
+    assert max(touched) <= most_touched

@@ -1,4 +1,4 @@
-"""Scoring a batch of users against one block of the catalogue, inside a task.
+"""Scoring many users at once against one block of the catalogue, inside a task.
 
 A logit can be had in three ways, each slower and more exact than the one before: as an upper bound
 (`ceilings`), in single precision with a known error (`screen`), and in double precision (`logits`).
@@ -7,16 +7,18 @@ A logit can be had in three ways, each slower and more exact than the one before
 from __future__ import annotations
 
 from functools import cached_property
-from typing import NamedTuple
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tuneloom.model.bounds import linear_ceiling, longest, rounding_error, sum_error
 from tuneloom.model.network import ROWS_AT_ONCE, Network
 from tuneloom.model.vectors import from_lists
 
-USERS_AT_ONCE = 128
+# Where most pairs are wanted, they are screened in rectangles of this many users and tracks.
+_RECTANGLE = (8, 128)
 
 
 class TrackBlock:
@@ -39,41 +41,25 @@ class TrackBlock:
 
 
 class UserBatch:
-    """What is computed for many users at once. `error` bounds the rounding in their logits."""
+    """What holds for all users of an Arrow batch. `error` bounds the rounding in their logits."""
 
     def __init__(self, block: TrackBlock, vectors: np.ndarray):
-        self.block, self.vectors = block, vectors
-        factors, deep = np.hsplit(vectors, [block.network.architecture.gmf_size])
-        self.factors = factors.astype(np.float32)
-        self.error = rounding_error(block.deep_layers, np.hypot(longest(deep), longest(block.deep)))
+        self.block = block
+        factors, self._deep = np.hsplit(vectors, [block.network.architecture.gmf_size])
+        length = np.hypot(longest(self._deep), longest(block.deep))
+        self.error = rounding_error(block.deep_layers, length)
         self.error += sum_error(factors.shape[1], longest(factors) * longest(block.factors))
-        self._ceilings: dict[int, np.ndarray] = {}
-
-        # As relu(x + c) equals max(x, -c) + c, a layer's constant need not be added to every
-        # track's row: it is carried along to the next layer.
-        self.constants = [deep @ block.user_weight.T + block.deep_layers[0][1]]
-        for weight, bias in block.deep_layers[1:]:
-            self.constants.append(self.constants[-1] @ weight.T + bias)
-
-    def ceilings(self, place: int) -> np.ndarray:
-        """One user's ceilings. Those of their neighbours are computed with them, and kept."""
-        group, offset = divmod(place, USERS_AT_ONCE)
-        if group not in self._ceilings:
-            slopes, offsets = self._planes
-            users = self.vectors[group * USERS_AT_ONCE :][:USERS_AT_ONCE].astype(np.float32)
-            self._ceilings = {group: users @ slopes.T + offsets}
-        return self._ceilings[group][offset]
 
     @cached_property
-    def _planes(self) -> tuple[np.ndarray, np.ndarray]:
+    def planes(self) -> tuple[np.ndarray, np.ndarray]:
         """Per track, a linear function of the user's vector that no logit of the batch exceeds."""
         block = self.block
         (_, bias), *later = block.deep_layers
-        least, most = self.constants[0].min(axis=0), self.constants[0].max(axis=0)
+        users = self._deep @ block.user_weight.T + bias
+        least, most = users.min(axis=0), users.max(axis=0)
         slopes = np.empty(block.deep.shape, np.float32)
         offsets = np.empty(len(slopes), np.float32)
-        for start in range(0, len(slopes), ROWS_AT_ONCE):
-            part = slice(start, start + ROWS_AT_ONCE)
+        for part in parts(len(slopes)):
             tracks = block.first_layer[part]
             slope, offset = linear_ceiling(later, tracks + least, tracks + most)
             slopes[part] = slope @ block.user_weight
@@ -81,48 +67,72 @@ class UserBatch:
         return np.hstack([block.factors, slopes]), offsets
 
 
-class UserScorer(NamedTuple):
-    """One user of a batch, with the block's rows that they have `played` and other `fields`."""
-
-    batch: UserBatch
-    place: int
-    played: np.ndarray
-    fields: dict
+class UserGroup:
+    """Some users of a batch. Its matrices have a row per user and a column per track of the block.
 
-    @property
-    def block(self) -> TrackBlock:
-        """The tracks to be scored."""
-        return self.batch.block
+    `fields` are the users' rows, with a `vector` and perhaps the `played` tracks of this block.
+    """
 
-    @property
-    def vector(self) -> np.ndarray:
-        """The user's own vector."""
-        return self.batch.vectors[self.place]
+    def __init__(self, batch: UserBatch, fields: pa.RecordBatch):
+        self.batch, self.block, self.fields = batch, batch.block, fields
+        block, sizes = self.block, self.block.network.architecture
+        self.vectors = from_lists(fields["vector"], sizes.width)
+        self.unplayed = np.ones((len(fields), len(block.item_idx)), bool)
+        if "played" in fields.schema.names:
+            tracks = np.searchsorted(block.item_idx, pc.list_flatten(fields["played"]))
+            self.unplayed[pc.list_parent_indices(fields["played"]).to_numpy(), tracks] = False
 
-    def unplayed(self, among: np.ndarray | bool = True) -> np.ndarray:
-        """The rows that the user has not played, of all rows or of those marked in `among`."""
-        marked = np.full(len(self.block.item_idx), among)
-        marked[self.played] = False
-        return np.flatnonzero(marked)
+        # As relu(x + c) equals max(x, -c) + c, a layer's constant need not be added to every
+        # track's row: it is carried along to the next layer.
+        factors, deep = np.hsplit(self.vectors, [sizes.gmf_size])
+        constants = [deep @ block.user_weight.T + block.deep_layers[0][1]]
+        for weight, bias in block.deep_layers[1:]:
+            constants.append(constants[-1] @ weight.T + bias)
+        self._factors, self._offsets = factors.astype(np.float32), constants.pop()
+        self._floors = [-constant.astype(np.float32) for constant in constants]
 
     def ceilings(self) -> np.ndarray:
-        """For every row, a value that the user's logit does not exceed."""
-        return self.batch.ceilings(self.place)
-
-    def screen(self, rows: np.ndarray) -> np.ndarray:
-        """The logits of some rows, to within the batch's `error`."""
-        *floors, offset = (constants[self.place] for constants in self.batch.constants)
-        floors = [-floor.astype(np.float32) for floor in floors]
-        logits = self.block.factors.take(rows, axis=0) @ self.batch.factors[self.place] + offset
-        for start in range(0, len(rows), ROWS_AT_ONCE):
-            part = slice(start, start + ROWS_AT_ONCE)
-            z = self.block.first_layer.take(rows[part], axis=0)
-            for floor, weight in zip(floors, self.block.later_weights):
-                z = np.maximum(z, floor, out=z) @ weight
-            logits[part] += z[:, 0]
+        """For every pair, a value that its logit does not exceed."""
+        slopes, offsets = self.batch.planes
+        return self.vectors.astype(np.float32) @ slopes.T + offsets
+
+    def screen(self, users: np.ndarray, tracks: np.ndarray) -> np.ndarray:
+        """The logits of some pairs, to within the batch's `error`."""
+        logits = self._offsets[users, 0]
+        for part in parts(len(users)):
+            factors = self._factors[users[part]], self.block.factors[tracks[part]]
+            logits[part] += np.einsum("ij,ij->i", *factors)
+            logits[part] += self._deep_terms(users[part], tracks[part])
+        return logits
+
+    def screen_where(self, wanted: np.ndarray) -> np.ndarray:
+        """The same as a matrix, with minus infinity for the pairs that are not `wanted`."""
+        if 2 * np.count_nonzero(wanted) < wanted.size:
+            logits = np.full(wanted.shape, -np.inf)
+            logits[wanted] = self.screen(*np.nonzero(wanted))
+            return logits
+        logits = self._factors @ self.block.factors.T + self._offsets
+        for users, tracks in product(*map(parts, logits.shape, _RECTANGLE)):
+            logits[users, tracks] += self._deep_terms((users, None), (None, tracks))
+        logits[~wanted] = -np.inf
         return logits
 
-    def logits(self, rows: np.ndarray) -> np.ndarray:
-        """The exact logits of some rows."""
-        tracks = self.block.vectors[rows]
-        return self.block.network.logits(np.broadcast_to(self.vector, tracks.shape), tracks)
+    def logits(self, users: np.ndarray, tracks: np.ndarray) -> np.ndarray:
+        """The exact logits of some pairs."""
+        logits = np.empty(len(users))
+        for part in parts(len(users)):
+            pairs = self.vectors[users[part]], self.block.vectors[tracks[part]]
+            logits[part] = self.block.network.logits(*pairs)
+        return logits
+
+    def _deep_terms(self, users: np.ndarray | tuple, tracks: np.ndarray | tuple) -> np.ndarray:
+        z = self.block.first_layer[tracks]
+        for floors, weight in zip(self._floors, self.block.later_weights):
+            z = np.maximum(z, floors[users])
+            z = (z.reshape(-1, len(weight)) @ weight).reshape(*z.shape[:-1], -1)
+        return z[..., 0]
+
+
+def parts(count: int, size: int = ROWS_AT_ONCE) -> list[slice]:
+    """Slices of `size` that cover `count` rows."""
+    return [slice(start, start + size) for start in range(0, count, size)]

@@ -3,7 +3,7 @@
 The catalogue is cut into blocks of bounded size. A task holds one block as a matrix, scores its
 users against it, and emits only what it was asked for, such as each user's best few. A catalogue of
 one block is broadcast. A larger one is cogrouped with the users in tiles, each of which pairs one
-block with one group of users.
+block with one group of users. Both sides are packed into a few rows before they are copied.
 """
 
 from __future__ import annotations
@@ -14,23 +14,27 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tuneloom.model.block import USERS_AT_ONCE, TrackBlock, UserBatch, UserScorer
+from tuneloom.model.block import TrackBlock, UserBatch, UserGroup, parts
 from tuneloom.model.store import Model
 from tuneloom.model.vectors import from_lists, whole_vector
-from tuneloom.operators.ordering import task_per_group
+from tuneloom.operators.ordering import spread, task_per_group
 from tuneloom.workspace import task_slots
 
 BLOCK_BYTES = 16 << 20
 PAIRS_PER_TASK = 200_000_000
+PAIRS_AT_ONCE = 1 << 17
+_LEAST_USERS_AT_ONCE = 32
+_PACKS_PER_SIDE = 16
 
-# What to compute for one user and one block: some output columns of equal length.
-UserFunction = Callable[[UserScorer], tuple[np.ndarray, ...]]
+# What to compute for a group of users and one block: each output row's user, then its columns.
+GroupFunction = Callable[[UserGroup], tuple[np.ndarray, ...]]
 
 
 class Catalogue:
@@ -49,12 +53,12 @@ class Catalogue:
 
     def scan(
         self,
-        function: UserFunction,
+        function: GroupFunction,
         columns: str,
         users: DataFrame | None = None,
         played: DataFrame | None = None,
     ) -> DataFrame:
-        """Call `function` for each user and block; return `user_idx`, `user_id` and its `columns`.
+        """Apply `function` to all users and blocks; return `user_idx`, `user_id` and `columns`.
 
         `users` has a `user_idx` and whatever else the function needs; None stands for all the
         model's users. `played` holds the distinct (`user_idx`, `item_idx`) to leave out.
@@ -64,19 +68,20 @@ class Catalogue:
         tasks = max(task_slots(rows.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
         if users is not None:
             rows = rows.join(users, "user_idx")
-        rows = rows.withColumn("block", _each_below(self.blocks))
         if played is not None:
-            lists = played.groupBy("user_idx", self.block_of()).agg(
+            played = played.groupBy("user_idx", self.block_of()).agg(
                 F.collect_list("item_idx").alias("played")
             )
-            rows = rows.join(lists, ["user_idx", "block"], "left")
 
         schema = StructType.fromDDL(f"user_idx bigint, user_id string, {columns}")
-        scan = self._scan_broadcast if self.blocks == 1 else self._scan_tiles
-        return scan(rows, tasks, function, schema)
+        if self.blocks > 1:
+            return self._scan_tiles(rows, played, tasks, function, schema)
+        if played is not None:
+            rows = rows.join(played.drop("block"), "user_idx", "left")
+        return self._scan_broadcast(rows, tasks, function, schema)
 
     def _scan_broadcast(
-        self, users: DataFrame, tasks: int, function: UserFunction, schema: StructType
+        self, users: DataFrame, tasks: int, function: GroupFunction, schema: StructType
     ) -> DataFrame:
         network, tracks, arrow_schema = self.model.network, self._broadcast, to_arrow_schema(schema)
 
@@ -86,24 +91,34 @@ class Catalogue:
         return users.repartition(tasks, "user_id").mapInArrow(scan_partition, schema)
 
     def _scan_tiles(
-        self, users: DataFrame, tasks: int, function: UserFunction, schema: StructType
+        self,
+        users: DataFrame,
+        played: DataFrame | None,
+        tasks: int,
+        function: GroupFunction,
+        schema: StructType,
     ) -> DataFrame:
         network, arrow_schema = self.model.network, to_arrow_schema(schema)
         groups = math.ceil(tasks / self.blocks)
 
-        def scan_tile(tile_users: pa.Table, tile_tracks: pa.Table) -> pa.Table:
-            block = TrackBlock(network, tile_tracks)
+        def scan_tile(user_side: pa.Table, track_side: pa.Table) -> pa.Table:
+            tile_users, block = _unpacked(user_side), TrackBlock(network, _unpacked(track_side))
+            if "played" in user_side.column_names:
+                places = pc.index_in(tile_users["user_idx"], user_side["user_idx"])
+                tile_users = tile_users.append_column("played", user_side["played"].take(places))
             results = _apply(function, block, tile_users.to_batches(), arrow_schema)
             return pa.Table.from_batches(results, arrow_schema)
 
-        def by_tile(rows: DataFrame, group: Column) -> GroupedData:
+        def by_tile(rows: DataFrame) -> GroupedData:
             tile = (F.col("group") * self.blocks + F.col("block")).cast("int")
-            tiled = rows.withColumn("group", group).withColumn("tile", tile)
-            return task_per_group(tiled, "tile", groups * self.blocks)
+            return task_per_group(rows.withColumn("tile", tile), "tile", groups * self.blocks)
 
-        user_tiles = by_tile(users, F.pmod(F.xxhash64("user_idx"), F.lit(groups)))
-        track_tiles = by_tile(self._tracks.select("*", self.block_of()), _each_below(groups))
-        return user_tiles.cogroup(track_tiles).applyInArrow(scan_tile, schema)
+        group = F.pmod(F.xxhash64("user_idx"), F.lit(groups)).alias("group")
+        user_side = _packed(users, group).withColumn("block", _each_below(self.blocks))
+        if played is not None:
+            user_side = user_side.unionByName(played.select("*", group), allowMissingColumns=True)
+        track_side = _packed(self._tracks, self.block_of()).withColumn("group", _each_below(groups))
+        return by_tile(user_side).cogroup(by_tile(track_side)).applyInArrow(scan_tile, schema)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
@@ -115,17 +130,25 @@ def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def _packed(rows: DataFrame, key: Column) -> DataFrame:
+    """The rows of each key as a few lists, dealt out by their first column."""
+    pack = F.pmod(F.hash(rows.columns[0]), F.lit(_PACKS_PER_SIDE)).alias("pack")
+    keyed = rows.select(key, pack, F.struct("*").alias("row"))
+    keys = keyed.columns[:2]
+    return spread(keyed, *keys).groupBy(keys).agg(F.collect_list("row").alias("rows")).drop("pack")
+
+
+def _unpacked(side: pa.Table) -> pa.Table:
+    return pa.Table.from_struct_array(side["rows"].combine_chunks().flatten())
+
+
 def _apply(
-    function: UserFunction, block: TrackBlock, batches: Iterable[pa.RecordBatch], schema: pa.Schema
+    function: GroupFunction, block: TrackBlock, batches: Iterable[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        user_batch = UserBatch(block, from_lists(batch["vector"], block.vectors.shape[1]))
-        for start in range(0, len(batch), USERS_AT_ONCE):
-            users = batch.slice(start, USERS_AT_ONCE)
-            results = []
-            for place, fields in enumerate(users.drop_columns("vector").to_pylist(), start):
-                played = np.searchsorted(block.item_idx, np.array(fields.get("played") or [], int))
-                results.append(function(UserScorer(user_batch, place, played, fields)))
-            owners = np.repeat(np.arange(len(users)), [len(result[0]) for result in results])
-            identity = users.select(["user_idx", "user_id"]).take(owners).columns
-            yield pa.record_batch([*identity, *map(np.concatenate, zip(*results))], schema=schema)
+    tracks, width = block.vectors.shape
+    for batch in batches if tracks else ():
+        user_batch = UserBatch(block, from_lists(batch["vector"], width))
+        for part in parts(len(batch), max(PAIRS_AT_ONCE // tracks, _LEAST_USERS_AT_ONCE)):
+            users, *columns = function(UserGroup(user_batch, batch[part]))
+            identity = batch[part].select(["user_idx", "user_id"]).take(users).columns
+            yield pa.record_batch([*identity, *columns], schema=schema)

@@ -9,18 +9,23 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.functions.draws import DEFAULT_SEED, random_bits
-from tuneloom.model.block import TrackBlock, UserScorer
+from tuneloom.model.block import TrackBlock, UserGroup
 from tuneloom.model.catalogue import Catalogue
+from tuneloom.model.clusters import TrackClusters
 from tuneloom.model.network import sigmoid
 from tuneloom.model.scoring import score_pairs
 from tuneloom.model.vectors import whole_vector
+from tuneloom.operators.ordering import number_rows, top_per_key
 from tuneloom.workspace import materialize
 
-CALIBRATION_USERS = 64
+SEARCH_MARGIN = 2.5
+# Up to this length, Spark cuts a ranked list before it shuffles it.
+SHALLOW_DEPTH = 1000
+CASES_PER_ROW = 1 << 16
 _RANKED = "rank int, item_idx bigint, track_id string, score double"
 # Equal vectors can get scores that differ in the last bits, depending on their place in a batch.
 _SCORE_TOLERANCE = 1e-14
@@ -28,6 +33,8 @@ _SCORE_TOLERANCE = 1e-14
 _SATURATED_LOGIT = 20.0
 
 Link = Callable[[np.ndarray], np.ndarray]
+# The rows and the columns of some cells in a group's matrices.
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def top_tracks(
@@ -41,81 +48,66 @@ def top_tracks(
     `depth` is one list length for all users, or a table of `user_idx` and `depth`. The pairs in
     `played` are left out. `link` turns a logit into a score.
     """
-    users, fixed_depth = (None, depth) if isinstance(depth, int) else (depth, None)
+    fixed = depth if isinstance(depth, int) else None
 
-    def best(user: UserScorer):
-        wanted = max(user.fields.get("depth", fixed_depth), 0)
-        ranked = _ranked(user, find_contenders(user, wanted), wanted, link)
-        return *ranked, np.full(len(ranked[0]), wanted)
+    def best(group: UserGroup):
+        asked = group.fields["depth"] if fixed is None else np.full(len(group.fields), fixed)
+        wanted = np.maximum(np.asarray(asked, np.int64), 0)
+        users, *ranked = _ranked(group, find_contenders(group, wanted), wanted, link)
+        return users, *ranked, wanted[users]
 
-    lists = catalogue.scan(best, f"{_RANKED}, depth bigint", users, played)
-    return _merge_blocks(catalogue, lists, fixed_depth or F.col("depth")).drop("depth")
+    def lists(users: DataFrame | None) -> DataFrame:
+        return catalogue.scan(best, f"{_RANKED}, depth bigint", users, played)
+
+    if fixed is not None:
+        return _merge_blocks(catalogue, lists(None), fixed).drop("depth")
+    if catalogue.blocks == 1:
+        return lists(depth).drop("depth")
+    users, shallow = materialize(depth), F.col("depth") <= SHALLOW_DEPTH
+    merged = _merge_blocks(catalogue, lists(users.where(shallow)), SHALLOW_DEPTH)
+    if not users.where(~shallow).isEmpty():
+        merged = merged.unionByName(_merge_long_lists(lists(users.where(~shallow))))
+    return merged.where(F.col("rank") <= F.col("depth")).drop("depth")
 
 
 def approximate_top_tracks(
-    catalogue: Catalogue, depth: int, recall: float = 0.99, seed: int = DEFAULT_SEED
+    catalogue: Catalogue, depth: int, margin: float = SEARCH_MARGIN
 ) -> DataFrame:
-    """Nearly each user's best tracks, with true scores, at a fraction of the cost.
-
-    Around an average user the model is close to linear, which turns a track's logit into one dot
-    product. That picks a shortlist, and only the shortlist goes through the layers. Its length is
-    measured: the shortest that holds the share `recall` of a sample of users' true best tracks.
-    """
-    shuffled = [random_bits(seed, "calibration", "user_idx"), "user_idx"]
-    sampled = catalogue.model.users.orderBy(shuffled).limit(CALIBRATION_USERS)
-    centre = np.mean([row[0] for row in sampled.select(whole_vector()).collect()], axis=0)
-    tangents: dict[TrackBlock, tuple[np.ndarray, np.ndarray]] = {}
-
-    def estimate(user: UserScorer) -> np.ndarray:
-        if user.block not in tangents:
-            tangents.clear()
-            tangents[user.block] = user.block.network.tangent(centre, user.block.vectors)
-        at_centre, slopes = tangents[user.block]
-        return at_centre + slopes @ (user.vector - centre).astype(np.float32)
-
-    def places_of_best(user: UserScorer):
-        estimates = estimate(user)
-        best = np.argsort(-user.screen(user.unplayed()))[:depth]
-        return ((estimates >= estimates[best, None]).sum(axis=1),)
+    """Nearly each user's best tracks, with true scores. A wider `margin` finds more of them."""
+    if depth < 1:
+        return top_tracks(catalogue, depth)
+    coordinates = catalogue.model.users.select(F.posexplode(whole_vector()))
+    moments = sorted(coordinates.groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).collect())
+    # Single precision hides the order in which the sums were taken.
+    _, centre, deviation = np.array(moments, np.float32).reshape(-1, 3).T
+    built: dict[TrackBlock, TrackClusters] = {}
 
-    places = catalogue.scan(places_of_best, "place bigint", sampled.select("user_idx"))
-    length = max(depth, places.agg(F.ceil(F.percentile("place", recall))).collect()[0][0])
+    def nearly_best(group: UserGroup):
+        if group.block not in built:
+            built.clear()
+            built[group.block] = TrackClusters(group.block, centre, deviation)
+        found = search_clusters(group, built[group.block], depth, margin)
+        return _ranked(group, found, np.full(len(group.fields), depth))
 
-    def best_of_shortlist(user: UserScorer):
-        estimates = estimate(user)
-        return _ranked(user, user.unplayed(estimates >= _nth_largest(estimates, length)), depth)
-
-    return _merge_blocks(catalogue, catalogue.scan(best_of_shortlist, _RANKED), depth)
+    return _merge_blocks(catalogue, catalogue.scan(nearly_best, _RANKED), depth)
 
 
 def rank_in_catalogue(catalogue: Catalogue, cases: DataFrame, played: DataFrame) -> DataFrame:
     """Where each case, an unplayed (`user_idx`, `item_idx`), ranks among the unplayed tracks.
 
-    Adds `score`, `positive_rank` from 1 (ties lose) and the number of `rivals`.
+    Adds `score`, `positive_rank` from 1 (ties lose) and the number of `rivals`. A user is scored
+    against each block once for all their cases, or once per `CASES_PER_ROW` of them.
     """
-
-    def count_ahead(user: UserScorer):
-        item_idx = np.array([case["item_idx"] for case in user.fields["cases"]])
-        scores = np.array([case["score"] for case in user.fields["cases"]])
-        bars = scores * (1 - _SCORE_TOLERANCE)
-        rows, ladder = user.unplayed(), np.sort(bars)
-        logits, error = user.screen(rows), user.batch.error
-        low, high = sigmoid(logits - error), sigmoid(logits + error)
-        in_doubt = np.searchsorted(ladder, low, "right") != np.searchsorted(ladder, high, "right")
-        low[in_doubt] = sigmoid(user.logits(rows[in_doubt]))
-        at_least = len(rows) - np.searchsorted(np.sort(low), bars)
-        return item_idx, scores, at_least, np.full(len(bars), len(rows))
-
-    # A user's cases travel in one list per block of their own, which bounds the length of a list.
+    pages = cases.groupBy("user_idx").agg(F.ceil(F.count("*") / CASES_PER_ROW).alias("pages"))
     lists = (
-        score_pairs(catalogue.model, cases.select("user_idx", "item_idx"))
-        .groupBy("user_idx", catalogue.block_of())
+        score_pairs(catalogue.model, cases.select("user_idx", "item_idx").join(pages, "user_idx"))
+        .groupBy("user_idx", F.pmod(F.xxhash64("item_idx"), "pages"))
         .agg(F.collect_list(F.struct("item_idx", "score")).alias("cases"))
-        .drop("block")
+        .select("user_idx", "cases")
     )
     columns = "item_idx bigint, score double, at_least bigint, unplayed bigint"
     return (
-        catalogue.scan(count_ahead, columns, materialize(lists), played)
+        catalogue.scan(_count_ahead, columns, materialize(lists), played)
         .groupBy("user_idx", "user_id", "item_idx")
         .agg(
             F.max("score").alias("score"),
@@ -125,39 +117,126 @@ def rank_in_catalogue(catalogue: Catalogue, cases: DataFrame, played: DataFrame)
     )
 
 
-def find_contenders(user: UserScorer, wanted: int) -> np.ndarray:
-    """Unplayed rows that are sure to include the user's `wanted` best.
+def find_contenders(group: UserGroup, wanted: np.ndarray) -> Pairs:
+    """Unplayed pairs that are sure to include each user's `wanted` best.
 
-    The rows with the highest ceilings set a bar. Rows whose ceiling is below it are never scored,
-    and screening the others raises it.
+    The tracks with the highest ceilings set a bar. Tracks whose ceiling is below it are never
+    scored, and screening the others raises it.
     """
-    if not wanted:
-        return user.unplayed(False)
-    error = user.batch.error
-
-    def bar(screened: np.ndarray) -> float:
-        return min(_nth_largest(screened, wanted) - error, _SATURATED_LOGIT)
+    error = group.batch.error
 
-    ceilings = user.ceilings()
-    promising = user.unplayed(ceilings > _nth_largest(ceilings, 4 * wanted + len(user.played)))
-    rows = user.unplayed(ceilings >= bar(user.screen(promising)))
-    screened = user.screen(rows)
-    return rows[screened + error >= bar(screened)]
+    def reaching(logits: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        return (logits >= np.where(wanted > 0, bars, np.inf)[:, None]) & group.unplayed
 
+    def bars(screened: np.ndarray) -> np.ndarray:
+        return np.minimum(_nth_in_rows(screened, wanted) - error, _SATURATED_LOGIT)
 
-def _nth_largest(values: np.ndarray, n: int) -> float:
-    return float(np.partition(values, -n)[-n]) if n <= len(values) else -np.inf
+    ceilings = np.where(group.unplayed, group.ceilings(), -np.inf)
+    promising = reaching(ceilings, _nth_in_rows(ceilings, 4 * wanted))
+    screened = group.screen_where(reaching(ceilings, bars(group.screen_where(promising))))
+    return np.nonzero(reaching(screened, bars(screened) - error))
 
 
-def _ranked(user: UserScorer, rows: np.ndarray, depth: int, link: Link = sigmoid):
-    scores = link(user.logits(rows))
-    order = np.argsort(-scores, kind="stable")[:depth]
-    ranks = np.arange(1, len(order) + 1, dtype=np.int32)
-    return ranks, user.block.item_idx[rows[order]], user.block.track_id[rows[order]], scores[order]
+def search_clusters(group: UserGroup, clusters: TrackClusters, depth: int, margin: float) -> Pairs:
+    """Pairs that very likely include each user's `depth` best.
 
-
-def _merge_blocks(catalogue: Catalogue, lists: DataFrame, depth: int | Column) -> DataFrame:
+    The best estimates in a user's most hopeful clusters are scored first. They set a bar, and show
+    how far off the estimates are for this user. Only clusters, and then tracks, that come within
+    `margin` such errors of the bar are looked at further.
+    """
+    wanted, hopes = np.full(len(group.fields), depth), clusters.hopes(group.vectors, margin)
+    order = np.argsort(-hopes, axis=1)
+    probed, sizes = np.empty(hopes.shape, bool), clusters.sizes[order]
+    np.put_along_axis(probed, order, np.cumsum(sizes, axis=1) - sizes < 12 * depth, axis=1)
+    users, tracks, estimates = clusters.estimates(group.vectors, probed)
+    first = estimates >= _nth_largest(users, estimates, 2 * wanted)[users]
+    users, screened = users[first], group.screen(users[first], tracks[first])
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(users, values, len(wanted)) / np.bincount(users, None, len(wanted))
+
+    errors = screened - estimates[first]
+    slack = mean(errors) + margin * np.sqrt(mean(np.square(errors - mean(errors)[users])))
+    bars = _nth_largest(users, screened, wanted) - slack
+    users, tracks, estimates = clusters.estimates(group.vectors, probed | (hopes >= bars[:, None]))
+    close = estimates >= np.minimum(bars, _nth_largest(users, estimates, 2 * wanted))[users]
+    users, tracks = users[close], tracks[close]
+    screened = group.screen(users, tracks)
+    best = screened >= _nth_largest(users, screened, wanted)[users]
+    return users[best], tracks[best]
+
+
+def _nth_in_rows(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Each row's own `n`th largest value; minus infinity if it has no such value."""
+    width = values.shape[1]
+    found = np.sort(values, axis=1)[np.arange(len(n)), -np.clip(n, 1, width)]
+    return np.where((0 < n) & (n <= width), found, -np.inf)
+
+
+def _nth_largest(users: np.ndarray, values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The same for values that are listed with their users."""
+    order = np.argsort(users, kind="stable")
+    places = _places(users[order])
+    padded = np.full((len(n), places.max(initial=0) + 1), -np.inf)
+    padded[users[order], places] = values[order]
+    return _nth_in_rows(padded, n)
+
+
+def _places(users: np.ndarray) -> np.ndarray:
+    """The place of each entry among those of its user, from 0. `users` is sorted."""
+    counts = np.bincount(users)
+    return np.arange(len(users)) - (np.cumsum(counts) - counts)[users]
+
+
+def _ranked(group: UserGroup, pairs: Pairs, wanted: np.ndarray, link: Link = sigmoid):
+    (users, tracks), scores = pairs, link(group.logits(*pairs))
+    order = np.lexsort((tracks, -scores, users))
+    ranks = _places(users[order]).astype(np.int32) + 1
+    listed = ranks <= wanted[users[order]]
+    order, block = order[listed], group.block
+    names = block.item_idx[tracks[order]], block.track_id[tracks[order]]
+    return users[order], ranks[listed], *names, scores[order]
+
+
+def _count_ahead(group: UserGroup):
+    """Per case, how many unplayed tracks of the block score at least as high, and of how many."""
+    users = pc.list_parent_indices(group.fields["cases"]).to_numpy()
+    item_idx, scores = map(np.asarray, pc.list_flatten(group.fields["cases"]).flatten())
+    bars = scores * (1 - _SCORE_TOLERANCE)
+
+    def below(rising: np.ndarray) -> np.ndarray:
+        """Each bar's place in the flattened rows. Complex numbers sort by their real part first."""
+        rows = np.arange(len(rising))[:, None]
+        return np.searchsorted((rows + 1j * rising).ravel(), users + 1j * bars)
+
+    logits, error = group.screen_where(group.unplayed), group.batch.error
+    order = np.argsort(logits, axis=1)
+    logits = np.take_along_axis(logits, order, axis=1)
+    low, high = sigmoid(logits - error), sigmoid(logits + error)
+    opened, closed = (np.bincount(below(side), minlength=low.size + 1) for side in (high, low))
+    in_doubt = np.nonzero(np.cumsum(opened - closed)[:-1].reshape(low.shape))
+    low[in_doubt] = sigmoid(group.logits(in_doubt[0], order[in_doubt]))
+    low[~np.take_along_axis(group.unplayed, order, axis=1)] = -1
+    at_least = (users + 1) * low.shape[1] - below(np.sort(low, axis=1))
+    return users, item_idx, scores, at_least, group.unplayed.sum(axis=1)[users]
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.col("item_idx")]
+
+
+def _merge_blocks(catalogue: Catalogue, lists: DataFrame, depth: int) -> DataFrame:
     if catalogue.blocks == 1:
         return lists
-    by_score = Window.partitionBy("user_idx").orderBy(F.desc("score"), "item_idx")
-    return lists.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= depth)
+    if depth <= SHALLOW_DEPTH:
+        return top_per_key(lists, ["user_idx"], _best_first(), depth)
+    return _merge_long_lists(lists).where(F.col("rank") <= depth)
+
+
+def _merge_long_lists(lists: DataFrame) -> DataFrame:
+    """A list may be the whole catalogue, so it is sorted in ranges rather than by one task."""
+    numbered = number_rows(materialize(lists), ["user_idx", *_best_first()], "place").rows
+    starts = numbered.groupBy("user_idx").agg(F.min("place").alias("start"))
+    rank = (F.col("place") - F.col("start") + 1).cast("int")
+    ranked = numbered.join(materialize(starts), "user_idx").withColumn("rank", rank)
+    return ranked.select(lists.columns)
