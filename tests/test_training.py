@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +17,13 @@ from tests.support.odd_rows import tar_gz
 from tests.support.tables import forward, vector_parts
 from tuneloom.jobs.retrain import retrain
 from tuneloom.model.dataset import rate_and_split
-from tuneloom.model.initialization import fresh_network
+from tuneloom.model.epoch import shards_abreast
+from tuneloom.model.initialization import fresh_model, fresh_network
 from tuneloom.model.network import Architecture, Network, cross_entropy, sigmoid
 from tuneloom.model.parameters import MAX_SHARD_ROWS, MAX_SHARD_SAMPLES, count_shards
 from tuneloom.model.settings import TrainingSettings
 from tuneloom.model.store import IncompleteModelError, load_model, read_model_tables, save_model
-from tuneloom.model.training import fit, next_rate, prepare_samples
+from tuneloom.model.training import best_epoch, fit, next_rate, prepare_samples
 from tuneloom.plans import training
 from tuneloom.recommender import Recommender
 from tuneloom.sources.archives import LISTEN_MEMBER
@@ -105,6 +107,18 @@ def test_shards_fit_in_a_task_at_any_size(users, tracks):
     assert users / shards + min(tracks, samples / shards) <= MAX_SHARD_ROWS
 
 
+def test_an_epoch_without_a_hit_is_no_record():
+    assert next_rate([0.0] * 6, TrainingSettings()) is None
+    assert best_epoch([{"epoch": epoch, "hr_10": 0.0} for epoch in (1, 2)])["epoch"] == 2
+
+
+def test_more_data_brings_more_steps_and_more_tasks():
+    sizes = [10**7, 10**9, 10**11]
+    widths = [shards_abreast(count_shards(size, 10**6, 10**8, 1, 1000)) for size in sizes]
+    steps = [size / width for size, width in zip(sizes, widths)]
+    assert all(later > 5 * earlier for row in (widths, steps) for earlier, later in pairwise(row))
+
+
 def test_few_samples_get_few_shards():
     counts = [count_shards(samples, 10, 10, 8, 1000) for samples in (0, 999, 3500, 10**6)]
     assert counts == [1, 1, 3, 8]
@@ -140,6 +154,32 @@ def test_an_incomplete_model_folder_is_refused(spark, data_dir, tmp_path):
             load_model(spark, str(folder))
 
 
+def test_a_deep_model_is_loaded_and_never_overwritten(spark, data_dir, tmp_path):
+    stored, deep = read_model_tables(spark, data_dir), Architecture(2, 2, (2,) * 40)
+    dictionaries = (side.drop("gmf", "mlp") for side in (stored.users, stored.tracks))
+    model = fresh_model(*dictionaries, deep, 0, "deep")
+    assert load_model(spark, save_model(model, str(tmp_path))).network.architecture == deep
+    with pytest.raises(FileExistsError):
+        save_model(model, str(tmp_path))
+
+
+def test_the_size_of_the_cluster_changes_no_loss(spark, planted_listens, tmp_path, monkeypatch):
+    """The shards are made so small that they take two turns."""
+    monkeypatch.setattr("tuneloom.model.parameters.MAX_SHARD_SAMPLES", 2000)
+    rated, losses = rate_and_split(planted_listens), set()
+    samples, settings = prepare_samples(rated, QUICK), replace(QUICK, epochs=1)
+    for slots in (1, 8, 32):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", slots)
+        losses.add(fit(rated, settings, str(tmp_path / str(slots)), "same", samples).best["loss"])
+    assert len(losses) == 1
+
+
+def test_64_shards_learn_the_tastes(spark, planted_listens, tmp_path):
+    settings = replace(QUICK, shards=64, batch_size=16, epochs=8)
+    run = fit(rate_and_split(planted_listens), settings, str(tmp_path), "wide")
+    assert run.best["hr_10"] > max(0.6, 3 * run.popularity_hr_10)
+
+
 def test_sharded_training_learns_tastes_and_survives_a_stop(spark, planted_listens, tmp_path):
     rated = rate_and_split(planted_listens)
     samples = prepare_samples(rated, QUICK)
@@ -159,7 +199,8 @@ def test_sharded_training_learns_tastes_and_survives_a_stop(spark, planted_liste
         fit(rated, QUICK, str(tmp_path / "stopped"), "stopped", samples, stop_after_two)
     resumed = fit(rated, QUICK, str(tmp_path / "stopped"), "stopped", None, stop_after_two)
     assert finished == [1, 2, 3, 4, 5]
-    assert_same_rows(*(run.history_table().drop("timestamp") for run in (resumed, whole)))
+    clocks = ("timestamp", "duration")
+    assert_same_rows(*(run.history_table().drop(*clocks) for run in (resumed, whole)))
     assert_same_rows(resumed.model.tracks, whole.model.tracks)
 
 
@@ -256,7 +297,7 @@ def test_a_failed_stage_publishes_nothing_and_is_continued(
     assert retrain(*arguments).count() == 201 * 5
     model = root / "models" / "2024-04-01"
     assert json.loads((model / "metadata.json").read_text())["num_users"] == 201
-    assert {"hr_5", "ndcg_20"} < set(spark.read.json(str(model / "history")).columns)
+    assert {"hr_5", "ndcg_20", "duration"} < set(spark.read.json(str(model / "history")).columns)
 
 
 def test_one_more_epoch_lowers_the_loss(spark, data_dir, tables):

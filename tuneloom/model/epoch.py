@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import operator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +38,26 @@ _NEGLIGIBLE = 1e-15
 _STEPS_PER_CLEANUP = 32
 # Fewer samples than this are not worth a task of their own in an evaluation.
 _MIN_EVALUATION_SAMPLES = 50_000
+_USUAL_SHARDS = 8
+_UPDATES = f"{TABLE_SCHEMA}, copies double, shard int, loss double"
 
 
 def training_shards(samples: DataFrame, settings: TrainingSettings) -> Shards:
     """Shards for training on stored samples.
 
     Averaging shards does not add up their steps, so each needs enough batches per epoch to carry a
-    weight several times as far as its random start. Small inputs therefore use few shards.
+    weight several times as far as its random start. Small inputs therefore use few shards. Of very many,
+    only the square root run side by side, so that more data brings more steps as well as more tasks.
     """
+    if settings.shards:
+        return Shards(samples, min_samples=1, abreast=lambda _: settings.shards)
     steps = math.ceil(4 * EMBEDDING_DEVIATION / settings.learning_rate)
-    return Shards(samples, min_samples=steps * settings.batch_size)
+    return Shards(samples, min_samples=steps * settings.batch_size, abreast=shards_abreast)
+
+
+def shards_abreast(needed: int) -> int:
+    """How many shards train side by side when the samples fill `needed` of them."""
+    return max(_USUAL_SHARDS, math.isqrt(needed))
 
 
 def evaluation_shards(samples: DataFrame) -> Shards:
@@ -65,13 +76,15 @@ def train_epoch(
     """Make pass number `epoch` from 1, store the result at `path`, and return it with its loss."""
     layout, spark = parameters.layout, parameters.table.sparkSession
     steps = math.ceil(shards.samples / shards.count / settings.batch_size)
+    parts = math.ceil(max(settings.syncs_per_epoch / shards.turns, steps / settings.steps_per_sync))
     average, interim, loss = partial(_average, layout), files.OwnFolders(), 0.0
-    for part in range(settings.syncs_per_epoch):
-        descend = partial(_descend, layout, settings, epoch, part, (epoch - 1) * steps, rate)
-        updates = shards.run(parameters, descend, f"{TABLE_SCHEMA}, shard int, loss double", STATE)
-        is_last = part + 1 == settings.syncs_per_epoch
-        target = path if is_last else interim.create(spark, f"{path}-part-{part}")
-        loss += fold_updates(parameters, updates, average, ("loss",), shards.count, target)["loss"]
+    for turn, part in product(range(shards.turns), range(parts)):
+        steps_before = ((epoch - 1) * shards.turns + turn) * steps
+        descend = partial(_descend, layout, settings, epoch, part, parts, steps_before, rate)
+        updates = shards.run(parameters, descend, _UPDATES, STATE, turn)
+        is_last = (turn + 1, part + 1) == (shards.turns, parts)
+        target = path if is_last else interim.create(spark, f"{path}-part-{turn}-{part}")
+        loss += fold_updates(parameters, updates, average, ("loss",), shards.width, target)["loss"]
         parameters = parameters.stored_at(target)
         interim.remove(unless=partial(operator.eq, target))
     return parameters, loss / max(shards.samples, 1)
@@ -169,17 +182,18 @@ def _descend(
     settings: TrainingSettings,
     epoch: int,
     part: int,
+    parts: int,
     steps_before: int,
     rate: float,
     shard: Shard,
 ) -> pa.Table:
-    """The rows that a shard moves in one `part` of an epoch's shuffled batches."""
+    """The rows that a shard moves in one of the `parts` of its shuffled batches."""
     shuffle = np.random.default_rng([settings.seed, epoch, shard.number])
     order, size = shuffle.permutation(len(shard.labels)), settings.batch_size
     batch_numbers = np.arange(math.ceil(len(order) / size))
-    random = shuffle.spawn(settings.syncs_per_epoch)[part]
+    random = shuffle.spawn(parts)[part]
     moved, total_loss = np.zeros(len(shard.keys), bool), 0.0
-    for number in np.array_split(batch_numbers, settings.syncs_per_epoch)[part].tolist():
+    for number in np.array_split(batch_numbers, parts)[part].tolist():
         batch, step = order[number * size :][:size], steps_before + number + 1
         loss, rows, gradient = backpropagate(shard, batch, 1 / len(batch), settings.dropout, random)
         state = shard.state.take(rows, axis=1)
@@ -189,7 +203,8 @@ def _descend(
         shard.state[:, rows] = state
         moved[rows] = True
         total_loss += loss
-    return layout.write(shard.keys, shard.state, **report_columns(shard, total_loss)).filter(moved)
+    report = {"copies": np.ones(len(moved)), **report_columns(shard, total_loss)}
+    return layout.write(shard.keys, shard.state, **report).filter(moved)
 
 
 def _average(layout: Layout, rows: pa.Table, updates: pa.Table, places: np.ndarray) -> pa.Table:
@@ -199,7 +214,7 @@ def _average(layout: Layout, rows: pa.Table, updates: pa.Table, places: np.ndarr
     overshoot, and push the popular tracks out of every list.
     """
     state = layout.read(rows)
-    copies = np.bincount(places, minlength=len(rows))
+    copies = np.bincount(places, updates["copies"], len(rows))
     state[:, copies > 0] = 0
     for total, copy in zip(state, layout.read(updates)):
         add_rows(total, places, copy)

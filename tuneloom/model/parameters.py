@@ -7,6 +7,8 @@ same width. Samples are packed once into shards of bounded size. A pass then has
 2. each shard works on its rows in NumPy and reports an update for each;
 3. the updates are grouped by row and folded into the table.
 
+Shards beyond those that run side by side wait for a later turn, and start from its results.
+
 No step holds the whole model in one place, and a popular track costs one row per shard.
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +34,8 @@ from tuneloom.workspace import materialize, small_frame, task_slots
 # A task's memory sets both limits. Larger shards share more tracks, so less is sent per sample.
 MAX_SHARD_SAMPLES = 1 << 21
 MAX_SHARD_ROWS = 1 << 18
+# The copies of a row from more shards than this are added up in two levels.
+FAN_IN = 32
 # A row's key is its index times KINDS, plus its kind.
 USER, TRACK, DENSE, KINDS = 0, 1, 2, 3
 # The weights, and Adam's running means of their gradient and of its square.
@@ -139,9 +144,18 @@ class Shards:
 
     A pair is never parted from its negatives. With `by_user` a user's pairs stay together too,
     unless they would fill more than a quarter of a shard; then they are dealt out in pieces.
+
+    `abreast` turns the least number of shards that fit in memory into the number to run side by
+    side, their `width`. Without it they all do, and there is one for each task slot.
     """
 
-    def __init__(self, samples: DataFrame, min_samples: int, by_user: bool = True):
+    def __init__(
+        self,
+        samples: DataFrame,
+        min_samples: int,
+        by_user: bool = True,
+        abreast: Callable[[int], int] | None = None,
+    ):
         """`samples` is read twice, so store it first."""
         self.samples, self.pairs, users, tracks = samples.agg(
             F.count("*"),
@@ -149,8 +163,11 @@ class Shards:
             F.approx_count_distinct("user_idx"),
             F.approx_count_distinct("item_idx"),
         ).collect()[0]
-        slots = task_slots(samples.sparkSession)
-        self.count = count_shards(self.samples, users, tracks, slots, min_samples)
+        count = partial(count_shards, self.samples, users, tracks, min_samples=min_samples)
+        slots = abreast(count(1)) if abreast else task_slots(samples.sparkSession)
+        self.count = count(slots)
+        self.width = min(slots, self.count) if abreast else self.count
+        self.turns = self.count // self.width
         pieces = F.floor(F.col("user_pairs") * (4 * self.count / max(self.pairs, 1))) + 1
         piece = F.pmod(F.xxhash64("positive_idx"), pieces if by_user else F.lit(self.count))
         shard = F.pmod(F.xxhash64("user_idx") % self.count + piece, F.lit(self.count))
@@ -168,8 +185,9 @@ class Shards:
         work: Callable[[Shard], pa.Table],
         schema: str,
         columns: tuple[str, ...] = ("weights",),
+        turn: int | None = None,
     ) -> DataFrame:
-        """Apply `work` to every shard, given the named `columns` of the rows that it needs."""
+        """Apply `work` to the shards of a `turn`, or to all, given `columns` of their rows."""
         layout = parameters.layout
 
         def open_shard(packed: pa.Table, rows: pa.Table) -> pa.Table:
@@ -195,12 +213,13 @@ class Shards:
                 )
             )
 
-        table = parameters.table.select("key", *columns)
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.count - 1)))
-        dense = table.where(_kind() == DENSE).withColumn("shard", every_shard)
-        needed = table.join(self._routes, "key").unionByName(dense)
-        packed = task_per_group(self._packed.drop("keys"), "shard", self.count)
-        paired = packed.cogroup(task_per_group(needed, "shard", self.count))
+        first, count = (0, self.count) if turn is None else (turn * self.width, self.width)
+        ends = F.lit(first), F.lit(first + count - 1)
+        table, due = parameters.table.select("key", *columns), F.col("shard").between(*ends)
+        dense = table.where(_kind() == DENSE).withColumn("shard", F.explode(F.sequence(*ends)))
+        needed = table.join(self._routes.where(due), "key").unionByName(dense)
+        packed = task_per_group(self._packed.where(due).drop("keys"), "shard", count)
+        paired = packed.cogroup(task_per_group(needed, "shard", count))
         return paired.applyInArrow(open_shard, schema)
 
 
@@ -227,7 +246,8 @@ def fold_updates(
     """Fold the shards' updates into the table, write it to a new `path`, and return the `totals`.
 
     `combine` gets some rows of the table, their updates in a fixed order, and for each update the
-    place of its row. It returns the new rows, with one further column for each total.
+    place of its row. It returns the new rows, with one further column for each total. Updates
+    must add up, since those of many shards reach it as partial sums.
     """
     tasks = max(shards, math.ceil(parameters.size / MAX_SHARD_ROWS))
 
@@ -236,10 +256,13 @@ def fold_updates(
         changes = changes.sort_by([("key", "ascending"), ("shard", "ascending")])
         return combine(rows, changes, np.searchsorted(rows["key"], changes["key"]))
 
-    def by_block(rows: DataFrame):
-        block = F.pmod(F.xxhash64("key"), F.lit(tasks)).cast("int")
+    def by_block(rows: DataFrame, *salt: Column):
+        block = F.pmod(F.xxhash64("key", *salt), F.lit(tasks)).cast("int")
         return task_per_group(rows.withColumn("block", block), "block", tasks)
 
+    if shards > FAN_IN:
+        layout, bands = parameters.layout, by_block(updates, F.floor(F.col("shard") / FAN_IN))
+        updates = bands.applyInArrow(lambda changes: _add_up(layout, changes), updates.schema)
     schema = ", ".join([TABLE_SCHEMA, *(f"{name} double" for name in totals)])
     folded = by_block(parameters.table).cogroup(by_block(updates)).applyInArrow(fold, schema)
     observation = Observation()
@@ -249,6 +272,21 @@ def fold_updates(
     return observation.get
 
 
+def _add_up(layout: Layout, updates: pa.Table) -> pa.Table:
+    """One update per key, under the number of the first shard that sent one."""
+    updates = updates.drop_columns("block").sort_by([("key", "ascending"), ("shard", "ascending")])
+    _, starts = np.unique(updates["key"], return_index=True)
+
+    def total(name: str) -> pa.Array | np.ndarray:
+        if name in ("key", "shard"):
+            return updates[name].take(starts)
+        if pa.types.is_binary(updates[name].type):
+            return to_bytes(np.add.reduceat(layout.read(updates, (name,))[0], starts))
+        return np.add.reduceat(updates[name].to_numpy(), starts)
+
+    return pa.table({name: total(name) for name in updates.column_names})
+
+
 def _kind() -> Column:
     return F.pmod("key", F.lit(KINDS))
 

@@ -16,8 +16,10 @@ class TrainingSettings:
 
     One more than `rate_patience` halves the learning rate; one more than `patience` ends the run.
 
-    `syncs_per_epoch` says how often the shards' weights are averaged. Each time costs a shuffle of
-    the model, and lets a rare track build on what other shards have taught it.
+    `shards` copies of the model train side by side; 0 lets their number follow the amount of data.
+    It never follows the cluster, so the same input gives the same model anywhere. The copies are
+    averaged after `steps_per_sync` steps at most, and at least `syncs_per_epoch` times. Each time
+    costs a shuffle of the model, and lets a rare track build on what other shards have taught it.
     """
 
     architecture: Architecture = Architecture()
@@ -30,12 +32,16 @@ class TrainingSettings:
     patience: int = 5
     rate_patience: int = 3
     test_share: float = TEST_SHARE
+    shards: int = 0
+    steps_per_sync: int = 1024
     syncs_per_epoch: int = 1
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
         if min(self.epochs, self.batch_size, self.syncs_per_epoch, self.learning_rate) <= 0:
             raise ValueError("Epochs, batch size, syncs and learning rate must be positive.")
+        if self.shards < 0 or self.steps_per_sync < 1:
+            raise ValueError("Shards cannot be negative, and a sync needs a step.")
         if not (0 <= self.dropout < 1 and 0 < self.test_share < 1):
             raise ValueError("Dropout must lie in [0, 1) and the test share in (0, 1).")
 

@@ -20,7 +20,6 @@ from tuneloom.sources import files
 from tuneloom.sources.tables import SCHEMAS, overwrite_parquet, read_table
 from tuneloom.workspace import in_parallel, small_frame
 
-MAX_LAYERS = 32
 _TABLES = ("model_users", "model_tracks", "model_layers")
 
 
@@ -41,9 +40,9 @@ class Model:
 def read_model_tables(spark: SparkSession, folder: str) -> Model:
     """The model in a folder's three model tables; the architecture follows from the layers."""
     users, tracks, layer_table = (read_table(spark, folder, name) for name in _TABLES)
-    layers = layer_table.orderBy("layer_no").take(MAX_LAYERS + 1)
-    if not 0 < len(layers) <= MAX_LAYERS:
-        raise IncompleteModelError(f"The model in {folder} must have 1 to {MAX_LAYERS} layers.")
+    layers = sorted(layer_table.collect(), key=lambda layer: layer.layer_no)
+    if not layers:
+        raise IncompleteModelError(f"The model in {folder} has no layers.")
     *hidden, output = (np.shape(layer.weight) for layer in layers)
     architecture = Architecture(
         gmf_size=output[1] - (hidden[-1][0] if hidden else 0),
@@ -54,13 +53,25 @@ def read_model_tables(spark: SparkSession, folder: str) -> Model:
     return Model(users, tracks, Network(architecture, flat), layers[0].model_version)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether `save_model` has finished writing this folder."""
+    return files.read_record(spark, f"{folder}/metadata.json") is not None
+
+
+def unused_folder(spark: SparkSession, root: str, version: str) -> str:
+    """The folder for a version. A complete one is never written again, as it may be in service."""
+    if is_complete(spark, folder := f"{root}/{version}"):
+        raise FileExistsError(f"{folder} already holds a model; choose another version.")
+    return folder
+
+
 def save_model(model: Model, root: str, details: Mapping[str, Any] | None = None) -> str:
     """Write the model to `<root>/<version>` and return that folder.
 
     The metadata, to which `details` are added, is written last and so marks the folder complete.
     """
     spark = model.users.sparkSession
-    folder = f"{root}/{model.version}"
+    folder = unused_folder(spark, root, model.version)
 
     def write(rows: DataFrame, name: str):
         return lambda: overwrite_parquet(rows, f"{folder}/{name}.parquet").count()

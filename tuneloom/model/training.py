@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -35,12 +36,13 @@ HISTORY_SCHEMA = ", ".join(
     [
         "epoch int, learning_rate double, loss double",
         *(f"hr_{k} double, ndcg_{k} double" for k in CUTOFFS),
-        "timestamp string",
+        "duration double, timestamp string",
     ]
 )
 # The form that `tuneloom.operators.training_logs` reads back.
 _EPOCH_LINE = (
     "Epoch {epoch}/{epochs} - Loss: {loss:.4f} - HR@10: {hr_10:.4f} - NDCG@10: {ndcg_10:.4f}"
+    " - Time: {duration:.1f}s"
 )
 
 log = logging.getLogger(__name__)
@@ -58,7 +60,7 @@ class TrainingRun:
 
     @property
     def best(self) -> dict:
-        """The record of the first epoch with the highest hit rate at 10."""
+        """The record of the epoch whose weights the model has."""
         return best_epoch(self.history)
 
     def history_table(self) -> DataFrame:
@@ -67,13 +69,14 @@ class TrainingRun:
 
 
 def best_epoch(history: list[dict]) -> dict:
-    """The first record with the highest `hr_10`."""
-    return max(history, key=lambda record: record["hr_10"])
+    """The first record with the highest `hr_10`, or the last if no epoch had a hit."""
+    best = max(history, key=lambda record: record["hr_10"])
+    return best if best["hr_10"] > 0 else history[-1]
 
 
 def next_rate(hit_rates: list[float], settings: TrainingSettings) -> float | None:
     """The learning rate after epochs with these hit rates; None if the run is over."""
-    rate, record, flat = settings.learning_rate, -1.0, 0
+    rate, record, flat = settings.learning_rate, 0.0, 0
     for hit_rate in hit_rates:
         flat = 0 if hit_rate > record else flat + 1
         record = max(record, hit_rate)
@@ -117,9 +120,10 @@ def fit(
         parameters = parameters.stored_at(history[-1]["path"])
 
     def train(source: Parameters, epoch: int, rate: float) -> tuple[Parameters, dict]:
-        path = checkpoints.new_path(epoch)
+        path, began = checkpoints.new_path(epoch), time.monotonic()
         trained, loss = train_epoch(source, training, settings, epoch, rate, path)
-        return trained, {"epoch": epoch, "learning_rate": rate, "loss": loss, "path": path}
+        record = {"epoch": epoch, "learning_rate": rate, "loss": loss, "path": path}
+        return trained, record | {"duration": time.monotonic() - began}
 
     ahead = None
     while rate := next_rate(hit_rates := [record["hr_10"] for record in history], settings):
