@@ -39,12 +39,35 @@ def test_a_failed_write_leaves_the_table_readable(spark, tmp_path):
 
 
 def test_a_writer_compacts_but_removes_only_its_own_old_commits(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), ["key"], SCHEMA).replace(rows(spark, old=0))
+    KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, buckets=1).replace(rows(spark, old=0))
     (inherited,) = tmp_path.iterdir()
-    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2)
     for number in range(6):
         table.upsert(rows(spark, new=number), f"batch-{number}")
 
     assert_same_rows(table.read(), [("old", 0), ("new", 5)])
     assert_same_rows(table.lookup(rows(spark, new=0), before="batch-5"), [("new", 4)])
     assert inherited.exists() and len(list(tmp_path.iterdir())) == 5
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    many = spark.range(1000).selectExpr("string(id) AS key", "0 AS value")
+    KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, buckets=16).replace(many)
+    first_files = set(tmp_path.glob("*/*/*.parquet"))
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2)
+    for number in range(3):
+        table.upsert(rows(spark, **{"7": number}), f"batch-{number}")
+
+    found = table.lookup(rows(spark, **{"7": 0}))
+    assert_same_rows(found, [("7", 2)])
+    written = {file.parent.name for file in set(tmp_path.glob("*/*/*.parquet")) - first_files}
+    assert {file.split("/")[-2] for file in found.inputFiles()} == written
+    assert (len(written), len(first_files)) == (1, 16) and list(tmp_path.glob("*.compacted.*"))
+    assert table.read().count() == 1000
+
+
+def test_a_bucket_that_is_compacted_to_nothing_stays_empty(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=1)
+    table.replace(rows(spark, a=1))
+    table.upsert(rows(spark, a=1), delete=True)
+    assert table.read().count() == table.lookup(rows(spark, a=0)).count() == 0

@@ -1,15 +1,18 @@
 """Upserts on plain Parquet, which has no MERGE.
 
-A table is a folder of numbered commits. Each is a whole snapshot or a set of changed rows, and it
-counts only once Spark has marked it complete, so a writer that stops leaves the table readable. A
-commit carries its writer's id, which lets a replayed micro-batch see the table as it was and makes
-its second write a no-op. One job writes a table at a time.
+A table is a folder of numbered commits, each with a subfolder for every hash bucket of keys that it
+touches. A lookup reads only the buckets of its keys, and a bucket is compacted on its own.
+
+A commit counts only once Spark has marked it complete, so a writer that stops leaves the table
+readable. A commit carries its writer's id, which lets a replayed micro-batch see the table as it
+was and makes its second write a no-op. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -17,19 +20,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tuneloom.operators.ordering import slice_count
 from tuneloom.sources import files
 from tuneloom.workspace import small_frame
 
+# A commit holds the whole table, all the rows of some buckets, or only rows that changed.
+_SNAPSHOT, _COMPACTED, _CHANGES = "snapshot", "compacted", "changes"
+
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
+    kind: str
+    buckets: int
     commit_id: str
+
+
+class _Piece(NamedTuple):
+    commit: _Commit
+    bucket: int
     path: str
 
 
 class KeyedTable:
-    """A Parquet folder with one current row per key."""
+    """A Parquet folder with one current row per key.
+
+    `buckets` applies when the table is created or replaced. It defaults to the session's number of
+    shuffle partitions, so a table that has outgrown its buckets can be replaced by its own rows.
+    """
 
     def __init__(
         self,
@@ -37,79 +54,119 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: str,
-        snapshot_every: int = 20,
+        compact_every: int = 20,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
-        self._snapshot_every = snapshot_every
+        self._compact_every = compact_every
+        self._buckets = buckets
         self._own_commits = files.OwnFolders()
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the changes since the last snapshot are grouped by key."""
-        commits = _since_snapshot(self._commits())
-        snapshot = self._scan([commit for commit in commits if commit.is_snapshot])
-        if all(commit.is_snapshot for commit in commits):
-            return snapshot.select(self.columns)
-        changes = self._scan([commit for commit in commits if not commit.is_snapshot])
-        if not commits[0].is_snapshot:
-            return self._latest(changes)
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        return untouched.select(self.columns).unionByName(self._latest(changes))
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or those before the commit `before` if there is one."""
+        return self._merge(_live(self._pieces(), self._commits(before)))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows whose keys are in `wanted`, as they were before the commit `before`, if any."""
-        commits = list(takewhile(lambda commit: commit.commit_id != before, self._commits()))
-        stored = self._scan(_since_snapshot(commits))
+        """The same rows, for the keys in `wanted`. It is read twice, so keep it first."""
+        commits = self._commits(before)
+        pieces = _live(self._pieces(), commits)
+        if pieces:
+            touched = set(wanted.agg(F.collect_set(self._bucket(commits[-1].buckets))).first()[0])
+            pieces = [piece for piece in pieces if piece.bucket in touched]
         keys = wanted.select(self.keys).distinct()
-        return self._latest(stored.join(keys, self.keys, "left_semi"))
+        return self._latest(self._scan(pieces).join(keys, self.keys, "left_semi"))
+
+    def last_commit_id(self) -> str | None:
+        """The id of the latest upsert; None before the first."""
+        return next((c.commit_id for c in reversed(self._commits()) if c.kind == _CHANGES), None)
 
     def upsert(
         self, rows: DataFrame, commit_id: str | None = None, delete: Column | bool = False
     ) -> None:
         """Write one row per key; those for which `delete` holds remove their key instead."""
-        commits = self._commits()
-        if any(commit.commit_id == commit_id for commit in commits):
+        if any(commit.commit_id == commit_id for commit in self._commits()):
             return
-        self._commit(rows, commits, "changes", commit_id, F.lit(delete))
-        if len(_since_snapshot(commits)) >= self._snapshot_every:
-            self.replace(self.read())
+        if self._commit(rows, _CHANGES, commit_id, F.lit(delete)) < self._compact_every:
+            return
+        pieces = _live(self._pieces(), self._commits())
+        depths = Counter(piece.bucket for piece in pieces)
+        if crowded := {bucket for bucket, depth in depths.items() if depth > self._compact_every}:
+            merged = self._merge([piece for piece in pieces if piece.bucket in crowded])
+            self._commit(merged, _COMPACTED, None, F.lit(False), crowded)
+            self._remove_superseded()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        commits = self._commits()
-        self._commit(rows, commits, "snapshot", None, F.lit(False))
-        # The generation that was just replaced stays, for running readers and replayed batches.
-        oldest_needed = min((commit.version for commit in _since_snapshot(commits)), default=0)
-        self._own_commits.remove(unless=lambda path: _commit_at(path).version >= oldest_needed)
+        self._commit(rows, _SNAPSHOT, None, F.lit(False))
+        self._remove_superseded()
 
     def _commit(
         self,
         rows: DataFrame,
-        earlier: list[_Commit],
         kind: str,
         commit_id: str | None,
         delete: Column,
-    ) -> None:
-        version = earlier[-1].version + 1 if earlier else 0
-        path = f"{self.path}/{version:012d}.{kind}.{commit_id or uuid.uuid4().hex}"
+        covered: Iterable[int] = (),
+    ) -> int:
+        """Write a commit, in which `covered` buckets get a folder even without rows."""
+        last = max(self._commits(), default=None)
+        version, buckets = 0, self._buckets or slice_count(self.spark)
+        if last:
+            version, buckets = last.version + 1, buckets if kind == _SNAPSHOT else last.buckets
+        path = f"{self.path}/{version:012d}.{kind}.{buckets}.{commit_id or uuid.uuid4().hex}"
         self._own_commits.create(self.spark, path)
-        stamped = rows.select(
-            *self.columns, F.lit(version).cast("bigint").alias("_version"), delete.alias("_deleted")
+        for bucket in covered:
+            files.make_folder(self.spark, f"{path}/_bucket={bucket}")
+        (
+            rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": delete})
+            .to(StructType.fromDDL(self._stored_schema))
+            .withColumn("_bucket", self._bucket(buckets))
+            .hint("rebalance", "_bucket")
+            .sortWithinPartitions("_bucket", *self.keys)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .parquet(path, "overwrite" if commit_id else "append", partitionBy="_bucket")
         )
-        writer = stamped.to(StructType.fromDDL(self._stored_schema)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return version
+
+    def _remove_superseded(self) -> None:
+        """The table's last few states stay readable, for running readers and replayed batches."""
+        commits = self._commits()
+        settled = commits[: -self._compact_every]
+        superseded = set(settled) - {piece.commit for piece in _live(self._pieces(), settled)}
+        self._own_commits.remove(unless=lambda path: _commit_at(path) not in superseded)
 
-    def _commits(self) -> list[_Commit]:
+    def _commits(self, before: str | None = None) -> list[_Commit]:
         markers = files.find(self.spark, f"{self.path}/*/_SUCCESS")
-        return [_commit_at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        commits = (_commit_at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        return list(takewhile(lambda commit: commit.commit_id != before, commits))
+
+    def _pieces(self) -> list[_Piece]:
+        paths = files.find(self.spark, f"{self.path}/*/_bucket=*")
+        parts = ((path, *path.rsplit("/_bucket=", 1)) for path in paths)
+        return [_Piece(_commit_at(folder), int(bucket), path) for path, folder, bucket in parts]
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _bucket(self, buckets: int) -> Column:
+        keys = (F.col(key).cast("string") for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+    def _scan(self, pieces: list[_Piece]) -> DataFrame:
+        if not pieces:
             return small_frame(self.spark, [], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(c.path for c in commits))
+        return self.spark.read.schema(self._stored_schema).parquet(*(p.path for p in pieces))
+
+    def _merge(self, pieces: list[_Piece]) -> DataFrame:
+        """The rows that live pieces add up to. Only the changes are grouped by key."""
+        changed = [piece for piece in pieces if piece.commit.kind == _CHANGES]
+        whole = self._scan([piece for piece in pieces if piece.commit.kind != _CHANGES])
+        if not changed:
+            return whole.select(self.columns)
+        changes = self._scan(changed)
+        untouched = whole.join(changes, self.keys, "left_anti")
+        return untouched.select(self.columns).unionByName(self._latest(changes))
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.columns, "_deleted"), "_version").alias("row")
@@ -118,10 +175,14 @@ class KeyedTable:
 
 
 def _commit_at(path: str) -> _Commit:
-    version, kind, commit_id = path.rpartition("/")[2].split(".", 2)
-    return _Commit(int(version), kind == "snapshot", commit_id, path)
+    version, kind, buckets, commit_id = path.rpartition("/")[2].split(".", 3)
+    return _Commit(int(version), kind, int(buckets), commit_id)
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
-    return commits[start:]
+def _live(pieces: list[_Piece], commits: list[_Commit]) -> list[_Piece]:
+    """The pieces of these commits that no later one of them has replaced. Both are in order."""
+    start = max((commit.version for commit in commits if commit.kind == _SNAPSHOT), default=0)
+    counted = set(commits)
+    pieces = [piece for piece in pieces if piece.commit in counted]
+    compacted = {p.bucket: p.commit.version for p in pieces if p.commit.kind == _COMPACTED}
+    return [p for p in pieces if p.commit.version >= max(start, compacted.get(p.bucket, 0))]
