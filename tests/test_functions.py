@@ -14,6 +14,7 @@ from tuneloom.functions.text import (
     strip_white_space,
 )
 from tuneloom.functions.times import iso_text, month_text, parse_second
+from tuneloom.operators.interactions import parse_documents, unwrap_playlists
 from tuneloom.workspace import small_frame
 
 
@@ -84,3 +85,13 @@ def test_values_of_the_wrong_type_read_as_missing(spark):
     parsed = with_json_object(values(spark, expected), document, "object")
     fields = json_fields("object", "t string, i int, b boolean, a array<string>")
     assert_same_rows(parsed.select("value", F.struct(*fields)), expected.items())
+
+
+def test_no_value_is_too_long_to_read(spark):
+    bodies = [
+        '{"pid": 1, "unknown": %s, "tracks": [{"track_uri": "t"}]}' % value
+        for value in (f'"{"x" * 21_000_000}"', "9" * 2000)
+    ]
+    playlist_files = values(spark, bodies).select(F.col("value").alias("body"))
+    playlists = unwrap_playlists(parse_documents(playlist_files))
+    assert_same_rows(playlists.select("pid", F.size("tracks")), [(1, 1)] * 2)

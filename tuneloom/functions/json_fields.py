@@ -6,10 +6,15 @@ firmer rules, so they parse to Spark's variant type and read the declared fields
 * a text is readable only if it is exactly one well-formed JSON object;
 * a whole number in a text field reads as its digits;
 * null, or any other value of the wrong type, reads as missing and spoils no other field.
+
+Strings and numbers may be of any length. As JSON allows, text that nests more than 1,000 levels
+deep is unreadable, since parsing it could overflow the stack.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StringType, StructType
@@ -19,24 +24,36 @@ from tuneloom.session import apply_defaults
 
 # Variant types of whole numbers: those beyond 64 bits are stored as decimals of 19 digits or more.
 _WHOLE_NUMBER = "^(BIGINT|DECIMAL.(19|[23][0-9]),0.)$"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PARSER_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'maxStringLen', '2147483647', 'maxNumLen', '2147483647')"
+)
+# Spark holds a parsed value of up to 128 MB, which no shorter text than this can exceed.
+_SURE_TO_FIT_BYTES = 16 << 20
 
 
 def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the variant column `name`: the object in `text`, or null where that is unreadable."""
     apply_defaults(rows.sparkSession)
-    rows = rows.withColumn("_json", evaluated_once(text))
+    parsed = evaluated_once(F.expr(json_object_sql("_json")))
+    return rows.withColumn("_json", evaluated_once(text)).withColumn(name, parsed).drop("_json")
+
+
+def json_object_sql(column: str) -> str:
+    """The same as SQL over a text column. A sound object that Spark cannot hold is an error."""
     # The parser stops after one value. The text is therefore parsed as the first element of an
     # array, and it is a single value only if its own hash comes out as the second element.
-    seal = F.xxhash64("_json")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "_json", F.lit(","), seal, F.lit("]")))
-    is_object = F.btrim("_json", F.lit(" \t\r\n")).startswith("{")
-    is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    parsed = F.when(is_object & is_alone, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return (
-        rows.withColumn("_sealed", evaluated_once(sealed))
-        .withColumn(name, evaluated_once(parsed))
-        .drop("_json", "_sealed")
-    )
+    seal = f"xxhash64({column})"
+    sealed = f"concat('[', {column}, ',', {seal}, ']')"
+    return f"""transform(
+        array(from_json({sealed}, 'array<variant>', {_PARSER_OPTIONS})),
+        parts -> CASE
+            WHEN NOT startswith(btrim({column}, ' \\t\\r\\n'), '{{') THEN NULL
+            WHEN try_cast(get(parts, 1) AS bigint) = {seal} THEN parts[0]
+            WHEN octet_length({column}) > {_SURE_TO_FIT_BYTES} AND json_array_length({sealed}) = 2
+            THEN raise_error('A JSON document is too large to parse whole; split its file.')
+        END)[0]"""
 
 
 def json_fields(variant: str, schema: str) -> list[Column]:
@@ -57,6 +74,33 @@ def json_members(variant: Column | str) -> Column:
     return F.try_variant_get(variant, "$", "map<string, variant>")
 
 
+def with_members_set(text: Column, parsed: Column, members: Mapping[str, Column]) -> Column:
+    """A readable object's `text` on one line, with these top-level members in place of its own.
+
+    The text is spliced, not written anew, so every other value keeps its exact spelling.
+    """
+    # A line break can only lie between tokens, so afterwards it is free to serve as a marker.
+    one_line = F.btrim(F.regexp_replace(text, "[\r\n]", " "), F.lit(" \t"))
+    inner = F.btrim(F.substring(one_line, F.lit(2), F.length(one_line) - 2), F.lit(" \t"))
+
+    def mark_commas(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        marked = F.when((token == ",") & (depth == 0), "\n").otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(state["text"], marked).alias("text"))
+
+    def stays(member: Column) -> Column:
+        name = F.try_parse_json(F.regexp_extract(member, _STRING, 0)).cast("string")
+        return ~name.isin(*members)
+
+    tokens = F.regexp_extract_all(inner, F.lit(rf'{_STRING}|[^"{{}}\[\],]++|.'), 0)
+    marked = F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), mark_commas)["text"]
+    clashing = F.coalesce(*(F.try_variant_get(parsed, f"$.{name}", "variant") for name in members))
+    others = F.filter(F.split(marked, "\n"), stays)
+    kept = F.array_remove(F.when(clashing.isNull(), F.array(inner)).otherwise(others), "")
+    added = F.to_json(F.struct(*(value.alias(name) for name, value in members.items())))
+    return F.concat(F.lit("{"), F.concat_ws(",", kept, F.substr(added, F.lit(2))))
+
+
 def _typed(variant: str, path: str, wanted: DataType) -> str:
     def get(as_type: str) -> str:
         return f"try_variant_get({variant}, '{path}', '{as_type}')"

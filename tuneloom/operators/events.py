@@ -9,8 +9,8 @@ from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.json_fields import (
     json_elements,
     json_fields,
-    json_members,
     with_json_object,
+    with_members_set,
 )
 from tuneloom.functions.text import decode_base64_text, empty_if_null, first_non_empty
 from tuneloom.functions.times import parse_second
@@ -82,16 +82,11 @@ def record_counts() -> list[Column]:
 
 
 def listen_log_entries(decoded: DataFrame) -> DataFrame:
-    """Every readable event, stamped for the analytics log. Unknown fields pass through."""
+    """Every readable event, stamped for the analytics log. Its other fields stay as they were sent."""
     second = F.unix_seconds("delivered_at")
     stamps = {"event_type": F.lit(LISTEN_EVENT_TYPE), "processed_at": second}
-    kept = F.map_filter(json_members("event"), lambda name, _: ~name.isin(*stamps))
-    added = F.map_from_arrays(
-        F.lit(list(stamps)), F.array(*(value.cast("variant") for value in stamps.values()))
-    )
-    return decoded.where("readable").select(
-        F.to_json(F.map_concat(kept, added)).alias("line"), second.alias("logged_at")
-    )
+    line = with_members_set(F.unbase64("data_b64").cast("string"), F.col("event"), stamps)
+    return decoded.where("readable").select(line.alias("line"), second.alias("logged_at"))
 
 
 def parse_poll_responses(responses: DataFrame) -> DataFrame:
