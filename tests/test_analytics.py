@@ -1,13 +1,15 @@
 """The analytics database and the schema crawler."""
 
 import json
+import re
 from collections import defaultdict
 from pathlib import Path
+from statistics import fmean
 
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_object
+from tests.support.tables import read_object, typed
 from tuneloom.jobs.analytics import export_run_metrics, read_run_metrics
-from tuneloom.jobs.crawl import MAX_TABLE_FIELDS, crawl, definitions_table
+from tuneloom.jobs.crawl import crawl, declare_crawled_tables, definitions_table
 from tuneloom.plans import analytics
 from tuneloom.sources.catalog import AnalyticsDatabase
 from tuneloom.sources.tables import read_table
@@ -55,7 +57,7 @@ def test_crawled_tables_follow_their_files_and_keep_vanished_fields(spark, tmp_p
         "02": {
             "docs": ("b.json", '{\n"n": 2.5,\n"new": "y"}'),
             "text": ("b.tsv", "k\tv\tw\nx\t\t3\n"),
-            "wide": ("c.json", json.dumps({f"f{n}": n for n in range(MAX_TABLE_FIELDS + 1)})),
+            "wide": ("c.json", json.dumps({f"f{n}": n for n in range(1001)})),
         },
     }
     database = AnalyticsDatabase(spark, "crawled", str(tmp_path))
@@ -71,9 +73,33 @@ def test_crawled_tables_follow_their_files_and_keep_vanished_fields(spark, tmp_p
     assert_same_rows(documents, [(1.0, None, True), (2.5, "y", None)])
     assert_same_rows(database.query("SELECT k, w FROM raw_text"), [("1", 2), ("x", 3)])
     assert "old[].x" in caplog.text
-    assert "too many for a table" in caplog.text
-    assert not spark.catalog.tableExists("crawled.raw_wide")
-    assert definitions.read().where("folder = 'wide'").count() == MAX_TABLE_FIELDS + 1
+
+    later = AnalyticsDatabase(spark.newSession(), "crawled_again", str(tmp_path))
+    declare_crawled_tables(definitions_table(later.spark, definitions.path), later)
+    assert len(later.table("raw_wide").drop("_document").columns) == 1001
+    assert_same_rows(later.query("SELECT f0, f999, f1000 FROM raw_wide"), [(0, 999, 1000)])
+    assert later.query("SELECT * FROM raw_text").count() == 2
+
+
+def test_track_usage_is_read_through_crawled_tables(spark, data_dir, tables):
+    plays, entries = defaultdict(list), defaultdict(list)
+    for row in tables.rows("listens"):
+        plays[row["track_id"]].append(row["user_id"])
+    for document in (read_object(row["body"]) for row in tables.rows("playlist_files")):
+        for playlist in typed(document, "playlists", list, [document]):
+            for entry in typed(playlist, "tracks", list, []):
+                entries[typed(entry, "track_uri", str)].append(playlist)
+
+    def usage(track):
+        listed = entries[track]
+        pids = {typed(playlist, "pid", int) for playlist in listed} - {None}
+        stated = [str(playlist.get("energy")) for playlist in listed]
+        energies = [float(text) for text in stated if re.fullmatch(r"-?[0-9][-+.0-9e]*", text)]
+        listeners, energy = set(filter(None, plays[track])), fmean(energies) if energies else None
+        return track, len(plays[track]), len(listeners), len(listed), len(pids), energy
+
+    tracks = filter(None, plays.keys() | entries.keys())
+    assert_same_rows(analytics.query_crawled_tables(spark, data_dir), map(usage, tracks))
 
 
 def test_one_run_is_read_from_the_exported_metrics(spark, data_dir, tmp_path):
@@ -93,6 +119,9 @@ def test_statements_report_success_or_the_reason_of_failure(spark, tmp_path):
     good = database.run("SELECT *, '{}' AS braces FROM training_data", results)
     assert_same_rows(spark.read.parquet(good.location), [(" u", '"t', 0.5, 7, "{}")])
     assert json.loads(Path(f"{good.location}.json").read_text())["state"] == "SUCCEEDED"
+    joined = database.run("SELECT *, 1 AS rating_2 FROM training_data a, training_data b", results)
+    names = spark.read.parquet(joined.location).columns
+    assert names[4:7] == ["user_id_2", "item_id_2", "rating_3"]
     definition = database.run("CREATE VIEW strong AS SELECT * FROM training_data", results)
     assert definition.state == "SUCCEEDED"
     failures = {
@@ -108,6 +137,7 @@ def test_statements_report_success_or_the_reason_of_failure(spark, tmp_path):
 
 def test_ad_hoc_statements_see_all_tables(spark, data_dir, tables):
     recommended = {track for user in tables.users for _, track, _ in tables.best(user, 5)}
-    novelty, curve = sorted(analytics.ad_hoc_analytics_sql(spark, data_dir).collect())
+    novelty, curve, known, albums = sorted(analytics.ad_hoc_analytics_sql(spark, data_dir).collect())
     assert (novelty.state, novelty.result_rows) == ("SUCCEEDED", len(recommended))
     assert curve.state == "SUCCEEDED" and curve.result_rows > 0
+    assert (known.state, albums.state) == ("SUCCEEDED", "FAILED") and "`album`" in albums.reason

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,35 @@ _TOP_ARTISTS_SQL = """
     )
     SELECT month, rank, artist_id, artist, plays, listeners FROM ranked WHERE rank <= {limit}
 """
+# Ids are read from each document itself, since a crawled column of mixed types holds only text.
+_TRACK_USAGE_SQL = r"""
+    WITH playlists AS (
+        SELECT explode(coalesce(try_cast(_document:playlists AS array<variant>), array(_document)))
+            AS playlist
+        FROM ({documents})
+    ), entries AS (
+        SELECT if(schema_of_variant(playlist:pid) = 'BIGINT', playlist:pid::bigint, NULL) AS pid,
+               playlist:energy::string AS energy,
+               explode(try_cast(playlist:tracks AS array<variant>)) AS entry
+        FROM playlists
+    ), listed AS (
+        SELECT entry:track_uri::string AS track_id, count(*) AS entries,
+               count(DISTINCT pid) AS playlists,
+               avg(if(energy RLIKE r'\A[-+.\deE]+\z', try_cast(energy AS double), NULL))
+                   AS mean_energy
+        FROM entries
+        WHERE schema_of_variant(entry:track_uri) RLIKE r'^(STRING|BIGINT|DECIMAL.(19|[23]\d),0.)$'
+        GROUP BY ALL
+    ), played AS (
+        SELECT track_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
+        FROM ({listens})
+        GROUP BY track_id
+    )
+    SELECT track_id, coalesce(plays, 0) AS plays, coalesce(listeners, 0) AS listeners,
+           coalesce(entries, 0) AS entries, coalesce(playlists, 0) AS playlists, mean_energy
+    FROM played FULL JOIN listed USING (track_id)
+    WHERE track_id <> ''
+"""
 
 
 def publish_tables(
@@ -91,6 +121,27 @@ def top_artists_by_month(database: AnalyticsDatabase, limit: int = 10) -> DataFr
     return database.query(_TOP_ARTISTS_SQL, dated_events=dated_events, limit=limit)
 
 
+def track_usage(database: AnalyticsDatabase, crawled: Mapping[str, str]) -> DataFrame:
+    """How much each track is played and listed, by SQL over crawled tables and their formats.
+
+    The TSV tables are the listens and the JSON ones the playlists. `mean_energy` averages the
+    `energy` of the playlists that list a track, where that is a number or the text of one.
+    """
+
+    def stacked(file_format: str, **types: str) -> str:
+        def select(present: list[str]) -> str:
+            values = (f"{key if key in present else 'NULL'}::{types[key]} {key}" for key in types)
+            return f"SELECT {', '.join(values)}"
+
+        tables = [table for table in crawled if crawled[table] == file_format]
+        parts = [f"{select(database.table(table).columns)} FROM {table}" for table in tables]
+        return " UNION ALL ".join(parts) or select([])
+
+    listens = stacked("tsv", user_id="string", track_id="string")
+    documents = stacked("json", _document="variant")
+    return database.query(_TRACK_USAGE_SQL.format(listens=listens, documents=documents))
+
+
 def daily_activity(log: DataFrame) -> DataFrame:
     """Events and active users per day and event type of the analytics log."""
     return log.groupBy(F.concat_ws("-", "year", "month", "day").alias("day"), "event_type").agg(

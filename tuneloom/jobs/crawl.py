@@ -9,18 +9,17 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.operators.ordering import top_per_key
 from tuneloom.operators.schemas import build_schema, common_type, infer_fields
+from tuneloom.sources import files
 from tuneloom.sources.catalog import AnalyticsDatabase
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.landing import list_landed
+from tuneloom.sources.tsv import read_lines
 
-# A folder with more fields uses data as field names. They are all recorded, but it gets no table.
-MAX_TABLE_FIELDS = 1000
 _FIELD_KEY = ["folder", "field_path"]
 _DEFINITIONS = (
     "folder string, field_path string, steps array<string>, tsv_column int, data_type string, "
-    "first_type string, first_delivery string, last_delivery string"
+    "first_type string, first_delivery string, last_delivery string, location string"
 )
 
 log = logging.getLogger(__name__)
@@ -39,55 +38,58 @@ def crawl(root: str, delivery: str, definitions: KeyedTable, database: Analytics
     """
     spark = definitions.spark
     folder = F.regexp_extract("path", rf".*/([^/]+)/\Q{delivery}\E/", 1)
-    raw_files = list_landed(spark, f"{root}/*/{delivery}", "*.{json,tsv,txt}").select(
-        F.coalesce(F.try_url_decode(folder), folder).alias("folder"),
-        F.when(F.col("path").endswith(".json"), "json").otherwise("tsv").alias("file_format"),
-        F.col("content").cast("string").alias("body"),
+    folder = F.coalesce(F.try_url_decode(folder), folder).alias("folder")
+    documents = list_landed(spark, f"{root}/*/{delivery}", "*.json").select(
+        folder, F.col("content").cast("string").alias("body")
     )
+    lines = read_lines(spark, f"{root}/*/{delivery}", pattern="*.{tsv,txt}").select(folder, "*")
     stored = definitions.read().select(*_FIELD_KEY, F.struct("*").alias("old"))
-    found = infer_fields(raw_files).join(stored, _FIELD_KEY, "left")
+    found = infer_fields(documents, lines).join(stored, _FIELD_KEY, "left")
     changed = found.withColumns(
         {
             "data_type": common_type(F.array("data_type", "old.data_type")),
             "first_type": F.coalesce("old.first_type", "data_type"),
             "first_delivery": F.least("old.first_delivery", F.lit(delivery)),
             "last_delivery": F.greatest("old.last_delivery", F.lit(delivery)),
+            "location": F.concat(F.lit(f"{files.qualified(spark, root)}/"), "folder"),
         }
     )
     definitions.upsert(changed)
+    declare_crawled_tables(definitions, database)
 
-    order = ["tsv_column", "field_path"]
-    fields = top_per_key(describe_fields(definitions), ["folder"], order, MAX_TABLE_FIELDS)
-    in_order = fields.sortWithinPartitions("folder", "rank")
-    for name, rows in groupby(in_order.toLocalIterator(), lambda row: row.folder):
-        _register(database, root, name, list(rows))
+
+def declare_crawled_tables(definitions: KeyedTable, database: AnalyticsDatabase) -> dict[str, str]:
+    """Declare a table per folder from the stored definitions alone; returns each one's format.
+
+    The fields are fetched one folder at a time, however many it has.
+    """
+    fields = describe_fields(definitions).repartition("folder")
+    in_order = fields.sortWithinPartitions("folder", "tsv_column", "field_path").toLocalIterator()
+    folders = groupby(in_order, lambda field: field.folder)
+    return dict(_register(database, folder, list(rows)) for folder, rows in folders)
 
 
 def describe_fields(definitions: KeyedTable) -> DataFrame:
     """The definitions, with `vanished` for a field that the folder's latest delivery lacked."""
     fields = definitions.read()
-    folders = fields.groupBy("folder").agg(
-        F.max("last_delivery").alias("latest"), F.count("*").alias("folder_fields")
-    )
+    folders = fields.groupBy("folder").agg(F.max("last_delivery").alias("latest"))
     return fields.join(folders, "folder").withColumn(
         "vanished", F.col("last_delivery") < F.col("latest")
     )
 
 
-def _register(database: AnalyticsDatabase, root: str, folder: str, fields: list[Row]) -> None:
-    if fields[0].folder_fields > MAX_TABLE_FIELDS:
-        log.warning("%s has %d fields, too many for a table.", folder, fields[0].folder_fields)
-        return
+def _register(database: AnalyticsDatabase, folder: str, fields: list[Row]) -> tuple[str, str]:
     vanished = [field.field_path for field in fields if field.vanished]
     if vanished:
         log.info("Fields that no longer come in %s, but stay defined: %s", folder, vanished)
-    options = {"multiLine": "true", "recursiveFileLookup": "true"}
-    typed = [(field.steps, field.data_type) for field in fields]
-    file_format = "json" if fields[0].tsv_column is None else "tsv"
-    if file_format == "tsv":
-        # Text is read by position, so a column that never held a value still needs its place.
-        options["header"] = "true"
-        known = {field.tsv_column: column for field, column in zip(fields, typed)}
-        typed = [known.get(place, ([f"._c{place}"], "string")) for place in range(max(known) + 1)]
     table = "raw_" + re.sub(r"[^a-z0-9]+", "_", folder.lower())
-    database.define(table, f"{root}/{folder}", file_format, build_schema(typed), options)
+    location = max(fields, key=lambda field: field.last_delivery).location
+    typed = [(field.steps, field.data_type) for field in fields]
+    if fields[0].tsv_column is None:
+        database.define_documents(table, location, build_schema(typed))
+        return table, "json"
+    # Text is read by position, so a column that never held a value still needs its place.
+    known = {field.tsv_column: column for field, column in zip(fields, typed)}
+    typed = [known.get(place, ([f"._c{place}"], "string")) for place in range(max(known) + 1)]
+    database.define_chunks(table, location, build_schema(typed))
+    return table, "tsv"

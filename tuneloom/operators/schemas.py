@@ -23,14 +23,15 @@ _SPARK_TYPES = {
 }
 
 
-def infer_fields(raw_files: DataFrame) -> DataFrame:
-    """The fields that hold a value in rows of `folder`, `file_format` ('json' or 'tsv') and `body`.
+def infer_fields(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """The fields that hold a value in JSON `documents` or in the `lines` of headed TSV files.
+
+    Both have a `folder`. A document has its `body`, and lines are as `read_lines` gives them.
 
     One row per `folder` and `field_path`, such as 'tracks[].pos', with the same path as a list of
     `steps`, the narrowest `data_type` that fits all its values, and for TSV the `tsv_column`.
     """
-    is_json = F.col("file_format") == "json"
-    found = _json_fields(raw_files.where(is_json)).union(_tsv_fields(raw_files.where(~is_json)))
+    found = _json_fields(documents).union(_tsv_fields(lines))
     field_path = F.substr(F.concat_ws("", "steps"), F.lit(2))
     return found.groupBy("folder", field_path.alias("field_path")).agg(
         F.min("steps").alias("steps"),
@@ -76,7 +77,9 @@ def _json_fields(raw_files: DataFrame) -> DataFrame:
         found = set()
         for batch in batches:
             for folder, body in zip(batch["folder"].to_pylist(), batch["body"]):
-                found.update((folder, *leaf) for leaf in _leaves(json.loads(body.as_py())))
+                # Only the types matter, and Python refuses to convert very long numbers.
+                document = json.loads(body.as_py(), parse_int=len)
+                found.update((folder, *leaf) for leaf in _leaves(document))
         if found:
             yield pa.record_batch(list(map(list, zip(*found))), ["folder", "steps", "data_type"])
 
@@ -105,21 +108,23 @@ def _leaves(document: dict) -> Iterator[tuple[tuple[str, ...], str]]:
         pending.extend(((*steps, step), members) for step, members in below.items())
 
 
-def _tsv_fields(raw_files: DataFrame) -> DataFrame:
+def _tsv_fields(lines: DataFrame) -> DataFrame:
+    # Digits that a number would not give back as they are, such as "007", are text.
     value = F.col("value")
     data_type = (
         F.when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A-?\d{1,18}\z"), "bigint")
-        .when(value.rlike(r"\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z"), "double")
+        .when(value.rlike(r"\A(0|-?[1-9]\d{0,17})\z"), "bigint")
+        .when(value.rlike(r"\A-?\d+(?=[.eE])(\.\d+)?([eE][-+]?\d+)?\z"), "double")
         .otherwise("string")
     )
-    header = F.split(F.btrim(F.substring_index("body", "\n", 1), F.lit("\r")), "\t")
-    steps = F.array(F.concat(F.lit("."), F.get("header", "place")))
+    fields = F.posexplode(F.split(F.rtrim("line", F.lit("\r")), "\t")).alias("place", "value")
     return (
-        raw_files.select("folder", "body", evaluated_once(header).alias("header"))
-        .select("folder", "header", F.posexplode(F.split("body", "\r?\n")).alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
-        .select("folder", "header", F.posexplode(F.split("line", "\t")).alias("place", "value"))
-        .where((value != "") & (F.col("place") < F.size("header")))
-        .select("folder", steps, data_type, "place")
+        lines.select("folder", "path", "is_header", fields)
+        .groupBy("folder", "path", "place")
+        .agg(
+            F.collect_list(F.when(F.col("is_header"), F.concat(F.lit("."), value))).alias("steps"),
+            F.collect_set(F.when(~F.col("is_header") & (value != ""), data_type)).alias("types"),
+        )
+        .where(F.size("steps") > 0)
+        .select("folder", "steps", F.explode("types"), "place")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.jobs import analytics
-from tuneloom.jobs.crawl import crawl, definitions_table, describe_fields
+from tuneloom.jobs.crawl import crawl, declare_crawled_tables, definitions_table, describe_fields
 from tuneloom.model.store import read_model_tables
 from tuneloom.operators.cache import (
     decide_requests,
@@ -20,9 +20,12 @@ from tuneloom.operators.cache import (
 )
 from tuneloom.operators.events import decode_records, listen_log_entries
 from tuneloom.plans import inputs
+from tuneloom.session import session_with
 from tuneloom.sources.analytics_log import append_to_log, read_log
 from tuneloom.sources.catalog import ANALYTICS_TABLES, AnalyticsDatabase
+from tuneloom.sources.landing import land_playlist_files
 from tuneloom.sources.tables import overwrite_parquet, read_table
+from tuneloom.sources.tsv import write_chunks
 from tuneloom.workspace import materialize, scratch_folder, small_frame
 
 # Which tracks the model recommends, to how many users, and how many of those already play them.
@@ -39,6 +42,19 @@ LEARNING_CURVE_SQL = """
     FROM training_metrics
     GROUP BY epoch
 """
+# Recommended tracks that their users already play; both tables have a `user_id`.
+KNOWN_RECOMMENDATIONS_SQL = """
+    SELECT *
+    FROM predictions p JOIN training_data t ON t.user_id = p.user_id AND t.item_id = p.track
+"""
+# The events have no album, so this one fails and shows how a failure is reported.
+PLAYS_BY_ALBUM_SQL = "SELECT album, count(*) AS plays FROM user_events GROUP BY album"
+EXAMPLE_STATEMENTS = (
+    RECOMMENDATION_NOVELTY_SQL,
+    LEARNING_CURVE_SQL,
+    KNOWN_RECOMMENDATIONS_SQL,
+    PLAYS_BY_ALBUM_SQL,
+)
 
 
 def analytics_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +92,7 @@ def monthly_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_hoc_analytics_sql(
     spark: SparkSession,
     data_dir: str,
-    statements: Sequence[str] = (RECOMMENDATION_NOVELTY_SQL, LEARNING_CURVE_SQL),
+    statements: Sequence[str] = EXAMPLE_STATEMENTS,
 ) -> DataFrame:
     """Run an analyst's statements in the analytics database, and report how each one ended."""
     database = _filled_database(spark, data_dir)
@@ -115,6 +131,23 @@ def discover_raw_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_crawled_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each track is played and listed, by SQL over tables that a crawl discovered.
+
+    The report runs in a later session and database, which have only the stored definitions.
+    """
+    work = scratch_folder(spark, "crawl")
+    write_chunks(read_table(spark, data_dir, "listens"), f"{work}/raw/listens/all")
+    land_playlist_files(read_table(spark, data_dir, "playlist_files"), f"{work}/raw", "all")
+    stored = f"{work}/definitions"
+    crawl(f"{work}/raw", "all", definitions_table(spark, stored), _new_database(spark))
+
+    later = _new_database(session_with(spark, {}))
+    tables = declare_crawled_tables(definitions_table(later.spark, stored), later)
+    analytics.track_usage(later, tables).write.parquet(f"{work}/results")
+    return spark.read.parquet(f"{work}/results")
+
+
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log one event for each request that missed the cache, and return those events."""
     folder = scratch_folder(spark, "log")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tuneloom.functions.json_fields import json_object_sql
 from tuneloom.sources import files, tsv
 
 
@@ -82,7 +84,28 @@ class AnalyticsDatabase:
             files.make_folder(self.spark, self._folder(table))
             self._create(table, self._folder(table), file_format, StructType.fromDDL(columns), {})
 
-    def define(
+    def define_chunks(self, table: str, folder: str, schema: StructType) -> None:
+        """Declare the headed TSV files below a folder."""
+        options = tsv.CHUNK_TABLE_OPTIONS | {"pathGlobFilter": "*.{tsv,txt}"}
+        self._define(table, folder, "tsv", schema, options)
+
+    def define_documents(self, table: str, folder: str, schema: StructType) -> None:
+        """Declare a view with a row per readable JSON file below a folder, and `<table>__files`.
+
+        Beside the columns of `schema` it has `_document`, the whole file as a variant, in which a
+        field whose type varies still shows the type of each value.
+        """
+        source, options = f"{table}__files", {"wholetext": "true", "pathGlobFilter": "*.json"}
+        self._define(source, folder, "text", StructType.fromDDL("value string"), options)
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {self._qualified(table)} AS
+            SELECT inline(array(try_cast(_document AS struct<{schema.toDDL()}>))), _document
+            FROM {self._qualified(source)}
+            LATERAL VIEW OUTER explode(array({json_object_sql("value")})) AS _document
+            WHERE _document IS NOT NULL"""
+        )
+
+    def _define(
         self,
         table: str,
         folder: str,
@@ -93,11 +116,12 @@ class AnalyticsDatabase:
         """Give an external table this schema. Only its definition changes, never its files."""
         if self.spark.catalog.tableExists(self._qualified(table)):
             if self.table(table).schema == schema:
+                self.spark.catalog.refreshTable(self._qualified(table))
                 return
             if self.spark.catalog.getTable(self._qualified(table)).tableType != "EXTERNAL":
                 raise ValueError(f"{table} owns its files, so it cannot be redefined.")
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self._qualified(table)})
-        self._create(table, folder, file_format, schema, options)
+        self._create(table, folder, file_format, schema, {**options, "recursiveFileLookup": "true"})
 
     def table(self, table: str) -> DataFrame:
         """A table as SQL sees it."""
@@ -118,7 +142,7 @@ class AnalyticsDatabase:
         try:
             rows = self.query(statement)
             if rows.columns:
-                rows.write.parquet(location)
+                rows.toDF(*_distinct_names(rows.columns)).write.parquet(location)
             result = StatementResult(statement, "SUCCEEDED", location if rows.columns else None)
         except (PySparkException, Py4JJavaError) as error:
             cause = str(getattr(error, "java_exception", error))
@@ -134,9 +158,9 @@ class AnalyticsDatabase:
         schema: StructType,
         options: Mapping[str, str],
     ) -> None:
-        source, defaults = ("csv", tsv.READ_OPTIONS) if file_format == "tsv" else (file_format, {})
+        source, defaults = ("csv", tsv.TABLE_OPTIONS) if file_format == "tsv" else (file_format, {})
         self.spark.catalog.createTable(
-            self._qualified(table), folder, source, schema, **defaults, **options
+            self._qualified(table), folder, source, schema, **(defaults | dict(options))
         )
 
     def _folder(self, table: str) -> str:
@@ -144,3 +168,15 @@ class AnalyticsDatabase:
 
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"
+
+
+def _distinct_names(names: list[str]) -> list[str]:
+    """A file cannot hold a name twice, as a join can. A second `id` becomes `id_2`."""
+    taken, seen, distinct = {name.lower() for name in names}, set(), []
+    for name in names:
+        if name.lower() in seen:
+            name = next(f"{name}_{n}" for n in count(2) if f"{name}_{n}".lower() not in taken)
+        taken.add(name.lower())
+        seen.add(name.lower())
+        distinct.append(name)
+    return distinct
