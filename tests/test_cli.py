@@ -91,7 +91,7 @@ def test_one_job_watches_all_three_streams(spark, run, tables, tmp_path):
     streams = "{d}/stream_records.parquet {d}/rec_requests.parquet"
     run("stream-alerts " + streams + " {t}/alerts {t}/checkpoint --logs {d}/training_logs.parquet")
     both = f"""
-        FROM ({events_sql.STREAM_THRESHOLD_ALERTS})
+        SELECT alarm, '', * EXCLUDE (alarm) FROM ({events_sql.STREAM_THRESHOLD_ALERTS})
         UNION ALL FROM ({events_sql.STREAM_JOB_FAILURE_ALERTS})"""
     assert_same_rows(alert_table(spark, str(tmp_path / "alerts")).read(), tables.sql(both))
 

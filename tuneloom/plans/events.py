@@ -69,11 +69,11 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         stream_table(spark, data_dir, "stream_records"),
         stream_table(spark, data_dir, "rec_requests"),
     )
-    return _alerts(spark, points)
+    return _alerts(spark, points).drop("run_name")
 
 
 def stream_job_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each five minutes in which a training run logged an error."""
+    """An alert for each training run and five minutes in which it logged an error."""
     logs = stream_table(spark, data_dir, "training_logs")
     return _alerts(spark, monitoring.measure_job_failures(logs))
 

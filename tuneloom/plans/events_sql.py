@@ -66,7 +66,7 @@ STREAM_THRESHOLD_ALERTS = f"""
     SELECT * FROM minutes WHERE observed > threshold"""
 
 STREAM_JOB_FAILURE_ALERTS = """
-    SELECT 'job_failures' AS alarm, epoch_us(logged_at) // 300000000 * 300 AS window_start,
-           count(*) FILTER (contains(message, ' - ERROR - ')) AS observed, 0::BIGINT AS threshold,
-           count(*) AS datapoints
-    FROM (SELECT DISTINCT * FROM training_logs) GROUP BY window_start HAVING observed > 0"""
+    SELECT 'job_failures' AS alarm, run_name,
+           epoch_us(logged_at) // 300000000 * 300 AS window_start,
+           count(DISTINCT log_id) AS observed, 0::BIGINT AS threshold, observed AS datapoints
+    FROM training_logs WHERE contains(message, ' - ERROR - ') GROUP BY run_name, window_start"""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tuneloom.functions.text import empty_if_null
 from tuneloom.functions.times import period_start
 from tuneloom.operators.events import decode_records, record_counts
 from tuneloom.operators.requests import parse_requests
@@ -19,7 +20,10 @@ from tuneloom.streaming.batches import Batch, read_appended, start_batches
 _ERROR_LEVEL = " - ERROR - "
 _STATISTICS = {"sum": F.sum, "max": F.max, "min": F.min}
 _COUNTS = ("records", "processed", "skipped", "errors")
-_ALERTS = "alarm string, window_start bigint, observed bigint, threshold bigint, datapoints bigint"
+_ALERTS = (
+    "alarm string, run_name string, window_start bigint, observed bigint, threshold bigint, "
+    "datapoints bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -77,16 +81,20 @@ def measure_health(records: DataFrame, requests: DataFrame) -> DataFrame:
     request_points = parse_requests(requests).select(
         F.unix_seconds("received_at"), F.lit("unreadable_request"), unreadable
     )
-    return record_points.union(request_points)
+    return record_points.union(request_points).withColumn("run_name", F.lit(""))
 
 
 def measure_job_failures(logs: DataFrame) -> DataFrame:
-    """One data point per log line, which is 1 for an error. A line delivered twice counts once."""
-    points = logs.select(
+    """One data point per error line, with its `run_name`. A line delivered twice counts once.
+
+    Only error lines reach the state store, so it grows with the failures and not with the log.
+    """
+    points = logs.where(F.col("message").contains(_ERROR_LEVEL)).select(
         "log_id",
         F.unix_seconds("logged_at").alias("second"),
         F.lit("logged_error").alias("metric"),
-        F.when(F.col("message").contains(_ERROR_LEVEL), 1).otherwise(0).alias("value"),
+        F.lit(1).alias("value"),
+        empty_if_null("run_name").alias("run_name"),
     )
     # Copies are first thinned out by origin, so that a flood of one line never meets in one task.
     return (
@@ -98,8 +106,8 @@ def measure_job_failures(logs: DataFrame) -> DataFrame:
 
 
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per alarm and window, so that late rows revise an alert and never repeat it."""
-    return KeyedTable(spark, path, ["alarm", "window_start"], _ALERTS)
+    """One row per alarm, run and window, so late rows revise an alert and never repeat it."""
+    return KeyedTable(spark, path, ["alarm", "run_name", "window_start"], _ALERTS)
 
 
 def start_alerts(
@@ -123,6 +131,7 @@ def start_alerts(
             "rule.alarm",
             "rule.statistic",
             "rule.threshold",
+            "run_name",
             period_start(F.col("second"), F.col("rule.period")).alias("window_start"),
         )
         .agg(statistics.alias("statistics"), F.count("*").alias("datapoints"))
