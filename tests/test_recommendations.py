@@ -148,11 +148,16 @@ def test_unknown_users_can_get_popular_tracks(spark, data_dir, tables):
         size = max(typed(request, "n_recommendations", int, 10), 0)
         if user in tables.users:
             source = tables.arrow["model_layers"]["model_version"][0].as_py()
-            tracks = [track for _, track, _ in tables.best(user, size, names)]
+            known, entries = tables.tracks, [best[1:] for best in tables.best(user, size, names)]
         else:
-            source, tracks = "popularity", [track for track in chart if track not in names][:size]
-        expected.append((request_id, typed(request, "user_id", str, "unknown"), source, tracks))
-    assert len({source for _, _, source, _ in expected}) == 2
+            source, known = "popularity", plays
+            tracks = [track for track in chart if track not in names][:size]
+            entries = [(track, 1 - place / 10) for place, track in enumerate(tracks)]
+        scored = typed(request, "include_scores", bool, True)
+        header = request_id, typed(request, "user_id", str, "unknown"), source
+        lists = [entry[0] for entry in entries], [entry[1] if scored else None for entry in entries]
+        expected.append((*header, len(known.keys() & names), *lists))
+    assert len({(row[2], None in row[-1]) for row in expected}) == 4
     assert_same_rows(recommendations.score_requests_with_fallback(spark, data_dir), expected)
 
 
@@ -175,3 +180,16 @@ def test_salting_the_artist_join_changes_nothing(spark, data_dir, tables):
     metadata = read_table(spark, data_dir, "track_metadata")
     salted = tracks_of_last_artist(features, metadata, group_size=2)
     assert_same_rows(salted, tables.sql(TRACKS_BY_LAST_ARTIST))
+
+
+def test_short_lists_are_cut_before_they_merge_and_long_ones_are_whole(spark, data_dir, tables):
+    model = read_model_tables(spark, data_dir)
+    sizes = dict(zip(tables.users, [0, 3, 1000, 1001, 10**9]))
+    depths = spark.createDataFrame(sizes.items(), "user_id string, depth bigint")
+    depths = depths.join(model.users, "user_id").select("user_idx", "depth")
+    lists = top_tracks(Catalogue(model, block_bytes=150_000), depths)
+    assert_same_rows(
+        lists.select("user_id", "rank", "track_id", "score"),
+        [(user, *entry) for user, size in sizes.items() for entry in tables.best(user, size)],
+    )
+    assert "row_number(), 1000, Partial" in lists._jdf.queryExecution().toString()

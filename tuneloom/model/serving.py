@@ -9,7 +9,7 @@ from tuneloom.model.catalogue import Catalogue
 from tuneloom.model.ranking import top_tracks
 from tuneloom.operators.metadata import with_display_fields
 from tuneloom.operators.ordering import Numbered, spread
-from tuneloom.operators.popularity import popular_for_requests
+from tuneloom.operators.popularity import chart_score, popular_lists
 from tuneloom.operators.requests import DEFAULT_LIST_SIZE, open_places, with_excluded_items
 from tuneloom.workspace import materialize
 
@@ -95,12 +95,15 @@ def respond(catalogue: Catalogue, resolved: DataFrame) -> DataFrame:
 
 def respond_from_chart(chart: Numbered, requests: DataFrame) -> DataFrame:
     """Responses like those of `respond`, made of the most played tracks, for parsed requests."""
-    ranked = popular_for_requests(requests.withColumn("n", F.col("n_recommendations")), chart)
-    entries = F.sort_array(F.collect_list(F.struct("rank", "track_id", "score")))
+    requests = materialize(with_excluded_items(requests, chart.rows))
+    ranked = popular_lists(requests.withColumn("n", F.col("n_recommendations")), chart)
+    score = F.when(F.col("include_scores"), F.col("score")).alias("score")
+    entries = F.sort_array(F.collect_list(F.struct("rank", "track_id", score)))
     lists = ranked.groupBy("request_id").agg(entries.alias("recommendations"))
     return requests.join(lists.hint("merge"), "request_id", "left").select(
         "request_id",
         F.coalesce("user_id", F.lit(UNKNOWN_USER)).alias("user_id"),
+        "num_excluded",
         F.coalesce("recommendations", F.array()).alias("recommendations"),
         F.lit(POPULARITY_VERSION).alias("model_version"),
     )
@@ -123,15 +126,34 @@ def build_lists(catalogue: Catalogue, wanted: DataFrame) -> DataFrame:
     """Add `recommendations` to rows of `user_idx`, `size` and `left_out`, a track id or null."""
     reach = F.least(F.col("size").cast("bigint") + 1, F.lit(catalogue.size)).cast("int")
     depths = wanted.groupBy("user_idx").agg(F.max(reach).alias("depth"))
-    rankings = (
-        top_tracks(catalogue, depths)
-        .groupBy("user_idx")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "track_id", "score"))).alias("ranking"))
+    return _cut_lists(wanted, top_tracks(catalogue, depths), reach)
+
+
+def build_chart_lists(chart: Numbered, wanted: DataFrame) -> DataFrame:
+    """Add the `size` most played tracks to each row, as its `recommendations`."""
+    anyone, rank = F.lit(0).alias("user_idx"), (F.col("item_idx") + 1).alias("rank")
+    ranked = chart.rows.select(anyone, rank, "track_id", chart_score(rank).alias("score"))
+    unfiltered = wanted.select("*", anyone, F.lit(None).cast("string").alias("left_out"))
+    return _cut_lists(unfiltered, ranked, F.least("size", F.lit(chart.size)))
+
+
+def _cut_lists(wanted: DataFrame, ranked: DataFrame, reach: Column) -> DataFrame:
+    """Build each distinct list once, from the rows of a ranking down to its own `reach`.
+
+    So all cold starts with the same wishes share one list, and a long one enlarges no other.
+    """
+    shaped = wanted.withColumn("shape", F.struct("user_idx", "size", "left_out"))
+    entries = F.sort_array(F.collect_list(F.struct("rank", "track_id", "score")))
+    served = F.transform(F.slice(entries, 1, "shape.size"), lambda entry: entry.dropFields("rank"))
+    lists = (
+        shaped.select("shape", "user_idx", reach.alias("reach"))
+        .distinct()
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), "reach")))
+        .join(ranked.hint("merge"), ["user_idx", "rank"])
+        .where(~F.col("track_id").eqNullSafe(F.col("shape.left_out")))
+        .groupBy("shape")
+        .agg(served.alias("served"))
     )
-    allowed = F.filter("ranking", lambda entry: ~entry["track_id"].eqNullSafe(F.col("left_out")))
-    served = F.transform(F.slice(allowed, 1, F.col("size")), lambda entry: entry.dropFields("rank"))
-    return (
-        wanted.join(rankings.hint("shuffle_hash"), "user_idx")
-        .withColumn("ranking", F.slice("ranking", 1, reach))
-        .select(*wanted.columns, served.alias("recommendations"))
+    return shaped.join(lists.hint("merge"), "shape", "left").select(
+        *wanted.columns, F.coalesce("served", F.array()).alias("recommendations")
     )

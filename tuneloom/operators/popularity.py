@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.operators.ordering import Numbered, number_rows, spread
@@ -71,19 +71,26 @@ def popularity_ranks(play_counts: DataFrame, later_pairs: DataFrame) -> DataFram
     )
 
 
+def chart_score(rank: Column) -> Column:
+    """What stands in for a model's score: 1 at rank 1, falling by a tenth per rank."""
+    return (11 - rank) / 10
+
+
 def popular_for_requests(
     requests: DataFrame, chart: Numbered, page_size: int = PLACES_PER_PAGE
 ) -> DataFrame:
-    """The first `n` tracks of the chart that each request does not exclude.
+    """The first `n` tracks of the chart that each request does not exclude."""
+    lists = popular_lists(with_excluded_items(requests, chart.rows), chart, page_size)
+    return lists.select("request_id", "rank", "track_id", "plays", "score")
 
-    The stand-in `score` is 1 at rank 1 and falls by a tenth per rank.
-    """
+
+def popular_lists(
+    requests: DataFrame, chart: Numbered, page_size: int = PLACES_PER_PAGE
+) -> DataFrame:
+    """The same for requests that have their `excluded_items`, with all their columns."""
     last = F.least(F.col("n").cast("bigint") + F.col("num_excluded"), F.lit(chart.size)) - 1
-    pages = (
-        with_excluded_items(requests, chart.rows)
-        .where(last >= 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(page_size))))
-    )
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(page_size)))
+    pages = requests.where(last >= 0).withColumn("start", starts)
     start = F.col("start")
     page = F.sequence(start, F.least(start + page_size - 1, last))
     ranked_before = start - F.size(F.filter("excluded_items", lambda item_idx: item_idx < start))
@@ -93,11 +100,5 @@ def popular_for_requests(
         .withColumn("rank", (F.col("ranked_before") + F.col("nth") + 1).cast("int"))
         .where(F.col("rank") <= F.col("n"))
         .join(chart.rows, "item_idx", "left")
-        .select(
-            "request_id",
-            "rank",
-            "track_id",
-            F.col("play_count").alias("plays"),
-            ((11 - F.col("rank")) / 10).alias("score"),
-        )
+        .withColumns({"plays": F.col("play_count"), "score": chart_score(F.col("rank"))})
     )

@@ -99,7 +99,9 @@ def score_requests_with_fallback(spark: SparkSession, data_dir: str) -> DataFram
         listen_folder=f"{data_dir}/listens.parquet",
     )
     track_ids = F.col("recommendations.track_id").alias("track_ids")
-    return responses.select("request_id", "user_id", "model_version", track_ids)
+    scores = F.col("recommendations.score").alias("scores")
+    header = ("request_id", "user_id", "model_version", "num_excluded")
+    return responses.select(*header, track_ids, scores)
 
 
 def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

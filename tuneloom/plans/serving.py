@@ -14,6 +14,7 @@ from tuneloom.streaming.serving import (
     cache_table,
     read_rejections,
     read_responses,
+    read_served_tracks,
     start_feature_lookup,
 )
 from tuneloom.workspace import scratch_folder
@@ -23,7 +24,7 @@ def serve_requests_with_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request as a 'hit', a 'miss' or 'rejected', under a cache that listens invalidate."""
     work = scratch_folder(spark, "serving")
     handler = _handler(spark, data_dir, work, log_folder=f"{work}/log")
-    handler.start(*_both_streams(spark, data_dir), work, f"{work}/checkpoint").awaitTermination()
+    _serve_both_streams(handler, data_dir, work, f"{work}/checkpoint")
     answered = read_responses(spark, work).select(
         "request_id",
         F.when(F.col("cached"), "hit").otherwise("miss").alias("status"),
@@ -44,18 +45,14 @@ def serve_requests_skip_last_track(spark: SparkSession, data_dir: str) -> DataFr
     )
     requests = stream_table(spark, data_dir, "rec_requests")
     handler.start(requests, None, work, f"{work}/checkpoint").awaitTermination()
-    return (
-        read_responses(spark, work)
-        .select("*", F.posexplode("recommendations").alias("place", "entry"))
-        .select("request_id", (F.col("place") + 1).alias("rank"), "user_id", "entry.*", "cached")
-    )
+    return read_served_tracks(spark, work).drop("model_version")
 
 
 def stream_recommendation_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached lists that are left once misses have replaced them and listens deleted them."""
     work = scratch_folder(spark, "serving")
     handler = _handler(spark, data_dir, work)
-    handler.start(*_both_streams(spark, data_dir), None, f"{work}/checkpoint").awaitTermination()
+    _serve_both_streams(handler, data_dir, None, f"{work}/checkpoint")
     track_ids = F.col("recommendations.track_id").alias("track_ids")
     return handler.cache.read().select("user_id", track_ids, "computed_by", "created_at", "ttl")
 
@@ -73,6 +70,10 @@ def _handler(spark: SparkSession, data_dir: str, work: str, **options) -> Reques
     return RequestHandler(catalogue, cache_table(spark, f"{work}/cache"), **options)
 
 
-def _both_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    requests = stream_table(spark, data_dir, "rec_requests")
-    return requests, stream_table(spark, data_dir, "stream_records")
+def _serve_both_streams(
+    handler: RequestHandler, data_dir: str, output: str | None, checkpoint: str
+) -> None:
+    tables = ("rec_requests", "stream_records")
+    requests, records = (stream_table(handler.cache.spark, data_dir, name) for name in tables)
+    handler.start(requests, records, output, checkpoint).awaitTermination()
+    handler.finish(output, checkpoint)

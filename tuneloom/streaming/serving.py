@@ -1,20 +1,23 @@
 """Stream jobs that answer requests from a per-user cache and score only the misses.
 
 A micro-batch's actions are put on one timeline per user, which starts with the list that the cache
-table holds. So a request sees the listens and requests before it in its own batch, and the outcome
-is the same wherever the batches are cut, as long as the inputs land in time order.
+table holds. Requests and listens come by two streams, and either may lag. So an action waits until
+both streams have passed its instant, and the outcome is the same wherever the batches are cut, as
+long as each stream lands in time order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tuneloom.model.catalogue import Catalogue
-from tuneloom.model.serving import build_lists, resolve_users
+from tuneloom.model.releases import Release, Releases
+from tuneloom.model.serving import build_chart_lists, build_lists, resolve_users
 from tuneloom.operators.cache import (
     CACHE_LIFETIME_SECONDS,
     decide_requests,
@@ -24,13 +27,14 @@ from tuneloom.operators.cache import (
 )
 from tuneloom.operators.events import decode_records
 from tuneloom.operators.features import attach_features
+from tuneloom.operators.ordering import Numbered
 from tuneloom.operators.requests import parse_requests
 from tuneloom.sources.analytics_log import append_to_log
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.streaming.batches import Batch, read_appended, start_batches
 from tuneloom.workspace import in_parallel
 
-_LIST = "recommendations array<struct<track_id: string, score: double>>"
+_LIST = "recommendations array<struct<track_id: string, score: double>>, model_version string"
 CACHE_SCHEMA = (
     f"user_id string, {_LIST}, computed_by bigint, computed_at timestamp, created_at bigint, "
     "ttl bigint"
@@ -41,8 +45,15 @@ PROFILED_SCHEMA = (
     "request_id bigint, user_id string, has_profile boolean, last_track string, "
     "last_artist string, listen_count bigint, exclude_items array<string>"
 )
+_WAITING = (
+    "action string, user_id string, at bigint, request_id bigint, seq bigint, size int, "
+    "refresh boolean"
+)
 # On the timeline, a stored list is the refresh that once made it, with this in place of a size.
 _STORED = -1
+# The number of the release behind a list that no release made in this batch.
+_NO_RELEASE = -1
+_LIST_KEY = ["user_id", "size", "release"]
 
 
 def cache_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -54,18 +65,24 @@ def cache_table(spark: SparkSession, path: str) -> KeyedTable:
 class RequestHandler:
     """How requests are served.
 
+    `models` is one model, or releases of which a request gets the newest that was in service when
+    it came. While there is none, lists are the top of the `chart` and have no `model_version`.
+
     `size_field` names the request field that gives a list's length, and `allow_refresh` says
-    whether a request may bypass the cache. With `features`, a new list leaves out the user's last
-    track. With `log_folder`, each miss is logged for analytics.
+    whether a request may bypass the cache. With `features`, a model's list leaves out the user's
+    last track. With `log_folder`, each miss is logged for analytics. With `max_lag`, actions wait
+    for a silent stream only until the other is that many seconds past them.
     """
 
-    catalogue: Catalogue
+    models: Catalogue | Releases
     cache: KeyedTable
     size_field: str = "n_recommendations"
     allow_refresh: bool = True
     features: KeyedTable | None = None
     log_folder: str | None = None
     lifetime: int = CACHE_LIFETIME_SECONDS
+    chart: Numbered | None = None
+    max_lag: int | None = None
 
     def start(
         self,
@@ -85,40 +102,108 @@ class RequestHandler:
             actions = actions.withColumn("refresh", F.lit(False))
         if records is not None:
             actions = with_listen_actions(actions, decode_records(records))
-        return start_batches(actions, checkpoint, lambda batch: self._handle(batch, output), every)
-
-    def _handle(self, batch: Batch, output: str | None) -> None:
-        arrived = batch.keep(batch.rows)
-        actions = arrived.where(F.col("user_id") != "").drop("readable")
-        stored = self.cache.lookup(actions, batch.id).withColumn("size", F.lit(_STORED))
+        waiting = self._waiting(checkpoint)
+
+        def handle(batch: Batch) -> None:
+            arrived = batch.keep(batch.rows)
+            due, writes = arrived.drop("readable"), []
+            if records is not None:
+                due, changes = self._in_step(due, waiting.read(batch.id))
+                writes.append(lambda: waiting.upsert(changes, batch.id, delete=F.col("due")))
+            if output:
+                writes.append(lambda: _write_rejections(batch, arrived, output))
+            in_parallel(arrived.sparkSession, lambda: self._serve(batch, due, output), *writes)
+
+        return start_batches(actions, checkpoint, handle, every)
+
+    def finish(self, output: str | None, checkpoint: str) -> None:
+        """Act on everything that still waits, once the query has ended and no more will land."""
+        waiting = self._waiting(checkpoint)
+        batch = Batch(waiting.read(), -1, f"{waiting.last_commit_id()}-rest")
+        try:
+            if not (rest := batch.keep(batch.rows)).isEmpty():
+                self._serve(batch, rest.drop("action"), output)
+                waiting.upsert(rest, batch.id, delete=True)
+        finally:
+            batch.release()
+
+    def _waiting(self, checkpoint: str) -> KeyedTable:
+        return KeyedTable(self.cache.spark, f"{checkpoint}/waiting", ["action"], _WAITING)
+
+    def _in_step(self, arrived: DataFrame, waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The actions that both streams have passed, and those that begin or cease to wait."""
+        name = F.to_json(F.struct("request_id", "seq"))
+        known = arrived.withColumns({"action": name, "new": F.lit(True)}).unionByName(
+            waiting.withColumn("new", F.lit(False))
+        )
+        clocks = (F.max(F.when(F.isnotnull(key), F.col("at"))) for key in ("request_id", "seq"))
+        latest = [at for at in known.agg(*clocks).first() if at is not None]
+        passed = [min(latest)] if len(latest) == 2 else []
+        if self.max_lag is not None:
+            passed += [at - self.max_lag * 1_000_000 for at in latest]
+        known = known.withColumn("due", F.col("at") < max(passed) if passed else F.lit(False))
+        return known.where("due").select(arrived.columns), known.where("due != new")
+
+    def _serve(self, batch: Batch, due: DataFrame, output: str | None) -> None:
+        actions = due.where(F.col("user_id") != "")
+        stored = self.cache.lookup(actions, batch.id).withColumns(
+            {"size": F.lit(_STORED), "release": F.lit(_NO_RELEASE)}
+        )
         timeline = actions.unionByName(_as_refreshes(stored), allowMissingColumns=True)
         decisions = batch.keep(decide_requests(timeline, self.lifetime, batch.keep))
         answered = decisions.where(F.col("size") != _STORED)
         outcomes = _outcomes(decisions, actions)
 
-        served = answered if output else outcomes.where(~F.col("deleted"))
-        wanted = served.select("user_id", "source.size").where(F.col("size") != _STORED).distinct()
-        new_lists = self._compute_lists(batch, wanted)
-        lists = batch.keep(new_lists.union(stored.select(new_lists.columns)))
-
-        writes = [lambda: self._store(batch, _with_lists(outcomes, lists))]
+        lists = stored.select(*_LIST_KEY, "recommendations", "model_version")
+        release = F.lit(_NO_RELEASE)
+        first_miss, last_miss = answered.where("miss").agg(F.min("at"), F.max("at")).first()
+        if first_miss is not None:
+            releases = self._releases(first_miss, last_miss)
+            release = _release_number(releases)
+            served = answered if output or self.log_folder else outcomes.where(~F.col("deleted"))
+            wanted = served.select("user_id", "source.size", release.alias("release"))
+            wanted = wanted.where(F.col("size") != _STORED).distinct()
+            made = [self._model_lists(batch, wanted, *numbered) for numbered in enumerate(releases)]
+            if not releases or first_miss < releases[-1].since:
+                made.append(self._chart_lists(wanted))
+            lists = batch.keep(reduce(DataFrame.unionByName, [*made, lists]))
+
+        def with_lists(rows: DataFrame) -> DataFrame:
+            keyed = rows.withColumns({"size": F.col("source.size"), "release": release})
+            return keyed.join(lists, _LIST_KEY, "left")
+
+        writes = [lambda: self._store(batch, with_lists(outcomes))]
         if output:
-            writes.append(lambda: _write_responses(batch, _with_lists(answered, lists), output))
-            writes.append(lambda: _write_rejections(batch, arrived, output))
-        if self.log_folder:
-            entries = request_log_entries(answered, self.catalogue.size)
-            writes.append(lambda: append_to_log(entries, self.log_folder, batch.id))
-        in_parallel(arrived.sparkSession, *writes)
-
-    def _compute_lists(self, batch: Batch, wanted: DataFrame) -> DataFrame:
+            writes.append(lambda: _write_responses(batch, with_lists(answered), output))
+        if self.log_folder and first_miss is not None:
+            misses = with_lists(answered).withColumn("size", F.size("recommendations"))
+            entries = request_log_entries(misses)
+            writes.append(lambda: append_to_log(batch.keep(entries), self.log_folder, batch.id))
+        in_parallel(due.sparkSession, *writes)
+
+    def _releases(self, first: int, last: int) -> list[Release]:
+        if isinstance(self.models, Catalogue):
+            return [Release(first, self.models)]
+        return self.models.between(first, last)
+
+    def _model_lists(
+        self, batch: Batch, wanted: DataFrame, number: int, release: Release
+    ) -> DataFrame:
+        wanted, model = wanted.where(F.col("release") == number), release.catalogue.model
         if self.features is None:
             wanted = wanted.withColumn("left_out", F.lit(None).cast("string"))
         else:
             profiles = self.features.lookup(wanted)
             last_tracks = profiles.select("user_id", F.col("last_track").alias("left_out"))
             wanted = wanted.join(last_tracks, "user_id", "left")
-        resolved = batch.keep(resolve_users(wanted, self.catalogue.model.users))
-        return build_lists(self.catalogue, resolved).select("user_id", "size", "recommendations")
+        lists = build_lists(release.catalogue, batch.keep(resolve_users(wanted, model.users)))
+        return _versioned(lists, model.version)
+
+    def _chart_lists(self, wanted: DataFrame) -> DataFrame:
+        if self.chart is None:
+            raise LookupError("No model is in service, and there is no chart to fall back on.")
+        unserved = wanted.where(F.col("release") == _NO_RELEASE)
+        return _versioned(build_chart_lists(self.chart, unserved), None)
 
     def _store(self, batch: Batch, outcomes: DataFrame) -> None:
         computed_at = F.timestamp_micros("source.at")
@@ -155,6 +240,14 @@ def read_responses(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, f"{output}/responses", RESPONSE_SCHEMA)
 
 
+def read_served_tracks(spark: SparkSession, output: str) -> DataFrame:
+    """The same answers with one row per request and `rank`."""
+    entries = F.posexplode("recommendations").alias("place", "entry")
+    rank = (F.col("place") + 1).alias("rank")
+    served = read_responses(spark, output).select("*", entries)
+    return served.select("request_id", rank, "user_id", "entry.*", "cached", "model_version")
+
+
 def read_rejections(spark: SparkSession, output: str) -> DataFrame:
     """The requests that a `RequestHandler` has refused, with the reason."""
     return read_appended(spark, f"{output}/rejected", REJECTION_SCHEMA)
@@ -183,8 +276,17 @@ def _outcomes(decisions: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def _with_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
-    return rows.withColumn("size", F.col("source.size")).join(lists, ["user_id", "size"], "left")
+def _release_number(releases: list[Release]) -> Column:
+    """The place among `releases`, which are newest first, of the one that makes a row's list."""
+    number = F.when(F.col("source.size") == _STORED, _NO_RELEASE)
+    for place, release in enumerate(releases):
+        number = number.when(F.col("source.at") >= release.since, place)
+    return number.otherwise(_NO_RELEASE)
+
+
+def _versioned(lists: DataFrame, version: str | None) -> DataFrame:
+    named = F.lit(version).cast("string").alias("model_version")
+    return lists.select(*_LIST_KEY, "recommendations", named)
 
 
 def _write_responses(batch: Batch, answered: DataFrame, output: str) -> None:
@@ -194,6 +296,7 @@ def _write_responses(batch: Batch, answered: DataFrame, output: str) -> None:
         (~F.col("miss")).alias("cached"),
         F.col("source.request_id").alias("computed_by"),
         "recommendations",
+        "model_version",
     )
     batch.append(responses, f"{output}/responses")
 
