@@ -1,9 +1,14 @@
 """Stream jobs give one result however their input is cut into batches, also across a replay."""
 
+import base64
 import gzip
 import json
 import os
+import shutil
+from collections import Counter
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,16 +20,19 @@ from pyspark.sql import functions as F
 
 from tests.support import handlers
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_object, second
+from tests.support.tables import read_object, second, typed
 from tuneloom.model.catalogue import Catalogue
-from tuneloom.model.store import read_model_tables
+from tuneloom.model.releases import Releases, publish_release
+from tuneloom.model.store import read_model_tables, save_model
 from tuneloom.operators.events import decode_records
+from tuneloom.operators.popularity import build_chart
 from tuneloom.plans import events_sql, features_sql, ingestion_sql, inputs, serving_sql
 from tuneloom.sources.analytics_log import read_log
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.tables import SCHEMAS, stream_folder
-from tuneloom.streaming import events, features, monitoring, playlists, polls, serving
+from tuneloom.streaming import events, features, lists, monitoring, playlists, polls, serving
 from tuneloom.streaming.batches import read_appended
+from tuneloom.workspace import small_frame
 
 ARRIVAL = {
     "stream_records": "arrived_at",
@@ -59,12 +67,13 @@ def replay(spark, tables, tmp_path):
         (tmp_path / name).mkdir(exist_ok=True)
         return stream_folder(spark, str(tmp_path / name), name)
 
-    def run(start, *arguments, **options):
+    def run(start, *arguments, listens_ahead=timedelta(), **options):
         checkpoint = str(tmp_path / "checkpoint")
         for half, keep in enumerate((pc.less, pc.greater_equal)):
             for name, column in ARRIVAL.items():
                 (tmp_path / name).mkdir(exist_ok=True)
-                landing = tables.arrow[name].filter(keep(pc.field(column), cut))
+                own_cut = cut + listens_ahead if name == "stream_records" else cut
+                landing = tables.arrow[name].filter(keep(pc.field(column), own_cut))
                 pq.write_table(landing, tmp_path / name / f"{half}.parquet")
             if half:
                 forget_last_commit(checkpoint)
@@ -103,7 +112,7 @@ def test_a_running_job_takes_many_small_batches_and_compacts_its_table(spark, ta
     for number, rows in enumerate(np.array_split(np.arange(len(in_order)), 8)):
         pq.write_table(in_order.take(rows), landing / f"{number}.parquet")
         os.utime(landing / f"{number}.parquet", (number + 1, number + 1))
-    table = KeyedTable(spark, str(path), ["user_id"], SCHEMAS["user_features"], snapshot_every=3)
+    table = KeyedTable(spark, str(path), ["user_id"], SCHEMAS["user_features"], compact_every=3)
     table.replace(spark.createDataFrame(tables.arrow["user_features"]))
 
     records = stream_folder(spark, str(landing), "stream_records", files_per_batch=1)
@@ -233,19 +242,22 @@ def test_feature_lookup(spark, data_dir, tables, replay):
     assert_like_sql(profiled, tables, serving_sql.ATTACH_USER_FEATURES)
 
 
-def test_serving(spark, data_dir, tables, replay):
+@pytest.mark.parametrize("lead", [-20, 20], ids=["listens lag", "requests lag"])
+def test_serving(spark, data_dir, tables, replay, tmp_path, lead):
     cache, log = serving.cache_table(spark, f"{replay.output}/cache"), f"{replay.output}/log"
     catalogue = Catalogue(read_model_tables(spark, data_dir))
     handler = serving.RequestHandler(catalogue, cache, log_folder=log)
     streams = replay.stream("rec_requests"), replay.stream("stream_records")
-    replay.run(handler.start, *streams, replay.output)
+    replay.run(handler.start, *streams, replay.output, listens_ahead=timedelta(days=lead))
+    for _ in range(2):
+        handler.finish(replay.output, str(tmp_path / "checkpoint"))
 
     def listed(entry):
         return entry["by"], [best[1:] for best in tables.best(entry["user"], entry["size"])]
 
     served, remaining = handlers.serve(tables.requests, tables.events)
     assert_same_rows(
-        serving.read_responses(spark, replay.output).drop("user_id", "cached"),
+        serving.read_responses(spark, replay.output).drop("user_id", "cached", "model_version"),
         [(request_id, *listed(entry)) for request_id, entry in served.items()],
     )
     assert_same_rows(
@@ -267,3 +279,104 @@ def test_playlist_files_are_counted_once(spark, data_dir, tables, tmp_path):
         playlists.start_track_statistics(landing, table, checkpoint).awaitTermination()
     statistics = playlists.read_track_statistics(table)
     assert_like_sql(statistics, tables, ingestion_sql.INCREMENTAL_PLAYLIST_COUNTS)
+
+
+def land(spark, folder, name, rows):
+    """Add rows to a landing folder, and return that folder as a stream."""
+    small_frame(spark, rows, SCHEMAS[name]).write.parquet(str(folder / name), "append")
+    return stream_folder(spark, str(folder / name), name)
+
+
+def at(seconds):
+    return datetime.fromtimestamp(seconds, UTC)
+
+
+def requests_at(seconds, *users):
+    payloads = (json.dumps({"user_id": user, "n_recommendations": 2}) for user in users)
+    return [
+        {"request_id": seconds + number, "received_at": at(seconds), "payload": payload}
+        for number, payload in enumerate(payloads)
+    ]
+
+
+def test_logged_values_keep_their_spelling(spark, tmp_path):
+    stamps = '"event_type":"listen","processed_at":5}'
+    odd = f'"user_id": 5.0, "big": {"1" * 41}, "far": 1e400, "half": "\\ud83c"'
+    nested = '"a": {"event_type": [1.0, "\\",}"]}'
+    logged = {
+        f"{{{odd}}}": f"{{{odd},{stamps}",
+        " {\r\n} ": f"{{{stamps}",
+        f'{{"event_typ\\u0065": {{"x": [1, 2]}},{nested},\n"processed_at": null}}': (
+            f"{{{nested},{stamps}"
+        ),
+    }
+    sent = [base64.b64encode(text.encode()).decode() for text in logged]
+    rows = [{"seq": n, "delivered_at": at(5), "data_b64": data} for n, data in enumerate(sent)]
+    log, *others = (str(tmp_path / name) for name in ("log", "errors", "checkpoint"))
+    records = land(spark, tmp_path, "stream_records", rows)
+    events.start_log_delivery(records, log, *others, every=None).awaitTermination()
+    written = b"".join(gzip.decompress(path.read_bytes()) for path in Path(log).rglob("*.gz"))
+    assert sorted(written.decode().splitlines()) == sorted(logged.values())
+    assert_same_rows(read_log(spark, log).select("user_id", "event_type"), [(None, "listen")] * 3)
+
+
+def test_serving_follows_releases_and_scores_only_misses(spark, data_dir, tmp_path, monkeypatch):
+    models, output, checkpoint = (str(tmp_path / name) for name in ("models", "out", "checkpoint"))
+    chart = build_chart(spark.sql("VALUES ('hit', 9), ('b', 1), ('a', 1) t(track_id, play_count)"))
+    releases, cache = Releases(spark, models), serving.cache_table(spark, f"{output}/cache")
+    handler = serving.RequestHandler(releases, cache, chart=chart)
+
+    def serve(seconds, *users):
+        requests = land(spark, tmp_path, "rec_requests", requests_at(seconds, *users))
+        handler.start(requests, None, output, checkpoint).awaitTermination()
+
+    publish_release(spark, models, "never saved", at(0))
+    serve(10, "early")
+    save_model(replace(read_model_tables(spark, data_dir), version="good"), models)
+    publish_release(spark, models, "good", at(20))
+    publish_release(spark, models, "never saved", at(25))
+    serve(30, "early", "late")
+    monkeypatch.delattr(Catalogue, "scan")
+    serve(40, "late")
+
+    served = serving.read_served_tracks(spark, output)
+    assert_same_rows(
+        served.where("rank = 2").select("request_id", "cached", "model_version"),
+        [(10, False, None), (30, True, None), (31, False, "good"), (40, True, "good")],
+    )
+    first_list = served.where("request_id = 10").select("track_id", "score")
+    assert_same_rows(first_list, [("hit", 1.0), ("a", 0.9)])
+    assert list(releases.failures) == ["never saved"]
+
+
+def test_requests_wait_for_a_silent_stream_only_so_long(spark, data_dir, tmp_path):
+    output, catalogue = str(tmp_path / "out"), Catalogue(read_model_tables(spark, data_dir))
+    cache = serving.cache_table(spark, f"{output}/cache")
+    handler = serving.RequestHandler(catalogue, cache, max_lag=60)
+    rows = [row for seconds in (0, 50, 100) for row in requests_at(seconds, "someone")]
+    requests = land(spark, tmp_path, "rec_requests", rows)
+    records = land(spark, tmp_path, "stream_records", [])
+    handler.start(requests, records, output, str(tmp_path / "checkpoint")).awaitTermination()
+    assert_same_rows(serving.read_responses(spark, output).select("request_id"), [(0,)])
+
+
+def test_invalidated_lists_are_made_anew(spark, data_dir, tables, replay, tmp_path):
+    table, records = inputs.working_features(spark, data_dir), replay.stream("stream_records")
+    catalogue = Catalogue(read_model_tables(spark, data_dir))
+    keeper = lists.ListKeeper(catalogue, table, lists.list_table(spark, str(tmp_path / "lists")))
+    keeper.seed()
+    replay.run(features.start_user_histories, records, table, f"{replay.output}/log", replay.output)
+    written, checkpoint = Path(replay.output) / "invalidations", str(tmp_path / "second job")
+    keeper.start(str(written), checkpoint).awaitTermination()
+    forget_last_commit(checkpoint)
+    shutil.copytree(min(written.iterdir()), written / "delivered again")
+    keeper.start(str(written), checkpoint).awaitTermination()
+
+    counts = Counter(typed(record["event"], "user_id", str) for record in tables.events)
+    histories = {row["user_id"]: row["recent_tracks"] for row in handlers.extend_histories(tables)}
+    expected = []
+    for user in tables.users:
+        entries = histories.get(user) or []
+        recent = {entry["track_id" if isinstance(entry, dict) else 0] for entry in entries}
+        expected.append((user, tables.best(user, 10, recent), counts[user]))
+    assert_same_rows(keeper.lists.read().drop("last_seq"), expected)

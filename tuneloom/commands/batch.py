@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tuneloom.jobs import analytics, crawl, ingest, maintain, prepare, retrain, score, train
 from tuneloom.model.network import Architecture
+from tuneloom.model.releases import publish_release
 from tuneloom.model.settings import DEFAULT_SETTINGS, TrainingSettings
 from tuneloom.model.store import load_model
 from tuneloom.operators.events import decode_records, normalize_events
@@ -53,6 +54,8 @@ def train_model(
     negatives: int = DEFAULT_SETTINGS.negatives,
     patience: int = DEFAULT_SETTINGS.patience,
     test_share: float = DEFAULT_SETTINGS.test_share,
+    shards: int = DEFAULT_SETTINGS.shards,
+    steps_per_sync: int = DEFAULT_SETTINGS.steps_per_sync,
     syncs_per_epoch: int = DEFAULT_SETTINGS.syncs_per_epoch,
     seed: int = DEFAULT_SETTINGS.seed,
 ) -> None:
@@ -67,6 +70,8 @@ def train_model(
         negatives=negatives,
         patience=patience,
         test_share=test_share,
+        shards=shards,
+        steps_per_sync=steps_per_sync,
         syncs_per_epoch=syncs_per_epoch,
         seed=seed,
     )
@@ -91,6 +96,12 @@ def evaluate_model(
     Recommender.load(spark, model).evaluate(history, later, sampled).show()
 
 
+def release_model(spark: SparkSession, models: str, version: str) -> None:
+    """Put a saved version into service, or roll back to it; running serving jobs follow."""
+    load_model(spark, f"{models}/{version}")
+    publish_release(spark, models, version)
+
+
 def retrain_and_publish(
     spark: SparkSession, landing: str, history: str, root: str, date: str | None = None
 ) -> None:
@@ -145,10 +156,11 @@ def publish_analytics(
 
 
 def run_sql(spark: SparkSession, root: str, statement: str, database: str = "analytics") -> int:
-    """Run a statement over the analytics tables, and print where its result is or why it failed."""
+    """Run a statement over the analytics and crawled tables; print its result folder or its error."""
     tables = AnalyticsDatabase(spark, database, root)
     for name in ANALYTICS_TABLES:
         tables.declare(name)
+    crawl.declare_crawled_tables(crawl.definitions_table(spark, f"{root}/definitions"), tables)
     result = tables.run(statement, f"{root}/results")
     print(result.state, result.reason or result.location or "")
     return int(result.state != "SUCCEEDED")

@@ -1,38 +1,62 @@
-"""Commands that run a stream job over the Parquet files that land in a folder."""
+"""Commands that run a stream job over the Parquet files that land in a folder.
+
+With `files_per_batch`, a backlog is worked off in batches of that many files; none is dropped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 from tuneloom.model.catalogue import Catalogue
-from tuneloom.model.store import load_model
-from tuneloom.sources.tables import stream_folder
-from tuneloom.streaming import events, features, monitoring, playlists, polls, serving
+from tuneloom.model.releases import Releases
+from tuneloom.model.store import is_complete, load_model
+from tuneloom.operators.popularity import build_chart
+from tuneloom.operators.ratings import count_plays
+from tuneloom.sources import files
+from tuneloom.sources.tables import read_folder, stream_folder
+from tuneloom.streaming import events, features, lists, monitoring, playlists, polls, serving
 
 
 def stream_features(
-    spark: SparkSession, records: str, table: str, output: str, checkpoint: str, every: str = ""
+    spark: SparkSession,
+    records: str,
+    table: str,
+    output: str,
+    checkpoint: str,
+    every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
     """Keep each user's last track, listen count and expiry current."""
-    stream = stream_folder(spark, records, "stream_records")
+    stream = stream_folder(spark, records, "stream_records", files_per_batch)
     target = features.feature_table(spark, table)
     features.start_user_features(stream, target, output, checkpoint, every).awaitTermination()
 
 
 def stream_histories(
-    spark: SparkSession, records: str, table: str, output: str, checkpoint: str, every: str = ""
+    spark: SparkSession,
+    records: str,
+    table: str,
+    output: str,
+    checkpoint: str,
+    every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
     """Keep each user's recent listens current, and forward all events to `<output>/log`."""
-    stream = stream_folder(spark, records, "stream_records")
+    stream = stream_folder(spark, records, "stream_records", files_per_batch)
     target, log = features.feature_table(spark, table), f"{output}/log"
     features.start_user_histories(stream, target, log, output, checkpoint, every).awaitTermination()
 
 
 def stream_play_counts(
-    spark: SparkSession, records: str, table: str, checkpoint: str, every: str = ""
+    spark: SparkSession,
+    records: str,
+    table: str,
+    checkpoint: str,
+    every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
     """Add live listens to the stored play counts."""
-    stream = stream_folder(spark, records, "stream_records")
+    stream = stream_folder(spark, records, "stream_records", files_per_batch)
     target = features.play_count_table(spark, table)
     features.start_play_counts(stream, target, checkpoint, every).awaitTermination()
 
@@ -44,9 +68,10 @@ def stream_log(
     errors: str,
     checkpoint: str,
     every: str = events.LOG_DELIVERY_INTERVAL,
+    files_per_batch: int = 0,
 ) -> None:
     """Deliver listen events to the analytics log."""
-    stream = stream_folder(spark, records, "stream_records")
+    stream = stream_folder(spark, records, "stream_records", files_per_batch)
     events.start_log_delivery(stream, log, errors, checkpoint, every).awaitTermination()
 
 
@@ -57,27 +82,39 @@ def publish_polls(
     checkpoint: str,
     once: bool = False,
     every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
     """Write polled listens as keyed JSON records; with --once, each only the first time."""
     start = polls.start_publishing_once if once else polls.start_publishing
-    stream = stream_folder(spark, answers, "poll_responses")
+    stream = stream_folder(spark, answers, "poll_responses", files_per_batch)
     start(stream, output, checkpoint, every).awaitTermination()
 
 
 def stream_polls(
-    spark: SparkSession, answers: str, records: str, checkpoint: str, every: str = ""
+    spark: SparkSession,
+    answers: str,
+    records: str,
+    checkpoint: str,
+    every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
     """Put each polled listen once on the listen-event stream that the other stream jobs read."""
-    stream = stream_folder(spark, answers, "poll_responses")
+    stream = stream_folder(spark, answers, "poll_responses", files_per_batch)
     polls.start_feeding_stream(stream, records, checkpoint, every).awaitTermination()
 
 
 def stream_playlists(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, every: str = ""
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
     """Merge newly landed playlist files into the track statistics."""
     target = playlists.track_tally_table(spark, table)
-    playlists.start_track_statistics(landing, target, checkpoint, every).awaitTermination()
+    query = playlists.start_track_statistics(landing, target, checkpoint, every, files_per_batch)
+    query.awaitTermination()
 
 
 def stream_alerts(
@@ -88,19 +125,41 @@ def stream_alerts(
     checkpoint: str,
     logs: str | None = None,
     every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
     """Raise alerts for unreadable input, for delivery lag and, with --logs, for failed runs."""
     points = monitoring.measure_health(
-        stream_folder(spark, records, "stream_records"),
-        stream_folder(spark, requests, "rec_requests"),
+        stream_folder(spark, records, "stream_records", files_per_batch),
+        stream_folder(spark, requests, "rec_requests", files_per_batch),
     )
     if logs:
-        log_lines = stream_folder(spark, logs, "training_logs")
+        log_lines = stream_folder(spark, logs, "training_logs", files_per_batch)
         points = points.unionByName(monitoring.measure_job_failures(log_lines))
     alerts = monitoring.alert_table(spark, table)
     monitoring.start_alerts(points, alerts, checkpoint, every).awaitTermination()
 
 
+def refresh_lists(
+    spark: SparkSession,
+    model: str,
+    feature_table: str,
+    invalidations: str,
+    table: str,
+    checkpoint: str,
+    every: str = "",
+    files_per_batch: int = 0,
+) -> None:
+    """Store a list for every model user, and renew those that the history job invalidates."""
+    keeper = lists.ListKeeper(
+        Catalogue(load_model(spark, model)),
+        features.feature_table(spark, feature_table),
+        lists.list_table(spark, table),
+    )
+    if not files.exists(spark, checkpoint):
+        keeper.seed()
+    keeper.start(invalidations, checkpoint, every, files_per_batch).awaitTermination()
+
+
 def serve_requests(
     spark: SparkSession,
     model: str,
@@ -109,17 +168,33 @@ def serve_requests(
     checkpoint: str,
     records: str | None = None,
     feature_table: str | None = None,
+    listens: str | None = None,
     size_field: str = "n_recommendations",
+    no_refresh: bool = False,
+    max_lag: int = 0,
+    final: bool = False,
     every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
-    """Answer a request stream from a cache, which the listens in --records invalidate."""
+    """Answer a request stream from a cache, with one model or the releases below a model root.
+
+    With --listens, their most played tracks stand in while no release loads. Events in --records
+    invalidate the cache; requests wait for them, up to --max-lag seconds or until a --final run.
+    """
+    plays = count_plays(read_folder(spark, listens, "listens")) if listens else None
+    is_one_model = is_complete(spark, model)
     handler = serving.RequestHandler(
-        Catalogue(load_model(spark, model)),
+        Catalogue(load_model(spark, model)) if is_one_model else Releases(spark, model),
         serving.cache_table(spark, f"{output}/cache"),
         size_field=size_field,
+        allow_refresh=not no_refresh,
         features=features.feature_table(spark, feature_table) if feature_table else None,
         log_folder=f"{output}/log",
+        chart=build_chart(plays) if listens else None,
+        max_lag=max_lag or None,
     )
-    listens = stream_folder(spark, records, "stream_records") if records else None
-    stream = stream_folder(spark, requests, "rec_requests")
-    handler.start(stream, listens, output, checkpoint, every).awaitTermination()
+    live = stream_folder(spark, records, "stream_records", files_per_batch) if records else None
+    stream = stream_folder(spark, requests, "rec_requests", files_per_batch)
+    handler.start(stream, live, output, checkpoint, every).awaitTermination()
+    if final:
+        handler.finish(output, checkpoint)

@@ -10,7 +10,7 @@ from tuneloom.operators.features import recent_listens
 from tuneloom.operators.ratings import with_ratings
 from tuneloom.plans import inputs
 from tuneloom.sources.tables import overwrite_parquet, read_table, stream_folder, stream_table
-from tuneloom.streaming import features, polls
+from tuneloom.streaming import features, lists, polls
 from tuneloom.streaming.batches import read_appended
 from tuneloom.workspace import scratch_folder
 
@@ -32,6 +32,22 @@ def stream_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("last_listened", "ttl")
 
 
+def refresh_invalidated_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model user's ten best tracks outside their recent ones, kept fresh as they listen.
+
+    The history job writes which users' lists are stale, and a second job scores only those again.
+    """
+    table, work = inputs.working_features(spark, data_dir), scratch_folder(spark, "stream")
+    catalogue = inputs.recommender(spark, data_dir).catalogue
+    keeper = lists.ListKeeper(catalogue, table, lists.list_table(spark, f"{work}/lists"))
+    keeper.seed()
+    records = stream_table(spark, data_dir, "stream_records")
+    query = features.start_user_histories(records, table, f"{work}/log", work, f"{work}/producer")
+    query.awaitTermination()
+    keeper.start(f"{work}/invalidations", f"{work}/consumer").awaitTermination()
+    return keeper.lists.read().select("user_id", F.inline("recommendations"), "invalidations")
+
+
 def stream_polls_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the polled listens have gone, once each, through the event stream."""
     table, work = inputs.working_features(spark, data_dir), scratch_folder(spark, "stream")

@@ -64,12 +64,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _share_parsing(stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name), path, name)
 
 
-def stream_folder(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in `path`, oldest first, with the schema of the named table."""
+def stream_folder(spark: SparkSession, path: str, name: str, files_per_batch: int = 0) -> DataFrame:
+    """The Parquet files that land in `path`, with the schema of the named table."""
+    return stream_files(spark, path, SCHEMAS[name], files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+    """Landing Parquet files, oldest first. Beyond a bound other than 0, they wait their turn."""
     apply_defaults(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

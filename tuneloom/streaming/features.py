@@ -35,12 +35,13 @@ CHANGE_SCHEMA = (
     "seq bigint, user_id string, change_type string, old_last_track string, "
     "old_listen_count bigint, new_last_track string, new_listen_count bigint"
 )
+INVALIDATION_SCHEMA = "user_id string, stale_at timestamp, events bigint, last_seq bigint"
 _EVENT_TIME_FEATURES = (
     "user_id string, last_track string, last_listened bigint, listen_count bigint, "
     "duplicates bigint"
 )
 _PLAY_COUNTS = "user_id string, track_id string, play_count bigint, stream_plays bigint"
-_UNUSED_FIELDS = ("data_b64", "shard_key", "track_name", "album_name", "duration_ms", "source")
+_UNUSED_FIELDS = ("shard_key", "track_name", "album_name", "duration_ms", "source")
 
 
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -69,7 +70,7 @@ def start_user_features(
     """Upsert each user's last track, listen count and expiry; count each batch in `reports/`."""
 
     def handle(batch: Batch) -> None:
-        decoded = batch.keep(decode_records(batch.rows).drop("event", *_UNUSED_FIELDS))
+        decoded = batch.keep(decode_records(batch.rows).drop("data_b64", "event", *_UNUSED_FIELDS))
         events = normalize_events(decoded)
         table.upsert(apply_listens(table.lookup(events, batch.id), events), batch.id)
         batch.report(decoded, record_counts(), f"{output}/reports")
@@ -87,18 +88,27 @@ def start_user_histories(
 ) -> StreamingQuery:
     """Upsert each user's recent listens, and forward every readable event to the analytics log.
 
-    `invalidations/` gets each user whose cached list is stale, with the time of their last event.
+    `invalidations/` gets each user whose list is stale, with their number of events and the time
+    and `seq` of the last. It is written after the table, so its reader finds the new history.
     """
 
     def handle(batch: Batch) -> None:
         decoded = batch.keep(decode_records(batch.rows).drop(*_UNUSED_FIELDS))
         events = decoded.where(F.col("user_id") != "")
         histories = extend_histories(table.lookup(events, batch.id), events)
-        stale = events.groupBy("user_id").agg(F.max("arrived_at").alias("stale_at"))
+        stale = events.groupBy("user_id").agg(
+            F.max("arrived_at").alias("stale_at"),
+            F.count("*").alias("events"),
+            F.max("seq").alias("last_seq"),
+        )
+
+        def update() -> None:
+            table.upsert(histories, batch.id)
+            batch.append(stale, f"{output}/invalidations")
+
         in_parallel(
             decoded.sparkSession,
-            lambda: table.upsert(histories, batch.id),
-            lambda: batch.append(stale, f"{output}/invalidations"),
+            update,
             lambda: append_to_log(listen_log_entries(decoded), log_folder, batch.id),
         )
         batch.report(decoded, record_counts(), f"{output}/reports")

@@ -24,7 +24,11 @@ def track_tally_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_track_statistics(
-    landing: str, table: KeyedTable, checkpoint: str, every: str | None = None
+    landing: str,
+    table: KeyedTable,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_batch: int = 0,
 ) -> StreamingQuery:
     """Merge in the files `<landing>/<folder>/<delivery>/*.json` that no earlier run has read.
 
@@ -44,7 +48,8 @@ def start_track_statistics(
         added = batch.keep(tallies.withColumn("last_delivery", F.col("first_delivery")))
         table.upsert(_merge(added.unionByName(table.lookup(added, batch.id))), batch.id)
 
-    return start_batches(stream_playlist_files(table.spark, landing), checkpoint, handle, every)
+    landed = stream_playlist_files(table.spark, landing, files_per_batch)
+    return start_batches(landed, checkpoint, handle, every)
 
 
 def read_track_statistics(table: KeyedTable) -> DataFrame:
