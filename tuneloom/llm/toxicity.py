@@ -9,8 +9,9 @@ negative, so padding an insult with harmless text cannot hide it, and a long tex
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from tuneloom.sources import files
 from tuneloom.workspace import materialize
 
 THRESHOLD = 0.3
-# A word counts as itself, and as its first four and five bytes, which its inflections share.
-_STEM_BYTES = (None, 4, 5)
+# A word counts as itself, and as its first four to eight bytes, which its inflections share.
+_STEM_BYTES = range(4, 9)
 # One imagined empty example has this label, so a model without examples rejects nothing.
 _PRIOR = 0.1
 _SIEVE_BITS = 20
@@ -47,7 +48,7 @@ class ToxicityTraining:
 
     max_examples: int = 50_000
     max_features: int = 4096
-    sparsity: float = 0.5
+    sparsity: float = 1.0
     fairness: float = 1.0
     counterfactuals: int = 3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -127,29 +128,41 @@ def drop_toxic(
     return documents.where(model.score(F.col("text")) < threshold)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The feature hashes of each text, with repeats, and their offsets."""
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the text and the hash of every occurrence."""
     words = split_plain_words(texts)
-    kinds = [words.hashes(size) + number for number, size in enumerate(_STEM_BYTES)]
-    return np.stack(kinds, axis=1).reshape(-1), words.offsets * len(kinds)
+    text = owners(words.offsets)
+    yield text, words.hashes()
+    for word, hashes in map(words.stems, _STEM_BYTES):
+        yield text[word], hashes
 
 
-def _known_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sets(found: Iterable[tuple[np.ndarray, np.ndarray]], texts: int) -> tuple[np.ndarray, ...]:
+    """The distinct values that were found in each text, and their offsets."""
+    text, values = map(np.concatenate, zip(*found))
+    offsets = offsets_of(np.bincount(text, minlength=texts))
+    return distinct_per_list(values[np.argsort(text, kind="stable")], offsets)
+
+
+def _known_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, ...]:
     """Which of the sorted `known` features each text has, and their offsets."""
-    hashes, offsets = _features(texts)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[known >> (64 - _SIEVE_BITS)] = True
-    places = np.flatnonzero(sieve.take((hashes >> (64 - _SIEVE_BITS)).view(np.int64)))
-    numbers = np.searchsorted(known[:-1], hashes[places])
-    found = known[numbers] == hashes[places]
-    return distinct_per_list(numbers[found], np.searchsorted(places[found], offsets))
+
+    def look_up(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.flatnonzero(sieve.take((hashes >> (64 - _SIEVE_BITS)).view(np.int64)))
+        numbers = np.searchsorted(known[:-1], hashes[places])
+        found = known[numbers] == hashes[places]
+        return text[places[found]], numbers[found]
+
+    return _sets(starmap(look_up, _features(texts)), len(texts))
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     """The features that are most frequent in toxic examples by a chi-squared test, best first."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        hashes, offsets = distinct_per_list(*_features(batch["text"]))
+        hashes, offsets = _sets(_features(batch["text"]), len(batch))
         toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))
         order = np.argsort(hashes)
         starts = np.flatnonzero(changes(hashes[order]))

@@ -55,12 +55,9 @@ class Words(NamedTuple):
     # Where each text begins in `data`, in which every text is followed by a space.
     text_starts: np.ndarray
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first few bytes. Reads eight bytes at a time."""
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        sizes = self.ends - self.starts
-        if first_bytes:
-            sizes = np.minimum(sizes, first_bytes)
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. Reads eight bytes at a time."""
+        octets, sizes = self._octets(), self.ends - self.starts
         hashes = octets[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]
         hashes += sizes.view(np.uint64) * GOLDEN
         if len(long := np.flatnonzero(sizes > 8)):
@@ -72,6 +69,15 @@ class Words(NamedTuple):
             hashes[long] += np.add.reduceat(rest, offsets_of(counts)[:-1])
         return scramble(hashes)
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have `size` bytes or more, and a hash of those first bytes. At most eight."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= size)
+        first = self._octets()[self.starts[long_enough]] & _LOW_BYTES[size]
+        return long_enough, scramble(first * GOLDEN + size)
+
+    def _octets(self) -> np.ndarray:
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+
 
 def split_words(texts: pa.Array | pa.ChunkedArray, byte_map: bytes | None = None) -> Words:
     """Split at white space, after mapping the bytes by a `bytes.translate` table. Null is empty."""
