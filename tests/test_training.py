@@ -175,7 +175,8 @@ def test_the_size_of_the_cluster_changes_no_loss(spark, planted_listens, tmp_pat
 
 
 def test_64_shards_learn_the_tastes(spark, planted_listens, tmp_path):
-    settings = replace(QUICK, shards=64, batch_size=16, epochs=8)
+    """A shard has under 400 samples here, so it takes smaller batches and more epochs."""
+    settings = replace(QUICK, shards=64, batch_size=8, epochs=10)
     run = fit(rate_and_split(planted_listens), settings, str(tmp_path), "wide")
     assert run.best["hr_10"] > max(0.6, 3 * run.popularity_hr_10)
 
