@@ -137,7 +137,8 @@ def test_statements_report_success_or_the_reason_of_failure(spark, tmp_path):
 
 def test_ad_hoc_statements_see_all_tables(spark, data_dir, tables):
     recommended = {track for user in tables.users for _, track, _ in tables.best(user, 5)}
-    novelty, curve, known, albums = sorted(analytics.ad_hoc_analytics_sql(spark, data_dir).collect())
+    outcomes = analytics.ad_hoc_analytics_sql(spark, data_dir)
+    novelty, curve, known, albums = sorted(outcomes.collect())
     assert (novelty.state, novelty.result_rows) == ("SUCCEEDED", len(recommended))
     assert curve.state == "SUCCEEDED" and curve.result_rows > 0
     assert (known.state, albums.state) == ("SUCCEEDED", "FAILED") and "`album`" in albums.reason

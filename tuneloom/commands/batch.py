@@ -156,7 +156,7 @@ def publish_analytics(
 
 
 def run_sql(spark: SparkSession, root: str, statement: str, database: str = "analytics") -> int:
-    """Run a statement over the analytics and crawled tables; print its result folder or its error."""
+    """Run a statement over the analytics and crawled tables; print its result folder or error."""
     tables = AnalyticsDatabase(spark, database, root)
     for name in ANALYTICS_TABLES:
         tables.declare(name)

@@ -46,8 +46,8 @@ def training_shards(samples: DataFrame, settings: TrainingSettings) -> Shards:
     """Shards for training on stored samples.
 
     Averaging shards does not add up their steps, so each needs enough batches per epoch to carry a
-    weight several times as far as its random start. Small inputs therefore use few shards. Of very many,
-    only the square root run side by side, so that more data brings more steps as well as more tasks.
+    weight several times as far as its random start. Small inputs therefore use few shards. Of
+    very many, only the square root run side by side, so more data brings more steps and more tasks.
     """
     if settings.shards:
         return Shards(samples, min_samples=1, abreast=lambda _: settings.shards)

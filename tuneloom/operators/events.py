@@ -82,7 +82,7 @@ def record_counts() -> list[Column]:
 
 
 def listen_log_entries(decoded: DataFrame) -> DataFrame:
-    """Every readable event, stamped for the analytics log. Its other fields stay as they were sent."""
+    """Every readable event, stamped for the analytics log. Other fields stay as sent."""
     second = F.unix_seconds("delivered_at")
     stamps = {"event_type": F.lit(LISTEN_EVENT_TYPE), "processed_at": second}
     line = with_members_set(F.unbase64("data_b64").cast("string"), F.col("event"), stamps)

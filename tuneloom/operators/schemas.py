@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tuneloom.functions.evaluation import evaluated_once
 from tuneloom.functions.json_fields import with_json_object
 
 ARRAY_STEP = "[]"

@@ -46,7 +46,11 @@ class ListKeeper:
         self.lists.replace(self._with_lists(users, self.features.read()))
 
     def start(
-        self, invalidations: str, checkpoint: str, every: str | None = None, files_per_batch: int = 0
+        self,
+        invalidations: str,
+        checkpoint: str,
+        every: str | None = None,
+        files_per_batch: int = 0,
     ) -> StreamingQuery:
         """Make the lists of the users named in a folder of invalidations anew.
 
