@@ -1,4 +1,4 @@
-"""The sample corpus, for Spark and for DuckDB."""
+"""The sample corpus for Spark and for DuckDB, and settings that suit tiny inputs."""
 
 import os
 from pathlib import Path
@@ -6,8 +6,27 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tests.support.sessions import configured
 from tuneloom.llm.tables import SCHEMAS
 
+# On a few hundred rows, compiling each stage and starting its tasks would take most of the time.
+FOR_TINY_INPUTS = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+}
+
+
+@pytest.fixture(autouse=True)
+def settings_by_input(request):
+    """Tests on the sample corpus keep the production settings."""
+    if "spark" not in request.fixturenames or "corpus_dir" in request.fixturenames:
+        yield
+        return
+    with configured(request.getfixturevalue("spark"), FOR_TINY_INPUTS):
+        yield
+
 
 @pytest.fixture(scope="session")
 def corpus_dir():

@@ -55,7 +55,8 @@ def test_personal_data(spark, corpus_dir, texts):
 def test_just_the_documents_that_quote_an_item_are_contaminated(spark, corpus_dir, corpus_sql):
     quoting = corpus_sql(
         r"""SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(
-            regexp_replace(d.text, '\s+', ' ', 'g'), regexp_replace(b.text, '\s+', ' ', 'g')[:150])"""
+            regexp_replace(d.text, '\s+', ' ', 'g'),
+            regexp_replace(b.text, '\s+', ' ', 'g')[:150])"""
     )
     found = queries.benchmark_contamination(spark, corpus_dir).where("contaminated")
     found, quoting = {row.doc_id for row in found.collect()}, set(quoting["doc_id"].to_pylist())

@@ -14,7 +14,7 @@ from tuneloom.llm.warc_records import decode_records
 from tuneloom.workspace import materialize, small_frame
 
 LARGE, SMALL = "é" * 500, "e" * 999
-# Each page with the record type and the reference that it must come back with.
+# Each page with the record type and the `refers_to` that it must come back with.
 PAGES = [
     *((page_id, "http://a.example/", LARGE, "revisit", 90) for page_id in range(60)),
     (None, None, LARGE, "revisit", 90),

@@ -108,8 +108,9 @@ def train_toxicity_model(
 
     ranked = _telling_features(examples, settings.max_features)
     features = np.sort(ranked)
-    encoded = _encode(examples, features, settings).toArrow().sort_by("order")
-    weights, bias = _fit(encoded, np.searchsorted(features, ranked), settings)
+    # The bound is applied once more, since many different texts could share a labelled id.
+    encoded = _encode(examples, features, settings).orderBy("order").limit(settings.max_examples)
+    weights, bias = _fit(encoded.toArrow(), np.searchsorted(features, ranked), settings)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
