@@ -4,10 +4,9 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import by_seniority, documents, odd_rows
-from tests.support.compare import assert_same_rows, records
+from tests.support.compare import assert_same_rows
 from tuneloom.llm.line_dedup import remove_repeated_lines
 from tuneloom.llm.suffix_array import rank_suffixes, suffix_array
 from tuneloom.llm.words import SPACES
@@ -40,18 +39,11 @@ def test_the_suffix_array_is_sorted_and_has_exact_common_prefixes(spark):
     draw = random.Random(3)
     sequences = [[draw.randrange(2) for _ in range(draw.randrange(1, 15))] for _ in range(30)]
     sequences += [[1] * 15, [1] * 8, sequences[0]]
-    symbols = spark.createDataFrame(
-        [
-            (row, position, symbol, len(sequence), len(sequence) - position)
-            for row, sequence in enumerate(sequences)
-            for position, symbol in enumerate(sequence)
-        ],
-        "row bigint, position int, symbol bigint, length int, remaining int",
-    )
-    entries = suffix_array(rank_suffixes(symbols), F.max(F.array("row", "position")).alias("at"))
+    rows = spark.createDataFrame(enumerate(sequences), "sequence bigint, symbols array<bigint>")
+    entries = suffix_array(rank_suffixes(rows)).orderBy("index")
     found = [
-        (tuple(sequences[entry["at"][0]][entry["at"][1] :]), entry["lcp"], entry["next_lcp"])
-        for entry in records(entries.orderBy("index"))
+        (tuple(sequences[sequence][position:]), *lcps)
+        for sequence, position, *lcps in entries.select("earliest.*", "lcp", "next_lcp").collect()
     ]
     ordered = sorted({tuple(sequence[i:]) for sequence in sequences for i in range(len(sequence))})
     lcp = [0, *map(shared, ordered, ordered[1:]), 0]

@@ -8,15 +8,18 @@ between the two tells how far it goes.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tuneloom.llm.arrays import offsets_of, owners, ranges
 from tuneloom.llm.blocks import BLOCK_BYTES, Blocks, seniority, store_blocks
 from tuneloom.llm.groups import with_group_values
-from tuneloom.llm.suffix_array import rank_suffixes, suffix_array
+from tuneloom.llm.suffix_array import SUFFIX_KEY, in_rising_order, rank_suffixes, suffix_array
 from tuneloom.llm.tasks import Columns
 from tuneloom.llm.words import SPACES, text_or_empty
 from tuneloom.operators.ordering import slice_count, with_preceding
@@ -24,6 +27,7 @@ from tuneloom.workspace import materialize
 
 # One line alone, such as a heading or a closing brace, is often repeated for good reason.
 MIN_LINES = 2
+_SPACES = SPACES.encode()
 _CLEANED = (
     "doc_id bigint, text string, n_lines bigint, n_removed bigint, "
     "runs array<struct<start: int, end: int, source_id: bigint, source_start: int>>"
@@ -43,38 +47,37 @@ def remove_repeated_lines(
     the deleted `runs`. Each has its line numbers from 0, with an exclusive end, and the `source_id`
     and `source_start` of its original. A run goes as far as it agrees with that original.
 
-    A null text is empty, and bytes that are not UTF-8 become U+FFFD. A null `doc_id` comes last,
-    and rows with the same id are in input order, so a repeated row loses its lines to the first.
+    A null text is empty. A null `doc_id` comes last, and rows with the same id are in input order,
+    so a repeated row loses its lines to the first.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
-    texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    blocks = store_blocks(texts, block_bytes)
-    suffixes = rank_suffixes(_line_ids(blocks, min_lines))
-    entries = suffix_array(suffixes, F.min(seniority("position")).alias("earliest"))
-    runs = _later_copies(suffixes, _originals(entries, min_lines))
-    return blocks.visit(_delete, _CLEANED, runs).drop("block")
-
-
-def _line_ids(blocks: Blocks, min_lines: int) -> DataFrame:
-    """The sequences to index. No repeat crosses a line that occurs once, so these part them."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
-    numbered = F.posexplode(F.array_remove(trimmed, "")).alias("position", "line")
-    digest = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit("low"), "line")}
-    lines = blocks.rows.select("block", "row", "doc_id", numbered).withColumns(digest)
-    lines = materialize(lines.drop("line"))
-    repeated = lines.groupBy(*digest).count().where("count > 1")
-    ids = materialize(repeated.select(*digest, F.monotonically_increasing_id().alias("symbol")))
-
+    blocks = store_blocks(documents.select("doc_id", text_or_empty().alias("text")), block_bytes)
+    occurrences = materialize(_line_id_sequences(blocks, min_lines))
+    # Each distinct sequence is indexed once, under a number that tells which came first.
+    distinct = occurrences.groupBy("symbols").agg(F.min(seniority("start")).alias("first"))
+    sequences = in_rising_order(distinct, ["first"], "sequence")
+    suffixes = rank_suffixes(sequences)
+    matches = _matches(sequences, suffixes, _originals(suffix_array(suffixes), min_lines))
+    mail = occurrences.join(materialize(matches), "symbols").drop("symbols")
+    return blocks.visit(_delete, _CLEANED, mail).drop("block")
+
+
+def _line_id_sequences(blocks: Blocks, min_lines: int) -> DataFrame:
+    """Each row's `symbols` from a `start` on. Unique lines part them, as no repeat crosses one."""
+    schema = "row bigint, doc_id bigint, position int, digest binary"
+    lines = materialize(blocks.visit(_digests, schema))
+    repeated = lines.groupBy("digest").count().where("count > 1")
+    ids = materialize(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
     gaps = F.col("position") - F.row_number().over(Window.partitionBy("row").orderBy("position"))
-    sequence = Window.partitionBy("row", "gaps")
+    symbols = F.sort_array(F.collect_list(F.struct("position", "symbol")))["symbol"]
     return (
-        lines.join(ids, list(digest))
+        lines.join(ids, "digest")
         .withColumn("gaps", gaps)
-        .withColumn("length", F.count("*").over(sequence))
-        .withColumn("remaining", F.max("position").over(sequence) - F.col("position") + 1)
-        .where(F.col("length") >= min_lines)
-        .drop("gaps", *digest)
+        .groupBy("row", "gaps", "block", "doc_id")
+        .agg(F.min("position").alias("start"), symbols.alias("symbols"))
+        .where(F.size("symbols") >= min_lines)
+        .drop("gaps")
     )
 
 
@@ -96,7 +99,7 @@ def _originals(entries: DataFrame, min_lines: int) -> DataFrame:
     offset = F.col("index") - F.col("centre.index")
     inward = F.when(offset > 0, F.col("lcp")).when(offset < 0, F.col("next_lcp"))
     outward = centred.select(
-        "ranks",
+        *SUFFIX_KEY,
         F.col("centre.earliest").alias("original"),
         F.struct("interval", (offset > 0).alias("after")).alias("side"),
         F.abs(offset).alias("distance"),
@@ -110,43 +113,68 @@ def _originals(entries: DataFrame, min_lines: int) -> DataFrame:
         maxima={"negated": -F.col("inward")},
     )
     shared = F.least("inward", -F.col("negated"))
-    return materialize(passed.select("ranks", "original", shared.alias("shared")))
-
-
-def _later_copies(suffixes: DataFrame, originals: DataFrame) -> DataFrame:
-    """The runs to delete, but for those that lie inside one that starts further up."""
-    copies = (
-        suffixes.join(originals, "ranks")
-        .where("row != original.row OR position != original.position")
-        .select(
-            "block",
-            "row",
-            F.col("position").alias("start"),
-            (F.col("position") + F.col("shared")).alias("end"),
-            F.col("original.doc_id").alias("source_id"),
-            F.col("original.position").alias("source_start"),
-        )
+    return materialize(passed.select(*SUFFIX_KEY, "original", shared.alias("shared")))
+
+
+def _matches(sequences: DataFrame, suffixes: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each sequence's `symbols`, where the run at each of its places first occurs."""
+    match = F.struct(
+        "position",
+        "shared",
+        "first.row",
+        "first.doc_id",
+        (F.col("first.start") + F.col("original.position")).alias("line"),
+    )
+    sources = sequences.select(F.col("sequence").alias("source"), "first")
+    return (
+        suffixes.join(originals, SUFFIX_KEY)
+        .join(sources, F.col("source") == F.col("original.sequence"))
+        .groupBy("sequence")
+        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        .join(sequences, "sequence")
+        .select("symbols", "matches")
     )
-    above = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    reached = copies.withColumn("reached", F.coalesce(F.max("end").over(above), F.lit(0)))
-    return reached.where(F.col("end") > F.col("reached")).drop("reached")
 
 
-def _delete(documents: pa.Table, runs: pa.Table) -> Columns:
+def _lines(documents: pa.Table) -> Iterator[tuple[int, list[bytes]]]:
+    texts = documents["text"].cast(pa.binary()).to_pylist()
+    return zip(documents["row"].to_pylist(), (text.split(b"\n") for text in texts))
+
+
+def _digests(documents: pa.Table) -> Columns:
+    counts, digests = [], []
+    for _, lines in _lines(documents):
+        filled = [trimmed for line in lines if (trimmed := line.strip(_SPACES))]
+        counts.append(len(filled))
+        digests += [hashlib.blake2b(line, digest_size=16).digest() for line in filled]
+    owner = owners(offsets_of(counts))
+    named = {name: documents[name].take(owner) for name in ("row", "doc_id")}
+    return named | {"position": ranges(0, counts), "digest": digests}
+
+
+def _delete(documents: pa.Table, sequences: pa.Table) -> Columns:
+    """Delete every run that is not the original itself. One inside an earlier run is not listed."""
     runs_of = defaultdict(list)
-    for run in runs.sort_by("start").to_pylist():
-        runs_of[run.pop("row")].append(run)
+    for sequence in sequences.sort_by("start").to_pylist():
+        runs = runs_of[sequence["row"]]
+        for match in sequence["matches"]:
+            start = sequence["start"] + match["position"]
+            end = start + match["shared"]
+            is_copy = (match["row"], match["line"]) != (sequence["row"], start)
+            if is_copy and (not runs or end > runs[-1][1]):
+                runs.append((start, end, match["doc_id"], match["line"]))
 
     columns = defaultdict(list)
-    for row, text in zip(documents["row"].to_pylist(), documents["text"].to_pylist()):
-        gone = {line for run in runs_of[row] for line in range(run["start"], run["end"])}
+    for row, lines in _lines(documents):
+        gone = {line for start, end, *_ in runs_of[row] for line in range(start, end)}
         kept, counted = [], 0
-        for line in text.split("\n"):
-            counted += bool(line.strip(SPACES))
+        for line in lines:
+            counted += bool(line.strip(_SPACES))
             if counted - 1 not in gone:
                 kept.append(line)
-        columns["text"].append("\n".join(kept))
+        columns["text"].append(b"\n".join(kept))
         columns["n_lines"].append(counted)
         columns["n_removed"].append(len(gone))
         columns["runs"].append(runs_of[row])
-    return {"doc_id": documents["doc_id"], **columns}
+    texts = pa.array(columns["text"], pa.binary()).view(pa.string())
+    return columns | {"doc_id": documents["doc_id"], "text": texts}

@@ -10,105 +10,100 @@ from pyspark.sql import functions as F
 from tuneloom.operators.ordering import number_rows
 from tuneloom.workspace import materialize
 
+# The columns that equal suffixes share, and no others.
+SUFFIX_KEY = ["remaining", "name"]
 # What follows the end of a sequence. It sorts before every symbol and every rank.
 _END = -1
 
 
-def rank_suffixes(symbols: DataFrame) -> DataFrame:
-    """Add `ranks`, an array by which the suffixes sort and which equal suffixes share.
+def in_rising_order(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Store distinct rows with a number that rises along `order`, in steps of any size."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
 
-    `symbols` has a row for each place of each sequence: `row` and `position`, a `symbol` that is
-    not negative, the sequence's `length`, and how many symbols are `remaining` from this one on.
-    A `row` may hold several sequences. Other columns are passed on.
+
+def rank_suffixes(sequences: DataFrame) -> DataFrame:
+    """One row per suffix of each `sequence`, a number, with its `symbols`, which are not negative.
+
+    Columns: `sequence`, `position`, how many symbols are `remaining`, the `ranks` by which suffixes
+    sort, and the last of those as `name`.
 
     Entry k of `ranks` orders the suffixes by their first 2^k symbols. It is the rank of the pair of
     entries k - 1 here and 2^(k - 1) places on. A suffix takes no more entries once it is covered
     whole, and a sequence leaves the loop with its first suffix.
     """
-    state = materialize(symbols.withColumns({"rank": F.col("symbol"), "ranks": F.array("symbol")}))
-    longest = state.agg(F.max("length")).first()[0] or 0
+    places = F.posexplode("symbols").alias("position", "rank")
+    state = sequences.select("sequence", F.size("symbols").alias("length"), places).withColumns(
+        {"remaining": F.col("length") - F.col("position"), "ranks": F.array("rank")}
+    )
+    longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
     finished, covered = [], 1
     while covered <= longest:
         finished.append(state.where(F.col("length") < covered))
         state = materialize(_double(state.where(F.col("length") >= covered), covered))
         covered *= 2
-    ranked = reduce(DataFrame.unionByName, finished, state).drop("symbol", "rank", "length")
-    return materialize(ranked.hint("rebalance", "row"))
+    ranked = reduce(DataFrame.unionByName, finished, state).drop("rank", "length")
+    return materialize(ranked.withColumn("name", F.element_at("ranks", -1)).hint("rebalance"))
 
 
-def suffix_array(suffixes: DataFrame, *aggregates: Column) -> DataFrame:
+def suffix_array(suffixes: DataFrame) -> DataFrame:
     """One row per distinct suffix of `rank_suffixes`, so that a million copies make one entry.
 
-    Columns: `ranks`, `remaining`, the `aggregates` over its occurrences, its `index` in sorted
+    Columns: `SUFFIX_KEY`, the `earliest` sequence and position that has it, its `index` in sorted
     order, and `lcp` and `next_lcp`, the symbols that it shares with the entries before and after.
     """
-    distinct = suffixes.groupBy("ranks", "remaining").agg(
-        F.min(F.struct("row", "position")).alias("example"), *aggregates
-    )
-    entries = number_rows(distinct, ["ranks"], "index").rows
-    earlier = entries.select((F.col("index") + 1).alias("index"), F.col("example").alias("left"))
-    pairs = earlier.join(entries.select("index", F.col("example").alias("right")), "index")
-    shared = _common_prefixes(pairs, suffixes)
+    distinct = suffixes.groupBy("ranks", *SUFFIX_KEY).agg(F.min(_place()).alias("earliest"))
+    entries = number_rows(materialize(distinct), ["ranks"], "index").rows
+    left = entries.select((F.col("index") + 1).alias("index"), *_as_side("left", F.col("earliest")))
+    right = entries.select("index", *_as_side("right", F.col("earliest")))
+    shared = _common_prefixes(left.join(right, "index"), suffixes)
     following = shared.select((F.col("index") - 1).alias("index"), F.col("lcp").alias("next_lcp"))
-    joined = entries.drop("example").join(shared, "index", "left").join(following, "index", "left")
+    joined = entries.drop("ranks").join(shared, "index", "left").join(following, "index", "left")
     return materialize(joined.fillna(0, ["lcp", "next_lcp"]))
 
 
 def _double(state: DataFrame, covered: int) -> DataFrame:
-    ahead = F.lead("rank", covered).over(Window.partitionBy("row").orderBy("position"))
-    paired = state.withColumn("ahead", F.when(F.col("remaining") > covered, ahead).otherwise(_END))
-    # Ranks need to rise, not to be dense, so a range sort gives them without any counting.
-    names = (
-        paired.select("rank", "ahead")
-        .distinct()
-        .repartitionByRange("rank", "ahead")
-        .sortWithinPartitions("rank", "ahead")
-        .withColumn("doubled", F.monotonically_increasing_id())
-    )
+    ahead = F.lead("rank", covered, _END).over(Window.partitionBy("sequence").orderBy("position"))
+    paired, pair = state.withColumn("ahead", ahead), ["rank", "ahead"]
     grown = F.when(F.col("remaining") >= covered, F.array_append("ranks", F.col("doubled")))
     return (
-        paired.join(materialize(names), ["rank", "ahead"])
+        paired.join(in_rising_order(paired.select(pair).distinct(), pair, "doubled"), pair)
         .withColumns({"rank": F.col("doubled"), "ranks": F.coalesce(grown, "ranks")})
         .drop("ahead", "doubled")
     )
 
 
 def _common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """`index` and `lcp` of pairs of different suffixes, `left` and `right`.
+    """`index` and `lcp` of pairs of different suffixes, a left and a right side.
 
     Suffixes that agree in k entries share 2^(k - 1) symbols and not twice as many. Both skip those
     and are compared again, so each step finds one binary digit of the answer.
     """
-
-    def known_as(side: str) -> DataFrame:
-        return suffixes.select(
-            F.struct("row", "position").alias(side),
-            F.col("ranks").alias(f"{side}_ranks"),
-            F.col("remaining").alias(f"{side}_remaining"),
-        )
-
-    def skipped(side: str) -> Column:
-        return F.col(side).withField("position", F.col(f"{side}.position") + step).alias(side)
-
     equal = F.zip_with("left_ranks", "right_ranks", lambda left, right: left.eqNullSafe(right))
     agreeing = F.array_position(F.array_append(equal, False), False) - 1
     step = F.col("step")
-    ended = (step <= 1) | (step >= F.least("left_remaining", "right_remaining"))
+    advanced = {
+        "lcp": F.col("lcp") + step,
+        "ended": (step <= 1) | (step >= F.least("left_remaining", "right_remaining")),
+        "left": F.col("left").withField("position", F.col("left.position") + step),
+        "right": F.col("right").withField("position", F.col("right.position") + step),
+    }
 
     pairs, finished = pairs.withColumn("lcp", F.lit(0)), []
-    while not finished or not pairs.isEmpty():
-        compared = materialize(
-            pairs.join(known_as("left"), "left")
-            .join(known_as("right"), "right")
-            .withColumn("step", F.pow(2, agreeing - 1).cast("int"))
-            .select(
-                "index",
-                skipped("left"),
-                skipped("right"),
-                (F.col("lcp") + step).alias("lcp"),
-                ended.alias("ended"),
-            )
-        )
+    while True:
+        stepped = pairs.withColumn("step", F.pow(2, agreeing - 1).cast("int"))
+        compared = materialize(stepped.withColumns(advanced).select("index", *advanced))
         finished.append(compared.where("ended").select("index", "lcp"))
-        pairs = compared.where("NOT ended")
-    return reduce(DataFrame.union, finished)
+        if (pairs := compared.where("NOT ended")).isEmpty():
+            return reduce(DataFrame.union, finished)
+        for side in ("left", "right"):
+            pairs = pairs.join(suffixes.select(_as_side(side, _place())), side)
+
+
+def _place() -> Column:
+    return F.struct("sequence", "position")
+
+
+def _as_side(side: str, place: Column) -> list[Column]:
+    described = (F.col(name).alias(f"{side}_{name}") for name in ("ranks", "remaining"))
+    return [place.alias(side), *described]
