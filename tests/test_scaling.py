@@ -24,7 +24,9 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
-DOES_NOT_SCALE = ("CartesianProduct", "Broadcast", "BatchEvalPython", "SinglePartition")
+DOES_NOT_SCALE = ("CartesianProduct", "Broadcast", "BatchEvalPython")
+# Only the partial results of an aggregate, one row per task, may meet in a single partition.
+ALL_ROWS_IN_ONE_TASK = r"SinglePartition.*\n(?!.*(functions=\[partial_|LocalLimit))"
 
 
 @pytest.fixture
@@ -54,12 +56,32 @@ def largest_share(rows):
         "request_features_as_of",
         "tracks_by_last_artist",
         "learning_rate_schedule",
+        "etl_listens_to_training_set",
+        "training_samples",
+        "train_one_epoch",
+        "held_out_ranks",
+        "approx_top_recommendations",
+        "score_requests_with_fallback",
+        "stream_user_features",
+        "serve_requests_skip_last_track",
+        "daily_analytics_report",
     ],
 )
-def test_no_step_needs_a_table_to_be_small(spark, data_dir, plan_of, name):
+def test_no_step_needs_a_table_to_be_small(spark, data_dir, monkeypatch, name):
+    """Every frame that a query stores or caches on its way is written, so its plan is seen too."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+
+    def planned_writer(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(planned_writer))
     with configured(spark, AS_IF_LARGE):
-        plan = plan_of(QUERIES[name](spark, data_dir))
-    assert [step for step in DOES_NOT_SCALE if step in plan] == []
+        planned_writer(QUERIES[name](spark, data_dir))
+    for plan in plans:
+        assert [step for step in DOES_NOT_SCALE if step in plan] == []
+        assert not re.search(ALL_ROWS_IN_ONE_TASK, plan)
 
 
 def test_keys_are_filtered_and_pruned_at_the_scan(spark, data_dir, plan_of):
