@@ -3,7 +3,9 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -34,7 +36,7 @@ def test_query_matches_sql(spark, corpus_dir, corpus_sql, name):
     assert_same_rows(result, expected)
 
 
-def test_line_dedup(spark, corpus_dir, texts):
+def test_repeated_lines(spark, corpus_dir, texts):
     expected = [
         (doc_id, lines, removed, max([0, *(run[1] - run[0] for run in runs)]), sha256(kept), runs)
         for doc_id, kept, lines, removed, runs in test_line_dedup.brute_force(texts.items(), 2)
@@ -63,13 +65,15 @@ def test_just_the_documents_that_quote_an_item_are_contaminated(spark, corpus_di
     assert quoting and quoting <= found and len(found) <= 1.1 * len(quoting)
 
 
-def test_toxicity_on_held_out_labels(spark, corpus_dir, corpus_sql, texts):
-    scored = {row["doc_id"]: row for row in records(queries.toxicity_scores(spark, corpus_dir))}
-    assert scored.keys() == texts.keys()
+def test_toxicity_on_held_out_labels(spark, corpus_dir):
+    """Only the largest sample has enough toxic examples to meet most insults more than once."""
+    folder = Path(corpus_dir).with_name("sf0.1")
+    scored = {row["doc_id"]: row for row in records(queries.toxicity_scores(spark, str(folder)))}
+    assert len(scored) == pq.read_metadata(folder / "documents.parquet").num_rows
     assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in scored.items())
     outcomes = Counter(
         (label["toxic"], scored[label["doc_id"]]["predicted"])
-        for label in corpus_sql("FROM labels").to_pylist()
+        for label in pq.read_table(folder / "labels.parquet").to_pylist()
         if scored[label["doc_id"]]["held_out"]
     )
     assert outcomes[1, 1] >= 3 * (outcomes[1, 0] + outcomes[0, 1])
