@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.support import by_seniority, documents, edited, odd_rows, prose, words
 from tests.support.compare import assert_same_rows
+from tuneloom.llm import tiles
 from tuneloom.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -91,6 +92,24 @@ def test_every_link_between_different_texts_is_found_once(spark):
     assert_same_rows(similar_pairs(documents(spark, corpus()), SMALL_TASKS), expected)
 
 
+def test_a_flood_of_near_copies_is_settled_in_linear_work(spark, monkeypatch):
+    """Every third copy is edited too much to link, but shares most signatures with the others."""
+    text, draw, seats = prose("flood", 104), random.Random(5), []
+    edits = [draw.sample(range(4, 100, 5), 4 if n % 3 == 0 else 1) for n in range(600)]
+    rows = [(n, edited(text, *places, 1000 + n)) for n, places in enumerate(edits)]
+    merge = tiles._merge_labels
+
+    def counted(seated, *others):
+        seats.append(seated.count())
+        return merge(seated, *others)
+
+    monkeypatch.setattr(tiles, "_merge_labels", counted)
+    found = find_near_duplicates(documents(spark, rows), SMALL_TASKS)
+    expected = [(n, n if n % 3 == 0 else 1) for n, _ in rows]
+    assert_same_rows(found.select("doc_id", "component_id"), expected)
+    assert sum(seats) < 5 * len(rows)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose("group", 90)
     rows = [(4, text), (2, edited(text, 5)), (2, edited(text, 5)), (None, text), (7, None), (8, "")]

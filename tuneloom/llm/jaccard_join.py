@@ -142,10 +142,10 @@ def _sets(blocks: Blocks, copies: DataFrame, similarity: Similarity) -> DataFram
         for place in np.flatnonzero((sizes > 0) & scheme.similar(shareable, sizes)):
             own = slice(offsets[place], offsets[place + 1])
             if len(signatures := scheme.signatures(shingles[own], counts[own])):
-                shared = shingles[own][counts[own] > 1].view(np.int64)
+                shared = counts[own] > 1
                 columns["signatures"][place] = signatures.view(np.int64)
-                columns["shareable"][place] = shared.tobytes()
-                columns["home"][place] = shared[0]
+                columns["shareable"][place] = shingles[own][shared].tobytes()
+                columns["home"][place] = _home(shingles[own][shared], counts[own][shared])
         signed = {name: columns[name] for name in ("signatures", "shareable", "home")}
         return {"row": documents["row"], "size": sizes, **signed}
 
@@ -154,6 +154,12 @@ def _sets(blocks: Blocks, copies: DataFrame, similarity: Similarity) -> DataFram
     return materialize(originals.visit(sign, schema, answers).drop("block"))
 
 
+def _home(shingles: np.ndarray, counts: np.ndarray) -> int:
+    """The least shingle of about median frequency, which is neither boilerplate nor an edit."""
+    median = int(np.sort(counts)[len(counts) // 2])
+    return shingles.view(np.int64)[(median / 2 <= counts) & (counts <= median * 2.0)][0]
+
+
 def _shingles(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted set of each text, and their offsets. A short text is padded to one shingle."""
     words = split_words(texts, _LOWER_CASE)

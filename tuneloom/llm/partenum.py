@@ -20,9 +20,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import Column
 
 from tuneloom.llm.arrays import scramble
 
+Numbers = np.ndarray | Column
 _PARTS = 3
 _SUBSETS = np.array(list(combinations(range(_PARTS), _PARTS - 1)))
 # These keep the few features of a tiny set from all falling in one part.
@@ -35,7 +37,7 @@ class PartEnum:
 
     threshold: Fraction
 
-    def similar(self, shared: np.ndarray | int, union: np.ndarray | int) -> np.ndarray | bool:
+    def similar(self, shared: Numbers, union: Numbers) -> Numbers:
         """Whether an intersection and a union of these sizes reach the threshold."""
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 

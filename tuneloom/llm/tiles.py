@@ -6,7 +6,7 @@ candidates and their exact overlaps as matrix products, so a set is shipped once
 many signatures and partners it has there.
 
 All functions take `sets`: `row`, `size`, `signatures`, the packed features that other sets may have
-too as `shareable`, and the least of these as `home`.
+too as `shareable`, and a MinHash of these as `home`.
 """
 
 from __future__ import annotations
@@ -33,14 +33,14 @@ _MATRIX_COLUMNS = 4096
 
 def all_links(sets: DataFrame, scheme: PartEnum, cell_features: int) -> DataFrame:
     """`left`, `right`, `intersection` and `union` of every similar pair of rows, once."""
-    members = _cells(sets, cell_features).select("row", "cell", F.col("row").alias("label"))
+    members = _cells(sets, cell_features).withColumns({"label": F.col("row"), "weight": F.lit(0)})
 
     def links(tile: pa.Table) -> Columns:
         left, right, shared, union = _verify(tile, scheme)
         rows = tile["row"].to_numpy()
         return {"left": rows[left], "right": rows[right], "intersection": shared, "union": union}
 
-    seats = _seat_at_home(members).unionByName(_seat_across(members, sets))
+    seats = _seat_at_home(members).unionByName(_seat_across(members, sets, scheme))
     schema = "left bigint, right bigint, intersection bigint, union bigint"
     return map_groups(spread(seats.join(sets, "row"), "tile").groupBy("tile"), links, schema)
 
@@ -49,8 +49,8 @@ def components(sets: DataFrame, scheme: PartEnum, cell_features: int) -> DataFra
     """`row` and `component` of each set. A component's name is one of its rows, or its complement.
 
     The cells are settled first. Where a home fills many of them, its most typical set visits each,
-    so a flood of near copies becomes one label in linear time. Across cells, only sets that still
-    have different labels are compared.
+    and these leaders then meet one another. So a flood of near copies becomes one label in linear
+    time. Across cells, only sets that still have different labels are compared.
     """
     # The least label of a tile prevails, so a leader's is negative.
     leading = F.col("row") == F.col("leader")
@@ -61,12 +61,24 @@ def components(sets: DataFrame, scheme: PartEnum, cell_features: int) -> DataFra
     guests = guests.union(tours.select("row", "label", _cell()))
     near = _merge_labels(_seat_at_home(guests), sets, scheme)
 
-    members = cells.join(near, "label", "left")
-    members = materialize(members.select("row", "cell", F.coalesce("root", "label").alias("label")))
-    roots = connected_components(_merge_labels(_seat_across(members, sets), sets, scheme))
-    return members.join(roots.withColumnRenamed("node", "label"), "label", "left").select(
-        "row", F.coalesce("root", "label").alias("component")
-    )
+    members = cells.join(near, "label", "left").withColumn("label", F.coalesce("root", "label"))
+    weight = F.when(F.col("label") < 0, F.col("lanes")).otherwise(0).alias("weight")
+    members = materialize(members.select("row", "cell", "label", "leader", weight))
+    leaders = members.where(leading & (F.col("weight") > 1))
+    if leaders.count() > 1:
+        members = materialize(_relabel(members, leaders, sets, scheme))
+    return _relabel(members, members, sets, scheme).select("row", F.col("label").alias("component"))
+
+
+def _relabel(members: DataFrame, among: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Merge the labels that the links `among` some members connect across cells."""
+    roots = connected_components(_merge_labels(_seat_across(among, sets, scheme), sets, scheme))
+    merged = members.join(roots.withColumnRenamed("node", "label"), "label", "left")
+    return merged.withColumn("label", F.coalesce("root", "label")).drop("root")
+
+
+def _shareable_count() -> Column:
+    return (F.length("shareable") / 8).cast("bigint").alias("common")
 
 
 def _cell() -> Column:
@@ -74,9 +86,9 @@ def _cell() -> Column:
 
 
 def _cells(sets: DataFrame, cell_features: int) -> DataFrame:
-    """Each home, which is a MinHash, dealt out to as many lanes as its sets need."""
+    """Each home dealt out to as many lanes as its sets need."""
     homed = with_group_values(
-        sets.select("row", "home", "size", F.length("shareable").alias("common")),
+        sets.select("row", "home", "size", _shareable_count()),
         ["home"],
         F.ceil(F.sum(F.col("size") + _SET_FEATURES) / cell_features).alias("lanes"),
         F.max_by("row", F.col("common") / F.col("size")).alias("leader"),
@@ -89,42 +101,46 @@ def _seat_at_home(members: DataFrame) -> DataFrame:
     return members.select("row", "label", "cell", F.array("cell", "cell").alias("tile"))
 
 
-def _seat_across(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _seat_across(members: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """Seat a set with each other cell that has one of its signatures under another label.
 
-    Sets are gathered by signature, cell and label first. The label that prevails in a signature is
-    never joined with itself, so a settled flood costs nothing here.
+    A set gives a signature up if it could not be similar even to the smallest set that has it. The
+    others form one party per signature and cell. Parties that have only the signature's prevailing
+    label are never joined with each other, so a settled flood costs nothing here.
     """
-    posted = members.join(sets.select("row", "signatures"), "row").select(
-        "row", "cell", "label", F.explode("signatures").alias("signature")
-    )
-    parties = posted.groupBy("signature", "cell", "label").agg(F.collect_list("row").alias("rows"))
-    parties = materialize(parties)
+    signed = members.join(sets.select("row", "size", _shareable_count(), "signatures"), "row")
+    posted = materialize(signed).withColumn("signature", F.explode("signatures"))
     mixed = (F.min("cell") != F.max("cell")) & (F.min("label") != F.max("label"))
-    contested = parties.groupBy("signature").agg(
-        F.max_by("label", F.size("rows")).alias("prevailing"), mixed.alias("mixed")
+    contested = posted.groupBy("signature").agg(
+        F.max_by("label", "weight").alias("prevailing"),
+        F.min("size").alias("smallest"),
+        mixed.alias("mixed"),
+    )
+    parties = materialize(
+        posted.join(materialize(contested.where("mixed")), "signature")
+        .where(scheme.similar(F.col("common"), F.expr("size + smallest - common")))
+        .groupBy("signature", "cell", "prevailing")
+        .agg(
+            F.sort_array(F.collect_list("row")).alias("rows"),
+            F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole"),
+        )
     )
-    parties = materialize(parties.join(materialize(contested.where("mixed")), "signature"))
 
     def as_hosts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("signature", F.col("cell").alias("host")).agg(
-            F.min("label").alias("least"), F.max("label").alias("greatest")
-        )
+        return rows.select("signature", "cell", "sole").toDF("signature", "host", "host_sole")
 
-    minority = parties.where("label != prevailing")
-    meetings = minority.join(as_hosts(parties), "signature").unionByName(
-        parties.where("label = prevailing").join(as_hosts(minority), "signature")
+    settled = F.col("sole").eqNullSafe(F.col("prevailing"))
+    others = parties.where(~settled)
+    meetings = others.join(as_hosts(parties), "signature").unionByName(
+        parties.where(settled).join(as_hosts(others), "signature")
     )
+    tile = F.sort_array(F.array("cell", "host")).alias("tile")
     return (
-        meetings.where("cell != host AND (label != least OR label != greatest)")
-        .groupBy("cell", "host", "label")
+        meetings.where("cell != host AND coalesce(sole != host_sole, true)")
+        .groupBy("cell", "host")
         .agg(F.array_distinct(F.flatten(F.collect_set("rows"))).alias("rows"))
-        .select(
-            F.explode("rows").alias("row"),
-            "label",
-            "cell",
-            F.sort_array(F.array("cell", "host")).alias("tile"),
-        )
+        .select(F.explode("rows").alias("row"), "cell", tile)
+        .join(members.select("row", "label"), "row")
     )
 
 

@@ -32,6 +32,8 @@ THRESHOLD = 0.3
 _STEM_BYTES = range(4, 9)
 # One imagined empty example has this label, so a model without examples rejects nothing.
 _PRIOR = 0.1
+# A feature must multiply the odds by this much. Common words do not, however many texts show it.
+_LEAST_ODDS_RATIO = 2
 _SIEVE_BITS = 20
 _COUNTING_BYTES = 4 << 20
 
@@ -173,14 +175,16 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
             "toxic": np.add.reduceat(toxic[order], starts, dtype=np.int64),
         }
 
-    size, rate = examples.agg(F.count("*"), F.avg(F.col("toxic").cast("int"))).first()
+    size, positives = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    rate = positives / max(size, 1)
     counts = map_texts(examples, count, "feature bigint, texts long, toxic long", _COUNTING_BYTES)
     texts, toxic = F.sum("texts"), F.sum("toxic")
-    excess = (toxic - texts * (rate or 0.0)) / F.sqrt(texts * (size + 1 - texts))
+    excess = (toxic - texts * rate) / F.sqrt(texts * (size + 1 - texts))
+    telling = (toxic > 1) & (toxic * (1 - rate) >= _LEAST_ODDS_RATIO * (texts - toxic) * rate)
     best = (
         counts.groupBy("feature")
-        .agg(excess.alias("excess"), toxic.alias("toxic"))
-        .where("excess > 0 AND toxic > 1")
+        .agg(excess.alias("excess"), telling.alias("telling"))
+        .where("telling")
         .orderBy(F.desc("excess"), "feature")
         .limit(limit)
     )
