@@ -97,13 +97,13 @@ def test_a_flood_of_near_copies_is_settled_in_linear_work(spark, monkeypatch):
     text, draw, seats = prose("flood", 104), random.Random(5), []
     edits = [draw.sample(range(4, 100, 5), 4 if n % 3 == 0 else 1) for n in range(600)]
     rows = [(n, edited(text, *places, 1000 + n)) for n, places in enumerate(edits)]
-    merge = tiles._merge_labels
+    map_tiles = tiles._map_tiles
 
     def counted(seated, *others):
         seats.append(seated.count())
-        return merge(seated, *others)
+        return map_tiles(seated, *others)
 
-    monkeypatch.setattr(tiles, "_merge_labels", counted)
+    monkeypatch.setattr(tiles, "_map_tiles", counted)
     found = find_near_duplicates(documents(spark, rows), SMALL_TASKS)
     expected = [(n, n if n % 3 == 0 else 1) for n, _ in rows]
     assert_same_rows(found.select("doc_id", "component_id"), expected)

@@ -11,6 +11,8 @@ too as `shareable`, and a MinHash of these as `home`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tuneloom.llm.arrays import changes, offsets_of, owners, unpack
 from tuneloom.llm.components import connected_components, local_roots
-from tuneloom.llm.groups import with_group_values
 from tuneloom.llm.partenum import PartEnum
 from tuneloom.llm.tasks import Columns, map_groups
 from tuneloom.operators.ordering import spread
@@ -29,20 +30,22 @@ CELL_FEATURES = 1 << 18
 # Each set counts this much more than its size, which keeps a cell to about 500 sets.
 _SET_FEATURES = 512
 _MATRIX_COLUMNS = 4096
+_LANES_PER_TOUR = 1024
+_SEAT = ["row", "size", "signatures", "shareable", "cell", "label"]
 
 
 def all_links(sets: DataFrame, scheme: PartEnum, cell_features: int) -> DataFrame:
     """`left`, `right`, `intersection` and `union` of every similar pair of rows, once."""
-    members = _cells(sets, cell_features).withColumns({"label": F.col("row"), "weight": F.lit(0)})
+    labelled = _cells(sets, cell_features).withColumn("label", F.col("row"))
+    members = materialize(labelled.select(*_SEAT, F.lit(0).alias("weight")))
 
     def links(tile: pa.Table) -> Columns:
         left, right, shared, union = _verify(tile, scheme)
         rows = tile["row"].to_numpy()
         return {"left": rows[left], "right": rows[right], "intersection": shared, "union": union}
 
-    seats = _seat_at_home(members).unionByName(_seat_across(members, sets, scheme))
-    schema = "left bigint, right bigint, intersection bigint, union bigint"
-    return map_groups(spread(seats.join(sets, "row"), "tile").groupBy("tile"), links, schema)
+    seats = members.select(*_SEAT, _own_tile()).unionByName(_seat_across(members, scheme))
+    return _map_tiles(seats, links, "left bigint, right bigint, intersection bigint, union bigint")
 
 
 def components(sets: DataFrame, scheme: PartEnum, cell_features: int) -> DataFrame:
@@ -52,28 +55,34 @@ def components(sets: DataFrame, scheme: PartEnum, cell_features: int) -> DataFra
     and these leaders then meet one another. So a flood of near copies becomes one label in linear
     time. Across cells, only sets that still have different labels are compared.
     """
-    # The least label of a tile prevails, so a leader's is negative.
-    leading = F.col("row") == F.col("leader")
-    label = F.when(leading, F.bitwise_not("row")).otherwise(F.col("row"))
-    cells = _cells(sets, cell_features).withColumn("label", label)
-    tours = cells.where(leading).withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
-    guests = cells.where(~leading).select("row", "label", "cell")
-    guests = guests.union(tours.select("row", "label", _cell()))
-    near = _merge_labels(_seat_at_home(guests), sets, scheme)
-
-    members = cells.join(near, "label", "left").withColumn("label", F.coalesce("root", "label"))
-    weight = F.when(F.col("label") < 0, F.col("lanes")).otherwise(0).alias("weight")
-    members = materialize(members.select("row", "cell", "label", "leader", weight))
-    leaders = members.where(leading & (F.col("weight") > 1))
-    if leaders.count() > 1:
-        members = materialize(_relabel(members, leaders, sets, scheme))
-    return _relabel(members, members, sets, scheme).select("row", F.col("label").alias("component"))
-
-
-def _relabel(members: DataFrame, among: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+
+    def settle(tile: pa.Table) -> Columns:
+        labels, roots = _forest(tile, scheme)
+        label = roots[np.searchsorted(labels, tile["label"])]
+        weight = np.where(label < 0, tile["lanes"], 0)
+        settled = tile.drop(["label", "lanes", "resident", "tile"]).append_column("label", [label])
+        settled = settled.append_column("weight", [weight]).filter(tile["resident"])
+        return dict(zip(settled.column_names, settled.columns))
+
+    schema = (
+        "row bigint, size bigint, signatures array<bigint>, shareable binary, cell bigint, "
+        "leads boolean, label bigint, weight bigint"
+    )
+    members = materialize(_map_tiles(_seat_at_home(_cells(sets, cell_features)), settle, schema))
+    if members.where("leads").count() > 1:
+        members = _relabel(members, materialize(members.where("leads")), scheme)
+    return _relabel(members, members, scheme).select("row", F.col("label").alias("component"))
+
+
+def _relabel(members: DataFrame, among: DataFrame, scheme: PartEnum) -> DataFrame:
     """Merge the labels that the links `among` some members connect across cells."""
-    roots = connected_components(_merge_labels(_seat_across(among, sets, scheme), sets, scheme))
-    merged = members.join(roots.withColumnRenamed("node", "label"), "label", "left")
+
+    def merge(tile: pa.Table) -> Columns:
+        labels, roots = _forest(tile, scheme)
+        return {"label": labels[roots != labels], "root": roots[roots != labels]}
+
+    links = _map_tiles(_seat_across(among, scheme), merge, "label bigint, root bigint")
+    merged = members.join(connected_components(links).toDF("label", "root"), "label", "left")
     return merged.withColumn("label", F.coalesce("root", "label")).drop("root")
 
 
@@ -81,35 +90,50 @@ def _shareable_count() -> Column:
     return (F.length("shareable") / 8).cast("bigint").alias("common")
 
 
-def _cell() -> Column:
-    return F.xxhash64("home", "lane").alias("cell")
+def _own_tile() -> Column:
+    return F.array("cell", "cell").alias("tile")
 
 
 def _cells(sets: DataFrame, cell_features: int) -> DataFrame:
-    """Each home dealt out to as many lanes as its sets need."""
-    homed = with_group_values(
-        sets.select("row", "home", "size", _shareable_count()),
-        ["home"],
+    """Deal each home out to as many `lanes` as it needs. One set `leads` a home with several."""
+    homes = sets.groupBy("home").agg(
         F.ceil(F.sum(F.col("size") + _SET_FEATURES) / cell_features).alias("lanes"),
-        F.max_by("row", F.col("common") / F.col("size")).alias("leader"),
+        F.max_by("row", _shareable_count() / F.col("size")).alias("leader"),
+    )
+    return (
+        sets.join(materialize(homes.where("lanes > 1")), "home", "left")
+        .fillna({"lanes": 1})
+        .withColumn("leads", F.col("row").eqNullSafe(F.col("leader")))
+        .withColumn("cell", F.xxhash64("home", F.pmod(F.xxhash64("row"), "lanes")))
     )
-    laned = homed.withColumn("lane", F.pmod(F.xxhash64("row"), "lanes") + 1)
-    return materialize(laned.select("row", "home", "lanes", "leader", _cell()))
 
 
-def _seat_at_home(members: DataFrame) -> DataFrame:
-    return members.select("row", "label", "cell", F.array("cell", "cell").alias("tile"))
+def _seat_at_home(cells: DataFrame) -> DataFrame:
+    """Each set in its cell, and a leader in all its lanes. Its label is negative, to prevail."""
+    last = F.col("lanes") - 1
+    tours = F.explode(F.sequence(F.lit(0), last, F.lit(_LANES_PER_TOUR)))
+    stops = F.explode(F.sequence("tour", F.least(F.col("tour") + _LANES_PER_TOUR - 1, last)))
+    visited = F.xxhash64("home", "lane")
+    leaders = (
+        spread(cells.where("leads").withColumn("tour", tours), "home", "tour")
+        .withColumn("lane", stops)
+        .withColumn("resident", F.col("cell") == visited)
+        .withColumns({"cell": visited, "label": F.bitwise_not("row")})
+    )
+    others = cells.where("NOT leads").withColumns({"resident": F.lit(True), "label": F.col("row")})
+    columns = [*_SEAT, "lanes", "leads", "resident", _own_tile()]
+    return others.select(columns).union(leaders.select(columns))
 
 
-def _seat_across(members: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+def _seat_across(members: DataFrame, scheme: PartEnum) -> DataFrame:
     """Seat a set with each other cell that has one of its signatures under another label.
 
     A set gives a signature up if it could not be similar even to the smallest set that has it. The
     others form one party per signature and cell. Parties that have only the signature's prevailing
     label are never joined with each other, so a settled flood costs nothing here.
     """
-    signed = members.join(sets.select("row", "size", _shareable_count(), "signatures"), "row")
-    posted = materialize(signed).withColumn("signature", F.explode("signatures"))
+    signed = members.withColumn("common", _shareable_count()).drop("shareable")
+    posted = signed.withColumn("signature", F.explode("signatures"))
     mixed = (F.min("cell") != F.max("cell")) & (F.min("label") != F.max("label"))
     contested = posted.groupBy("signature").agg(
         F.max_by("label", "weight").alias("prevailing"),
@@ -135,26 +159,26 @@ def _seat_across(members: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataF
         parties.where(settled).join(as_hosts(others), "signature")
     )
     tile = F.sort_array(F.array("cell", "host")).alias("tile")
-    return (
+    visits = materialize(
         meetings.where("cell != host AND coalesce(sole != host_sole, true)")
         .groupBy("cell", "host")
         .agg(F.array_distinct(F.flatten(F.collect_set("rows"))).alias("rows"))
-        .select(F.explode("rows").alias("row"), "cell", tile)
-        .join(members.select("row", "label"), "row")
+        .select(F.explode("rows").alias("row"), tile)
     )
+    return visits.join(members.select(_SEAT), "row")
 
 
-def _merge_labels(seats: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """`label` and `root`: a forest that connects what the links of each tile connect."""
+def _map_tiles(seats: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    return map_groups(spread(seats, "tile").groupBy("tile"), function, schema)
 
-    def forest(tile: pa.Table) -> Columns:
-        left, right, _, _ = _verify(tile, scheme)
-        labels, node = np.unique(tile["label"].to_numpy(), return_inverse=True)
-        roots = labels[local_roots(len(labels), node[left], node[right])]
-        return {"label": labels[roots != labels], "root": roots[roots != labels]}
 
-    tiles = spread(seats.join(sets, "row"), "tile").groupBy("tile")
-    return map_groups(tiles, forest, "label bigint, root bigint")
+def _forest(tile: pa.Table, scheme: PartEnum) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted labels of a tile, and the least label that its links connect each with."""
+    labels, node = np.unique(tile["label"].to_numpy(), return_inverse=True)
+    if len(labels) == 1:
+        return labels, labels
+    left, right, _, _ = _verify(tile, scheme)
+    return labels, labels[local_roots(len(labels), node[left], node[right])]
 
 
 def _verify(tile: pa.Table, scheme: PartEnum) -> tuple[np.ndarray, ...]:
