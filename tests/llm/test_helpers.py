@@ -15,6 +15,7 @@ from tuneloom.llm.blocks import store_blocks
 from tuneloom.llm.components import connected_components, local_roots
 from tuneloom.llm.groups import with_prefix_sum
 from tuneloom.llm.words import split_words
+from tuneloom.workspace import materialize
 
 TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\xa0\0aaaaaaaaaaaabé😀", max_size=80))
 
@@ -32,7 +33,7 @@ def test_words_have_equal_hashes_just_if_they_are_equal(texts):
 def test_blocks_are_bounded_and_their_texts_are_never_shuffled(spark):
     rows = [(number, prose(number, 100)) for number in range(200)]
     blocks = store_blocks(documents(spark, rows).select("doc_id", "text"), block_bytes=10_000)
-    mail = blocks.rows.where("doc_id % 4 = 1").select("block", "row")
+    mail = materialize(blocks.rows.where("doc_id % 4 = 1").select("block", "row"))
 
     def count(texts, letters):
         return {"texts": [len(texts)], "letters": [len(letters)]}
