@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tuneloom.sources import files
-from tuneloom.workspace import small_frame
+from tuneloom.workspace import scratch_folder, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,7 @@ class Batch:
     number: int
     id: str
     _kept: list[DataFrame] = field(default_factory=list)
+    _stored: files.OwnFolders = field(default_factory=files.OwnFolders)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and cache them until the batch ends; lost blocks are recomputed."""
@@ -36,6 +37,17 @@ class Batch:
         rows.write.format("noop").mode("append").save()
         return rows
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, into a table on shared storage that lasts until the batch ends.
+
+        A cached frame carries its whole plan into every use, so a chain of steps that each read the
+        one before several times takes longer to plan than to run. A stored one starts afresh.
+        """
+        spark = rows.sparkSession
+        path = f"{self._stored.create(spark, scratch_folder(spark, 'batch'))}/rows"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     def append(self, rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
         """Add `rows` to an append-only table for `read_appended`, and return them as stored."""
         path = f"{folder}/{self.id}"
@@ -51,9 +63,10 @@ class Batch:
         log.info("Finished %s", record)
 
     def release(self) -> None:
-        """Drop what `keep` cached."""
+        """Drop what `keep` cached and what `store` wrote."""
         while self._kept:
             self._kept.pop().unpersist()
+        self._stored.remove()
 
 
 def start_batches(

@@ -105,7 +105,7 @@ class RequestHandler:
         waiting = self._waiting(checkpoint)
 
         def handle(batch: Batch) -> None:
-            arrived = batch.keep(batch.rows)
+            arrived = batch.store(batch.rows)
             due, writes = arrived.drop("readable"), []
             if records is not None:
                 due, changes = self._in_step(due, waiting.read(batch.id))
@@ -121,7 +121,7 @@ class RequestHandler:
         waiting = self._waiting(checkpoint)
         batch = Batch(waiting.read(), -1, f"{waiting.last_commit_id()}-rest")
         try:
-            if not (rest := batch.keep(batch.rows)).isEmpty():
+            if not (rest := batch.store(batch.rows)).isEmpty():
                 self._serve(batch, rest.drop("action"), output)
                 waiting.upsert(rest, batch.id, delete=True)
         finally:
@@ -150,7 +150,7 @@ class RequestHandler:
             {"size": F.lit(_STORED), "release": F.lit(_NO_RELEASE)}
         )
         timeline = actions.unionByName(_as_refreshes(stored), allowMissingColumns=True)
-        decisions = batch.keep(decide_requests(timeline, self.lifetime, batch.keep))
+        decisions = batch.store(decide_requests(timeline, self.lifetime, batch.store))
         answered = decisions.where(F.col("size") != _STORED)
         outcomes = _outcomes(decisions, actions)
 
@@ -166,7 +166,7 @@ class RequestHandler:
             made = [self._model_lists(batch, wanted, *numbered) for numbered in enumerate(releases)]
             if not releases or first_miss < releases[-1].since:
                 made.append(self._chart_lists(wanted))
-            lists = batch.keep(reduce(DataFrame.unionByName, [*made, lists]))
+            lists = batch.store(reduce(DataFrame.unionByName, [*made, lists]))
 
         def with_lists(rows: DataFrame) -> DataFrame:
             keyed = rows.withColumns({"size": F.col("source.size"), "release": release})
@@ -196,7 +196,7 @@ class RequestHandler:
             profiles = self.features.lookup(wanted)
             last_tracks = profiles.select("user_id", F.col("last_track").alias("left_out"))
             wanted = wanted.join(last_tracks, "user_id", "left")
-        lists = build_lists(release.catalogue, batch.keep(resolve_users(wanted, model.users)))
+        lists = build_lists(release.catalogue, batch.store(resolve_users(wanted, model.users)))
         return _versioned(lists, model.version)
 
     def _chart_lists(self, wanted: DataFrame) -> DataFrame:
