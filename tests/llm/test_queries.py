@@ -39,11 +39,20 @@ def test_query_matches_sql(spark, corpus_dir, corpus_sql, name):
 def test_repeated_lines(spark, corpus_dir, texts):
     expected = [
         (doc_id, lines, removed, max([0, *(run[1] - run[0] for run in runs)]), sha256(kept), runs)
-        for doc_id, kept, lines, removed, runs in test_line_dedup.brute_force(texts.items(), 2)
+        for doc_id, kept, lines, removed, runs in test_line_dedup.brute_force(texts.items(), 1)
     ]
     assert_same_rows(queries.line_dedup(spark, corpus_dir), expected)
 
 
+def test_a_line_that_is_repeated_on_its_own_is_deleted(spark, tmp_path):
+    rows = [(1, "footer"), (2, "footer"), (3, "intro\nfooter\nbody\nintro")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(
+        queries.line_dedup(spark, str(tmp_path)).select("doc_id", "n_removed", "kept_sha256"),
+        [(1, 0, sha256("footer")), (2, 1, sha256("")), (3, 2, sha256("intro\nbody"))],
+    )
+
+
 def test_personal_data(spark, corpus_dir, texts):
     def expected(doc_id, text):
         spans = test_pii.brute_force(text)

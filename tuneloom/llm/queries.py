@@ -25,8 +25,8 @@ from tuneloom.workspace import materialize, scratch_folder
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the runs of lines deleted as later copies, and a digest of the rest."""
-    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    """Per document, every later copy of a line, listed as runs, and a digest of the rest."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"), min_lines=1)
     longest = F.array_max(F.transform("runs", lambda run: run["end"] - run["start"]))
     return cleaned.select(
         "doc_id",
