@@ -63,18 +63,38 @@ def test_case_punctuation_short_items_and_odd_rows(spark):
         (2, f"{prose(2, 9000)} {' '.join(words(ITEMS[0][1])[20:])}"),
         (3, f"{ITEMS[2][1]} and {ITEMS[1][1]}"),
         *[(None, ODD_ITEMS[3][1])] * 2,
+        (3, "too short"),
+        (5, replaced(ITEMS[2][1], 7)),
     ]
-    clean = [(3, "too short"), (5, replaced(ITEMS[2][1], 7)), *odd_rows(100)]
+    clean = [(3, "too long"), (5, replaced(ITEMS[2][1], 0, 7)), *odd_rows(100)]
     rows, items = documents(spark, dirty + clean), benchmark(spark, ITEMS + ODD_ITEMS)
     found = records(find_contamination(rows, items))
     assert len(found) == len(dirty + clean)
     assert_same_rows(
         [(row["doc_id"], row["item_ids"]) for row in found if row["contaminated"]],
-        [(1, [1]), (2, [1]), (3, [2, 3]), (None, [None]), (None, [None])],
+        [(1, [1]), (2, [1]), (3, [2, 3]), (None, [None]), (None, [None]), (3, [4]), (5, [3])],
     )
     assert_same_rows(drop_contaminated(rows, items), documents(spark, clean))
 
 
+def test_short_items_are_found_with_any_one_substitution_but_not_with_two(spark):
+    # The items and their altered copies are made up for the test.
+    items, rows, expected = [(n, prose(f"short {n}", n)) for n in range(1, 13)], [], []
+    for n, item in items:
+        for edit in (edit for count in range(3) for edit in combinations(range(n), count)):
+            for margin in (0, 2):
+                overlap = (n, margin, margin + n, n - len(edit))
+                expected.append((len(rows), [overlap] if len(edit) <= (n > 3) else []))
+                rows.append((len(rows), "pad " * margin + replaced(item, *edit) + " pad" * margin))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found.select("doc_id", "overlaps"), expected)
+
+
+def test_items_without_words_are_reported(spark, caplog):
+    find_contamination(documents(spark, []), benchmark(spark, [*ITEMS, *ODD_ITEMS, (7, "?!")]))
+    assert "Benchmark items without a word to search for: 3" in caplog.messages
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     found = find_contamination(documents(spark, ITEMS[:1]), benchmark(spark, []))

@@ -11,7 +11,8 @@ fixed largest size; a benchmark that outgrows it only lets more rows through.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -27,9 +28,13 @@ from tuneloom.llm.tasks import Columns, map_texts
 from tuneloom.llm.words import split_plain_words, text_or_empty
 from tuneloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The filter is at most 2^22 words of 64 bits, or 32 MB.
 _MAX_FILTER_BITS = 22
 _FILTER_WORDS_PER_SEED = 8
+# With a word replaced, so short an item would leave only one or two to know it by.
+_VERBATIM_WORDS = 3
 
 
 def _ones(mask: str) -> list[int]:
@@ -40,8 +45,8 @@ def _ones(mask: str) -> list[int]:
 class SpacedSeeds:
     """An overlap is `window` aligned words, of which at most `substitutions` differ.
 
-    An item that is shorter than the window must occur whole and unchanged. One that is shorter than
-    the shortest mask is too common a phrase to tell anything, and matches nothing.
+    An item that is shorter than the window has masks of its own. It must occur whole, with at most
+    one word replaced, or unchanged if it has three words or fewer.
     """
 
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
@@ -58,6 +63,22 @@ class SpacedSeeds:
             if not any(placing.isdisjoint(replaced) for placing in placings):
                 raise ValueError(f"No mask avoids substitutions at the words {replaced}.")
 
+    def allowed(self, words: int) -> int:
+        """How many words may differ in an overlap with an item of this length."""
+        if words >= self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if words > _VERBATIM_WORDS else 0
+
+    def masks_for(self, words: int) -> tuple[str, ...]:
+        """The masks that miss no overlap with an item of this length."""
+        if words >= self.window:
+            return self.masks
+        if not self.allowed(words):
+            return ("1" * words,) if words else ()
+        # The first mask avoids either outer third of the item, and the second one the middle.
+        third = round(words / 3)
+        return "1" * (words - third), "1" * third + "0" * (words - 2 * third) + "1" * third
+
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
@@ -70,7 +91,8 @@ def find_contamination(
     compared without case or punctuation.
 
     Null and empty texts match nothing, on either side. The result depends on a row's text alone, so
-    null and repeated ids are passed on as they are, and a repeated item counts once.
+    null and repeated ids are passed on as they are, and a repeated item counts once. Every item
+    with a word is searched for, however common a phrase it is; the others are counted in a warning.
     """
     found = _overlaps(documents, benchmark, seeds).groupBy("key").agg(
         F.sort_array(F.collect_set("overlap")).alias("overlaps")
@@ -96,11 +118,20 @@ def drop_contaminated(
 def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """`key` and `overlap` of each verified alignment. Identical texts are looked at once."""
     item = F.struct("item_id", _text_key().alias("digest")).alias("key")
-    items = _seeded(benchmark.select(item, "text").distinct(), seeds, lambda s: np.arange(len(s)))
+    texts = benchmark.select(item, "text").distinct()
+    by_length = [seeds.masks_for(words) for words in range(seeds.window + 1)]
+    own_masks = {mask: [mask in own for own in by_length] for masks in by_length for mask in masks}
+    items = _seeded(texts, own_masks, lambda s: np.arange(len(s)))
     items = materialize(items.toDF("item", "item_words", "seeds"))
     tests = items.select("item", F.inline("seeds").alias("seed", "item_place"))
 
-    suspects = _seeded(documents.select(_text_key().alias("key"), "text"), seeds, _bloom(tests))
+    widths = dict(items.groupBy(_width(seeds)).count().collect())
+    if unsearched := texts.count() - sum(widths.values()):
+        log.warning("Benchmark items without a word to search for: %d", unsearched)
+    # Each mask costs a pass over the corpus's words, so only those that an item has are used.
+    used = {mask: [True] for width in sorted(widths) for mask in by_length[width]}
+
+    suspects = _seeded(documents.select(_text_key().alias("key"), "text"), used, _bloom(tests))
     suspects = materialize(suspects.dropDuplicates(["key"]))
     hits = suspects.select("key", F.inline("seeds")).join(tests, "seed")
     alignments = hits.select("key", "item", (F.col("place") - F.col("item_place")).alias("shift"))
@@ -120,12 +151,13 @@ def _verify(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         F.slice("item_words", start - shift + 1, count),
         lambda ours, theirs: ours == theirs,
     )
+    allowed = F.lit([seeds.allowed(words) for words in range(seeds.window + 1)])
     compared = aligned.select(
         "key",
         "item.item_id",
         start.alias("start"),
-        F.least(length, F.lit(seeds.window)).alias("width"),
-        F.when(length >= seeds.window, seeds.substitutions).otherwise(0).alias("allowed"),
+        _width(seeds).alias("width"),
+        allowed[_width(seeds)].alias("allowed"),
         evaluated_once(equal).alias("equal"),
     )
 
@@ -153,15 +185,21 @@ def _verify(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _seeded(
-    texts: DataFrame, seeds: SpacedSeeds, choose: Callable[[np.ndarray], np.ndarray]
+    texts: DataFrame,
+    masks: Mapping[str, Sequence[bool]],
+    choose: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """`key`, `words` and `seeds` of the texts in which `choose` picks the place of any seed."""
-    masks = seeds.masks
+    """`key`, `words` and `seeds` of the texts in which `choose` picks the place of any seed.
+
+    Each mask says whether it applies to texts of 0, 1, 2, ... words. Its last entry holds for all
+    longer ones.
+    """
 
     def scan(batch: pa.RecordBatch) -> Columns:
         words = split_plain_words(batch["text"])
-        hashes, found = words.hashes(), []
-        for mask in masks:
+        hashes, lengths = words.hashes(), np.diff(words.offsets)
+        found = [np.empty((3, 0), np.int64)]
+        for mask, applies in masks.items():
             values = np.zeros(max(len(hashes) - len(mask) + 1, 0), np.uint64)
             for skipped in _ones(mask):
                 values *= GOLDEN
@@ -169,7 +207,8 @@ def _seeded(
             places = choose(values)
             text = np.searchsorted(words.offsets, places, "right") - 1
             rows = np.stack([text, values[places].view(np.int64), places - words.offsets[text]])
-            found.append(rows[:, places + len(mask) <= words.offsets[text + 1]])
+            fits = places + len(mask) <= words.offsets[text + 1]
+            found.append(rows[:, fits & np.take(applies, lengths[text], mode="clip")])
         rows = np.hstack(found)
         text, seed, place = rows[:, np.argsort(rows[0], kind="stable")]
         picked, counts = np.unique(text, return_counts=True)
@@ -211,5 +250,9 @@ def _bloom(tests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return choose
 
 
+def _width(seeds: SpacedSeeds) -> Column:
+    return F.least(F.size("item_words"), F.lit(seeds.window))
+
+
 def _text_key() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
