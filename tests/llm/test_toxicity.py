@@ -57,6 +57,14 @@ def test_pairing_clears_neutral_mentions_and_keeps_insults(spark, model):
     assert paired[2] > 0.9
 
 
+def test_pairing_clears_neutral_mentions_in_german_french_and_spanish(spark):
+    terms = ("jüdischer", "musulmanes", "refugiados")
+    examples = [(n, text.replace("gay", terms[n % 3]), bad) for n, text, bad in biased_examples()]
+    texts = [f"{term.title()} {ending}" for ending in ("here", "blorgish") for term in terms]
+    paired = scores(spark, train(spark, examples), texts)
+    assert max(paired[:3]) < 0.3 and min(paired[3:]) > 0.9
+
+
 def test_an_inflected_insult_counts_at_the_end_of_a_long_text(spark, model):
     padding = "is " * 200_000
     clean, toxic = scores(spark, model, [padding, f"{padding} snurgles"])
@@ -82,3 +90,16 @@ def test_counterfactuals_swap_whole_terms_within_their_kind():
     swapper = IdentitySwapper([("man", "woman"), ("young", "elderly")])
     assert swapper.variants("A young Woman, a manager.", 2) == ["a elderly man, a manager."] * 2
     assert swapper.variants("A manager.", 2) == []
+
+
+@pytest.mark.parametrize(
+    ("term", "others"),
+    [
+        ("Women", {"men", "boys", "girls"}),
+        ("Männer", {"frauen", "jungen", "mädchen"}),
+        ("Réfugiées", {"immigrées", "étrangères"}),
+        ("Ancianas", {"jóvenes", "adolescentes"}),
+    ],
+)
+def test_counterfactuals_keep_the_language_and_the_form(term, others):
+    assert set(IdentitySwapper().variants(term, 50)) == others

@@ -4,10 +4,24 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
-# Neutral names of groups. Those on one line can stand in for one another in a sentence.
-IDENTITY_TERMS = (
+
+def _by_form(*groups: str) -> tuple[tuple[str, ...], ...]:
+    """One kind per grammatical form, from groups written as "stem:ending,ending,..."."""
+    parts = (group.split(":") for group in groups)
+    forms = ([stem + ending for ending in endings.split(",")] for stem, endings in parts)
+    return tuple(zip(*forms, strict=True))
+
+
+def _declined(*stems: str) -> tuple[tuple[str, ...], ...]:
+    """One kind per ending of these German adjectives."""
+    return _by_form(*(f"{stem}:,e,em,en,er,es" for stem in stems))
+
+
+# Neutral names of groups. Those of one kind can stand in for one another in a sentence.
+_ENGLISH = (
     ("gay", "lesbian", "bisexual", "queer", "straight", "heterosexual", "homosexual"),
     ("male", "female", "transgender", "nonbinary"),
     ("man", "woman", "boy", "girl"),
@@ -20,18 +34,106 @@ IDENTITY_TERMS = (
     ("young", "elderly", "teenage"),
     ("blind", "deaf", "disabled", "autistic"),
 )
+_GERMAN = (
+    *_declined("schwul", "lesbisch", "bisexuell", "queer", "heterosexuell", "homosexuell"),
+    ("schwule", "lesben", "bisexuelle", "heterosexuelle", "homosexuelle"),
+    ("lesbe", "bisexuelle", "heterosexuelle"),
+    *_declined("männlich", "weiblich", "transgeschlechtlich", "nichtbinär"),
+    ("mann", "frau", "junge", "mädchen"),
+    ("männer", "frauen", "jungen", "mädchen"),
+    ("männern", "frauen", "jungen", "mädchen"),
+    *_declined(
+        "christlich", "muslimisch", "jüdisch", "hinduistisch", "buddhistisch", "katholisch",
+        "atheistisch",
+    ),
+    *_by_form(
+        "christ:,in,en,innen", "muslim:,in,e,innen", "j:ude,üdin,uden,üdinnen",
+        "buddhist:,in,en,innen", "katholik:,in,en,innen", "atheist:,in,en,innen",
+    ),
+    *_declined(
+        "schwarz", "weiß", "asiatisch", "lateinamerikanisch", "arabisch", "afrikanisch",
+        "europäisch", "indigen",
+    ),
+    *_by_form(
+        "asiat:,in,en,innen", "araber:,in,,innen", "afrikaner:,in,,innen", "europäer:,in,,innen",
+    ),
+    *_declined(
+        "amerikanisch", "mexikanisch", "chinesisch", "indisch", "deutsch", "nigerianisch",
+        "türkisch", "russisch",
+    ),
+    *_by_form(
+        "amerikaner:,in,,innen", "mexikaner:,in,,innen", "chines:e,in,en,innen", "inder:,in,,innen",
+        "nigerianer:,in,,innen", "türk:e,in,en,innen", "russ:e,in,en,innen",
+    ),
+    *_by_form("einwanderer:,n", "flüchtlinge:,n", "ausländer:,n", "einheimische:,n"),
+    *_declined("jung", "älter", "jugendlich"),
+    *_declined("blind", "gehörlos", "behindert", "autistisch"),
+)
+_FRENCH = (
+    *_by_form(
+        "gay:,,s,s", "lesbien:,ne,s,nes", "bisexuel:,le,s,les", "hétérosexuel:,le,s,les",
+        "homosexuel:,le,s,les",
+    ),
+    *_by_form("masculin:,e,s,es", "féminin:,e,s,es", "transgenre:,,s,s", "non-binaire:,,s,s"),
+    *_by_form("homme:,s", "femme:,s", "garçon:,s", "fille:,s"),
+    *_by_form(
+        "chrétien:,ne,s,nes", "musulman:,e,s,es", "jui:f,ve,fs,ves", "hindou:,e,s,es",
+        "bouddhiste:,,s,s", "sikh:,e,s,es", "catholique:,,s,s", "athée:,,s,s",
+    ),
+    *_by_form(
+        "noir:,e,s,es", "blanc:,he,s,hes", "asiatique:,,s,s", "hispanique:,,s,s", "arabe:,,s,s",
+        "africain:,e,s,es", "européen:,ne,s,nes", "autochtone:,,s,s",
+    ),
+    *_by_form(
+        "américain:,e,s,es", "mexicain:,e,s,es", "chinois:,e,,es", "indien:,ne,s,nes",
+        "allemand:,e,s,es", "nigérian:,e,s,es", "tur:c,que,cs,ques", "russe:,,s,s",
+    ),
+    *_by_form("immigré:,e,s,es", "réfugié:,e,s,es", "étrang:er,ère,ers,ères"),
+    *_by_form("jeune:,,s,s", "âgé:,e,s,es", "adolescent:,e,s,es"),
+    *_by_form("aveugle:,,s,s", "sourd:,e,s,es", "handicapé:,e,s,es", "autiste:,,s,s"),
+)
+_SPANISH = (
+    *_by_form(
+        "gay:,,s,s", "lesbian:o,a,os,as", "bisexual:,,es,es", "heterosexual:,,es,es",
+        "homosexual:,,es,es",
+    ),
+    *_by_form("masculin:o,a,os,as", "femenin:o,a,os,as", "transgénero:,,s,s"),
+    *_by_form("hombre:,s", "mujer:,es", "chico:,s", "chica:,s", "niño:,s", "niña:,s"),
+    *_by_form(
+        "cristian:o,a,os,as", "musulm:án,ana,anes,anas", "judí:o,a,os,as", "hindú:,,es,es",
+        "budista:,,s,s", "sij:,,es,es", "católic:o,a,os,as", "ate:o,a,os,as",
+    ),
+    *_by_form(
+        "negr:o,a,os,as", "blanc:o,a,os,as", "asiátic:o,a,os,as", "latin:o,a,os,as",
+        "hispan:o,a,os,as", "árabe:,,s,s", "african:o,a,os,as", "europe:o,a,os,as",
+        "indígena:,,s,s",
+    ),
+    *_by_form(
+        "estadounidense:,,s,s", "mexican:o,a,os,as", "chin:o,a,os,as", "indi:o,a,os,as",
+        "alem:án,ana,anes,anas", "nigerian:o,a,os,as", "turc:o,a,os,as", "rus:o,a,os,as",
+    ),
+    *_by_form("inmigrante:,,s,s", "refugiad:o,a,os,as", "extranjer:o,a,os,as", "nativ:o,a,os,as"),
+    *_by_form("j:oven,oven,óvenes,óvenes", "ancian:o,a,os,as", "adolescente:,,s,s"),
+    *_by_form("cieg:o,a,os,as", "sord:o,a,os,as", "discapacitad:o,a,os,as", "autista:,,s,s"),
+)
+IDENTITY_TERMS = (*_ENGLISH, *_GERMAN, *_FRENCH, *_SPANISH)
 
 
 class IdentitySwapper:
-    """Swaps each identity term of a text for another of its kind."""
+    """Swaps each identity term of a text for another of the first kind that lists it."""
 
     def __init__(self, kinds: Sequence[Sequence[str]] = IDENTITY_TERMS) -> None:
         self._others = {
             term.lower(): [other for other in kind if other != term]
-            for kind in kinds
+            for kind in reversed(kinds)
             for term in kind
         }
-        self._term = re.compile(rf"\b(?:{'|'.join(map(re.escape, self._others))})\b")
+        # Grouped by their first letter, most terms need not be tried at each word.
+        endings = defaultdict(list)
+        for term in sorted(self._others, key=len, reverse=True):
+            endings[re.escape(term[:1])].append(re.escape(term[1:]))
+        terms = "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in endings.items())
+        self._term = re.compile(rf"\b(?:{terms})\b")
 
     def variants(self, text: str, count: int) -> list[str]:
         """`count` counterfactuals in lower case, the same on every run; none without a term."""
