@@ -35,3 +35,17 @@ def configured(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffled(rows, metric="shuffleRecordsWritten"):
+    """Compute a frame, and add up a metric of all the shuffles in its plan."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+
+    def total(step):
+        own, children = step.metrics().get(metric), step.children()
+        below = sum(total(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    return total(plan)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, records
-from tests.support.sessions import configured
+from tests.support.sessions import configured, shuffled
 from tuneloom.operators.ratings import count_plays
 from tuneloom.operators.sampling import with_evaluation_negatives
 from tuneloom.operators.splits import held_out_size, split_copies, split_pairs
@@ -151,3 +151,27 @@ def test_draws_do_not_depend_on_row_order_or_partitioning(spark):
             split = split_pairs(split_copies(counts, "play_count")).rows
             results.append(records(with_evaluation_negatives(split, 5)))
     assert_same_rows(*results)
+
+
+def test_evaluation_negatives_are_not_shuffled_one_by_one(spark):
+    split = spark.range(1000).selectExpr(
+        "string(id % 101) AS user_id", "string(id % 53) AS track_id", "id % 5 = 0 AS held_out"
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled(with_evaluation_negatives(split)) < 200 * 99 / 4
+
+
+def test_long_and_short_histories_get_the_same_draws(spark, monkeypatch):
+    """User 0 has no training pair, and user 11 no eligible track."""
+    rows = [
+        {"user_id": f"u{user}", "track_id": f"t{(user + 5 * n) % 12}", "held_out": n == 0}
+        for user in range(12)
+        for n in range(user + 1)
+    ]
+    rows.append({"user_id": None, "track_id": "t0", "held_out": True})
+    split = small_frame(spark, rows, "user_id string, track_id string, held_out boolean")
+    in_place = with_evaluation_negatives(split, 7).collect()
+    assert Counter(len(row.negatives) for row in in_place) == {7: 11, 0: len(rows) - 11}
+    monkeypatch.setattr("tuneloom.operators.unplayed.SHORT_HISTORY", 1)
+    by_join = with_evaluation_negatives(split, 7).collect()
+    assert sorted(map(str, by_join)) == sorted(map(str, in_place))

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tuneloom.functions.draws import DEFAULT_SEED
 from tuneloom.operators.dictionaries import index_values
+from tuneloom.operators.ordering import Numbered, task_per_group
 from tuneloom.operators.ratings import PAIR
 from tuneloom.operators.unplayed import (
     EVALUATION_NEGATIVES,
     TRAINING_NEGATIVES,
     draw_negatives,
+    list_negatives,
     place_among_played,
 )
-from tuneloom.workspace import materialize
+from tuneloom.workspace import materialize, task_slots
+
+# A task holds the ids of this many draws. The more it holds, the more of them are repeats.
+DRAWS_PER_TASK = 1 << 22
+_LISTS_AT_ONCE = 2048
 
 
 def label_samples(
@@ -31,7 +42,12 @@ def label_samples(
         "track_id",
         F.coalesce("normalized_rating", F.lit(1.0)).alias("label"),
     )
-    drawn = _negative_tracks(rated_pairs, F.lit(True), negatives, seed)
+    placed, pool = _place_in_pool(rated_pairs, F.lit(True))
+    names = pool.rows.select(
+        F.col("item_idx").alias("negative_idx"), F.col("track_id").alias("negative_track")
+    )
+    indices = draw_negatives(placed, "user_id", pool.size, negatives, seed)
+    drawn = indices.join(names, "negative_idx", "left")
     return positives.union(drawn.select(*PAIR, "slot", "negative_track", F.lit(0.0)))
 
 
@@ -43,20 +59,51 @@ def with_evaluation_negatives(
     Only a user's training tracks are kept out of the draw, since that is all a model knows.
     """
     held_out = F.col("held_out")
-    drawn = _negative_tracks(split, ~held_out, F.when(held_out, negatives).otherwise(0), seed)
-    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "negative_track")))
-    lists = drawn.groupBy(*PAIR).agg(in_slot_order["negative_track"].alias("negatives"))
-    # Spark underestimates exploded data, so it is told not to broadcast the lists.
-    return split.join(lists.hint("merge"), list(PAIR), "left").withColumn(
-        "negatives", F.coalesce("negatives", F.array())
-    )
+    placed, pool = _place_in_pool(split, ~held_out)
+    count = F.when(held_out, negatives).otherwise(0)
+    lists = list_negatives(placed, "user_id", pool.size, count, seed)
+    columns = [*PAIR, *(name for name in split.columns if name not in PAIR)]
+    draws = placed.where(held_out).count() * negatives
+    named = _name_negatives(lists.select(*columns, "negatives"), pool.rows, draws)
+    is_case = (count > 0) & F.isnotnull("user_id") & F.isnotnull("track_id")
+    return named.unionByName(split.where(~is_case).withColumn("negatives", F.array()))
 
 
-def _negative_tracks(pairs: DataFrame, played: Column, count: Column | int, seed: int) -> DataFrame:
+def _place_in_pool(pairs: DataFrame, played: Column) -> tuple[DataFrame, Numbered]:
     pool = index_values(pairs, "track_id", "item_idx")
     placed = place_among_played(pairs.join(pool.rows, "track_id"), "user_id", played, pool.size)
-    names = pool.rows.select(
-        F.col("item_idx").alias("negative_idx"), F.col("track_id").alias("negative_track")
-    )
-    drawn = draw_negatives(materialize(placed), "user_id", pool.size, count, seed)
-    return drawn.join(names, "negative_idx", "left")
+    return materialize(placed), pool
+
+
+def _name_negatives(lists: DataFrame, pool: DataFrame, draws: int) -> DataFrame:
+    """Turn the indices in `negatives` into track ids.
+
+    The lists stay whole. Each group of them is sent the ids that it needs, once, and the finished
+    lists, which are many times larger, are not shuffled at all.
+    """
+    groups = max(task_slots(lists.sparkSession), math.ceil(draws / DRAWS_PER_TASK))
+    group = F.pmod(F.xxhash64(*PAIR), F.lit(groups)).cast("int")
+    cases = task_per_group(lists.withColumn("_group", group), "_group", groups)
+    needed = cases.applyInArrow(_distinct_negatives, "_group int, item_idx bigint")
+    # Spark underestimates what a function returns, so it is told not to broadcast it.
+    names = task_per_group(needed.hint("merge").join(pool, "item_idx"), "_group", groups)
+    ids = StructField("negatives", ArrayType(pool.schema["track_id"].dataType))
+    schema = StructType([*lists.drop("negatives").schema, ids])
+    return cases.cogroup(names).applyInArrow(_look_up, schema)
+
+
+def _distinct_negatives(cases: pa.Table) -> pa.Table:
+    indices = pc.unique(pc.list_flatten(cases["negatives"]))
+    return pa.table({"_group": pa.repeat(cases["_group"][0], len(indices)), "item_idx": indices})
+
+
+def _look_up(cases: pa.Table, names: pa.Table) -> pa.Table:
+    indices, ids = cases["negatives"].combine_chunks(), names["track_id"].combine_chunks()
+    places = pc.index_in(indices.flatten(), names["item_idx"].combine_chunks())
+    lists = []
+    for start in range(0, len(indices), _LISTS_AT_ONCE):
+        offsets = indices.offsets[start : start + _LISTS_AT_ONCE + 1].to_numpy()
+        found = ids.take(places[offsets[0] : offsets[-1]])
+        lists.append(pa.ListArray.from_arrays(offsets - offsets[0], found))
+    kept = cases.drop_columns(["_group", "negatives"])
+    return kept.append_column("negatives", pa.chunked_array(lists))
