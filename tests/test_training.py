@@ -3,12 +3,14 @@
 import json
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -17,10 +19,15 @@ from tests.support.odd_rows import tar_gz
 from tests.support.tables import forward, vector_parts
 from tuneloom.jobs.retrain import retrain
 from tuneloom.model.dataset import rate_and_split
-from tuneloom.model.epoch import shards_abreast
+from tuneloom.model.epoch import (
+    evaluation_shards,
+    rank_by_popularity,
+    rank_held_out,
+    shards_abreast,
+)
 from tuneloom.model.initialization import fresh_model, fresh_network
 from tuneloom.model.network import Architecture, Network, cross_entropy, sigmoid
-from tuneloom.model.parameters import MAX_SHARD_ROWS, MAX_SHARD_SAMPLES, count_shards
+from tuneloom.model.parameters import MAX_SHARD_ROWS, MAX_SHARD_SAMPLES, Parameters, count_shards
 from tuneloom.model.settings import TrainingSettings
 from tuneloom.model.store import IncompleteModelError, load_model, read_model_tables, save_model
 from tuneloom.model.training import best_epoch, fit, next_rate, prepare_samples
@@ -174,6 +181,45 @@ def test_the_size_of_the_cluster_changes_no_loss(spark, planted_listens, tmp_pat
     assert len(losses) == 1
 
 
+def test_a_large_catalogue_is_evaluated_in_tiles_that_share_their_rows(
+    spark, planted_listens, monkeypatch
+):
+    rated = rate_and_split(planted_listens)
+    samples = prepare_samples(rated, QUICK)
+    weights = Parameters.of(fresh_model(rated.users, rated.tracks, QUICK.architecture), np.float64)
+    expected = rank_held_out(weights, evaluation_shards(samples)).collect()
+
+    monkeypatch.setattr("tuneloom.model.parameters.MAX_SHARD_ROWS", 300)
+    tiles = evaluation_shards(samples)
+    sent = tiles.run(weights, lambda tile: pa.table({"rows": [tile.first_dense]}), "rows bigint")
+    sizes = [tile.rows for tile in sent.collect()]
+    assert max(sizes) <= 300 and sum(sizes) < tiles.samples / 20
+    assert_same_rows(rank_held_out(weights, tiles), expected)
+
+    listeners = Counter(pair.item_idx for pair in rated.pairs.collect() if not pair.held_out)
+    ranks = Counter()
+    for row in samples.where("held_out").toArrow().to_pylist():
+        own = row["positive_idx"]
+        ranks[row["user_idx"], own] += listeners[row["item_idx"]] >= listeners[own]
+    assert_same_rows(rank_by_popularity(rated, tiles), [(rank,) for rank in ranks.values()])
+
+
+def test_shuffle_files_do_not_pile_up_from_epoch_to_epoch(spark, planted_listens, tmp_path):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def note_files(_):
+        time.sleep(0.5)
+        left.append(shuffle_files() - before)
+
+    rated, left = rate_and_split(planted_listens), []
+    before = shuffle_files()
+    fit(rated, replace(QUICK, epochs=2), str(tmp_path), "tidy", after_epoch=note_files)
+    assert [len(found) for found in left] == [0, 0]
+
+
 def test_64_shards_learn_the_tastes(spark, planted_listens, tmp_path):
     """A shard has under 400 samples here, so it takes smaller batches and more epochs."""
     settings = replace(QUICK, shards=64, batch_size=8, epochs=10)

@@ -23,6 +23,7 @@ from tuneloom.model.parameters import Layout, Parameters, Shard, Shards, fold_up
 from tuneloom.model.settings import DEFAULT_SETTINGS, TrainingSettings
 from tuneloom.model.store import Model
 from tuneloom.model.vectors import add_rows, to_bytes
+from tuneloom.session import short_lived_shuffles
 from tuneloom.workspace import in_parallel, materialize, scratch_folder
 
 TRACE_SCHEMA = "step int, loss double, gradient_norm double"
@@ -51,7 +52,8 @@ def continue_training(
         spark, lambda: Parameters.of(model), lambda: training_shards(samples, settings)
     )
     path = scratch_folder(spark, "weights")
-    trained, _ = train_epoch(parameters, shards, settings, 1, settings.learning_rate, path)
+    with short_lived_shuffles(spark):
+        trained, _ = train_epoch(parameters, shards, settings, 1, settings.learning_rate, path)
     before = measure_user_losses(parameters, shards).withColumnRenamed("loss", "loss_before")
     after = measure_user_losses(trained, shards).selectExpr("user_idx", "loss AS loss_after")
     losses = model.users.select("user_idx", "user_id").join(before, "user_idx")
@@ -91,7 +93,10 @@ def refit_full_batch(
             parameters, differentiate, "key bigint, gradient binary, shard int, loss double"
         )
         descend = partial(_step, parameters.layout, settings, step + 1)
-        totals = fold_updates(parameters, gradients, descend, ("loss", "norm"), shards.count, path)
+        with short_lived_shuffles(spark):
+            totals = fold_updates(
+                parameters, gradients, descend, ("loss", "norm"), shards.count, path
+            )
         loss, norm = totals["loss"] / shards.samples, math.sqrt(totals["norm"])
         trace.append({"step": step, "loss": loss, "gradient_norm": norm})
         stepped = parameters.stored_at(path)
