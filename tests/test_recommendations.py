@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tests.support.sessions import shuffled
 from tests.support.tables import typed
 from tuneloom.jobs.score import score_request_folder
 from tuneloom.model.catalogue import Catalogue
+from tuneloom.model.initialization import fresh_model
 from tuneloom.model.ranking import approximate_top_tracks, top_tracks
 from tuneloom.model.scoring import known_pairs
 from tuneloom.model.store import read_model_tables
@@ -193,3 +195,14 @@ def test_short_lists_are_cut_before_they_merge_and_long_ones_are_whole(spark, da
         [(user, *entry) for user, size in sizes.items() for entry in tables.best(user, size)],
     )
     assert "row_number(), 1000, Partial" in lists._jdf.queryExecution().toString()
+
+
+def test_more_pairs_to_score_bring_no_more_copies_of_the_catalogue(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1)
+    users = spark.range(40).selectExpr("id AS user_idx", "string(id) AS user_id")
+    tracks = spark.range(2000).selectExpr("id AS item_idx", "string(id) AS track_id")
+    catalogue, sizes = Catalogue(fresh_model(users, tracks), block_bytes=150_000), []
+    for pairs_per_task in (80_000, 2000):
+        monkeypatch.setattr("tuneloom.model.catalogue.PAIRS_PER_TASK", pairs_per_task)
+        sizes.append(shuffled(top_tracks(catalogue, 5), "shuffleBytesWritten"))
+    assert 0 < sizes[1] < 1.1 * sizes[0]
