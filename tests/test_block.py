@@ -70,3 +70,25 @@ def test_the_search_widens_as_far_as_the_catalogue_needs(genres, most_touched, m
     found = search_clusters(group, clusters, 10, SEARCH_MARGIN)
     assert (exact >= np.sort(exact)[:, [-10]])[found].mean() > 0.9
     assert max(touched) <= most_touched
+
+
+@pytest.mark.parametrize("architecture", ARCHITECTURES, ids=["default", "shallow", "factors"])
+def test_a_long_tail_is_ruled_out_in_tiers_without_losing_a_track(architecture, monkeypatch):
+    draw, size = np.random.default_rng(3), 20_000
+    tracks = draw.normal(size=(size, architecture.width)) / draw.uniform(1, 100, (size, 1))
+    group, exact = scored(architecture, draw.normal(0, 0.3, (12, architecture.width)), tracks)
+    group.unplayed[0, np.argsort(-exact[0])[:300]] = False
+    exact[~group.unplayed], bounded = -np.inf, []
+
+    def ceilings(*tracks):
+        bounded.append((found := UserGroup.ceilings(group, *tracks)).size)
+        return found
+
+    monkeypatch.setattr(group, "ceilings", ceilings)
+    for depths in (np.array([5, 0, 1, 700] * 3), np.full(12, 10)):
+        bounded.clear()
+        owners, contenders = find_contenders(group, depths)
+        for user, depth in enumerate(depths):
+            assert set(np.argsort(-exact[user])[:depth]) <= set(contenders[owners == user])
+        assert group.unplayed[owners, contenders].all()
+    assert architecture.hidden or sum(bounded) < exact.size / 5
