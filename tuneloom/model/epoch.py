@@ -88,7 +88,7 @@ def train_epoch(
         updates = shards.run(parameters, descend, _UPDATES, STATE, turn)
         is_last = (turn + 1, part + 1) == (shards.turns, parts)
         target = path if is_last else interim.create(spark, f"{path}-part-{turn}-{part}")
-        loss += fold_updates(parameters, updates, average, ("loss",), shards.width, target)["loss"]
+        loss += fold_updates(parameters, updates, average, ("loss",), shards, target)["loss"]
         parameters = parameters.stored_at(target)
         interim.remove(unless=partial(operator.eq, target))
     return parameters, loss / max(shards.samples, 1)
@@ -249,7 +249,8 @@ def _descend(
         moved[rows] = True
         total_loss += loss
     report = {"copies": np.ones(len(moved)), **report_columns(shard, total_loss)}
-    return layout.write(shard.keys, shard.state, **report).filter(moved)
+    updates = layout.write(shard.keys, shard.state, **report)
+    return updates if moved.all() else updates.filter(moved)
 
 
 def _average(layout: Layout, rows: pa.Table, updates: pa.Table, places: np.ndarray) -> pa.Table:

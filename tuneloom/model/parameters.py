@@ -17,11 +17,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from tuneloom.workspace import materialize, small_frame, task_slots
 # A task's memory sets both limits. Larger shards share more tracks, so less is sent per sample.
 MAX_SHARD_SAMPLES = 1 << 21
 MAX_SHARD_ROWS = 1 << 18
+# A task that folds updates into the table is sent about this much of both, at most.
+FOLD_BYTES = 32 << 20
 # The copies of a row from more shards than this are added up in two levels.
 FAN_IN = 32
 # A row's key is its index times KINDS, plus its kind.
@@ -42,6 +45,7 @@ USER, TRACK, DENSE, KINDS = 0, 1, 2, 3
 STATE = ("weights", "mean", "square")
 TABLE_SCHEMA = "key bigint, weights binary, mean binary, square binary"
 _SAMPLE_ORDER = ("user_idx", "positive_idx", "slot")
+_ROWS_PER_COPY = 8192
 _PACKED = (
     "shard int, keys array<bigint>, users binary, tracks binary, labels binary, positives binary"
 )
@@ -54,14 +58,31 @@ class Layout:
     architecture: Architecture
     dtype: type = np.float32
 
-    def read(self, rows: pa.Table | pa.RecordBatch, columns: tuple[str, ...] = STATE) -> np.ndarray:
-        """Packed columns as one writable array of shape (columns, rows, width)."""
+    @property
+    def row_bytes(self) -> int:
+        """The size of one row's weights and optimizer state."""
+        return len(STATE) * self.architecture.width * np.dtype(self.dtype).itemsize
+
+    def read(
+        self,
+        rows: pa.Table | pa.RecordBatch,
+        columns: tuple[str, ...] = STATE,
+        order: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """Packed columns as one writable array of shape (columns, rows, width), rows in `order`."""
         width = self.architecture.width
-        return np.stack([from_bytes(rows[name], width, self.dtype) for name in columns])
+        state = np.empty((len(columns), len(rows), width), self.dtype)
+        places = np.arange(len(rows)) if order is None else np.argsort(order)
+        for start in range(0, len(rows), _ROWS_PER_COPY):
+            part = slice(start, start + _ROWS_PER_COPY)
+            for matrix, name in zip(state, columns):
+                matrix[places[part]] = from_bytes(rows[name][part], width, self.dtype)
+        return state
 
     def write(self, keys: np.ndarray, state: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        """Rows of the table, with any further columns."""
-        return pa.table({"key": keys, **dict(zip(STATE, map(to_bytes, state))), **columns})
+        """Rows of the table, with any further columns. They share their memory with `state`."""
+        rows = pa.table({"key": keys, **dict(zip(STATE, map(to_bytes, state))), **columns})
+        return pa.Table.from_batches(rows.to_batches(_ROWS_PER_COPY), rows.schema)
 
 
 @dataclass(frozen=True)
@@ -193,6 +214,11 @@ class Shards:
         self._packed = materialize(grouped.applyInArrow(lambda part: _pack(part, is_tile), _PACKED))
         self._routes = materialize(self._packed.select("shard", F.explode("keys").alias("key")))
 
+    @cached_property
+    def rows(self) -> int:
+        """How many copies of user and track rows all shards need together."""
+        return self._routes.count()
+
     def run(
         self,
         parameters: Parameters,
@@ -211,7 +237,7 @@ class Shards:
             keys = rows["key"].to_numpy()
             is_dense = keys % KINDS == DENSE
             order = np.lexsort((keys, is_dense))
-            state = layout.read(rows.take(order), columns)
+            state = layout.read(rows, columns, order)
             first_dense = len(keys) - int(is_dense.sum())
             flat = state[0, first_dense:].reshape(-1)[: layout.architecture.dense_size]
             return work(
@@ -263,7 +289,7 @@ def fold_updates(
     updates: DataFrame,
     combine: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table],
     totals: tuple[str, ...],
-    shards: int,
+    shards: Shards,
     path: str,
 ) -> dict[str, float]:
     """Fold the shards' updates into the table, write it to a new `path`, and return the `totals`.
@@ -272,7 +298,8 @@ def fold_updates(
     place of its row. It returns the new rows, with one further column for each total. Updates
     must add up, since those of many shards reach it as partial sums.
     """
-    tasks = max(shards, math.ceil(parameters.size / MAX_SHARD_ROWS))
+    sent = (parameters.size + shards.rows / shards.turns) * parameters.layout.row_bytes
+    tasks = max(shards.width, math.ceil(sent / FOLD_BYTES))
 
     def fold(rows: pa.Table, changes: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")
@@ -283,7 +310,7 @@ def fold_updates(
         block = F.pmod(F.xxhash64("key", *salt), F.lit(tasks)).cast("int")
         return task_per_group(rows.withColumn("block", block), "block", tasks)
 
-    if shards > FAN_IN:
+    if shards.width > FAN_IN:
         layout, bands = parameters.layout, by_block(updates, F.floor(F.col("shard") / FAN_IN))
         updates = bands.applyInArrow(lambda changes: _add_up(layout, changes), updates.schema)
     schema = ", ".join([TABLE_SCHEMA, *(f"{name} double" for name in totals)])
@@ -316,17 +343,22 @@ def _kind() -> Column:
 
 def _pack(samples: pa.Table, is_tile: bool) -> pa.Table:
     order = np.lexsort([samples[name].to_numpy() for name in reversed(_SAMPLE_ORDER)])
-    user_keys = samples["user_idx"].to_numpy()[order] * KINDS + USER
-    track_keys = samples["item_idx"].to_numpy()[order] * KINDS + TRACK
-    keys, rows = np.unique(np.concatenate([user_keys, track_keys]), return_inverse=True)
-    users, tracks = np.split(rows.astype(np.int32), 2)
+    kinds = {"user_idx": USER, "item_idx": TRACK}
+    indices = {name: samples[name].unique() for name in kinds}
+    keys = np.sort(np.concatenate([indices[n].to_numpy() * KINDS + kinds[n] for n in kinds]))
+
+    def rows_of(name: str) -> bytes:
+        rows = np.searchsorted(keys, indices[name].to_numpy() * KINDS + kinds[name])
+        places = pc.index_in(samples[name], indices[name]).to_numpy()
+        return rows.astype(np.int32)[places[order]].tobytes()
+
     positives = samples["positive_idx"].to_numpy()[order] if is_tile else ()
     return pa.table(
         {
             "shard": samples["shard"][:1],
             "keys": to_lists(keys[None]),
-            "users": [users.tobytes()],
-            "tracks": [tracks.tobytes()],
+            "users": [rows_of("user_idx")],
+            "tracks": [rows_of("item_idx")],
             "labels": [samples["label"].to_numpy()[order].tobytes()],
             "positives": [np.asarray(positives, np.int64).tobytes()],
         }

@@ -94,9 +94,7 @@ def refit_full_batch(
         )
         descend = partial(_step, parameters.layout, settings, step + 1)
         with short_lived_shuffles(spark):
-            totals = fold_updates(
-                parameters, gradients, descend, ("loss", "norm"), shards.count, path
-            )
+            totals = fold_updates(parameters, gradients, descend, ("loss", "norm"), shards, path)
         loss, norm = totals["loss"] / shards.samples, math.sqrt(totals["norm"])
         trace.append({"step": step, "loss": loss, "gradient_norm": norm})
         stepped = parameters.stored_at(path)

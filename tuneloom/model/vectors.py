@@ -36,9 +36,9 @@ def from_bytes(column: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> n
 
 def to_bytes(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a binary column, which Spark moves without looking at each number."""
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize, pa.int32())
     buffer = pa.py_buffer(np.ascontiguousarray(matrix).ravel())
-    return pa.Array.from_buffers(row_type, len(matrix), [None, buffer]).cast(pa.binary())
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, offsets.buffers()[1], buffer])
 
 
 def add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
