@@ -6,6 +6,7 @@ import pytest
 
 from tuneloom.model.block import TrackBlock, UserBatch, UserGroup
 from tuneloom.model.clusters import TrackClusters
+from tuneloom.model.cohorts import cohorts
 from tuneloom.model.initialization import fresh_network
 from tuneloom.model.network import Architecture
 from tuneloom.model.ranking import SEARCH_MARGIN, find_contenders, search_clusters
@@ -92,3 +93,20 @@ def test_a_long_tail_is_ruled_out_in_tiers_without_losing_a_track(architecture,
             assert set(np.argsort(-exact[user])[:depth]) <= set(contenders[owners == user])
         assert group.unplayed[owners, contenders].all()
     assert architecture.hidden or sum(bounded) < exact.size / 5
+
+
+@pytest.mark.parametrize("user_spread", [0, 0.002, 0.05, 3])
+@pytest.mark.parametrize("architecture", ARCHITECTURES, ids=["default", "shallow", "factors"])
+def test_cohorts_keep_every_track_that_reaches_a_bar(architecture, user_spread, monkeypatch):
+    """Five users are far more unusual than the others, and the last has no bar."""
+    monkeypatch.setattr("tuneloom.model.cohorts.FEW_USERS", 20)
+    monkeypatch.setattr("tuneloom.model.cohorts.FEW_TRACKS", 0)
+    draw, width = np.random.default_rng(4), architecture.width
+    tracks = draw.normal(size=(600, width)) / draw.uniform(1, 20, (600, 1))
+    users = draw.normal(0.1, user_spread * np.repeat([9, 1], [5, 295])[:, None], (300, width))
+    group, exact = scored(architecture, users, tracks)
+    bars, met = np.append(np.sort(exact)[:-1, -5], -np.inf), np.zeros(exact.shape, int)
+    for rows, block in cohorts(group.block, users, bars):
+        met[np.ix_(rows, block.item_idx)] += 1
+    assert met.max() == 1 and met[exact >= bars[:, None]].all()
+    assert user_spread > 0.01 or met.mean() < 0.1

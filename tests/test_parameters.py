@@ -1,10 +1,13 @@
 """What a task holds of the parameter table must not grow with the model."""
 
 import numpy as np
+import pytest
 
+from tuneloom.model.epoch import train_epoch
 from tuneloom.model.initialization import fresh_model
 from tuneloom.model.network import Architecture
 from tuneloom.model.parameters import STATE, TABLE_SCHEMA, Layout, Parameters, Shards, fold_updates
+from tuneloom.model.settings import TrainingSettings
 
 
 def test_a_fold_task_is_sent_a_bounded_number_of_bytes(spark, tmp_path, monkeypatch):
@@ -37,3 +40,36 @@ def test_rows_are_written_without_a_copy_and_read_back_in_any_order():
     rows = layout.write(np.arange(20_000), state)
     assert rows["weights"].chunk(0).buffers()[2].address == state.ctypes.data
     assert (layout.read(rows, order=order) == state[:, order]).all()
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_turns_skip_the_rows_that_they_do_not_need(spark, tmp_path, monkeypatch, parts):
+    """Idle users make the table large. They stay as they are, and change no other weight."""
+    monkeypatch.setattr("tuneloom.model.parameters.MAX_SHARD_SAMPLES", 200)
+    settings = TrainingSettings(Architecture(2, 2, (3,)), batch_size=16, syncs_per_epoch=4 * parts)
+    tracks = spark.range(60).selectExpr("id AS item_idx", "string(id) AS track_id")
+    pairs = spark.range(3200).selectExpr("id % 23 AS user_idx", "id % 60 AS item_idx", "id")
+    samples = pairs.selectExpr(
+        "*", "id AS positive_idx", "0 AS slot", "double(id % 2) AS label", "140 AS user_pairs"
+    )
+    shards, held = Shards(samples, min_samples=1, abreast=lambda _: 4), []
+    assert shards.turns == 4
+
+    def counting_fold(parameters, *arguments):
+        held.append(parameters.table.count())
+        return fold_updates(parameters, *arguments)
+
+    def train(size):
+        users = spark.range(size).selectExpr("id AS user_idx", "string(id) AS user_id")
+        start = Parameters.of(fresh_model(users, tracks, settings.architecture))
+        end, loss = train_epoch(start, shards, settings, 1, 0.01, str(tmp_path / str(size)))
+        return sorted(start.table.collect()), sorted(end.table.collect()), loss
+
+    _, expected, expected_loss = train(23)
+    monkeypatch.setattr("tuneloom.model.epoch.fold_updates", counting_fold)
+    before, after, loss = train(2000)
+    active = {row.key for row in expected}
+    assert after == sorted(expected + [row for row in before if row.key not in active])
+    assert loss == expected_loss
+    assert len(held) == 4 * parts and max(held[parts:-parts]) <= len(active)
+    assert {path.name for path in tmp_path.iterdir()} == {"23", "2000"}

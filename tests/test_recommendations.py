@@ -1,6 +1,7 @@
 """Ranking with the stored model, against scores for every pair."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,25 @@ def test_more_pairs_to_score_bring_no_more_copies_of_the_catalogue(spark, monkey
         monkeypatch.setattr("tuneloom.model.catalogue.PAIRS_PER_TASK", pairs_per_task)
         sizes.append(shuffled(top_tracks(catalogue, 5), "shuffleBytesWritten"))
     assert 0 < sizes[1] < 1.1 * sizes[0]
+
+
+def test_blocks_list_only_tracks_that_can_be_among_a_users_best(spark):
+    """Tracks come as equal twins. User 0 has played all of them, and user 1 all but three."""
+    users = spark.range(4000).selectExpr("id AS user_idx", "string(id) AS user_id")
+    tracks = spark.range(2000).selectExpr("id AS item_idx", "string(id div 2) AS track_id")
+    model = fresh_model(users, tracks)
+    longer = {part: F.transform(part, lambda value: value * 50) for part in ("gmf", "mlp")}
+    model = replace(model, tracks=model.tracks.withColumns(longer))
+    whole, in_blocks = Catalogue(model), Catalogue(model, block_bytes=70_000)
+    assert (whole.blocks, in_blocks.blocks) == (1, 8)
+    assert shuffled(top_tracks(in_blocks, 5)) < 4000 * 5 * in_blocks.blocks / 2
+
+    favourites = top_tracks(whole, 3).where("user_idx > 1 AND rank <= user_idx % 4")
+    played = (
+        favourites.select("user_idx", "item_idx")
+        .union(tracks.select(F.lit(0), "item_idx"))
+        .union(tracks.where("item_idx >= 3").select(F.lit(1), "item_idx"))
+        .localCheckpoint()
+    )
+    # Twins share their id. Their scores can differ in the last bit, so either may come first.
+    assert_same_rows(*(top_tracks(each, 5, played).drop("item_idx") for each in (in_blocks, whole)))
